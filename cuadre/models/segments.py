@@ -7,10 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import dated
-from cuadre.sources.literals import literal_frame
-from cuadre.sources.scratch import materialize_measuring
-
-_SCHEMA = "producto string, transacciones bigint, segment int, distance double"
+from cuadre.sources.scratch import materialize
 
 
 def seasonal_segments(
@@ -22,22 +19,14 @@ def seasonal_segments(
     K-means can settle on a poor grouping, so the best of several seeded runs is kept.
     """
     shares = (F.count_if(F.col("mes") == month) / F.count("*") for month in range(1, 13))
-    profiles, products = materialize_measuring(
+    points = materialize(
         dated(sales)
         .groupBy("producto")
         .agg(F.count("*").alias("transacciones"), F.array(*shares).alias("profile"))
-        .where(F.col("transacciones") >= min_sales),
-        F.count("*"),
-    )
-    if not products:
-        return literal_frame(sales.sparkSession, [], _SCHEMA)
+        .where(F.col("transacciones") >= min_sales)
+    ).withColumn("features", array_to_vector("profile"))
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    runs = (
-        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, predictionCol="segment").fit(points)
-        for seed in range(restarts)
-    )
-    assigned = min(runs, key=lambda model: model.summary.trainingCost).transform(points)
+    assigned = _with_segments(points, segments, restarts)
     centres = assigned.groupBy("segment").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
@@ -47,3 +36,15 @@ def seasonal_segments(
     return assigned.join(F.broadcast(centres), "segment").select(
         "producto", "transacciones", "segment", distance.alias("distance")
     )
+
+
+def _with_segments(points: DataFrame, segments: int, restarts: int) -> DataFrame:
+    few = sorted(row.profile for row in points.select("profile").distinct().take(segments + 1))
+    if len(few) <= segments:
+        each_its_own = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        return points.withColumn("segment", each_its_own.cast("int") - 1)
+    runs = (
+        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, predictionCol="segment").fit(points)
+        for seed in range(restarts)
+    )
+    return min(runs, key=lambda model: model.summary.trainingCost).transform(points)

@@ -79,7 +79,7 @@ def _salted(
         located = side.withColumn("_bucket", bucket(keys))
         return located.join(F.broadcast(busy), "_bucket", "left").fillna({"_salts": 1}).drop("_bucket")
 
-    # The partition number tells exact copies apart and, unlike a random number, survives a retry.
+    # Exact copies are spread by their partition, which a retry repeats, unlike a random number.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     return (

@@ -65,7 +65,7 @@ def with_running_totals(
         .unionByName(carries.withColumn("_is_carry", F.lit(True)), allowMissingColumns=True)
         .withColumns(running | overall)
         .where(~F.col("_is_carry"))
-        .drop("_range", "_is_carry", *added)
+        .select(*rows.columns, *running, *overall)
     )
 
 

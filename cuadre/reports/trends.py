@@ -83,13 +83,16 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     )
     later, earlier = F.col("later_revenue"), F.col("earlier_revenue")
     later_units, earlier_units = F.col("later_units"), F.col("earlier_units")
-    earlier_price = ratio(earlier, earlier_units)
-    price_change = ratio(later, later_units) - earlier_price
+    # Large effects of opposite sign would cancel badly as doubles. So the later units are valued
+    # exactly at the whole part of the earlier price, and only its fraction is a double.
+    remainder = earlier % earlier_units
+    at_whole_price = ((earlier - remainder) / earlier_units).cast(AMOUNT_TYPE) * later_units
+    at_fraction = F.sum(ratio(remainder, earlier_units) * later_units)
     return (
         compared.groupBy("region", "anio")
         .agg(
-            F.sum((later_units - earlier_units) * earlier_price).alias("volume_effect"),
-            F.sum(price_change * later_units).alias("price_effect"),
+            (F.sum(at_whole_price - earlier) + at_fraction).alias("volume_effect"),
+            (F.sum(later - at_whole_price) - at_fraction).alias("price_effect"),
             total(F.when(earlier.isNull(), later)).alias("new_effect"),
             total(F.when(later.isNull(), -earlier)).alias("lost_effect"),
             (F.sum(later) - F.sum(earlier)).cast(AMOUNT_TYPE).alias("revenue_change"),

@@ -47,4 +47,9 @@ def read_sales_csv(spark: SparkSession, location: str, *, multiline: bool = True
     uneven = F.col(_UNEVEN_RECORD)
     refusal = F.raise_error(F.concat(F.lit("a record has more fields than the header: "), uneven))
     fits = F.when(F.array_size(split_fields(uneven)) > len(header), refusal).otherwise(True)
-    return records.where(fits).select(*SALES_COLUMNS)
+    fields = records.where(fits).select(*SALES_COLUMNS)
+    if multiline and header[-1] in SALES_COLUMNS:
+        # Spark expects all lines to end like the header, so a later CRLF would leave its CR behind.
+        last = F.rtrim(F.col(header[-1]), F.lit("\r"))
+        fields = fields.withColumn(header[-1], F.nullif(last, F.lit("")))
+    return fields

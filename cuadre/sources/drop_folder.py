@@ -8,8 +8,9 @@ but one file must fit in a task's memory.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cuadre.errors import MissingInputError
 from cuadre.functions.csv_text import split_fields, split_records, unquote
@@ -17,6 +18,7 @@ from cuadre.operators.ingest import type_records
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.filesystem import Folder
 from cuadre.sources.inputs import DEFAULT_BYTES_PER_TRIGGER
+from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import cached
 from cuadre.sources.store import Table
 
@@ -28,14 +30,22 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """The file at a location, or all files in it. A file's path serves as its ``file_id``."""
-    return _load(spark, spark.read, location)
+    stored = _load(spark, spark.read, location)
+    filled = _as_files(stored, "_metadata.file_path", F.col("content"))
+    # Spark's scan passes over files without bytes, but a failed upload should get its verdict too.
+    listed = _as_files(literal_frame(spark, zip(stored.inputFiles()), "uri string"), "uri", F.lit(b""))
+    return filled.unionByName(listed.join(filled.select("file_id"), "file_id", "left_anti"))
 
 
 def watch_folder(
     spark: SparkSession, location: str, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
 ) -> DataFrame:
-    """Like :func:`read_folder`, as a stream of arriving files."""
-    return _load(spark, spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger), location)
+    """Like :func:`read_folder`, as a stream of arriving files.
+
+    A path is read once, so move finished files in under new names. Those without bytes go unseen.
+    """
+    arriving = _load(spark, spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger), location)
+    return _as_files(arriving, "_metadata.file_path", F.col("content"))
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -76,15 +86,17 @@ def opened_files(files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         yield rows.where(accepted).select(*SALES_COLUMNS), refused
 
 
-def _load(spark: SparkSession, reader, location: str) -> DataFrame:
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     if not Folder(spark, location).exists():
         raise MissingInputError(f"no input at {location}")
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(location))
-    return files.select(
-        F.col("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
-    )
+    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(location))
+
+
+def _as_files(rows: DataFrame, uri: str, content: Column) -> DataFrame:
+    # Spark spells a local URI with one slash or with three, depending on who is asked.
+    path = F.url_decode(F.replace(F.regexp_replace(uri, ":///", ":/"), F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, "/", -1)
+    return rows.select(path.alias("file_id"), name.alias("file_name"), content.alias("content"))
 
 
 def _inspect(files: DataFrame) -> DataFrame:

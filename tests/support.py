@@ -6,10 +6,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +19,9 @@ from pyspark.sql.types import StructType
 from cuadre.schema import SALES_SCHEMA
 from cuadre.session import get_session
 from cuadre.sources import inputs
+from cuadre.sources.filesystem import Folder
 from cuadre.sources.literals import literal_frame
+from cuadre.sql import with_definitions
 
 INPUTS = [value for value in vars(inputs).values() if isinstance(value, inputs.Input)]
 HEADER = "fecha,region,producto,cantidad,precio_unitario"
@@ -91,6 +95,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL definitions."""
+    with duck(folder) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def assert_same(actual: DataFrame | Sequence[tuple], expected: Sequence[tuple], ordered=False):
     """Equal rows: doubles to nine digits, and everything else exactly."""
     actual = rows(actual) if isinstance(actual, DataFrame) else actual
@@ -125,3 +135,17 @@ def _close(got: tuple, wanted: tuple) -> bool:
         else a == b
         for a, b in zip(got, wanted, strict=True)
     )
+
+
+@contextmanager
+def killed_while_publishing(after: bool = False) -> Iterator[None]:
+    """Expect the block to fail just before, or just after, it makes its written data live."""
+    create_text = Folder.create_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> bool:
+        if after:
+            create_text(folder, name, text)
+        raise OSError("killed for the test")
+
+    with patch.object(Folder, "create_text", interrupted), pytest.raises(Exception, match="killed"):
+        yield
