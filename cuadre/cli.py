@@ -43,6 +43,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "location of the stored tables"},
     "--report": {"required": True, "help": "location of the exported reports"},
     "--audit": {"help": "location of an audit table to record the run in"},
+    "--catalog-table": {"help": "name of a catalog table to point at the new rows"},
     "--morning": {"type": date.fromisoformat, "help": "day of the input (default: today)"},
     "--through": {"type": date.fromisoformat, "required": True, "help": "last day to load"},
     "--on-null": {"choices": ("drop", "fail"), "default": "drop", "help": "fate of incomplete rows"},
@@ -81,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_input = ("--input", "--single-line", "--morning")
     result = ("--output", "--format", "--rows")
-    command("refresh", _refresh, *csv_input, "--table", "--report", "--on-null", "--audit")
+    extras = ("--on-null", "--audit", "--catalog-table")
+    command("refresh", _refresh, *csv_input, "--table", "--report", *extras)
     command("refresh-folder", _refresh_folder, "--input", "--table", "--report", "--rows")
     command("merge", _merge, *csv_input, "--table").add_argument("target", choices=_MERGES)
     command("load", _load, "--data", "--table", "--through")
@@ -111,6 +113,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     if args.audit:
         refresh.record_run(spark, args.audit, morning, run)
+    if args.catalog_table:
+        adhoc.register_in_catalog(spark, args.table, args.catalog_table)
     print(*Store(spark, args.report).paths(exports.export_table()))
 
 

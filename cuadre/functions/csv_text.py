@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear in time and flat in stack use on long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
+_UNFINISHED_LINE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -28,6 +30,12 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_UNFINISHED_LINE)).otherwise(starts_in_quotes)
+
+
 def unquote(field: Column) -> Column:
     """A field's value: enclosing quotes go, doubled quotes become one, and empty means null."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
 _END = r"(?:\z|[ T])"
-_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d{_END}"
+ISO_DAY = rf"^{_YEAR}-(?:0[1-9]|1[0-2])-[0-3]\d{_END}"
 _YEAR_FIRST = rf"^({_YEAR}([-/])\d\d?\2\d\d?){_END}"
 _DAY_FIRST = rf"^(\d\d?/\d\d?/{_YEAR}){_END}"
 
@@ -21,7 +21,7 @@ def sale_day() -> Column:
     comes first because Spark's cast alone would also accept ``2025`` or ``2025-1-6``.
     """
     fecha = F.col("fecha")
-    return F.when(fecha.rlike(_ISO_DAY), fecha.substr(1, 10).try_cast("date"))
+    return F.when(fecha.rlike(ISO_DAY), fecha.substr(1, 10).try_cast("date"))
 
 
 def lenient_day(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Turning CSV text into quantities and prices. Unusable text gives null and never an error.
 
 A number is an optional sign, ASCII digits with at most one point and an optional exponent, with
-any spaces around it. Plainly written numbers are cast at once. For the others the magnitude is
-worked out from the text first, because a cast of ``1e-99999999`` would expand every digit.
+any spaces around it. Keep these expressions small: they share one generated method with the rest
+of the load, and the JVM doesn't compile a method of more than 8 KB.
 """
 
 from pyspark.sql import Column
@@ -10,38 +10,32 @@ from pyspark.sql import functions as F
 
 from cuadre.schema import PRICE_TYPE
 
-_NUMBER = r"^ *+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
+_MANTISSA = r"^ *+[+-]?(?=\.?\d)\d*+\.?\d*+"
+# A cast writes out every digit, so exponents of more than five digits never reach one.
+_CASTABLE = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})? *\z"
+_VANISHING = rf"{_MANTISSA}[eE]-0*+\d{{6,}} *\z"
+_ZERO = r"^ *+[+-]?(?=\.?0)0*+\.?0*+(?:[eE][+-]?\d++)? *\z"
 _PLAIN_QUANTITY = r"^-?\d{1,18}\z"
-_PLAIN_PRICE = r"^-?\d{1,13}(?:\.\d{1,20})?\z"
-
-
-def _digits_and_magnitude(text: Column) -> tuple[Column, Column]:
-    """A number's digits from the first that isn't 0, and how many of them precede the point."""
-    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    return digits, F.length(digits) - F.length(fraction) + shift
 
 
 def parse_quantity(text: Column) -> Column:
     """A whole number that fits 64 bits: ``2.0`` and ``2e0`` are 2, ``2.5`` is null."""
-    digits, magnitude = _digits_and_magnitude(text)
-    is_whole = F.length(F.rtrim(digits, F.lit("0"))) <= magnitude
-    value = F.trim(text).try_cast("decimal(19,0)").try_cast("bigint")
+    nearest = text.try_cast("decimal(19,0)")
+    is_whole = _significant_digits(nearest.cast("string")) == _significant_digits(text)
     return (
         F.when(text.rlike(_PLAIN_QUANTITY), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER), None)
-        .when(digits == "", 0)
-        .when(is_whole & (magnitude <= 19), value)
+        .when(text.rlike(_ZERO), 0)
+        .when(text.rlike(_CASTABLE), F.when(is_whole, nearest.try_cast("bigint")))
     )
 
 
 def parse_price(text: Column) -> Column:
     """A price at four places, halves going away from zero; null if it has over 14 whole digits."""
-    digits, magnitude = _digits_and_magnitude(text)
-    return (
-        F.when(text.rlike(_PLAIN_PRICE), text.try_cast(PRICE_TYPE))
-        .when(~text.rlike(_NUMBER), None)
-        .when((digits == "") | (magnitude < -4), F.lit(0).cast(PRICE_TYPE))
-        .when(magnitude <= 14, F.trim(text).try_cast(PRICE_TYPE))
+    return F.coalesce(
+        F.when(text.rlike(_CASTABLE), text.try_cast(PRICE_TYPE)),
+        F.when(text.rlike(f"{_ZERO}|{_VANISHING}"), F.lit(0).cast(PRICE_TYPE)),
     )
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

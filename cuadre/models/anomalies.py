@@ -67,6 +67,7 @@ def _with_product_levels(points: DataFrame) -> DataFrame:
             F.count("*").alias("sales"), *(value.alias(name) for name, value in figures.items())
         ),
         ["producto"],
+        "sales",
     )
 
     own_sales = F.col("sales")
@@ -92,5 +93,5 @@ def _moved_by(points: DataFrame, group: list[str]) -> DataFrame:
         f"level_{name}": F.col(f"level_{name}") + F.zeroifnull((F.col(f"pull_{name}") - pull) / F.col("sales"))
         for name, pull in pulls.items()
     }
-    others = Lookup(groups.where(F.col("sales") > 2), group)
+    others = Lookup(groups.where(F.col("sales") > 2), group, "sales")
     return others.join_for_reuse(points).withColumns(moved).select(*points.columns)

@@ -4,100 +4,114 @@ Facts per product or per batch grow with the data, so they can't simply be broad
 shuffle join would send all rows of a best-selling product to one task.
 """
 
-import re
+import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import materialize, materialize_measuring
 
-_BUCKETS = 2**16
+BROADCAST_LIMIT_SETTING = "spark.cuadre.maxBroadcastBytes"
+
+_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _FIELD_BYTES = 16
+_BUCKETS = 2**16
+_MIN_ROWS_PER_SALT = 1024
 
 
 class Lookup:
     """Facts with flat columns and few rows per key, stored once and ready for any number of joins.
 
-    The facts are measured while they are stored. Within the session's broadcast threshold they
-    are broadcast. Beyond it the join shuffles, and busy keys are salted in proportion to their
-    rows. Null keys match each other.
+    The facts are measured, uncompressed, while they are stored. Up to 64 MB they are broadcast,
+    unless the session has turned broadcasts off. Beyond that the join shuffles, and busy keys are
+    salted in proportion to their rows. Null keys match each other.
+
+    Finding the busy keys takes a pass over the rows. If the facts already know about how many rows
+    each will meet, name that column in ``rows_per_key`` to spare the pass.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self.keys = tuple(keys)
+    def __init__(self, facts: DataFrame, keys: Sequence[str], rows_per_key: str | None = None):
+        self._keys = tuple(keys)
+        self._rows_per_key = rows_per_key
         self.facts, size = materialize_measuring(facts, F.sum(_row_bytes(facts)))
-        self.is_small = size <= max(_broadcast_threshold(facts.sparkSession), 0)
+        self.is_small = size <= _broadcast_limit(facts.sparkSession)
+        if size == 0:
+            # Knowing that a side is empty lets Spark drop the join from the plan.
+            self.facts = self.facts.where("false")
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join ``rows`` to the facts on the keys and an optional further condition.
 
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         """
-        renamed = {key: f"_fact_{key}" for key in self.keys}
-        facts = self.facts.withColumnsRenamed(renamed)
-        conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        if where is not None:
-            conditions.append(where)
+        keys, facts = self._keys, self.facts
         if self.is_small:
             facts = F.broadcast(facts)
         else:
-            rows, facts = _salted(rows, self.keys, facts, list(renamed.values()))
-            conditions.append(F.col("_salt") == F.col("_fact_salt"))
-        joined = rows.join(facts, reduce(and_, conditions), how)
-        return joined.drop(*renamed.values(), "_salt", "_fact_salt")
+            if salts := self._salts(rows):
+                keys, (rows, facts) = (*keys, "_salt"), self._salted(rows, salts)
+            # Left to itself, Spark would judge the facts by their compressed size.
+            facts = facts.hint("merge")
+        renamed = {key: f"_fact_{key}" for key in keys}
+        conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        if where is not None:
+            conditions.append(where)
+        return rows.join(facts.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values(), "_salt")
 
     def join_for_reuse(self, rows: DataFrame) -> DataFrame:
         """A left :meth:`join` that is cheap to read repeatedly: if it shuffles, it is stored."""
         joined = self.join(rows, "left")
         return joined if self.is_small else materialize(joined)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(_BUCKETS))
 
-def _salted(
-    rows: DataFrame, row_keys: Sequence[str], facts: DataFrame, fact_keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row one salt of its key, and each fact all of them.
+    def _salts(self, rows: DataFrame) -> dict[int, int]:
+        """The number of salts of each busy hash bucket of keys.
 
-    Keys are counted in a fixed number of hash buckets, which bounds the table that is broadcast
-    here. A bucket gets one salt per two average buckets' worth of rows, so the facts grow by at
-    most half on average, and no salted key keeps more than about 1/32,768 of the rows.
-    """
-
-    def bucket(keys: Sequence[str]) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-
-    sizes = rows.groupBy(bucket(row_keys).alias("_bucket")).count()
-    fair_share = sizes.agg(F.sum("count") * 2 / _BUCKETS).scalar()
-    busy = sizes.select(
-        "_bucket", F.ceil(F.col("count") / F.greatest(fair_share, F.lit(1024))).alias("_salts")
-    ).where(F.col("_salts") > 1)
-
-    def with_salts(side: DataFrame, keys: Sequence[str]) -> DataFrame:
-        located = side.withColumn("_bucket", bucket(keys))
-        return located.join(F.broadcast(busy), "_bucket", "left").fillna({"_salts": 1}).drop("_bucket")
-
-    # Exact copies are spread by their partition, which a retry repeats, unlike a random number.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return (
-        with_salts(rows, row_keys).withColumn("_salt", salt).drop("_salts"),
-        with_salts(facts, fact_keys).withColumn("_fact_salt", every_salt).drop("_salts"),
-    )
+        The number of buckets is fixed, which bounds what is collected here and broadcast later. A
+        bucket gets one salt per two average buckets' worth of rows. So the facts grow by at most
+        half on average, and no salted key keeps more than about 1/32,768 of a large input.
+        """
+        source, weight = (self.facts, self._rows_per_key) if self._rows_per_key else (rows, F.lit(1))
+        buckets, sizes = source.groupBy(self._bucket()).agg(F.sum(weight)).toArrow().to_pydict().values()
+        share = max(2 * sum(sizes) / _BUCKETS, _MIN_ROWS_PER_SALT)
+        return {
+            bucket: math.ceil(size / share)
+            for bucket, size in zip(buckets, sizes, strict=True)
+            if size > share
+        }
+
+    def _salted(self, rows: DataFrame, salts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+        """Each row with one salt of its key, and each fact with all of them."""
+        busy = literal_frame(rows.sparkSession, salts.items(), "_bucket bigint, _salts int")
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            located = side.withColumn("_bucket", self._bucket())
+            counted = located.join(F.broadcast(busy), "_bucket", "left").fillna({"_salts": 1})
+            return counted.select(*side.columns, salt.alias("_salt"))
+
+        # Exact copies are spread by their partition, which a retry repeats, unlike a random number.
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return with_salt(rows, one_salt), with_salt(self.facts, every_salt)
 
 
 def _row_bytes(facts: DataFrame) -> Column:
     lengths = (
-        F.coalesce(F.octet_length(field.name), F.lit(0))
+        F.zeroifnull(F.octet_length(field.name))
         for field in facts.schema
         if isinstance(field.dataType, StringType | BinaryType)
     )
     return reduce(add, lengths, F.lit(_FIELD_BYTES * len(facts.columns)).cast("bigint"))
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

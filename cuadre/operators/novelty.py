@@ -18,14 +18,21 @@ def possible_matches(
 ) -> DataFrame:
     """The stored rows whose keys hash like those of some arrival.
 
-    The keys must determine the table's partition, and only the arrivals' partitions are opened. A
-    hash takes eight bytes, so Spark can broadcast even sizeable arrivals and scan the stored rows
+    The first key is never null and determines the table's partition. Only the arrivals' partitions
+    are opened, and Parquet statistics skip files outside the arrivals' range of that key.
+
+    A hash takes eight bytes, so Spark can broadcast even sizeable arrivals and scan the stored rows
     without shuffling them. Beyond its broadcast threshold it joins by shuffle instead.
     """
     draft.create(table)
-    touched = arrivals.agg(F.collect_set(table.partition())).first()[0]
+    first_key = F.col(keys[0])
+    touched, *ends = arrivals.agg(
+        F.collect_set(table.partition()), *(end(first_key).cast("string") for end in (F.min, F.max))
+    ).first()
+    in_range = first_key.between(*(F.lit(end).cast(arrivals.schema[keys[0]].dataType) for end in ends))
+    nearby = draft.read(table, touched).where(in_range)
     hashes = arrivals.select(fingerprint(keys).alias("_arrived"))
-    return draft.read(table, touched).join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
+    return nearby.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str] = SALES_COLUMNS) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.rows import has_null
-from cuadre.operators.cleaning import clean, drop_nulls, keep_first
+from cuadre.operators.cleaning import drop_nulls, keep_first
 from cuadre.operators.ingest import present, type_records
 from cuadre.operators.lookup import Lookup
 from cuadre.plans.tables import SALES
-from cuadre.quality.limits import check_limits, limit_breaches, limits_timeline
+from cuadre.quality.limits import check_limits, limits_timeline
 from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
 from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Table, publishing, publishing_together
@@ -36,7 +36,7 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
     """
     firsts = materialize(keep_first(type_records(records)))
     faulty = firsts.where((F.col("removed") > 0) | has_null()).select(
-        *SALES_COLUMNS, F.col("row_no").alias("first_row")
+        *SALES_COLUMNS, F.col("row_no").alias("first_row"), (F.col("removed") + 1).alias("copies")
     )
     typed = type_records(records.withColumns({copy: F.col(name) for copy, name in _ORIGINALS.items()}))
 
@@ -47,7 +47,7 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
         "duplicate_of": F.when(is_copy, F.col("first_row")),
         "null_columns": F.concat_ws(",", *(F.when(F.isnull(name), name) for name in SALES_COLUMNS)),
     }
-    rejected = Lookup(faulty, SALES_COLUMNS).join(typed).where(is_copy | has_null())
+    rejected = Lookup(faulty, SALES_COLUMNS, "copies").join(typed).where(is_copy | has_null())
 
     locations = (table_location, quarantine_location)
     with publishing_together(records.sparkSession, *locations) as (tables, quarantine):
@@ -57,7 +57,7 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
 
 def validate_ranges(raw: DataFrame, limits: DataFrame, quarantine_location: str) -> DataFrame:
     """Replace the quarantine with the sales that break their limits; return every sale's verdict."""
-    timeline = limits_timeline(limits)
+    verdicts = materialize(check_limits(raw, limits_timeline(limits)))
     with publishing(raw.sparkSession, quarantine_location) as quarantine:
-        quarantine.replace(INVALID_SALES, limit_breaches(raw, timeline))
-    return check_limits(clean(raw), timeline)
+        quarantine.replace(INVALID_SALES, verdicts.where(F.col("status") == "invalid"))
+    return verdicts

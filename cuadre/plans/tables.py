@@ -19,7 +19,7 @@ def sale_month() -> Column:
 
 
 SALES = Table("ventas", SALES_SCHEMA)
-SALES_BY_MONTH = Table("ventas", SALES_SCHEMA, partition=sale_month, gather=True)
+SALES_BY_MONTH = Table("ventas", SALES_SCHEMA, partition=sale_month, cluster=sale_day)
 
 
 @dataclass(frozen=True)

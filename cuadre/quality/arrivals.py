@@ -19,10 +19,12 @@ def repeated_uploads(feed: DataFrame) -> DataFrame:
     ``batch_id``. ``source_batch_id`` is the origin of most of a batch's known lines. Each line is
     matched to its one origin, so batches are never compared in pairs.
     """
-    starts = feed.groupBy("batch_id").agg(F.min("received_at").alias("started_at"))
+    starts = feed.groupBy("batch_id").agg(
+        F.min("received_at").alias("started_at"), F.count("*").alias("rows")
+    )
     lines = materialize(feed.select("batch_id", *SALES_COLUMNS).distinct())
     origins = (
-        Lookup(starts, ["batch_id"])
+        Lookup(starts, ["batch_id"], "rows")
         .join(lines)
         .groupBy(*SALES_COLUMNS)
         .agg(
@@ -30,11 +32,10 @@ def repeated_uploads(feed: DataFrame) -> DataFrame:
             F.count("*").alias("batches"),
         )
         .where(F.col("batches") > 1)
-        .drop("batches")
     )
     earlier_origin = F.nullif(F.col("origin"), F.col("batch_id")).alias("source")
     return (
-        Lookup(origins, SALES_COLUMNS)
+        Lookup(origins, SALES_COLUMNS, "batches")
         .join(lines, "left")
         .groupBy("batch_id", earlier_origin)
         .count()
@@ -48,6 +49,26 @@ def repeated_uploads(feed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The delivered files whose bytes had come before, each with the ``first_file_id`` to hold them.
+
+    Only digests are shuffled. Files without bytes are failed uploads, not copies of each other.
+    """
+    digests = materialize(
+        files.where(F.length("content") > 0).select(
+            "file_id", "file_name", "received_at", F.sha2("content", 256).alias("digest")
+        )
+    )
+    first = F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id")
+    repeated = digests.groupBy("digest").agg(first, F.count("*").alias("deliveries"))
+    return (
+        Lookup(repeated.where(F.col("deliveries") > 1), ["digest"], "deliveries")
+        .join(digests)
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .drop("digest")
+    )
+
+
 def delay_distribution(feed: DataFrame) -> DataFrame:
     """Per region and days from sale to first arrival: sales, revenue and the share arrived by then."""
     first_arrivals = (
@@ -68,8 +89,8 @@ def delay_distribution(feed: DataFrame) -> DataFrame:
 def missing_days(raw: DataFrame) -> DataFrame:
     """The runs of days on which one of the four regions sold nothing.
 
-    ``days_others_sold`` tells lost data, when the other regions kept selling, from a holiday. The
-    windows see at most four rows per calendar day.
+    ``days_others_sold`` tells lost data, when the other regions kept selling, from a holiday. A
+    region's window holds one row for each calendar day on which anyone sold.
     """
     day, rank = F.col("sale_day"), F.col("selling_day_rank")
     in_order = Window.partitionBy("region").orderBy(day)
@@ -77,7 +98,11 @@ def missing_days(raw: DataFrame) -> DataFrame:
         dated(drop_nulls(raw).where(F.col("region").isin(*REGIONS)))
         .select("region", day)
         .distinct()
-        .withColumn("selling_day_rank", F.dense_rank().over(Window.orderBy(day)))
+        .groupBy(day)
+        .agg(F.collect_list("region").alias("sellers"))
+        .withColumn("region", F.explode(F.lit(list(REGIONS))))
+        .withColumn("selling_day_rank", F.row_number().over(in_order))
+        .where(F.array_contains("sellers", F.col("region")))
         .select(
             "region",
             F.date_add(F.lag(day).over(in_order), 1).alias("gap_start"),

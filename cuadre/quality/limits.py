@@ -25,11 +25,12 @@ def limits_timeline(limits: DataFrame) -> Timeline:
     return Timeline(tightest, "producto")
 
 
-def check_limits(sales: DataFrame, timeline: Timeline) -> DataFrame:
-    """Every sale with the date of its limits, two flags and a ``status``.
+def check_limits(raw: DataFrame, timeline: Timeline) -> DataFrame:
+    """Every clean sale with the date of its limits, two flags and a ``status``.
 
     Bounds are inclusive and a null bound limits nothing. A sale is ``unchecked`` if it is undated
-    or its product had no limits yet, otherwise ``valid`` or ``invalid``.
+    or its product had no limits yet, otherwise ``valid`` or ``invalid``. Copies are removed last,
+    so a caller that wants only some verdicts pays for deduplicating only those.
     """
 
     def breaks(column: str, bounds: str) -> Column:
@@ -41,8 +42,9 @@ def check_limits(sales: DataFrame, timeline: Timeline) -> DataFrame:
         .when(F.col("bad_cantidad") | F.col("bad_precio"), "invalid")
         .otherwise("valid")
     )
+    complete = drop_nulls(select_columns(raw)).withColumn("sale_day", sale_day())
     return (
-        timeline.join(sales.withColumn("sale_day", sale_day()), "sale_day")
+        timeline.join(complete, "sale_day")
         .select(
             *SALES_COLUMNS,
             "valid_from",
@@ -50,15 +52,10 @@ def check_limits(sales: DataFrame, timeline: Timeline) -> DataFrame:
             breaks("precio_unitario", "precio").alias("bad_precio"),
         )
         .withColumn("status", status)
+        .distinct()
     )
 
 
-def limit_breaches(raw: DataFrame, timeline: Timeline) -> DataFrame:
-    """The invalid sales of a load. Checking comes first, so only they are deduplicated."""
-    checked = check_limits(drop_nulls(select_columns(raw)), timeline)
-    return checked.where(F.col("status") == "invalid").drop("status").distinct()
-
-
 def far_from_median(raw: DataFrame, factor: int = 3, min_sales: int = 5) -> DataFrame:
     """The sales priced over ``factor`` times their product's exact median, or that far below it.
 
@@ -69,9 +66,31 @@ def far_from_median(raw: DataFrame, factor: int = 3, min_sales: int = 5) -> Data
     priced = drop_nulls(select_columns(raw)).where(price > 0)
     middle = middle_values(clean(priced), ["producto"], price).where(F.col("rows") >= min_sales)
     median_price = ((F.col("lower") + F.col("upper")) / 2).cast("decimal(19,5)")
-    medians = Lookup(middle.select("producto", median_price.alias("median_price")), ["producto"])
+    medians = middle.select("producto", "rows", median_price.alias("median_price"))
 
     median = F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = medians.join(priced).withColumn("direction", direction)
-    return compared.where(F.isnotnull("direction")).distinct()
+    compared = Lookup(medians, ["producto"], "rows").join(priced).withColumn("direction", direction)
+    return compared.where(F.isnotnull("direction")).drop("rows").distinct()
+
+
+def faulty_limits(limits: DataFrame) -> DataFrame:
+    """The entries of a list of limits that need mending, one row per product, date and ``fault``.
+
+    An entry is ``unusable`` without a product or date, ``conflicting`` if its rows disagree, and
+    ``impossible`` if a minimum exceeds its maximum, so that every sale would break it.
+    """
+    is_usable = F.isnotnull("producto") & F.isnotnull("valid_from")
+    quantity, price = (F.max(f"{name}_min") > F.min(f"{name}_max") for name in ("cantidad", "precio"))
+    faults = {
+        "unusable": ~is_usable,
+        "conflicting": is_usable & (F.count("*") > 1),
+        "impossible": is_usable & (quantity | price),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items())))
+    return (
+        limits.distinct()
+        .groupBy("producto", "valid_from")
+        .agg(found.alias("faults"), F.count("*").alias("different_rows"))
+        .select("producto", "valid_from", F.explode("faults").alias("fault"), "different_rows")
+    )

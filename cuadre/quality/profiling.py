@@ -10,7 +10,7 @@ from cuadre.functions.text import digit_shape, official_region, trim_white_space
 from cuadre.operators.cleaning import count_copies, drop_nulls
 from cuadre.operators.ingest import NUMBER_PARSERS, present, select_columns
 from cuadre.reports.summaries import REGION_MONTH
-from cuadre.schema import SALES_COLUMNS
+from cuadre.schema import REGIONS, SALES_COLUMNS
 from cuadre.sources.literals import literal_frame
 
 
@@ -63,12 +63,17 @@ def repaired_sales(raw: DataFrame) -> DataFrame:
     Mending comes before deduplication, so a copy in another spelling counts once. A date that
     can't be read stays as trimmed text.
     """
-    trimmed = {name: trim_white_space(F.col(name)) for name in ("fecha", "region")}
+    fecha, region = F.col("fecha"), F.col("region")
+    # Most values are in order already. They are null here, which spares them the patterns.
+    odd = {
+        "odd_fecha": F.when(~fecha.rlike(r"^\d{4}-\d\d-\d\d\z"), trim_white_space(fecha)),
+        "odd_region": F.when(~region.isin(*REGIONS), trim_white_space(region)),
+    }
     mended = {
-        "fecha": F.coalesce(lenient_day(F.col("fecha")).cast("string"), "fecha"),
-        "region": official_region(F.col("region")),
+        "fecha": F.coalesce(lenient_day(F.col("odd_fecha")).cast("string"), "odd_fecha", fecha),
+        "region": F.coalesce(official_region(F.col("odd_region")), region),
     }
-    return drop_nulls(select_columns(raw)).withColumns(trimmed).withColumns(mended).distinct()
+    return select_columns(drop_nulls(raw).withColumns(odd).withColumns(mended)).distinct()
 
 
 def reconcile_cleaning(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.quality import arrivals, limits, profiling, snapshots, spellings, twins
 from cuadre.reports.summaries import monthly_report
-from cuadre.sources.inputs import CSV_RECORDS, FEED, RAW_SALES, SNAPSHOTS, read_clean_sales
+from cuadre.sources.inputs import (
+    CSV_RECORDS,
+    DELIVERED_FILES,
+    FEED,
+    PRODUCT_LIMITS,
+    RAW_SALES,
+    SNAPSHOTS,
+    read_clean_sales,
+)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +55,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.far_from_median(RAW_SALES.read(spark, data_dir))
 
 
+def limit_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the hand-kept limits that never apply, disagree, or can't be met by any sale."""
+    return limits.faulty_limits(PRODUCT_LIMITS.read(spark, data_dir))
+
+
 def region_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a region reported nothing, and whether the others sold."""
     return arrivals.missing_days(RAW_SALES.read(spark, data_dir))
@@ -57,6 +70,11 @@ def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.repeated_uploads(FEED.read(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier one byte for byte, under whatever name."""
+    return arrivals.repeated_files(DELIVERED_FILES.read(spark, data_dir))
+
+
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each region's sales arrive, and so how long a report must wait to be complete."""
     return arrivals.delay_distribution(FEED.read(spark, data_dir))
@@ -67,6 +85,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.changed_sales(SNAPSHOTS.read(spark, data_dir))
 
 
+def revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each region's revenue moved overnight: new, late, corrected and withdrawn sales."""
+    return snapshots.revenue_movements(SNAPSHOTS.read(spark, data_dir))
+
+
 def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning where a replaced input has lost much of a region's sales."""
     return snapshots.volume_losses(SNAPSHOTS.read(spark, data_dir))

@@ -9,12 +9,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import dated
-from cuadre.functions.money import revenue
+from cuadre.functions.dates import dated, sale_day
+from cuadre.functions.money import amount, revenue
 from cuadre.functions.rows import fingerprint
 from cuadre.operators.cleaning import drop_nulls
 from cuadre.reports.summaries import REGION_MONTH, in_cents
-from cuadre.schema import MONEY_TYPE, REGIONS, SALES_COLUMNS
+from cuadre.schema import MONEY_TYPE, REGIONS, SALES_COLUMNS, TEXT_COLUMNS
 from cuadre.sources.literals import literal_frame
 
 _STEPS_PER_MASK = 62
@@ -42,9 +42,10 @@ def _presence(snapshots: DataFrame, mornings: list[date]) -> DataFrame:
     in a single grouping, which also removes its copies. A number covers 63 mornings; successive
     ones overlap by a morning so that every step lies within one.
     """
-    numbers = literal_frame(
-        snapshots.sparkSession, enumerate(mornings, start=1), "number int, snapshot_date date"
-    )
+    numbered = [(n, *pair) for n, pair in enumerate(pairwise([None, *mornings]), start=1)]
+    schema = "number int, previous_date date, snapshot_date date"
+    # One row per morning, so the calendar bounds this broadcast.
+    numbers = F.broadcast(literal_frame(snapshots.sparkSession, numbered, schema))
     number, block, bit = F.col("number"), F.col("block"), F.col("bit")
     blocks = F.sequence(*(F.floor(n / _STEPS_PER_MASK).cast("int") for n in (number - 1, number)))
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number - block * _STEPS_PER_MASK)
@@ -68,13 +69,42 @@ def _presence(snapshots: DataFrame, mornings: list[date]) -> DataFrame:
     )
 
 
+def _changes(snapshots: DataFrame) -> DataFrame:
+    presence = _presence(snapshots, snapshot_dates(snapshots))
+    return presence.where((F.col("number") > 1) & (F.col("is_there") != F.col("was_there")))
+
+
 def changed_sales(snapshots: DataFrame) -> DataFrame:
     """The sales that each snapshot after the first ``added`` or ``removed``."""
     change = F.when(F.col("is_there"), "added").otherwise("removed").alias("change")
+    return _changes(snapshots).select("snapshot_date", *SALES_COLUMNS, change)
+
+
+def revenue_movements(snapshots: DataFrame) -> DataFrame:
+    """Per morning and region, the change in revenue since the last snapshot, split by ``movement``.
+
+    Sales have no id, so where one date text, region and product both lost and gained rows, they
+    count as ``corrected``. Other lost rows are ``withdrawn``. Other gained rows are ``late`` if
+    their day was over before the last snapshot was taken, and otherwise ``new``.
+    """
+    is_added = F.col("is_there")
+    movement = (
+        F.when(F.col("added_sales") == 0, "withdrawn")
+        .when(F.col("removed_sales") > 0, "corrected")
+        .when(sale_day() < F.col("previous_date"), "late")
+        .otherwise("new")
+    )
+    figures = {
+        "added_sales": F.count_if(is_added),
+        "removed_sales": F.count_if(~is_added),
+        "revenue_change": F.sum(F.when(is_added, amount()).otherwise(-amount())),
+    }
     return (
-        _presence(snapshots, snapshot_dates(snapshots))
-        .where((F.col("number") > 1) & (F.col("is_there") != F.col("was_there")))
-        .select("snapshot_date", *SALES_COLUMNS, change)
+        _changes(snapshots)
+        .groupBy("snapshot_date", "previous_date", *TEXT_COLUMNS)
+        .agg(*(value.alias(name) for name, value in figures.items()))
+        .groupBy("snapshot_date", "region", movement.alias("movement"))
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
 
 

@@ -33,7 +33,7 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("variants"), most_frequent("spelling", "transacciones").alias("preferred"))
         .where(F.col("variants") > 1)
     )
-    variants = Lookup(shared_forms, ["column_name", "plain"]).join(spellings)
+    variants = Lookup(shared_forms, ["column_name", "plain"], "variants").join(spellings)
     return variants.select("column_name", "spelling", "preferred", "transacciones", "total_ventas")
 
 
@@ -48,14 +48,14 @@ def name_clusters(sales: DataFrame) -> DataFrame:
         spellings.select("plain").distinct().withColumn("node", F.monotonically_increasing_id())
     )
     components = with_components(forms, typo_links(forms)).select("plain", "component")
-    members = Lookup(components, ["plain"]).join(spellings)
+    members = Lookup(components, ["plain"]).join_for_reuse(spellings)
     clusters = members.groupBy("component").agg(
         most_frequent("spelling", "transacciones").alias("canonical"),
         F.count("*").alias("spellings"),
         F.sum("total_ventas").alias("cluster_total"),
     )
     return (
-        Lookup(clusters, ["component"])
+        Lookup(clusters, ["component"], "spellings")
         .join(members)
         .select(F.col("spelling").alias("producto"), "canonical", "spellings", "cluster_total")
     )
@@ -77,12 +77,12 @@ def typo_links(forms: DataFrame) -> DataFrame:
         blocks.groupBy("surroundings")
         .agg(F.count("*").alias("texts"), F.max("fills").alias("fills"))
         .where((F.col("texts") > 1) & (F.col("fills") == 1))
-        .select("surroundings")
+        .select("surroundings", "texts")
     )
     block, blank, fills = F.col("block"), F.col("blank"), F.col("fills")
     pattern = Window.partitionBy("surroundings", "blank", "rest")
     return (
-        Lookup(shared, ["surroundings"])
+        Lookup(shared, ["surroundings"], "texts")
         .join(blocks, "left_semi")
         .withColumn("blank", F.explode(F.sequence(F.lit(0), F.length(block) - fills)))
         .withColumn("rest", _cut_out(block, blank, fills))

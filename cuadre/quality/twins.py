@@ -37,7 +37,9 @@ def twin_sales(sales: DataFrame) -> DataFrame:
     cell = [*TEXT_COLUMNS, "across", "up"]
 
     def others_within(reach: int, of: str, same: str) -> Column:
-        nearby = Window.partitionBy(*cell, same).orderBy(of).rangeBetween(-reach, reach)
+        # With a hash in front, the sort seldom has to compare the texts themselves.
+        line = Window.partitionBy(F.xxhash64(*cell, same), *cell, same)
+        nearby = line.orderBy(of).rangeBetween(-reach, reach)
         return F.count("*").over(nearby) - 1
 
     return (

@@ -80,8 +80,8 @@ def amount_quantiles(sales: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
 def frequent_products(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """The products that hold at least ``share`` of a region's raw rows, and none below half that.
 
-    Spark's frequent-items sketch is off by at most 3.5 rows per tracked item's part of the input,
-    here under an eighth of ``share``, so the cut at three quarters of it is safe on both sides.
+    A sketch that tracks k items miscounts by at most 3.5/k of the rows. Here that is under an
+    eighth of ``share``, so a cut at three quarters of it is safe on both sides.
     """
     most = round(1 / share)
     sketch = F.call_function("approx_top_k", F.col("producto"), F.lit(2 * most), F.lit(30 * most))

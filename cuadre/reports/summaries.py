@@ -76,12 +76,14 @@ def largest_sales(sales: DataFrame, count: int = 10) -> DataFrame:
 def largest_raw_sales(raw: DataFrame, count: int = 10) -> DataFrame:
     """The :func:`largest_sales` of a load, cleaning only the rows that can be among them.
 
-    The highest ``count`` different amounts belong to at least that many different sales, so no
-    lower amount can take a place. Finding them shuffles amounts rather than whole rows.
+    Amounts are sorted into a few thousand bands, each about 1.5% wide. The highest ``count`` bands
+    in use hold at least that many different sales, so no lower band can take a place. One more is
+    let through, because bands are worked out in doubles.
     """
-    amounts = drop_nulls(raw).select(amount().alias("amount")).distinct()
-    cut = amounts.orderBy(F.desc("amount")).limit(count).agg(F.min("amount")).scalar()
-    return largest_sales(clean(raw.where(amount() >= cut)), count)
+    band = F.floor(64 * F.asinh(F.col("cantidad") * F.col("precio_unitario").cast("double")))
+    in_use = drop_nulls(raw).select(band.alias("band")).distinct()
+    cut = in_use.orderBy(F.desc("band")).limit(count).agg(F.min("band")).first()[0] or 0
+    return largest_sales(clean(raw.where(band >= cut - 1)), count)
 
 
 def some_sales(raw: DataFrame, count: int = 10) -> DataFrame:

@@ -1,19 +1,21 @@
 """The main input: headed UTF-8 CSV files of any size that share one layout."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cuadre.errors import MissingColumnError, MissingInputError
-from cuadre.functions.csv_text import split_fields
+from cuadre.errors import MissingColumnError
+from cuadre.functions.csv_text import split_fields, unquote
 from cuadre.schema import SALES_COLUMNS
-from cuadre.sources.drop_folder import read_folder, scan_files
-from cuadre.sources.filesystem import Folder
+from cuadre.sources.csv_lines import has_quoted_line_breaks, join_lines, read_lines
+from cuadre.sources.drop_folder import largest_file_size
 
 _UNEVEN_RECORD = "_uneven_record"
 
 
-def read_sales_csv(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
+def read_sales_csv(
+    spark: SparkSession, location: str, *, multiline: bool = True, bytes_per_task: int = 2**29
+) -> DataFrame:
     """The five sales columns of a file, folder or glob pattern, as text.
 
     Columns bind by exact name, in any order, and others are ignored. Short records are filled up
@@ -21,35 +23,61 @@ def read_sales_csv(spark: SparkSession, location: str, *, multiline: bool = True
     whose header differs from the others', fails the job that reads the rows. For files of mixed
     layout and quality, see :mod:`cuadre.sources.drop_folder`.
 
-    Each file is read by one task, because a quoted field may hold a line break. If none does,
-    ``multiline=False`` lets Spark split large files as well.
+    Files are read whole if none exceeds ``bytes_per_task``. Otherwise they are split, after a
+    search for line breaks within fields, which make splitting dearer. ``multiline=False`` promises
+    that there are none, and spares the search.
     """
     location = str(location)
-    if not Folder(spark, location).exists():
-        raise MissingInputError(f"no input at {location}")
-    options = {"escape": '"', "multiLine": multiline}
-    header = [name or "" for name in spark.read.csv(location, **options).first() or ()]
+    is_large = largest_file_size(spark, location) > bytes_per_task
+    first_record = spark.read.csv(location, escape='"', multiLine=True).first() or ()
+    header = [name or "" for name in first_record]
     if missing := [name for name in SALES_COLUMNS if name not in header]:
         raise MissingColumnError(missing)
-    if len({name.lower() for name in header}) < len(header):
-        # Spark's reader can't check a header that repeats a name.
-        return scan_files(read_folder(spark, location), strict=True).select(*SALES_COLUMNS)
 
-    schema = StructType([StructField(name, StringType()) for name in [*header, _UNEVEN_RECORD]])
+    # Spark's reader can't check a header that repeats a name.
+    repeats_a_name = len({name.lower() for name in header}) < len(header)
+    if repeats_a_name or (is_large and multiline):
+        lines = read_lines(spark, location)
+        if repeats_a_name or has_quoted_line_breaks(lines):
+            return _bind_records(join_lines(lines), header)
+    return _read_natively(spark, location, header, whole_files=multiline and not is_large)
+
+
+def _read_natively(
+    spark: SparkSession, location: str, header: list[str], whole_files: bool
+) -> DataFrame:
     records = spark.read.csv(
         location,
-        schema=schema,
+        schema=StructType([StructField(name, StringType()) for name in [*header, _UNEVEN_RECORD]]),
         header=True,
+        escape='"',
+        multiLine=whole_files,
         enforceSchema=False,
         columnNameOfCorruptRecord=_UNEVEN_RECORD,
-        **options,
     )
-    uneven = F.col(_UNEVEN_RECORD)
-    refusal = F.raise_error(F.concat(F.lit("a record has more fields than the header: "), uneven))
-    fits = F.when(F.array_size(split_fields(uneven)) > len(header), refusal).otherwise(True)
-    fields = records.where(fits).select(*SALES_COLUMNS)
-    if multiline and header[-1] in SALES_COLUMNS:
+    fields = records.where(_fits(split_fields(F.col(_UNEVEN_RECORD)), header)).select(*SALES_COLUMNS)
+    if whole_files and header[-1] in SALES_COLUMNS:
         # Spark expects all lines to end like the header, so a later CRLF would leave its CR behind.
         last = F.rtrim(F.col(header[-1]), F.lit("\r"))
         fields = fields.withColumn(header[-1], F.nullif(last, F.lit("")))
     return fields
+
+
+def _bind_records(records: DataFrame, header: list[str]) -> DataFrame:
+    fields, is_header = F.col("fields"), F.col("is_header")
+    names = F.array(*(F.nvl(unquote(F.get(fields, i)), F.lit("")) for i in range(len(header))))
+    refusal = F.raise_error(F.concat(F.lit("a header does not conform to the first: "), "record"))
+    is_other_header = is_header & (names != F.lit(header))
+    is_data = F.when(is_other_header, refusal).when(~is_header, _fits(fields, header))
+    return (
+        records.withColumn("fields", split_fields(F.col("record")))
+        .where(is_data)
+        .select(*(unquote(F.get(fields, header.index(name))).alias(name) for name in SALES_COLUMNS))
+    )
+
+
+def _fits(fields: Column, header: list[str]) -> Column:
+    """True, unless there are too many fields, which fails the job."""
+    complaint = F.lit("a record has more fields than the header: ")
+    refusal = F.raise_error(F.concat(complaint, F.array_join(fields, ",")))
+    return F.when(F.array_size(fields) > len(header), refusal).otherwise(True)

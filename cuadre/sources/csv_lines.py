@@ -1,0 +1,112 @@
+"""Reading a very large CSV file with many tasks although its fields hold line breaks.
+
+A task that starts in the middle of such a file can't know whether it is inside quotes, which is why
+Spark's own reader gives the whole file to one task. Here each block of lines is followed through
+under both assumptions. Chaining the blocks' outcomes, one row per block, settles which was right,
+and then only the lines of broken-up records need to be brought together.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from cuadre.functions.csv_text import ends_in_quotes
+from cuadre.operators.lookup import Lookup
+from cuadre.sources.scratch import materialize
+
+
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line with its ``file``, the offset of its ``block`` and a rising ``number``."""
+    return spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
+    )
+
+
+def has_quoted_line_breaks(lines: DataFrame) -> bool:
+    """Whether any record goes on past the end of its first line."""
+    return not lines.where(ends_in_quotes(F.col("line"), starts_in_quotes=False)).isEmpty()
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The text of every ``record``, and whether it ``is_header``, the first of its file."""
+    guessed = materialize(_with_guesses(lines))
+    truth = F.col("guesses")[F.col("starts_inside")]
+    placed = (
+        Lookup(_settled_blocks(guessed), ["file", "block"])
+        .join(guessed)
+        .withColumn("start", F.coalesce(truth["start"], "earlier_start"))
+    )
+    is_whole = (F.col("start") == F.struct("block", "number")) & (truth["inside"] == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "number", "line")))["line"]
+    mended = (
+        placed.where(~is_whole)
+        .groupBy("file", "start")
+        .agg(F.array_join(pieces, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
+    )
+    # Pieces are blanked rather than filtered: Spark may run a caller's checks ahead of a filter.
+    whole = placed.select(*(F.when(is_whole, F.col(name)).alias(name) for name in mended.columns))
+    return (
+        mended.unionByName(whole)
+        .select(F.rtrim("line", F.lit("\r")).alias("record"), "is_header")
+        .where(F.col("record") != "")
+    )
+
+
+def _with_guesses(lines: DataFrame) -> DataFrame:
+    """Add two ``guesses``: for a block that starts outside quotes (0), and inside them (1).
+
+    Each says whether the line ends ``inside`` quotes, and where in the block its record has its
+    ``start``; null if that lies in an earlier block.
+    """
+    line = F.col("line")
+    block = Window.partitionBy("file", "block").orderBy("number")
+
+    def guess(assumed: int) -> Column:
+        inside = F.col(f"inside_{assumed}")
+        begins_record = F.lag(inside, 1, assumed).over(block) == 0
+        start = F.last(F.when(begins_record, F.struct("block", "number")), ignorenulls=True)
+        return F.struct(inside.alias("inside"), start.over(block).alias("start"))
+
+    outcomes = F.array(*(ends_in_quotes(line, inside).cast("int") for inside in (False, True)))
+    first_filled = F.min(F.when(~line.isin("", "\r"), F.col("number"))).over(block)
+    return _follow(lines.withColumn("outcomes", outcomes), block).select(
+        *lines.columns,
+        F.array(guess(0), guess(1)).alias("guesses"),
+        ((F.col("block") == 0) & first_filled.eqNullSafe(F.col("number"))).alias("is_header"),
+        F.lead("number").over(block).isNull().alias("is_last"),
+    )
+
+
+def _settled_blocks(guessed: DataFrame) -> DataFrame:
+    """Per block, whether it really ``starts_inside`` quotes, and the last start before it."""
+    file = Window.partitionBy("file").orderBy("block")
+    last_start = F.last(F.col("guesses")[F.col("starts_inside")]["start"], ignorenulls=True)
+    earlier_blocks = file.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _follow(guessed.where("is_last").withColumn("outcomes", F.col("guesses.inside")), file)
+        .withColumn("starts_inside", F.lag("inside_0", 1, 0).over(file))
+        .withColumn("earlier_start", last_start.over(earlier_blocks))
+        .select("file", "block", "starts_inside", "earlier_start")
+    )
+
+
+def _follow(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the state after each step, having begun outside (``inside_0``) or inside (``inside_1``).
+
+    A step's two ``outcomes`` say which state follows from each. It keeps the state, flips it, or
+    sets it regardless. So the state is the one last set, flipped as often as has happened since.
+    """
+    from_outside, from_inside, flips = F.col("outcomes")[0], F.col("outcomes")[1], F.col("flips")
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + flips), ignorenulls=True)
+    return (
+        steps.withColumn("flips", F.count_if(from_outside > from_inside).over(in_order))
+        .withColumn("last_set", last_set.over(in_order))
+        .withColumns(
+            {
+                f"inside_{first}": ((F.coalesce("last_set", F.lit(first)) + flips) % 2).cast("int")
+                for first in (0, 1)
+            }
+        )
+    )

@@ -48,6 +48,11 @@ def watch_folder(
     return _as_files(arriving, "_metadata.file_path", F.col("content"))
 
 
+def largest_file_size(spark: SparkSession, location: str) -> int:
+    """The size in bytes of the largest file at a location, without opening any."""
+    return _load(spark, spark.read, location).agg(F.max("length")).first()[0] or 0
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """One verdict per file, with the missing columns and record counts behind it.
 
@@ -68,10 +73,9 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_files(files: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The records of all acceptable files, as text. With ``strict``, a bad file fails the job."""
-    refusal = F.raise_error(F.concat_ws(" ", "file_name", F.lit("is refused:"), "status"))
-    return _records(files, refusal if strict else F.lit(None)).select("file_id", *SALES_COLUMNS)
+def scan_files(files: DataFrame) -> DataFrame:
+    """The records of all acceptable files, as text."""
+    return _records(files, if_refused=F.lit(None)).select("file_id", *SALES_COLUMNS)
 
 
 @contextmanager

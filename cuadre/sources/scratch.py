@@ -1,10 +1,8 @@
 """Shared scratch space, for intermediate results that must survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,19 +20,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Folder(spark, shared_folder).new_subfolder("cuadre")
-    folder.remove_on_exit()
-    return folder.location
-
-
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """An unused location under ``spark.checkpoint.dir`` that lasts as long as the application.
 
     Without that setting, a local session falls back to the temporary folder and a cluster fails.
     """
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_folder(spark)).new_subfolder("cuadre")
+    folder.remove_on_exit()
+    return f"{folder.location}/{purpose}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

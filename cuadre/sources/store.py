@@ -14,6 +14,7 @@ lists them. One job writes to a location at a time.
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,15 +35,15 @@ class Table:
     """The declaration of a stored table.
 
     ``partition`` labels each row; rows are stored by label, so that labels can be read and
-    replaced on their own. ``gather`` shuffles rows by label first, which avoids tiny files where
-    there are many labels. Spark splits a large label over several tasks.
+    replaced on their own. Where there are many labels, ``cluster`` names a finer key to shuffle by
+    first, so that not every task writes a tiny file for each. Spark splits a key that is large.
     """
 
     name: str
     schema: str
     file_format: str = "parquet"
     partition: Callable[[], Column] | None = None
-    gather: bool = False
+    cluster: Callable[[], Column] | None = None
 
 
 class Store:
@@ -74,7 +75,7 @@ class Store:
 
     def partitions(self, table: Table) -> list[str]:
         """The labels under which a partitioned table holds rows."""
-        return sorted({folder.partition("=")[2] for folder in self._folders(table)})
+        return sorted({_label(folder) for folder in self._folders(table)})
 
     def paths(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the live files, for tools that read them without this library."""
@@ -102,10 +103,10 @@ class Store:
         folders = self._state["tables"][table.name]["folders"]
         if partitions is None:
             return folders
-        if any("=" not in folder for folder in folders):
+        if not all(map(_label, folders)):
             raise ValueError(f"table {table.name} at {self.location} isn't stored by partition")
         labels = set(partitions)
-        return [folder for folder in folders if folder.partition("=")[2] in labels]
+        return [folder for folder in folders if _label(folder) in labels]
 
     def _partition_folders(self, parent: str) -> list[str]:
         return [f"{parent}/{name}" for name in self._root.names(f"{parent}/{_PARTITION}=*")]
@@ -140,6 +141,13 @@ class Draft(Store):
         self.create(table)
         return self._write(table, rows, superseding=self._folders(table, partitions))
 
+    def compact(self, table: Table, max_folders: int) -> None:
+        """Rewrite each partition, or the unpartitioned table, that appends have cut into too many."""
+        folders = Counter(_label(folder) for folder in self._folders(table))
+        if crowded := [label for label, count in folders.items() if count > max_folders]:
+            partitions = crowded if table.partition else None
+            self.replace(table, self.read(table, partitions), partitions)
+
     def _write(self, table: Table, rows: DataFrame, superseding: list[str]) -> DataFrame:
         self.create(table)
         declared = StructType.fromDDL(table.schema)
@@ -151,8 +159,8 @@ class Draft(Store):
             written = [target.name]
         else:
             rows = rows.withColumn(_PARTITION, table.partition())
-            if table.gather:
-                rows = rows.hint("rebalance", _PARTITION)
+            if table.cluster:
+                rows = rows.withColumn("_key", table.cluster()).hint("rebalance", "_key").drop("_key")
             write_files(rows, target.location, table.file_format, [_PARTITION])
             written = self._partition_folders(target.name)
         kept = set(self._folders(table)) - set(superseding)
@@ -166,6 +174,10 @@ class Draft(Store):
         self.version += 1
 
 
+def _label(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 @contextmanager
 def publishing(spark: SparkSession, location: str) -> Iterator[Draft]:
     """A draft that is published when the block ends, and discarded if the block fails."""

@@ -16,9 +16,9 @@ from cuadre.streaming.runner import add_to_totals, start
 
 # Each posting adds its sale to a count (1), takes it out (-1) or leaves the count alone (0).
 POSTINGS = Table(
-    "postings", f"{SALES_SCHEMA}, on_time int, late int", partition=sale_month, gather=True
+    "postings", f"{SALES_SCHEMA}, on_time int, late int", partition=sale_month, cluster=sale_day
 )
-ADJUSTMENTS = Table("adjustments", SALES_SCHEMA, partition=sale_month, gather=True)
+ADJUSTMENTS = Table("adjustments", SALES_SCHEMA, partition=sale_month, cluster=sale_day)
 DAILY_FIGURES = Table(
     "daily_figures",
     f"region string, sale_day date, on_time_sales bigint, on_time_total {AMOUNT_TYPE}, "

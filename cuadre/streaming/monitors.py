@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cuadre.functions.dates import hours, month_label
+from cuadre.functions.dates import hours, month_label, sale_day
 from cuadre.functions.rows import has_null
 from cuadre.operators.cleaning import count_copies
 from cuadre.operators.novelty import unseen
 from cuadre.plans.tables import sale_month
-from cuadre.quality.limits import limit_breaches, limits_timeline
+from cuadre.quality.limits import check_limits, limits_timeline
 from cuadre.schema import REGIONS, RUN_HOUR, SALES_COLUMNS, SALES_SCHEMA
 from cuadre.sources.scratch import cached
 from cuadre.sources.store import Draft, Table
@@ -36,7 +36,7 @@ ALERTS = Table(
     "range_alerts",
     f"{SALES_SCHEMA}, bad_cantidad boolean, bad_precio boolean",
     partition=sale_month,
-    gather=True,
+    cluster=sale_day,
 )
 SILENCES = Table("silences", "region string, silent_from timestamp_ntz, silent_until timestamp_ntz")
 
@@ -75,7 +75,7 @@ def raise_range_alerts(
     timeline = limits_timeline(limits)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        with cached(limit_breaches(batch, timeline)) as breaches:
+        with cached(check_limits(batch, timeline).where(F.col("status") == "invalid")) as breaches:
             draft.append(ALERTS, unseen(draft, ALERTS, breaches))
 
     return start(feed, location, [ALERTS], apply_batch, interval)

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.sources.store import Draft, Table, publishing
 
+# Every batch appends folders; a partition is rewritten as one when it has more than this many.
+MAX_FOLDERS = 256
+
 
 def start(
     stream: DataFrame,
@@ -31,6 +34,8 @@ def start(
         with publishing(spark, location) as draft:
             if output_mode == "complete" or draft.notes.get("last_batch") != mark:
                 apply_batch(draft, batch)
+                for table in tables:
+                    draft.compact(table, MAX_FOLDERS)
                 draft.notes["last_batch"] = mark
 
     with publishing(stream.sparkSession, location) as first_draft:

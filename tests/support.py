@@ -36,7 +36,8 @@ AS_IF_LARGE = {
 def local_session(folder: Path) -> SparkSession:
     spark = get_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make one fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -56,14 +57,17 @@ def data_folder(name: str) -> str:
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def sale(fecha="2025-01-15", region="Sur", producto="P1", cantidad=1, precio="10") -> tuple:

@@ -1,4 +1,4 @@
-"""Both CSV readers. The malformed files here are made up for the tests."""
+"""The CSV readers. The malformed files here are made up for the tests."""
 
 import csv
 import io
@@ -12,20 +12,22 @@ from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.csv_input import read_sales_csv
 from cuadre.sources.drop_folder import check_files, read_folder, scan_files
 from cuadre.sources.literals import literal_frame
-from tests.support import HEADER, assert_same, rows, sale
+from tests.support import HEADER, assert_same, configured, rows, sale
 
 RECORD = ("2025-01-15", "Sur", "P1", "1", "10")
 LINE = ",".join(RECORD)
+TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}
 
 
-@pytest.fixture(params=["one layout", "drop folder"])
+@pytest.fixture(params=["whole files", "split files", "drop folder"])
 def read(request, spark, tmp_path):
     def read_text(text):
         path = tmp_path / "ventas de enero.csv"
         path.write_bytes(text.encode())
-        if request.param == "one layout":
-            return read_sales_csv(spark, str(path))
-        return scan_files(read_folder(spark, str(path)), strict=True).drop("file_id")
+        if request.param == "drop folder":
+            return scan_files(read_folder(spark, str(path))).drop("file_id")
+        options = {"bytes_per_task": 0} if request.param == "split files" else {}
+        return read_sales_csv(spark, str(path), **options)
 
     return read_text
 
@@ -68,9 +70,11 @@ def test_a_header_alone_gives_no_rows(read):
     assert rows(read(HEADER)) == []
 
 
-def test_a_long_record_fails_the_job(read):
-    with pytest.raises(Exception, match="more fields than the header|long_record"):
-        read(f"{HEADER}\n{LINE}\n2025-01-15,Sur,Silla, roja,1,10\n").collect()
+@pytest.mark.parametrize("read", ["whole files", "split files"], indirect=True)
+@pytest.mark.parametrize("name", ["Silla", '"dos\nlíneas"'])
+def test_a_long_record_fails_the_job(read, name):
+    with pytest.raises(Exception, match="more fields than the header"):
+        read(f"{HEADER}\n{LINE}\n2025-01-15,Sur,{name}, roja,1,10\n").collect()
 
 
 @pytest.mark.parametrize("reader", [read_sales_csv, read_folder])
@@ -86,12 +90,12 @@ def test_a_missing_column_fails(spark, tmp_path, text):
         read_sales_csv(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_files_of_different_layouts_are_never_mixed_up(spark, tmp_path, multiline):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
+@pytest.mark.parametrize("options", [{}, {"multiline": False}, {"bytes_per_task": 0}])
+def test_files_of_different_layouts_are_never_mixed_up(spark, tmp_path, options):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n{LINE}\n"a\nb"\n')
     (tmp_path / "b.csv").write_text(f"region,fecha,producto,cantidad,precio_unitario\n{LINE}\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_sales_csv(spark, str(tmp_path), multiline=multiline).collect()
+        read_sales_csv(spark, str(tmp_path), **options).collect()
 
 
 def test_missing_tokens_can_be_chosen(spark, tmp_path):
@@ -137,3 +141,22 @@ def test_random_files_read_as_the_csv_module_wrote_them(spark):
         expected += [(file_id, *(row[name] or None for name in SALES_COLUMNS)) for row in records]
     delivered = literal_frame(spark, files, "file_id bigint, file_name string, content binary")
     assert_same(scan_files(delivered), expected)
+
+
+def test_records_are_put_together_across_any_block_borders(spark, tmp_path):
+    rng = random.Random(3)
+    pieces = ["a", ",", '""', "\n", "\n\n", "\r\n", "x" * 50]
+
+    def field():
+        quoted = '"{}"'.format("".join(rng.choices(pieces, k=rng.randrange(6))))
+        return rng.choice([quoted, quoted, "", "plain", 'de 24"', 'a"b"c"'])
+
+    expected = []
+    for name, line_end in {"a.csv": "\n", "b.csv": "\r\n"}.items():
+        body = line_end.join(",".join(field() for _ in range(5)) for _ in range(60))
+        (tmp_path / name).write_bytes(f"\N{BYTE ORDER MARK}{HEADER}{line_end}{body}".encode())
+        records = csv.reader(io.StringIO(body, newline=""))
+        expected += [tuple(value or None for value in record) for record in records]
+    with configured(spark, TINY_BLOCKS):
+        records = read_sales_csv(spark, str(tmp_path), bytes_per_task=0)
+    assert_same(records, expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.as_of import Timeline
 from cuadre.operators.components import with_components
-from cuadre.operators.lookup import Lookup
+from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from cuadre.operators.ranking import middle_values, with_running_totals
 from cuadre.sources.literals import literal_frame
 from tests.support import AS_IF_LARGE, assert_same, configured, rows
@@ -37,10 +37,10 @@ def test_a_lookup_joins_like_a_plain_join(any_size, how):
     assert_same(lookup.join(literal_frame(any_size, zip(keys), "key string"), how), expected[how])
 
 
-def test_facts_are_broadcast_only_within_the_threshold(spark):
+def test_facts_are_broadcast_only_within_the_limit(spark):
     facts = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1000))
-    for threshold, is_small in {"1MB": True, "64k": False}.items():
-        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    for limit, is_small in {"200000": True, "100000": False}.items():
+        with configured(spark, {BROADCAST_LIMIT_SETTING: limit}):
             assert Lookup(facts, ["id"]).is_small == is_small
 
 

@@ -1,5 +1,7 @@
 """Every ready-made query with a fixed result is compared with its plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cuadre.catalog import ready_made_queries
@@ -11,25 +13,31 @@ STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 ORDERED = {"monthly_summary", "ordered_summary", "product_summary", "report_readback", "top_sales"}
 
 
-def check(spark, name, folder):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, folder), equivalent_sql(query), folder, name in ORDERED)
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder, empty_folder):
+    """The selected comparisons, run several at a time because one leaves most cores idle."""
+    inputs = {
+        "ordinary": (data_folder("sf0.001"), {}),
+        "awkward": (awkward_folder, AS_IF_LARGE),
+        "empty": (empty_folder, {}),
+    }
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_data(spark, name):
-    check(spark, name, data_folder("sf0.001"))
+    def compare(name, data):
+        session, query, (folder, settings) = spark.newSession(), QUERIES[name], inputs[data]
+        with configured(session, settings):
+            result = query(session, folder)
+            assert_matches_sql(result, equivalent_sql(query), folder, ordered=name in ORDERED)
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_without_broadcasts(spark, name, awkward_folder):
-    with configured(spark, AS_IF_LARGE):
-        check(spark, name, awkward_folder)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_inputs(spark, name, empty_folder):
-    check(spark, name, empty_folder)
+@pytest.mark.parametrize("data", ["ordinary", "awkward", "empty"])
+def test_query_matches_its_sql(request, comparisons, name, data):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))

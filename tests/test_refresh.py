@@ -9,7 +9,7 @@ import pytest
 
 from cuadre.errors import MissingColumnError, MissingInputError, NullValueError
 from cuadre.plans import refresh as job
-from cuadre.plans.adhoc import run_sql
+from cuadre.plans.adhoc import register_in_catalog, run_sql
 from cuadre.plans.exports import control_totals, export_table, publish_pack, read_report
 from cuadre.plans.tables import read_sales
 from cuadre.sources.drop_folder import REFUSED_FILES
@@ -153,6 +153,22 @@ def test_a_later_session_answers_sql_by_table_name(spark, run, table):
     assert rows(run_sql(later, table, statement, {"ventas": "ventas_raw"})) == [("P1", 9), ("P2", 3)]
 
 
+def test_sql_can_rebuild_the_monthly_report(spark, run, table):
+    run(DIRTY)
+    statement = """
+        SELECT region, int(strftime('%Y', fecha)), int(strftime('%m', fecha)),
+               sum(cantidad * precio_unitario)
+        FROM ventas GROUP BY 1, 2, 3"""
+    assert_same(run_sql(spark, table, statement), REPORT)
+
+
+def test_a_catalog_table_follows_each_refresh(spark, location):
+    for sales in ([sale()], [sale(cantidad=2), sale(cantidad=3)]):
+        job.refresh(sales_frame(spark, sales), location, location)
+        register_in_catalog(spark, location, "default.live_sales")
+        assert_same(spark.table("live_sales"), sales)
+
+
 def test_the_report_pack_holds_every_column(spark, run, table, report):
     run(DIRTY)
     publish_pack(read_sales(spark, table), report)

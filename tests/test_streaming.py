@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from cuadre.plans.tables import SALES, SALES_BY_MONTH, CleaningCounts
 from cuadre.operators.novelty import possible_matches
+from cuadre.plans.tables import SALES, SALES_BY_MONTH, CleaningCounts
 from cuadre.sources.drop_folder import REFUSED_FILES, watch_folder
 from cuadre.sources.inputs import DELIVERED_FILES, FEED, PRODUCT_LIMITS
 from cuadre.sources.store import Store, publishing
 from cuadre.sql import equivalent_sql
-from cuadre.streaming import daily_close, ingest, monitors, queries
+from cuadre.streaming import daily_close, ingest, monitors, queries, runner
 from tests.support import (
     HEADER,
     assert_matches_sql,
@@ -86,10 +86,12 @@ def test_a_row_read_late_cancels_a_silence(deliver):
     assert rows(store.read(monitors.SILENCES)) == [("Sur", datetime(2025, 1, 3), None)]
 
 
-def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_folder, location):
+def test_a_backlog_is_worked_off_in_compacted_batches(spark, awkward_folder, location, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
     stream = ingest.ingest_sales(FEED.stream(spark, awkward_folder, bytes_per_trigger=1), location)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 3
+    assert len(Store(spark, location).paths(SALES_BY_MONTH, ["2025-10"])) == 1
     stored = Store(spark, location).read(SALES)
     assert_matches_sql(stored, equivalent_sql(queries.stream_clean_ingest), awkward_folder)
 
