@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a data folder and returns a DataFrame."""
+"""The ready-made queries by name. Each maps a session and a data folder to a DataFrame."""
 
 import inspect
 from collections.abc import Callable
@@ -17,6 +17,6 @@ def ready_made_queries() -> dict[str, Query]:
     return {
         name: function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -46,7 +46,7 @@ _OPTIONS = {
     "--catalog-table": {"help": "name of a catalog table to point at the new rows"},
     "--morning": {"type": date.fromisoformat, "help": "day of the input (default: today)"},
     "--through": {"type": date.fromisoformat, "required": True, "help": "last day to load"},
-    "--on-null": {"choices": ("drop", "fail"), "default": "drop", "help": "fate of incomplete rows"},
+    "--on-null": {"choices": ("drop", "fail"), "default": "drop", "help": "for incomplete rows"},
     "--single-line": {"action": "store_true", "help": "no field holds a line break: split files"},
     "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up)"},
     "--sales-as": {"default": tables.SALES.name, "help": "name of the sales table in the SQL"},
@@ -87,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh-folder", _refresh_folder, "--input", "--table", "--report", "--rows")
     command("merge", _merge, *csv_input, "--table").add_argument("target", choices=_MERGES)
     command("load", _load, "--data", "--table", "--through")
-    command("stream", _stream, "--data", "--table", "--interval").add_argument("job", choices=_STREAMS)
+    stream = command("stream", _stream, "--data", "--table", "--interval")
+    stream.add_argument("job", choices=_STREAMS)
     command("watch", _watch, "--input", "--table", "--interval")
     command("pack", _pack, "--table", "--report", "--format")
     command("show-report", _show_report, "--report", "--format", "--rows")
@@ -144,7 +145,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files as they arrive in a folder, and keep the product summary current."""
-    ingest.ingest_files(watch_folder(spark, args.input), args.table, args.interval).awaitTermination()
+    files = watch_folder(spark, args.input)
+    ingest.ingest_files(files, args.table, args.interval).awaitTermination()
 
 
 def _pack(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -21,6 +21,6 @@ def fingerprint(columns: Sequence[str] = SALES_COLUMNS) -> Column:
 
 
 def most_frequent(value: str, frequency: str) -> Column:
-    """The aggregate that picks the non-null value with the highest frequency, ties to the lowest."""
+    """The aggregate that picks the most frequent non-null value, ties going to the lowest."""
     ranked = F.struct((-F.col(frequency)).alias("rank"), F.col(value).alias("value"))
     return F.min(F.when(F.isnotnull(value), ranked))["value"]

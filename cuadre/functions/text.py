@@ -31,7 +31,7 @@ def plain_form(text: Column) -> Column:
 
 def official_region(text: Column) -> Column:
     """The official spelling of a region written in another ASCII case; other text as it is."""
-    spellings = F.create_map(*(F.lit(name) for region in REGIONS for name in (region.lower(), region)))
+    spellings = F.map_from_arrays(F.lit([name.lower() for name in REGIONS]), F.lit(list(REGIONS)))
     ascii_lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.coalesce(F.try_element_at(spellings, ascii_lower), text)
 

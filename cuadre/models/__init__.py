@@ -1,6 +1,6 @@
 """Forecasts, indexes and scores learned from sales.
 
-Spark first reduces the sales to totals per product, region, month or day; models are fitted on those.
+Spark first reduces the sales to totals per product, region, month or day. Models learn from those.
 """
 
 import sys

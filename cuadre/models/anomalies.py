@@ -30,9 +30,7 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
     Rarely sold products borrow their usual quantity and both spreads from all products. A return
     is judged by its size. A price of zero or less counts as one cent, and so scores very high.
     """
-    points = materialize(
-        with_calendar(sales).select(*SALES_COLUMNS, "anio", "mes")
-    ).withColumns(
+    points = materialize(with_calendar(sales).select(*SALES_COLUMNS, "anio", "mes")).withColumns(
         {
             "log_cantidad": F.log(F.greatest(F.abs(F.col("cantidad").cast("double")), F.lit(0.1))),
             "log_precio": F.log(F.greatest(F.col("precio_unitario").cast("double"), F.lit(0.01))),
@@ -55,6 +53,10 @@ def _residual(name: str) -> Column:
     return F.col(f"log_{name}") - F.col(f"level_{name}")
 
 
+def _pull(name: str) -> Column:
+    return F.least(F.greatest(_residual(name), F.lit(-_MAX_PULL)), F.lit(_MAX_PULL))
+
+
 def _with_product_levels(points: DataFrame) -> DataFrame:
     """Add each measure's ``level_`` and ``spread_`` for the sale's product."""
     figures = {}
@@ -72,7 +74,8 @@ def _with_product_levels(points: DataFrame) -> DataFrame:
 
     own_sales = F.col("sales")
     borrowed = ["level_cantidad", "spread_cantidad", "spread_precio"]
-    overall = products.facts.agg(*(F.sum(own_sales * F.col(name)) / F.sum(own_sales) for name in borrowed))
+    means = (F.sum(own_sales * F.col(name)) / F.sum(own_sales) for name in borrowed)
+    overall = products.facts.agg(*means)
     blended = {
         name: (own_sales * F.col(name) + _PRIOR_SALES * (mean or 0.0)) / (own_sales + _PRIOR_SALES)
         for name, mean in zip(borrowed, overall.first(), strict=True)
@@ -84,14 +87,17 @@ def _with_product_levels(points: DataFrame) -> DataFrame:
 
 def _moved_by(points: DataFrame, group: list[str]) -> DataFrame:
     """Move each sale's levels by the mean residual of the other sales of its group."""
-    pulls = {name: F.least(F.greatest(_residual(name), F.lit(-_MAX_PULL)), F.lit(_MAX_PULL)) for name in _MEASURES}
-    groups = points.groupBy(*group).agg(
-        F.count("*").alias("sales"), *(F.sum(pull).alias(f"pull_{name}") for name, pull in pulls.items())
+    sums = (F.sum(_pull(name)).alias(f"pull_{name}") for name in _MEASURES)
+    groups = points.groupBy(*group).agg(F.count("*").alias("sales"), *sums)
+
+    def moved(name: str) -> Column:
+        # Dividing by one more than the number of other sales keeps a small group's mean modest.
+        mean_of_others = (F.col(f"pull_{name}") - _pull(name)) / F.col("sales")
+        return F.col(f"level_{name}") + F.zeroifnull(mean_of_others)
+
+    return (
+        Lookup(groups.where(F.col("sales") > 2), group, "sales")
+        .join_for_reuse(points)
+        .withColumns({f"level_{name}": moved(name) for name in _MEASURES})
+        .select(*points.columns)
     )
-    # Dividing by more than the number of other sales keeps a small group's mean modest.
-    moved = {
-        f"level_{name}": F.col(f"level_{name}") + F.zeroifnull((F.col(f"pull_{name}") - pull) / F.col("sales"))
-        for name, pull in pulls.items()
-    }
-    others = Lookup(groups.where(F.col("sales") > 2), group, "sales")
-    return others.join_for_reuse(points).withColumns(moved).select(*points.columns)

@@ -55,7 +55,7 @@ def smoothed_demand(sales: DataFrame, planning_date: date, weight: float = 0.3)
         _months_from(sales.where(F.col("cantidad") > 0), planning_date)
         .where(F.col("month") < 0)
         .groupBy("region", "producto", "month")
-        .agg(F.sum("cantidad").cast("double").alias("units"))
+        .agg(F.sum(F.col("cantidad").cast("double")).alias("units"))
         .groupBy("region", "producto")
         .agg(F.sort_array(F.collect_list(F.struct("month", "units"))).alias("series"))
         .withColumn("state", F.aggregate(F.slice(series, 2, F.size(series)), start, step))

@@ -30,10 +30,11 @@ def monthly_price_index(sales: DataFrame, max_matrix_months: int = 500) -> DataF
     ``max_matrix_months`` the equations are gathered as a matrix in one pass; beyond, the matrix is
     never formed and every step of the solver is a pass over the products.
     """
+    mean_price = ratio(F.sum(amount()), F.sum(F.col("cantidad").cast("double")))
     products = materialize(
         dated(sales.where(is_purchase()))
         .groupBy("producto", month_number().alias("month"))
-        .agg(F.log(ratio(F.sum(amount()), F.sum("cantidad"))).alias("log_price"))
+        .agg(F.log(mean_price).alias("log_price"))
         .groupBy("producto")
         .agg(
             F.collect_list(F.struct("month", "log_price")).alias("prices"),
@@ -58,9 +59,10 @@ def monthly_price_index(sales: DataFrame, max_matrix_months: int = 500) -> DataF
     effects = _conjugate_gradient(
         lambda x: is_free * (counts * x - product_means(x)), is_free * deviations, counts
     )
+    levels = np.where(is_connected, 100 * np.exp(effects), None)
     rows = [
-        (month // 12, month % 12 + 1, count, 100 * np.exp(effect) if connected else None)
-        for month, count, effect, connected in zip(months, counts, effects, is_connected, strict=True)
+        (month // 12, month % 12 + 1, count, level)
+        for month, count, level in zip(months, counts, levels, strict=True)
     ]
     return literal_frame(sales.sparkSession, rows, _SCHEMA)
 

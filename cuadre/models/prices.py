@@ -50,7 +50,8 @@ def estimate_missing_prices(raw: DataFrame) -> DataFrame:
     product = Window.partitionBy("producto")
     nearby = product.orderBy("month").rangeBetween(-_NEARBY_MONTHS, _NEARBY_MONTHS)
     typical = F.percentile_approx("median", 0.5)
-    in_its_time = F.when(F.col("prices") >= _ENOUGH_PRICES, F.col("median")).otherwise(typical.over(nearby))
+    has_enough = F.col("prices") >= _ENOUGH_PRICES
+    in_its_time = F.when(has_enough, F.col("median")).otherwise(typical.over(nearby))
     estimate = F.coalesce(F.when(F.isnotnull("month"), in_its_time), typical.over(product))
     middle = F.percentile_approx(price.cast("double"), [0.5, 0.500001], 1000)
     estimates = (

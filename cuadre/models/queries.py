@@ -27,7 +27,7 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_dormancy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selling product's risk of selling nothing in the held-out quarter, and whether it did."""
+    """Each selling product's risk of no sale in the held-out quarter, next to the outcome."""
     return demand.dormancy_risk(read_clean_sales(spark, data_dir), HELD_OUT_FROM)
 
 
@@ -57,5 +57,5 @@ def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale scored by how unusual its quantity and price are for its product, region and season."""
+    """How unusual each sale's quantity and price are for its product, region and season."""
     return anomalies.anomaly_scores(read_clean_sales(spark, data_dir))

@@ -28,7 +28,8 @@ def forecast_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataF
     is_past = day < first_day
     is_example = is_past & (actual > 0)
     daily, examples = materialize_measuring(
-        _daily_revenue(sales, first_day - timedelta(_HISTORY_DAYS), last_day), F.count_if(is_example)
+        _daily_revenue(sales, first_day - timedelta(_HISTORY_DAYS), last_day),
+        F.count_if(is_example),
     )
     daily = daily.withColumn("features", _features(first_day))
 
@@ -69,6 +70,10 @@ def _daily_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataFra
 
 def _features(origin: date) -> Column:
     day = F.col("sale_day")
-    categories = [(F.col("region"), REGIONS), (F.weekday(day), range(7)), (F.month(day), range(1, 13))]
-    indicators = [(column == value).cast("double") for column, values in categories for value in values]
-    return array_to_vector(F.array(F.datediff(day, F.lit(origin)) / 365, *indicators))
+    indicators = [
+        *(F.col("region") == region for region in REGIONS),
+        *(F.weekday(day) == weekday for weekday in range(7)),
+        *(F.month(day) == month for month in range(1, 13)),
+    ]
+    years = F.datediff(day, F.lit(origin)) / 365
+    return array_to_vector(F.array(years, *(flag.cast("double") for flag in indicators)))

@@ -13,7 +13,8 @@ smoothed AS (
     SELECT s.region, s.producto, s.number + 1, months + 1, 0.3 * coalesce(units, 0) + 0.7 * level,
            errors + abs(coalesce(units, 0) - level)
     FROM smoothed s
-    LEFT JOIN monthly m ON m.region = s.region AND m.producto = s.producto AND m.number = s.number + 1
+    LEFT JOIN monthly m
+        ON m.region = s.region AND m.producto = s.producto AND m.number = s.number + 1
     WHERE s.number < 2025 * 12 + 12
 )
 SELECT region, producto, months AS series_months, level AS smoothed_units,

@@ -32,7 +32,10 @@ class Timeline:
         months = F.explode(F.sequence(_month("valid_from"), _month("last_day"))).alias("_month")
         recent = periods.where("is_recent").select(key, *prefixed("_recent_"))
         older = periods.where("NOT is_recent").select(key, months, *prefixed("_older_"))
-        self._lookups = {"_recent_": Lookup(recent, [key]), "_older_": Lookup(older, [key, "_month"])}
+        self._lookups = {
+            "_recent_": Lookup(recent, [key]),
+            "_older_": Lookup(older, [key, "_month"]),
+        }
 
     def join(self, rows: DataFrame, day: str) -> DataFrame:
         """Every row once, with the columns of the version in force on its day, or nulls."""

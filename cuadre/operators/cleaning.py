@@ -29,7 +29,7 @@ def clean(sales: DataFrame) -> DataFrame:
 
 
 def count_copies(sales: DataFrame, *within: str) -> DataFrame:
-    """Each different row once per ``within`` group, nulls included, with its number of ``copies``."""
+    """Each different row, nulls included, once per ``within`` group with its ``copies`` counted."""
     return sales.groupBy(*within, *SALES_COLUMNS).agg(F.count("*").alias("copies"))
 
 

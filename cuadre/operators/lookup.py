@@ -61,7 +61,8 @@ class Lookup:
         conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
         if where is not None:
             conditions.append(where)
-        return rows.join(facts.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values(), "_salt")
+        joined = rows.join(facts.withColumnsRenamed(renamed), conditions, how)
+        return joined.drop(*renamed.values(), "_salt")
 
     def join_for_reuse(self, rows: DataFrame) -> DataFrame:
         """A left :meth:`join` that is cheap to read repeatedly: if it shuffles, it is stored."""
@@ -78,14 +79,13 @@ class Lookup:
         bucket gets one salt per two average buckets' worth of rows. So the facts grow by at most
         half on average, and no salted key keeps more than about 1/32,768 of a large input.
         """
-        source, weight = (self.facts, self._rows_per_key) if self._rows_per_key else (rows, F.lit(1))
-        buckets, sizes = source.groupBy(self._bucket()).agg(F.sum(weight)).toArrow().to_pydict().values()
-        share = max(2 * sum(sizes) / _BUCKETS, _MIN_ROWS_PER_SALT)
-        return {
-            bucket: math.ceil(size / share)
-            for bucket, size in zip(buckets, sizes, strict=True)
-            if size > share
-        }
+        if self._rows_per_key:
+            counted = self.facts.groupBy(self._bucket()).sum(self._rows_per_key)
+        else:
+            counted = rows.groupBy(self._bucket()).count()
+        sizes = dict(counted.collect())
+        share = max(2 * sum(sizes.values()) / _BUCKETS, _MIN_ROWS_PER_SALT)
+        return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
 
     def _salted(self, rows: DataFrame, salts: dict[int, int]) -> tuple[DataFrame, DataFrame]:
         """Each row with one salt of its key, and each fact with all of them."""

@@ -29,7 +29,8 @@ def possible_matches(
     touched, *ends = arrivals.agg(
         F.collect_set(table.partition()), *(end(first_key).cast("string") for end in (F.min, F.max))
     ).first()
-    in_range = first_key.between(*(F.lit(end).cast(arrivals.schema[keys[0]].dataType) for end in ends))
+    key_type = arrivals.schema[keys[0]].dataType
+    in_range = first_key.between(*(F.lit(end).cast(key_type) for end in ends))
     nearby = draft.read(table, touched).where(in_range)
     hashes = arrivals.select(fingerprint(keys).alias("_arrived"))
     return nearby.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")

@@ -33,5 +33,5 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters of a run over the CSV records: loaded, duplicate, null, clean and report rows."""
+    """A run's counters for the CSV records: loaded, duplicate, null, clean and report rows."""
     return cleaning.cleaning_metrics(typed_ingest(spark, data_dir))

@@ -98,6 +98,6 @@ def percentile_rank(percent: int) -> Callable[[Column], Column]:
 
 
 def middle_values(rows: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
-    """Per group its ``rows`` and its ``lower`` and ``upper`` middle value, equal for an odd count."""
+    """Per group its ``rows`` and its middle values ``lower`` and ``upper``, which may be one."""
     ranks = {"lower": percentile_rank(50), "upper": lambda size: F.shiftright(size, 1) + 1}
     return values_at_ranks(rows, group, value, ranks)

@@ -33,10 +33,9 @@ def export_table(report: str = "monthly", file_format: str = "csv") -> Table:
     return Table(f"{report}_report_{file_format}", _SCHEMAS[report], file_format)
 
 
-def write_report(draft: Draft, report: DataFrame, file_format: str = "csv") -> DataFrame:
-    """Replace the monthly report in a draft, and return it as stored."""
-    table = export_table("monthly", file_format)
-    return draft.replace(table, report.withColumnRenamed("anio", "año")).withColumnRenamed("año", "anio")
+def write_report(draft: Draft, report: DataFrame, file_format: str = "csv") -> None:
+    """Replace the monthly report in a draft."""
+    draft.replace(export_table("monthly", file_format), report.withColumnRenamed("anio", "año"))
 
 
 def read_report(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:

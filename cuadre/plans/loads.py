@@ -54,10 +54,11 @@ def load_new_sales(feed: DataFrame, location: str, through: date) -> int:
     """
     with publishing(feed.sparkSession, location) as draft:
         arrivals = feed.where(F.col("received_at") < _end_of(through))
-        if loaded_through := draft.notes.get("loaded_through"):
-            if through <= date.fromisoformat(loaded_through):
+        if "loaded_through" in draft.notes:
+            loaded_through = date.fromisoformat(draft.notes["loaded_through"])
+            if through <= loaded_through:
                 return 0
-            arrivals = arrivals.where(F.col("received_at") >= _end_of(date.fromisoformat(loaded_through)))
+            arrivals = arrivals.where(F.col("received_at") >= _end_of(loaded_through))
         arrivals = arrivals.withColumn("received_on", F.col("received_at").cast("date"))
         rows_before = draft.notes.get("table_rows", 0)
 

@@ -46,7 +46,7 @@ def upsert_summary(raw: DataFrame, morning: date, location: str) -> None:
             return
         fresh = in_cents(monthly_revenue(clean(raw))).alias("fresh")
         stored = draft.read(SUMMARY).alias("stored")
-        same_group = [F.col(f"fresh.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in REGION_MONTH]
+        same_group = [fresh[key].eqNullSafe(stored[key]) for key in REGION_MONTH]
         is_unchanged = F.col("fresh.total_ventas") == F.col("stored.total_ventas")
         merged = fresh.join(stored, same_group, "left").select(
             "fresh.*",
@@ -81,7 +81,8 @@ def reload_changed_months(raw: DataFrame, morning: date, location: str) -> None:
         if changed := [month.label for month in months if month.action != "kept"]:
             draft.replace(SALES_BY_MONTH, clean(raw).where(sale_month().isin(changed)), changed)
         actions = [(morning, *month[1:]) for month in months]
-        draft.append(MONTH_ACTIONS, literal_frame(draft.spark, actions, MONTH_ACTIONS.schema).coalesce(1))
+        log = literal_frame(draft.spark, actions, MONTH_ACTIONS.schema)
+        draft.append(MONTH_ACTIONS, log.coalesce(1))
 
 
 def merge_history(raw: DataFrame, morning: date, location: str) -> None:

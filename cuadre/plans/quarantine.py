@@ -38,7 +38,8 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
     faulty = firsts.where((F.col("removed") > 0) | has_null()).select(
         *SALES_COLUMNS, F.col("row_no").alias("first_row"), (F.col("removed") + 1).alias("copies")
     )
-    typed = type_records(records.withColumns({copy: F.col(name) for copy, name in _ORIGINALS.items()}))
+    originals = {copy: F.col(name) for copy, name in _ORIGINALS.items()}
+    typed = type_records(records.withColumns(originals))
 
     is_copy = F.col("row_no") > F.col("first_row")
     is_missing = reduce(or_, (present(F.col(name)).isNull() for name in _ORIGINALS))
@@ -56,7 +57,7 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
 
 
 def validate_ranges(raw: DataFrame, limits: DataFrame, quarantine_location: str) -> DataFrame:
-    """Replace the quarantine with the sales that break their limits; return every sale's verdict."""
+    """Replace the quarantine with the sales that break their limits, and return all verdicts."""
     verdicts = materialize(check_limits(raw, limits_timeline(limits)))
     with publishing(raw.sparkSession, quarantine_location) as quarantine:
         quarantine.replace(INVALID_SALES, verdicts.where(F.col("status") == "invalid"))

@@ -75,7 +75,8 @@ def strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             null_rows = 0
         store = Store(spark, location)
         contents = store.read(tables.SALES).agg(F.count("*"), total(amount())).first()
-        outcomes.append((morning, null_rows, null_rows == 0, refresh.live_morning(store), *contents))
+        live = refresh.live_morning(store)
+        outcomes.append((morning, null_rows, null_rows == 0, live, *contents))
     schema = (
         "snapshot_date date, null_rows bigint, accepted boolean, live_snapshot date, "
         f"table_rows bigint, table_total {AMOUNT_TYPE}"
@@ -91,11 +92,12 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         run = refresh.refresh(raw, location, location, morning=morning)
         refresh.record_run(spark, audit_location, morning, run)
 
-    return _every_morning(spark, data_dir, audited_refresh, refresh.AUDIT).drop("started_at", "seconds")
+    audit = _every_morning(spark, data_dir, audited_refresh, refresh.AUDIT)
+    return audit.drop("started_at", "seconds")
 
 
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table after creating it, loading it and asking to create it again, which keeps it."""
+    """The sales table after creating it, loading it and creating it again, which keeps its rows."""
     location = scratch_location(spark, "table")
     tables.create_sales_table(spark, location)
     tables.replace_sales(RAW_SALES.read(spark, data_dir), location)

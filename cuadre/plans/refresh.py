@@ -67,7 +67,8 @@ def refresh(
     if on_null == "fail":
         reject_nulls(raw)
 
-    with publishing_together(raw.sparkSession, table_location, report_location) as (tables, reports):
+    locations = (table_location, report_location)
+    with publishing_together(raw.sparkSession, *locations) as (tables, reports):
         live = live_morning(tables)
         if morning and live and morning < live:
             logger.warning("the input of %s isn't published, because %s is live", morning, live)
@@ -105,7 +106,7 @@ def refresh_from_csv(
 
 
 def refresh_from_files(files: DataFrame, table_location: str, report_location: str) -> Run:
-    """:func:`refresh` from delivered files. Bad files are left out and listed with their reasons."""
+    """:func:`refresh` from delivered files. Bad files are left out and listed with a reason."""
     with opened_files(files) as (raw, refused):
         return refresh(raw, table_location, report_location, refused_files=refused)
 

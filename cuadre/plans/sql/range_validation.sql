@@ -5,7 +5,8 @@ WITH in_force AS (
 )
 SELECT fecha, region, producto, cantidad, precio_unitario, valid_from,
        count(*) FILTER (cantidad < cantidad_min OR cantidad > cantidad_max) > 0 AS bad_cantidad,
-       count(*) FILTER (precio_unitario < precio_min OR precio_unitario > precio_max) > 0 AS bad_precio,
+       count(*) FILTER (precio_unitario < precio_min OR precio_unitario > precio_max) > 0
+           AS bad_precio,
        CASE WHEN valid_from IS NULL THEN 'unchecked'
             WHEN bad_cantidad OR bad_precio THEN 'invalid'
             ELSE 'valid' END AS status

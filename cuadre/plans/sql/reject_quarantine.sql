@@ -6,7 +6,8 @@ WITH incomplete AS (
 judged AS (
     SELECT row_no,
            nullif(
-               min(row_no) OVER (PARTITION BY fecha, region, producto, cantidad, precio_unitario), row_no
+               min(row_no) OVER (PARTITION BY fecha, region, producto, cantidad, precio_unitario),
+               row_no
            ) AS duplicate_of,
            concat_ws(
                ',', if(fecha IS NULL, 'fecha', NULL), if(region IS NULL, 'region', NULL),

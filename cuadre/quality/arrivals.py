@@ -50,7 +50,7 @@ def repeated_uploads(feed: DataFrame) -> DataFrame:
 
 
 def repeated_files(files: DataFrame) -> DataFrame:
-    """The delivered files whose bytes had come before, each with the ``first_file_id`` to hold them.
+    """The delivered files whose bytes had come before, with the ``first_file_id`` to hold them.
 
     Only digests are shuffled. Files without bytes are failed uploads, not copies of each other.
     """
@@ -70,7 +70,7 @@ def repeated_files(files: DataFrame) -> DataFrame:
 
 
 def delay_distribution(feed: DataFrame) -> DataFrame:
-    """Per region and days from sale to first arrival: sales, revenue and the share arrived by then."""
+    """Per region and days from sale to first arrival: sales, revenue and the share in by then."""
     first_arrivals = (
         drop_nulls(feed)
         .groupBy(*SALES_COLUMNS)

@@ -81,11 +81,12 @@ def faulty_limits(limits: DataFrame) -> DataFrame:
     ``impossible`` if a minimum exceeds its maximum, so that every sale would break it.
     """
     is_usable = F.isnotnull("producto") & F.isnotnull("valid_from")
-    quantity, price = (F.max(f"{name}_min") > F.min(f"{name}_max") for name in ("cantidad", "precio"))
+    no_quantity_fits = F.max("cantidad_min") > F.min("cantidad_max")
+    no_price_fits = F.max("precio_min") > F.min("precio_max")
     faults = {
         "unusable": ~is_usable,
         "conflicting": is_usable & (F.count("*") > 1),
-        "impossible": is_usable & (quantity | price),
+        "impossible": is_usable & (no_quantity_fits | no_price_fits),
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items())))
     return (

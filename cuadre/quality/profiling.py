@@ -1,6 +1,6 @@
 """What the input looks like, and how much revenue its faults move or hide."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import lenient_day, sale_day, with_calendar
@@ -19,7 +19,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
 
     All columns are counted by value in one pass, so a number is parsed once per spelling.
     """
-    frequencies = records.unpivot([], SALES_COLUMNS, "column_name", "field").groupBy("column_name", "field")
+    fields = records.unpivot([], SALES_COLUMNS, "column_name", "field")
     every_column = literal_frame(
         records.sparkSession,
         [(name, None, 0) for name in SALES_COLUMNS],
@@ -32,14 +32,20 @@ def profile_columns(records: DataFrame) -> DataFrame:
             for name, parse in NUMBER_PARSERS.items()
         )
     )
-    counters = {"missing": value.isNull(), "present": value.isNotNull(), "unusable": is_unusable}
+
+    def fields_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
     return (
-        frequencies.count()
+        fields.groupBy("column_name", "field")
+        .count()
         .unionByName(every_column)
         .withColumn("value", present(F.col("field")))
         .groupBy("column_name")
         .agg(
-            *(F.sum(F.when(rows, count).otherwise(0)).alias(name) for name, rows in counters.items()),
+            fields_where(value.isNull()).alias("missing"),
+            fields_where(value.isNotNull()).alias("present"),
+            fields_where(is_unusable).alias("unusable"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
             most_frequent("value", "count").alias("top_value"),

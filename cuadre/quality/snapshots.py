@@ -24,7 +24,7 @@ _SKETCH_BITS = 18
 
 def snapshot_dates(snapshots: DataFrame) -> list[date]:
     """The mornings that have a snapshot, in order. There is at most one per calendar day."""
-    return sorted(row.snapshot_date for row in snapshots.select("snapshot_date").distinct().collect())
+    return sorted(morning for (morning,) in snapshots.select("snapshot_date").distinct().collect())
 
 
 def one_by_one(snapshots: DataFrame) -> list[tuple[date, DataFrame]]:
@@ -48,7 +48,8 @@ def _presence(snapshots: DataFrame, mornings: list[date]) -> DataFrame:
     numbers = F.broadcast(literal_frame(snapshots.sparkSession, numbered, schema))
     number, block, bit = F.col("number"), F.col("block"), F.col("bit")
     blocks = F.sequence(*(F.floor(n / _STEPS_PER_MASK).cast("int") for n in (number - 1, number)))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number - block * _STEPS_PER_MASK)
+    place = number - block * _STEPS_PER_MASK
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     steps = F.least(F.lit(_STEPS_PER_MASK), len(mornings) - block * _STEPS_PER_MASK)
     return (
         drop_nulls(snapshots)
@@ -150,7 +151,7 @@ def restatements(snapshots: DataFrame) -> DataFrame:
     mornings = snapshot_dates(snapshots)
     comparisons = literal_frame(
         snapshots.sparkSession,
-        [(side, earlier, later) for earlier, later in pairwise(mornings) for side in (earlier, later)],
+        [(side, *pair) for pair in pairwise(mornings) for side in pair],
         "snapshot_date date, earlier date, later date",
     )
     sales = drop_nulls(snapshots).select("snapshot_date", *SALES_COLUMNS).distinct()

@@ -30,7 +30,10 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
     spellings = _spellings(sales, ["region", "producto"])
     shared_forms = (
         spellings.groupBy("column_name", "plain")
-        .agg(F.count("*").alias("variants"), most_frequent("spelling", "transacciones").alias("preferred"))
+        .agg(
+            F.count("*").alias("variants"),
+            most_frequent("spelling", "transacciones").alias("preferred"),
+        )
         .where(F.col("variants") > 1)
     )
     variants = Lookup(shared_forms, ["column_name", "plain"], "variants").join(spellings)

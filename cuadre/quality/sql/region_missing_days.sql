@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT DISTINCT region, sale_day FROM dated_sales WHERE region IN ('Norte', 'Sur', 'Este', 'Oeste')
+    SELECT DISTINCT region, sale_day
+    FROM dated_sales
+    WHERE region IN ('Norte', 'Sur', 'Este', 'Oeste')
 ),
 gaps AS (
     SELECT region, sale_day + 1 AS gap_start,

@@ -3,7 +3,8 @@ WITH lines AS (
     FROM feed_rows
 ),
 origins AS (
-    SELECT batch_id, first(batch_id) OVER (PARTITION BY sale ORDER BY started_at, batch_id) AS origin
+    SELECT batch_id,
+           first(batch_id) OVER (PARTITION BY sale ORDER BY started_at, batch_id) AS origin
     FROM lines
 )
 SELECT batch_id, sum(n)::BIGINT AS line_count,

@@ -14,6 +14,7 @@ judged AS (
     WINDOW alike AS (PARTITION BY snapshot_date, fecha, region, producto)
 )
 SELECT snapshot_date, region, movement, count(*) FILTER (added) AS added_sales,
-       count(*) FILTER (NOT added) AS removed_sales, sum(if(added, amount, -amount)) AS revenue_change
+       count(*) FILTER (NOT added) AS removed_sales,
+       sum(if(added, amount, -amount)) AS revenue_change
 FROM judged
 GROUP BY ALL

@@ -5,8 +5,8 @@ WITH grouped AS (
 ),
 expected AS (SELECT *, unnest(['Norte', 'Sur', 'Este', 'Oeste', 'other']) AS region FROM mornings)
 SELECT e.snapshot_date, e.region,
-       (SELECT count(*) FROM grouped g WHERE g.snapshot_date = e.snapshot_date AND g.region = e.region)
-           AS clean_rows,
+       (SELECT count(*) FROM grouped g
+        WHERE g.snapshot_date = e.snapshot_date AND g.region = e.region) AS clean_rows,
        CASE WHEN e.previous_date IS NOT NULL THEN count(earlier.region) END AS previous_rows,
        previous_rows - count(kept.region) AS lost_rows,
        coalesce(lost_rows * 10 > previous_rows * 3, false) AS suspect

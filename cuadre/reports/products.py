@@ -38,7 +38,9 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     running, overall = F.col("running_revenue"), F.col("overall_revenue")
     before = (running - own) * 100
     abc_class = (
-        F.when(before < overall * a_percent, "A").when(before < overall * b_percent, "B").otherwise("C")
+        F.when(before < overall * a_percent, "A")
+        .when(before < overall * b_percent, "B")
+        .otherwise("C")
     )
     return ranked.select(
         "producto",
@@ -50,7 +52,7 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 
 def trailing_revenue(sales: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
-    """Each product's revenue per selling day, and over the spans of calendar days that end on it."""
+    """Each product's revenue per selling day, and over spans of calendar days that end on it."""
     days = Window.partitionBy("producto").orderBy("day_number")
     return (
         dated(sales)

@@ -23,9 +23,9 @@ def ordered_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's exact monthly revenue next to the figure in cents that is reported."""
-    exact = summaries.monthly_revenue(read_clean_sales(spark, data_dir))
-    reported = to_cents("exact_total")
-    return exact.withColumnRenamed("total_ventas", "exact_total").withColumn("total_ventas", reported)
+    totals = summaries.monthly_revenue(read_clean_sales(spark, data_dir))
+    exact = totals.withColumnRenamed("total_ventas", "exact_total")
+    return exact.withColumn("total_ventas", to_cents("exact_total"))
 
 
 def year_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for every combination of region, product and period that a dashboard drills through."""
+    """Totals for every combination of region, product and period, for a dashboard to drill into."""
     return summaries.drilldown_totals(read_clean_sales(spark, data_dir))
 
 

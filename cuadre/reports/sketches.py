@@ -59,7 +59,8 @@ def amount_quantiles(sales: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
     amount too wide for one are ranked exactly instead.
     """
     names = [f"p{percent}" for percent in percents]
-    estimates = F.percentile_approx(amount(), [percent / 100 for percent in percents], _RANK_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(amount(), shares, _RANK_ACCURACY)
     summaries, wide_products = materialize_measuring(
         sales.groupBy("producto").agg(
             F.count("*").alias("transacciones"),

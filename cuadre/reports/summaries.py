@@ -49,7 +49,7 @@ def numbered_report(report: DataFrame) -> DataFrame:
     """A monthly report in order, with each row's ``position`` and the number of ``report_rows``."""
     counted = with_running_totals(report, [], REGION_MONTH, {"rows": F.lit(1)})
     names = {"running_rows": "position", "overall_rows": "report_rows"}
-    return counted.withColumnsRenamed(names).select(*report.columns, *names.values()).sort("position")
+    return counted.withColumnsRenamed(names).orderBy("position")
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -97,13 +97,19 @@ def some_sales(raw: DataFrame, count: int = 10) -> DataFrame:
 
 def region_columns(sales: DataFrame) -> DataFrame:
     """The monthly report with one column per region. A cell without sales is null."""
-    region, month_total = F.col("region"), F.col("total_ventas")
-    cells = {name.lower(): region == name for name in REGIONS}
-    cells |= {"other_regions": ~region.isin(*REGIONS), "total_ventas": F.lit(True)}
+    region = F.col("region")
+
+    def cell(belongs: Column) -> Column:
+        return to_cents(F.sum(F.when(belongs, F.col("total_ventas"))))
+
     return (
         monthly_revenue(sales)
         .groupBy("anio", "mes")
-        .agg(*(to_cents(F.sum(F.when(rows, month_total))).alias(name) for name, rows in cells.items()))
+        .agg(
+            *(cell(region == name).alias(name.lower()) for name in REGIONS),
+            cell(~region.isin(*REGIONS)).alias("other_regions"),
+            to_cents(F.sum("total_ventas")).alias("total_ventas"),
+        )
     )
 
 
@@ -122,7 +128,9 @@ def drilldown_totals(sales: DataFrame) -> DataFrame:
         )
     ]
     period = (
-        F.when(F.grouping("mes") == 0, "month").when(F.grouping("anio") == 0, "year").otherwise("all")
+        F.when(F.grouping("mes") == 0, "month")
+        .when(F.grouping("anio") == 0, "year")
+        .otherwise("all")
     )
     return (
         finest.groupingSets(levels, *keys)

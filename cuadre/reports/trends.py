@@ -52,7 +52,10 @@ def seasonality(sales: DataFrame) -> DataFrame:
         .withColumn("to_trend", F.when(is_covered, 24 * ratio(own, trend_times_24)))
         .where(F.isnotnull("to_trend"))
         .groupBy("region", "mes")
-        .agg(F.count("*").cast("int").alias("years_used"), F.avg("to_trend").alias("seasonal_index"))
+        .agg(
+            F.count("*").cast("int").alias("years_used"),
+            F.avg("to_trend").alias("seasonal_index"),
+        )
     )
 
 

@@ -55,7 +55,8 @@ def _read_natively(
         enforceSchema=False,
         columnNameOfCorruptRecord=_UNEVEN_RECORD,
     )
-    fields = records.where(_fits(split_fields(F.col(_UNEVEN_RECORD)), header)).select(*SALES_COLUMNS)
+    fits = _fits(split_fields(F.col(_UNEVEN_RECORD)), header)
+    fields = records.where(fits).select(*SALES_COLUMNS)
     if whole_files and header[-1] in SALES_COLUMNS:
         # Spark expects all lines to end like the header, so a later CRLF would leave its CR behind.
         last = F.rtrim(F.col(header[-1]), F.lit("\r"))

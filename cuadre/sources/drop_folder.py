@@ -33,7 +33,8 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     stored = _load(spark, spark.read, location)
     filled = _as_files(stored, "_metadata.file_path", F.col("content"))
     # Spark's scan passes over files without bytes, but a failed upload should get its verdict too.
-    listed = _as_files(literal_frame(spark, zip(stored.inputFiles()), "uri string"), "uri", F.lit(b""))
+    uris = literal_frame(spark, [(uri,) for uri in stored.inputFiles()], "uri string")
+    listed = _as_files(uris, "uri", F.lit(b""))
     return filled.unionByName(listed.join(filled.select("file_id"), "file_id", "left_anti"))
 
 
@@ -44,7 +45,8 @@ def watch_folder(
 
     A path is read once, so move finished files in under new names. Those without bytes go unseen.
     """
-    arriving = _load(spark, spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger), location)
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
+    arriving = _load(spark, reader, location)
     return _as_files(arriving, "_metadata.file_path", F.col("content"))
 
 
@@ -90,7 +92,9 @@ def opened_files(files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         yield rows.where(accepted).select(*SALES_COLUMNS), refused
 
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str
+) -> DataFrame:
     if not Folder(spark, location).exists():
         raise MissingInputError(f"no input at {location}")
     return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(location))
@@ -107,6 +111,7 @@ def _inspect(files: DataFrame) -> DataFrame:
     """Split every file into its header and data records, and judge it."""
     text = F.col("content").cast("string")
     width = F.array_size("header")
+    positions = (F.array_position("header", name) - 1 for name in SALES_COLUMNS)
     lacking = (F.when(F.col("positions")[i] < 0, name) for i, name in enumerate(SALES_COLUMNS))
     status = (
         F.when(F.isnull("lines"), "bad_encoding")
@@ -127,7 +132,7 @@ def _inspect(files: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "positions": F.array(*(F.array_position("header", name) - 1 for name in SALES_COLUMNS)),
+                "positions": F.array(*positions),
                 "short_records": _count_records(lambda fields: F.array_size(fields) < width),
                 "long_records": _count_records(lambda fields: F.array_size(fields) > width),
             }

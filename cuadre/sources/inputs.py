@@ -29,7 +29,7 @@ class Input:
         self, spark: SparkSession, data_dir: str, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
     ) -> DataFrame:
         """The same rows as a stream that picks up new files; a backlog is worked off in steps."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_trigger)
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=bytes_per_trigger)
         # A stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
 

@@ -12,5 +12,5 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file can be loaded, and if not, whether encoding, header or records are at fault."""
+    """Whether each file can be loaded, or else if its encoding, header or records are at fault."""
     return check_files(DELIVERED_FILES.read(spark, data_dir))

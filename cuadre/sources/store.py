@@ -142,12 +142,27 @@ class Draft(Store):
         return self._write(table, rows, superseding=self._folders(table, partitions))
 
     def compact(self, table: Table, max_folders: int) -> None:
-        """Rewrite each partition, or the unpartitioned table, that appends have cut into too many."""
+        """Rewrite each partition, or the unpartitioned table, that lies in too many folders."""
         folders = Counter(_label(folder) for folder in self._folders(table))
         if crowded := [label for label, count in folders.items() if count > max_folders]:
             partitions = crowded if table.partition else None
             self.replace(table, self.read(table, partitions), partitions)
 
+    def publish(self) -> None:
+        """Make the changes live, if there are any."""
+        if self._state != self._base:
+            self._add_version(self._state)
+
+    def withdraw(self) -> None:
+        """Undo :meth:`publish` by making the earlier state live again."""
+        if self._state != self._base:
+            self._add_version(self._base)
+
+    def discard(self) -> None:
+        """Remove the folders that this unpublished draft wrote."""
+        for folder in self._made:
+            folder.remove()
+
     def _write(self, table: Table, rows: DataFrame, superseding: list[str]) -> DataFrame:
         self.create(table)
         declared = StructType.fromDDL(table.schema)
@@ -160,7 +175,8 @@ class Draft(Store):
         else:
             rows = rows.withColumn(_PARTITION, table.partition())
             if table.cluster:
-                rows = rows.withColumn("_key", table.cluster()).hint("rebalance", "_key").drop("_key")
+                keyed = rows.withColumn("_key", table.cluster())
+                rows = keyed.hint("rebalance", "_key").drop("_key")
             write_files(rows, target.location, table.file_format, [_PARTITION])
             written = self._partition_folders(target.name)
         kept = set(self._folders(table)) - set(superseding)
@@ -198,16 +214,14 @@ def publishing_together(spark: SparkSession, *locations: str) -> Iterator[list[D
         yield [drafts.setdefault(draft.location, draft) for draft in opened]
     except BaseException:
         for draft in drafts.values():
-            for folder in draft._made:
-                folder.remove()
+            draft.discard()
         raise
     published = []
     try:
         for draft in drafts.values():
-            if draft._state != draft._base:
-                draft._add_version(draft._state)
-                published.append(draft)
+            draft.publish()
+            published.append(draft)
     except BaseException:
         for draft in published:
-            draft._add_version(draft._base)
+            draft.withdraw()
         raise

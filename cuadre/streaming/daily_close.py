@@ -26,7 +26,9 @@ DAILY_FIGURES = Table(
 )
 
 
-def track_daily_close(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def track_daily_close(
+    feed: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each day's on-time and late figures, and the late sales themselves.
 
     A sale is on time if any copy was received before the run of the following morning. That copy

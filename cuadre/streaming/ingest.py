@@ -36,7 +36,7 @@ TOP_SALES = Table("top_sales", f"{SALES_SCHEMA}, venta_total {AMOUNT_TYPE}, posi
 
 
 def store_new_sales(draft: Draft, batch: DataFrame) -> DataFrame:
-    """Append a batch's complete sales that the table doesn't hold, count the rest, return the new."""
+    """Append and return a batch's complete sales that the table lacks, and count the other rows."""
     with cached(clean(batch)) as sales:
         new_sales = draft.append(SALES_BY_MONTH, unseen(draft, SALES_BY_MONTH, sales))
     loaded, null_rows = batch.agg(F.count("*"), F.count_if(has_null())).first()
@@ -59,7 +59,9 @@ def ingest_sales(feed: DataFrame, location: str, interval: str | None = None) ->
     return start(feed, location, [SALES_BY_MONTH], store_new_sales, interval)
 
 
-def track_monthly_revenue(feed: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+def track_monthly_revenue(
+    feed: DataFrame, location: str, interval: str | None = None
+) -> StreamingQuery:
     """Like :func:`ingest_sales`, also adding each new sale to the revenue of its own month."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:

@@ -89,7 +89,8 @@ def track_silences(feed: DataFrame, location: str, interval: str | None = None)
     silence that lasts until the feed's latest arrival has a null ``silent_until``.
     """
     watched = F.when(F.col("region").isin(*REGIONS), F.col("region"))
-    days = feed.groupBy(watched.alias("region"), F.col("received_at").cast("date").alias("day")).agg(
+    day = F.col("received_at").cast("date")
+    days = feed.groupBy(watched.alias("region"), day.alias("day")).agg(
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
     )
     return start(days, location, [SILENCES], _list_silences, interval, output_mode="complete")

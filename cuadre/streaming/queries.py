@@ -39,14 +39,15 @@ def stream_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's sales days, split into what came by 08:00 the next morning and what came later."""
+    """Each region's sales days, split into what came by 08:00 next morning and what came later."""
     feed = FEED.stream(spark, data_dir)
     return _catch_up(daily_close.track_daily_close, feed).read(daily_close.DAILY_FIGURES)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duplicates and incomplete rows per region from one 08:00 run to the next."""
-    return _catch_up(monitors.track_quality, FEED.stream(spark, data_dir)).read(monitors.WINDOW_COUNTS)
+    feed = FEED.stream(spark, data_dir)
+    return _catch_up(monitors.track_quality, feed).read(monitors.WINDOW_COUNTS)
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH in_force AS (
 )
 SELECT fecha, region, producto, cantidad, precio_unitario,
        count(*) FILTER (cantidad < cantidad_min OR cantidad > cantidad_max) > 0 AS bad_cantidad,
-       count(*) FILTER (precio_unitario < precio_min OR precio_unitario > precio_max) > 0 AS bad_precio
+       count(*) FILTER (precio_unitario < precio_min OR precio_unitario > precio_max) > 0
+           AS bad_precio
 FROM in_force JOIN product_limits USING (producto, valid_from)
 GROUP BY ALL
 HAVING bad_cantidad OR bad_precio

@@ -20,7 +20,10 @@ _ODD_DATES = [
     *("2025-01-06 ", "2025-01-31T23:45:00-06:00", "2024-02-29", "1970-01-01", "2099-12-31"),
     *("2025-01/06", "31/02/2025", "2025-01-066"),
 ]
-_ODD_REGIONS = ["", " ", "sur", "SUR ", "Sur\xa0", 'Sur, "costa"', "Área 5", "Area  5", "other", "NA"]
+_ODD_REGIONS = [
+    *("", " ", "sur", "SUR ", "Sur\xa0"),
+    *('Sur, "costa"', "Área 5", "Area  5", "other", "NA"),
+]
 _PRODUCTS = [
     *("Silla", "Silla", "Silla", "silla", "Sila", "Sillas", "Mesa", "Mesa ", "Cafe", "", " "),
     *("Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "Cafe\N{COMBINING ACUTE ACCENT}", "a\\b", '24"'),
@@ -39,7 +42,10 @@ _TIMES = [timedelta(seconds=n) for n in (0, 5400, 8 * 3600 - 1, 8 * 3600, 8 * 36
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     tables = {
-        inputs.RAW_SALES: _sales(rng, 3000, date(2023, 10, 1), 820) + _sales(rng, 600, date(2025, 3, 1), 2),
+        inputs.RAW_SALES: [
+            *_sales(rng, 3000, date(2023, 10, 1), days=820),
+            *_sales(rng, 600, date(2025, 3, 1), days=2),
+        ],
         inputs.CSV_RECORDS: [(3 * n, *fields) for n, fields in enumerate(_text_records(rng, 800))],
         inputs.DELIVERED_FILES: _files(rng),
         inputs.SNAPSHOTS: _snapshots(rng),
@@ -55,9 +61,11 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
 
 
 def _sales(rng: random.Random, count: int, first: date, days: int, nulls: float = 0.02) -> list:
+    calendar = [str(first + timedelta(n)) for n in range(days)]
+
     def one() -> tuple:
         values = (
-            rng.choice(_ODD_DATES) if rng.random() < 0.15 else str(first + timedelta(rng.randrange(days))),
+            rng.choice(_ODD_DATES if rng.random() < 0.15 else calendar),
             rng.choice(_ODD_REGIONS if rng.random() < 0.2 else REGIONS),
             rng.choice(_PRODUCTS),
             rng.choice(_QUANTITIES),
@@ -83,7 +91,8 @@ def _files(rng: random.Random) -> list:
         text = io.StringIO()
         writer = csv.DictWriter(text, header, restval="x", extrasaction="ignore", **dialect)
         writer.writeheader()
-        writer.writerows(dict(zip(SALES_COLUMNS, row, strict=True)) for row in _text_records(rng, 30))
+        for record in _text_records(rng, 30):
+            writer.writerow(dict(zip(SALES_COLUMNS, record, strict=True)))
         return text.getvalue()
 
     usual = list(SALES_COLUMNS)
@@ -120,15 +129,19 @@ def _snapshots(rng: random.Random) -> list:
 def _feed(rng: random.Random) -> list:
     days = [datetime(2025, 10, 29) + timedelta(n) for n in (0, 1, 2, 3, 4, 5, 7, 8, 12)]
     sales = _sales(rng, 250, date(2025, 10, 29), 6)
-    uploads = [(rng.randrange(-5, 150), rng.choice(days) + rng.choice(_TIMES), *sale) for sale in sales]
+    uploads = [
+        (rng.randrange(-5, 150), rng.choice(days) + rng.choice(_TIMES), *sale) for sale in sales
+    ]
     return [*uploads, (999, datetime(2025, 11, 11, 8, 0, 1), *[None] * 5)]
 
 
 def _limits(rng: random.Random) -> list:
     def one(product: str, day: date) -> tuple:
-        bounds = (rng.choice([0, 1, 3]), rng.choice([2, 32]), Decimal("3.3334"), Decimal(rng.choice([10, 30])))
+        quantities = (rng.choice([0, 1, 3]), rng.choice([2, 32]))
+        bounds = (*quantities, Decimal("3.3334"), Decimal(rng.choice([10, 30])))
         return tuple(None if rng.random() < 0.1 else value for value in (product, day, *bounds))
 
     first = date(2023, 11, 1)
     long_history = [one("Silla", first + timedelta(rng.randrange(150) * 5)) for _ in range(200)]
-    return long_history + [one(name, first + timedelta(rng.randrange(3) * 300)) for name in _PRODUCTS[5:] * 3]
+    others = [one(name, first + timedelta(rng.randrange(3) * 300)) for name in _PRODUCTS[5:] * 3]
+    return long_history + others

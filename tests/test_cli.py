@@ -49,10 +49,10 @@ def test_a_refused_input_gives_status_one(spark, csv_folder, location, caplog):
     assert "1 rows hold a null" in caplog.text
 
 
-@pytest.mark.parametrize("command", [["watch"], ["merge", "months"], ["refresh-folder", "--report"]])
+@pytest.mark.parametrize("command", ["watch", "merge months", "refresh-folder --report"])
 def test_other_ways_to_load_csv(spark, cuadre, csv_folder, location, command):
     report = [location] if "--report" in command else []
-    cuadre(*command, *report, "--input", csv_folder, "--table", location)
+    cuadre(*command.split(), *report, "--input", csv_folder, "--table", location)
     assert read_sales(spark, location).count() == 1
 
 

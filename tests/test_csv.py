@@ -43,7 +43,7 @@ def read(request, spark, tmp_path):
         "precio_unitario,cantidad,producto,region,fecha\n10,1,P1,Sur,2025-01-15\n",
         f',{HEADER},nota.final\n0,{LINE},"a,\nb"\n',
         f"{HEADER},region,Fecha\n{LINE},Norte,ayer\n",
-        '"fecha","region","producto","cantidad","precio_unitario"\n"2025-01-15","Sur","P1","1","10"',
+        '"fecha","region","producto","cantidad","precio_unitario"\n"2025-01-15",Sur,"P1","1","10"',
     ],
 )
 def test_layouts_give_the_same_record(read, text):
@@ -106,11 +106,12 @@ def test_missing_tokens_can_be_chosen(spark, tmp_path):
 
 
 def test_each_file_of_a_folder_gets_its_verdict(spark, tmp_path):
+    lacking_two = b"region,producto, cantidad,precio_unitario\n,,,,"
     cases = {
         f"{HEADER}\n{LINE}\n\nx\n".encode(): ("ok", "", 2, 1, 0),
         HEADER.encode(): ("ok", "", 0, 0, 0),
         f"{HEADER}\n{LINE},\n".encode(): ("long_record", "", 1, 0, 1),
-        b"region,producto, cantidad,precio_unitario\n,,,,": ("missing_column", "fecha,cantidad", 1, 0, 1),
+        lacking_two: ("missing_column", "fecha,cantidad", 1, 0, 1),
         f"{HEADER}\nÁrea".encode("latin-1"): ("bad_encoding", None, None, None, None),
         b"\xed\xa0\x80": ("bad_encoding", None, None, None, None),
         b"\xef\xbb\xbf\r\n": ("empty", None, None, None, None),
@@ -133,7 +134,8 @@ def test_random_files_read_as_the_csv_module_wrote_them(spark):
             for _ in range(rng.randrange(10))
         ]
         text = io.StringIO()
-        quoting, line_end = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), rng.choice(["\n", "\r\n"])
+        quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        line_end = rng.choice(["\n", "\r\n"])
         writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=line_end)
         writer.writeheader()
         writer.writerows(records)

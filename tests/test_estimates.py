@@ -66,7 +66,8 @@ def test_amount_quantiles(spark, any_folder):
 
 def test_a_quantile_keeps_more_digits_than_a_double(spark):
     wide = sale(cantidad=7, precio="99999999999999.9997")
-    assert rows(sketches.amount_quantiles(sales_frame(spark, [wide]))) == [("P1", 1, *[7 * wide[4]] * 3)]
+    quantiles = sketches.amount_quantiles(sales_frame(spark, [wide]))
+    assert rows(quantiles) == [("P1", 1, *[7 * wide[4]] * 3)]
 
 
 def check_frequent_products(estimates, true):
@@ -94,14 +95,17 @@ def test_frequent_products(spark, any_folder):
 
 def test_frequent_products_among_more_than_the_sketch_can_track(spark):
     product = F.when(F.col("id") % 100 < 40, F.col("id") % 100).otherwise(F.col("id"))
-    raw = spark.range(100_000).select(F.lit("Sur").alias("region"), product.cast("string").alias("producto"))
-    check_frequent_products(rows(sketches.frequent_products(raw)), rows(raw.groupBy(*raw.columns).count()))
+    columns = {"region": F.lit("Sur"), "producto": product.cast("string")}
+    raw = spark.range(100_000).withColumns(columns)
+    true = rows(raw.groupBy(*columns).count())
+    check_frequent_products(rows(sketches.frequent_products(raw)), true)
 
 
 def test_duplicate_rate(spark, any_folder):
     statement = """
         SELECT snapshot_date, count(*), count(DISTINCT sale),
-               (SELECT count(DISTINCT sale) FROM snapshot_rows WHERE snapshot_date <= s.snapshot_date)
+               (SELECT count(DISTINCT sale) FROM snapshot_rows
+                WHERE snapshot_date <= s.snapshot_date)
         FROM snapshot_rows s GROUP BY snapshot_date"""
     estimates = sorted(rows(approx_duplicate_rate(spark, any_folder)))
     for estimate, true in zip(estimates, sorted(exact(any_folder, statement)), strict=True):

@@ -81,7 +81,8 @@ def test_prices(spark):
         "99999999999999.99994": "99999999999999.9999",
     }
     expected = {text: Decimal(value) for text, value in cases.items()} | dict.fromkeys(
-        ["99999999999999.99995", "1e14", "1e99999999999", "12,50", "$3", "inf", "NaN", "1.2.3", None]
+        ["99999999999999.99995", "1e14", "1e99999999999"]
+        + ["12,50", "$3", "inf", "NaN", "1.2.3", None]
     )
     assert evaluate(spark, parse_price, expected) == expected
 
@@ -113,8 +114,12 @@ def test_plain_forms_agree_with_unicodedata(spark):
 
 
 def test_only_ascii_case_and_padding_of_regions_are_mended(spark):
-    expected = {"\xa0nORTE\t": "Norte", "sur": "Sur", "ſur": "ſur", " En  línea ": "En  línea", " ": ""}
-    assert evaluate(spark, lambda text: official_region(trim_white_space(text)), expected) == expected
+    def mended(text):
+        return official_region(trim_white_space(text))
+
+    official = {"\xa0nORTE\t": "Norte", "sur": "Sur"}
+    expected = official | {"ſur": "ſur", " En  línea ": "En  línea", " ": ""}
+    assert evaluate(spark, mended, expected) == expected
 
 
 def test_fingerprints_tell_where_the_null_is(spark):

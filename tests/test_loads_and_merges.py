@@ -6,6 +6,7 @@ import pytest
 
 from cuadre.plans import loads, merges, quarantine, queries, tables
 from cuadre.quality.snapshots import one_by_one
+from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.inputs import CSV_RECORDS, FEED, PRODUCT_LIMITS, SNAPSHOTS
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.store import Store
@@ -63,7 +64,7 @@ def test_incremental_runs_can_be_repeated_and_restarted(spark, location, awkward
 
     log = Store(spark, location).read(loads.LOAD_LOG)
     assert_matches_sql(log, equivalent_sql(queries.incremental_load), awkward_folder)
-    every_sale = with_definitions("SELECT fecha, region, producto, cantidad, precio_unitario FROM feed_sales")
+    every_sale = with_definitions(f"SELECT {', '.join(SALES_COLUMNS)} FROM feed_sales")
     assert_matches_sql(tables.read_sales(spark, location), every_sale, awkward_folder)
 
 
@@ -88,7 +89,8 @@ def test_merges_can_be_repeated_and_restarted(spark, location, awkward_folder, m
 
 def test_only_changed_months_are_written(spark, location):
     kept, gone = sale("2025-01-01"), sale("ayer")
-    before, after = sale("2025-02-01", cantidad=2, precio="5"), sale("2025-02-01", cantidad=5, precio="2")
+    before = sale("2025-02-01", cantidad=2, precio="5")
+    after = sale("2025-02-01", cantidad=5, precio="2")
     merges.reload_changed_months(sales_frame(spark, [kept, before, gone]), MORNINGS[0], location)
     january = Store(spark, location).paths(tables.SALES_BY_MONTH, ["2025-01"])
     merges.reload_changed_months(sales_frame(spark, [kept, kept, after]), MORNINGS[1], location)
@@ -102,13 +104,15 @@ def test_history_recovers_any_morning(spark, location):
     for morning, sales in zip(MORNINGS, [[stays, returns], [stays], [returns]], strict=True):
         merges.merge_history(sales_frame(spark, sales), morning, location)
     assert rows(merges.sales_as_of(spark, location, date(2025, 2, 28))) == []
-    for day, sales in {1: [stays, returns], 2: [stays], 4: [stays], 5: [returns], 9: [returns]}.items():
+    expected = {1: [stays, returns], 2: [stays], 4: [stays], 5: [returns], 9: [returns]}
+    for day, sales in expected.items():
         assert_same(merges.sales_as_of(spark, location, date(2025, 3, day)), sales)
 
 
 def test_the_quarantine_keeps_the_original_text(spark, location):
     # Made-up faulty records.
-    fields = [("2025-01-15", "Sur", "P1", *numbers) for numbers in [("1", "10"), ("1.0", "1e1"), ("NA", "$3"), ("2.5", "1")]]
+    numbers = [("1", "10"), ("1.0", "1e1"), ("NA", "$3"), ("2.5", "1")]
+    fields = [("2025-01-15", "Sur", "P1", *pair) for pair in numbers]
     records = literal_frame(spark, [(n, *row) for n, row in enumerate(fields)], CSV_RECORDS.schema)
     for _ in range(2):
         quarantine.load_with_quarantine(records, location, location)

@@ -19,6 +19,8 @@ from cuadre.models.segments import seasonal_segments
 from cuadre.sources.inputs import read_clean_sales
 from tests.support import assert_same, data_folder, exact, rows, sale, sales_frame
 
+LAST_YEAR = "sale_day BETWEEN '2024-10-01' AND '2025-09-30'"
+
 
 def error_against_baseline(forecasts):
     actual, baseline, forecast = np.array([row[-3:] for row in forecasts], dtype=float).T
@@ -32,9 +34,9 @@ def is_ordinary(folder):
 
 
 def test_revenue_forecast(spark, any_folder):
-    statement = """
+    statement = f"""
         SELECT r, d::DATE, coalesce(sum(amount) FILTER (sale_day = d), 0),
-               coalesce(sum(amount) FILTER (sale_day BETWEEN '2024-10-01' AND '2025-09-30'), 0) / 365
+               coalesce(sum(amount / 365) FILTER ({LAST_YEAR}), 0)
         FROM unnest(['Norte', 'Sur', 'Este', 'Oeste']) a(r)
         CROSS JOIN generate_series(DATE '2025-10-01', DATE '2025-12-31', INTERVAL 1 DAY) b(d)
         LEFT JOIN sales ON region = r GROUP BY ALL"""
@@ -44,10 +46,11 @@ def test_revenue_forecast(spark, any_folder):
 
 
 def test_product_demand_forecast(spark, any_folder):
-    statement = """
+    statement = f"""
         SELECT producto, 2025, m, coalesce(sum(cantidad) FILTER (anio = 2025 AND mes = m), 0),
-               sum(cantidad) FILTER (sale_day BETWEEN '2024-10-01' AND '2025-09-30') / 12 AS baseline
-        FROM sales, range(10, 13) a(m) WHERE cantidad > 0 GROUP BY producto, m HAVING baseline > 0"""
+               sum(cantidad) FILTER ({LAST_YEAR}) / 12 AS baseline
+        FROM sales, range(10, 13) a(m) WHERE cantidad > 0
+        GROUP BY producto, m HAVING baseline > 0"""
     forecasts = rows(queries.product_demand_forecast(spark, any_folder))
     assert_same([row[:5] for row in forecasts], exact(any_folder, statement))
     assert error_against_baseline(forecasts) <= 0.9 or not is_ordinary(any_folder)
@@ -56,7 +59,8 @@ def test_product_demand_forecast(spark, any_folder):
 def test_dormant_products_get_the_higher_risk(spark):
     folder = data_folder("sf0.01")
     statement = """
-        SELECT producto, max(sale_day) FILTER (sale_day BETWEEN '2025-04-01' AND '2025-09-30') AS day,
+        SELECT producto,
+               max(sale_day) FILTER (sale_day BETWEEN '2025-04-01' AND '2025-09-30') AS day,
                NOT bool_or(sale_day BETWEEN '2025-10-01' AND '2025-12-31')
         FROM dated_sales GROUP BY ALL HAVING day IS NOT NULL"""
     risks = rows(queries.product_dormancy_risk(spark, folder))
@@ -96,7 +100,7 @@ def price_index_by_least_squares(observations):
     design = np.hstack([months, pd.get_dummies(table.producto)]).astype(float)
     effects = np.linalg.lstsq(design, table.log_price, rcond=None)[0][: len(counts)]
     index = 100 * np.exp(effects - effects[counts.argmax()])
-    return [(*month, count, level) for (month, count), level in zip(counts.items(), index, strict=True)]
+    return [(*month, count, index[n]) for n, (month, count) in enumerate(counts.items())]
 
 
 @pytest.mark.parametrize("max_matrix_months", [500, 0])
@@ -157,7 +161,7 @@ def test_segments_are_a_good_clustering(spark):
     assert set(result.segment) == {0, 1, 2, 3}
     centres = np.array([profiles[result.segment == n].mean(axis=0) for n in range(4)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
-    assert result.distance.tolist() == pytest.approx(distances[result.index, result.segment].tolist())
+    assert result.distance.to_numpy() == pytest.approx(distances[result.index, result.segment])
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.98
     assert (result.distance**2).sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
 
@@ -184,8 +188,8 @@ def test_planted_errors_outrank_promotions_and_dear_regions(spark):
         return sale(str(day), region, f"P{product}", rng.randint(2, 6), f"{price:.2f}")
 
     sales = {
-        ordinary(rng.randrange(8), rng.choice(["Norte", "Sur", "Este"]), date(2025, 1, 1) + timedelta(n % 365))
-        for n in range(6000)
+        ordinary(rng.randrange(8), rng.choice(["Norte", "Sur", "Este"]), day)
+        for day in (date(2025, 1, 1) + timedelta(n % 365) for n in range(6000))
     }
     # Made-up entry errors: slipped points, a bulk quantity, and prices that fit only elsewhere.
     planted = {

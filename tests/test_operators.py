@@ -45,7 +45,8 @@ def test_facts_are_broadcast_only_within_the_limit(spark):
 
 
 def test_copies_that_fill_many_partitions_are_spread_over_all_tasks(spark):
-    half_are_copies = spark.range(0, 400_000, 1, 200).select(F.greatest(F.col("id") - 200_000, F.lit(0)).alias("id"))
+    key = F.greatest(F.col("id") - 200_000, F.lit(0))
+    half_are_copies = spark.range(0, 400_000, 1, 200).withColumn("id", key)
     with configured(spark, AS_IF_LARGE):
         joined = Lookup(spark.range(200_000), ["id"]).join(half_are_copies)
         per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
@@ -57,19 +58,24 @@ def test_as_of_join(any_size):
     rng = random.Random(3)
     days = [date(2024, 1, 1) + timedelta(n) for n in range(900)]
     counts = {"long": 200, "border": 33, "short": 2}
-    versions = [(key, day, rng.randrange(9)) for key, n in counts.items() for day in rng.sample(days[9:], n)]
-    events = [(key, day) for key in (*counts, "none", None) for day in (*days, None)]
-    expected = [
-        (key, day, *max((v[1:] for v in versions if day and v[0] == key and v[1] <= day), default=(None, None)))
-        for key, day in events
+    versions = [
+        (key, day, rng.randrange(9)) for key, n in counts.items() for day in rng.sample(days[9:], n)
     ]
-    timeline = Timeline(literal_frame(any_size, versions, "key string, valid_from date, value int"), "key")
-    assert_same(timeline.join(literal_frame(any_size, events, "key string, day date"), "day"), expected)
+
+    def in_force(key, day):
+        started = (v[1:] for v in versions if day and v[0] == key and v[1] <= day)
+        return max(started, default=(None, None))
+
+    events = [(key, day) for key in (*counts, "none", None) for day in (*days, None)]
+    expected = [(*event, *in_force(*event)) for event in events]
+    stored = literal_frame(any_size, versions, "key string, valid_from date, value int")
+    asked = literal_frame(any_size, events, "key string, day date")
+    assert_same(Timeline(stored, "key").join(asked, "day"), expected)
 
 
 def test_running_totals(any_size):
     rng = random.Random(4)
-    given = [(rng.choice(["big", "big", "big", None, str(n)]), n, rng.randrange(-5, 9)) for n in range(900)]
+    given = [(rng.choice([*["big"] * 3, None, str(n)]), n, rng.randint(-5, 8)) for n in range(900)]
     running, expected = defaultdict(int), []
     for group, number, value in reversed(given):
         running[group] += value
@@ -81,10 +87,10 @@ def test_running_totals(any_size):
 
 def test_middle_values(any_size):
     rng = random.Random(5)
-    groups = {size: sorted(rng.randrange(size) for _ in range(size)) for size in (1, 2, 3, 4, 999, 1000)}
+    groups = {n: sorted(rng.randrange(n) for _ in range(n)) for n in (1, 2, 3, 4, 999, 1000)}
     given = [(size, value) for size, values in groups.items() for value in values]
     result = middle_values(literal_frame(any_size, given, "size int, x int"), ["size"], F.col("x"))
-    assert_same(result, [(n, n, values[(n - 1) // 2], values[n // 2]) for n, values in groups.items()])
+    assert_same(result, [(n, n, xs[(n - 1) // 2], xs[n // 2]) for n, xs in groups.items()])
 
 
 def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):

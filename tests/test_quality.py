@@ -37,7 +37,7 @@ def clusters_by_brute_force(sales):
             merged = cluster[a] | cluster[b]
             cluster.update(dict.fromkeys(merged, merged))
     return [
-        (name, min(members, key=lambda m: (-counts[m], m)), len(members), sum(map(totals.get, members)))
+        (name, max(sorted(members), key=counts.get), len(members), sum(map(totals.get, members)))
         for name, members in cluster.items()
     ]
 
@@ -57,7 +57,9 @@ def test_a_typo_is_found_at_every_position_and_length(spark):
             for cut, typed in [(0, "#"), (1, ""), (1, "#"), (2, "##")]:
                 name = "".join(rng.choices(letters, k=length))
                 names |= {name, name[:position] + typed + name[position + cut :]}
-    sales = [sale(producto=name, cantidad=n) for name in sorted(names) for n in range(rng.randint(1, 2))]
+    sales = [
+        sale(producto=name, cantidad=n) for name in sorted(names) for n in range(rng.randint(1, 2))
+    ]
     with configured(spark, AS_IF_LARGE):
         assert_same(name_clusters(sales_frame(spark, sales)), clusters_by_brute_force(sales))
 
@@ -66,7 +68,10 @@ def test_twins_across_cell_borders_and_at_the_ends_of_the_types(spark):
     rng = random.Random(7)
     quantities = [-(2**63), 1 - 2**63, -33, -32, -1, 0, 1, 30, 31, 32, 33, 2**63 - 2, 2**63 - 1]
     centres = [-(2**14), 0, 2**14, 10**18 - 200]
-    points = {(rng.choice(quantities), rng.choice(centres) + 10 * rng.randint(-15, 15)) for _ in range(700)}
+    points = {
+        (rng.choice(quantities), rng.choice(centres) + 10 * rng.randint(-15, 15))
+        for _ in range(700)
+    }
     twins = Counter()
     for a, b in combinations(points, 2):
         if (a[1] == b[1] and abs(a[0] - b[0]) == 1) or (a[0] == b[0] and abs(a[1] - b[1]) <= 100):

@@ -150,7 +150,8 @@ def test_a_later_session_answers_sql_by_table_name(spark, run, table):
     later = spark.newSession()
     assert rows(run_sql(later, table, "SELECT count(*) FROM ventas")) == [(7,)]
     statement = "SELECT producto, sum(cantidad) FROM ventas_raw GROUP BY 1 ORDER BY 1"
-    assert rows(run_sql(later, table, statement, {"ventas": "ventas_raw"})) == [("P1", 9), ("P2", 3)]
+    renamed = run_sql(later, table, statement, {"ventas": "ventas_raw"})
+    assert rows(renamed) == [("P1", 9), ("P2", 3)]
 
 
 def test_sql_can_rebuild_the_monthly_report(spark, run, table):
@@ -175,8 +176,10 @@ def test_the_report_pack_holds_every_column(spark, run, table, report):
     store = Store(spark, report)
     products = [("P2", 4, 3, Decimal("112.49")), ("P1", 3, 9, Decimal("53.50"))]
     assert_same(store.read(export_table("product")), products)
-    assert_same(store.read(export_table("region")), [("Norte", 50.83), ("Sur", 6.5 / 3), ("sur", 7.0)])
-    assert rows(store.read(export_table("top")))[0] == ("2025-01-01", "Norte", "P2", Decimal("99.99"))
+    averages = [("Norte", 50.83), ("Sur", 6.5 / 3), ("sur", 7.0)]
+    assert_same(store.read(export_table("region")), averages)
+    largest = ("2025-01-01", "Norte", "P2", Decimal("99.99"))
+    assert rows(store.read(export_table("top")))[0] == largest
     assert ("monthly", 5, 165.99) in rows(control_totals(spark, report))
 
 

@@ -44,7 +44,8 @@ def test_only_the_draft_sees_its_changes_until_the_block_ends(spark, stocked):
 
 def test_a_failing_task_leaves_no_trace(spark, stocked):
     before = sorted(Path(stocked).rglob("*"))
-    failing = read_sales(spark, stocked).withColumn("region", F.raise_error("disk full").cast("string"))
+    failure = F.raise_error("disk full").cast("string")
+    failing = read_sales(spark, stocked).withColumn("region", failure)
     with pytest.raises(Exception, match="disk full"), publishing(spark, stocked) as draft:
         draft.replace(SALES, sales_frame(spark, [NEW]))
         draft.append(SALES, failing)

@@ -28,7 +28,9 @@ STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_crashes_lose_and_double_nothing(spark, name, awkward_folder, tmp_path, location, monkeypatch):
+def test_crashes_lose_and_double_nothing(
+    spark, name, awkward_folder, tmp_path, location, monkeypatch
+):
     monkeypatch.setattr(queries, "scratch_location", lambda *_: location)
     query = getattr(queries, name)
     source = f"{(DELIVERED_FILES if 'folder' in name else FEED).name}.parquet"
@@ -80,9 +82,11 @@ def test_an_earlier_copy_read_later_withdraws_the_adjustment(deliver):
 
 def test_a_row_read_late_cancels_a_silence(deliver):
     store = deliver(monitors.track_silences, ("2025-01-01", sale()), ("2025-01-03", sale()))
-    assert rows(store.read(monitors.SILENCES)) == [("Sur", datetime(2025, 1, 1), datetime(2025, 1, 3))]
+    two_days = ("Sur", datetime(2025, 1, 1), datetime(2025, 1, 3))
+    assert rows(store.read(monitors.SILENCES)) == [two_days]
 
-    store = deliver(monitors.track_silences, ("2025-01-02", sale()), ("2025-01-05", sale(region=None)))
+    unwatched = ("2025-01-05", sale(region=None))
+    store = deliver(monitors.track_silences, ("2025-01-02", sale()), unwatched)
     assert rows(store.read(monitors.SILENCES)) == [("Sur", datetime(2025, 1, 3), None)]
 
 
@@ -108,7 +112,8 @@ def test_a_watched_folder_is_followed_while_running(spark, tmp_path, location):
     folder.mkdir()
     stream = ingest.ingest_files(watch_folder(spark, str(folder)), location, "100 milliseconds")
     try:
-        for name, text in {"bad.csv": "fecha\n", "good.csv": f"{HEADER}\nayer,Sur,P1,2,3\n"}.items():
+        files = {"bad.csv": "fecha\n", "good.csv": f"{HEADER}\nayer,Sur,P1,2,3\n"}
+        for name, text in files.items():
             (tmp_path / name).write_text(text)
             (folder / name).hardlink_to(tmp_path / name)
             stream.processAllAvailable()
