@@ -17,9 +17,10 @@ from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import materialize, materialize_measuring
 
 BROADCAST_LIMIT_SETTING = "spark.cuadre.maxBroadcastBytes"
+# What a field takes in a hash table, besides the bytes of its text.
+FIELD_BYTES = 24
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-_FIELD_BYTES = 16
 _BUCKETS = 2**16
 _MIN_ROWS_PER_SALT = 1024
 
@@ -39,8 +40,8 @@ class Lookup:
         self._keys = tuple(keys)
         self._rows_per_key = rows_per_key
         self.facts, size = materialize_measuring(facts, F.sum(_row_bytes(facts)))
-        self.is_small = size <= _broadcast_limit(facts.sparkSession)
-        if size == 0:
+        self.is_small = not size or fits_broadcast(facts.sparkSession, size)
+        if not size:
             # Knowing that a side is empty lets Spark drop the join from the plan.
             self.facts = self.facts.where("false")
 
@@ -108,10 +109,11 @@ def _row_bytes(facts: DataFrame) -> Column:
         for field in facts.schema
         if isinstance(field.dataType, StringType | BinaryType)
     )
-    return reduce(add, lengths, F.lit(_FIELD_BYTES * len(facts.columns)).cast("bigint"))
+    return reduce(add, lengths, F.lit(FIELD_BYTES * len(facts.columns)).cast("bigint"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many uncompressed bytes may be sent to every executor."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        return False
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -1,6 +1,6 @@
 """Telling which arriving rows a large stored table already holds, without a full scan.
 
-``arrivals`` are read more than once here, so callers cache them.
+``arrivals`` have one row per key. They are read more than once, so callers materialize them.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.functions.rows import fingerprint
+from cuadre.operators.lookup import FIELD_BYTES, Lookup, fits_broadcast
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.store import Draft, Table
 
@@ -21,30 +22,27 @@ def possible_matches(
     The first key is never null and determines the table's partition. Only the arrivals' partitions
     are opened, and Parquet statistics skip files outside the arrivals' range of that key.
 
-    A hash takes eight bytes, so Spark can broadcast even sizeable arrivals and scan the stored rows
-    without shuffling them. Beyond its broadcast threshold it joins by shuffle instead.
+    Hashes are small, so those of millions of arrivals can be broadcast, and the stored rows are
+    scanned without a shuffle. More arrivals are joined by shuffle, evenly spread by their hashes.
     """
     draft.create(table)
-    first_key = F.col(keys[0])
-    touched, *ends = arrivals.agg(
-        F.collect_set(table.partition()), *(end(first_key).cast("string") for end in (F.min, F.max))
+    first_key, key_type = F.col(keys[0]), arrivals.schema[keys[0]].dataType
+    count, touched, lowest, highest = arrivals.agg(
+        F.count("*"),
+        F.collect_set(table.partition()),
+        F.min(first_key).cast("string"),
+        F.max(first_key).cast("string"),
     ).first()
-    key_type = arrivals.schema[keys[0]].dataType
-    in_range = first_key.between(*(F.lit(end).cast(key_type) for end in ends))
+    in_range = first_key.between(F.lit(lowest).cast(key_type), F.lit(highest).cast(key_type))
     nearby = draft.read(table, touched).where(in_range)
-    hashes = arrivals.select(fingerprint(keys).alias("_arrived"))
-    return nearby.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
-
 
-def without(rows: DataFrame, others: DataFrame, keys: Sequence[str] = SALES_COLUMNS) -> DataFrame:
-    """The rows whose keys no other row has, comparing exactly and taking nulls as equal."""
-    others = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-    return rows.join(others, same, "left_anti")
+    strategy = "broadcast" if fits_broadcast(draft.spark, count * FIELD_BYTES) else "merge"
+    hashes = arrivals.select(fingerprint(keys).alias("_arrived")).hint(strategy)
+    return nearby.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
 
 
 def unseen(
     draft: Draft, table: Table, arrivals: DataFrame, keys: Sequence[str] = SALES_COLUMNS
 ) -> DataFrame:
-    """The arrivals, which have one row per key, that the table doesn't hold yet."""
-    return without(arrivals, possible_matches(draft, table, arrivals, keys), keys)
+    """The arrivals that the table doesn't hold yet, comparing exactly and taking nulls as equal."""
+    return Lookup(possible_matches(draft, table, arrivals, keys), keys).join(arrivals, "left_anti")

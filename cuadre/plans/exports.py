@@ -4,15 +4,21 @@ Exports are written by all tasks in parallel; reading a CSV export's files in na
 report's order. Their readers expect the year column to be headed ``año``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.reports.summaries import largest_sales, monthly_report, product_report, region_averages
+from cuadre.reports.summaries import (
+    REGION_MONTH,
+    largest_sales,
+    monthly_report,
+    product_report,
+    region_averages,
+)
 from cuadre.schema import AMOUNT_TYPE, MONEY_TYPE
-from cuadre.sources.scratch import cached
+from cuadre.sources.scratch import materialize, releasing_scratch
 from cuadre.sources.store import Draft, Store, Table, publishing
 
 REPORT_SCHEMA = f"region string, anio int, mes int, total_ventas {MONEY_TYPE}"
@@ -44,9 +50,13 @@ def read_report(spark: SparkSession, location: str, file_format: str = "csv") ->
     return stored.withColumnRenamed("año", "anio")
 
 
-def export_report(sales: DataFrame, location: str, formats: Iterable[str] = ("csv",)) -> None:
+@releasing_scratch()
+def export_report(sales: DataFrame, location: str, formats: Sequence[str] = ("csv",)) -> None:
     """Replace the monthly report of clean sales in each format, computing it once."""
-    with publishing(sales.sparkSession, location) as draft, cached(monthly_report(sales)) as report:
+    report = monthly_report(sales)
+    if len(formats) > 1:
+        report = materialize(report).orderBy(*REGION_MONTH)
+    with publishing(sales.sparkSession, location) as draft:
         for file_format in formats:
             write_report(draft, report, file_format)
 

@@ -13,7 +13,7 @@ from cuadre.operators.lookup import Lookup
 from cuadre.operators.novelty import unseen
 from cuadre.plans.tables import SALES, SALES_BY_MONTH
 from cuadre.schema import SALES_COLUMNS
-from cuadre.sources.scratch import cached
+from cuadre.sources.scratch import materialize, releasing_scratch
 from cuadre.sources.store import Table, publishing
 
 logger = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ class Load:
     refused_batches: int
 
 
+@releasing_scratch()
 def append_batches(uploads: DataFrame, location: str) -> Load:
     """Append every batch that holds no null, as it came, and list the others in a table."""
     faulty = uploads.where(has_null()).groupBy("batch_id").agg(F.count("*").alias("null_rows"))
@@ -45,6 +46,7 @@ def append_batches(uploads: DataFrame, location: str) -> Load:
     return load
 
 
+@releasing_scratch()
 def load_new_sales(feed: DataFrame, location: str, through: date) -> int:
     """Insert the sales that first came after the last loaded day and up to ``through``.
 
@@ -63,12 +65,10 @@ def load_new_sales(feed: DataFrame, location: str, through: date) -> int:
         rows_before = draft.notes.get("table_rows", 0)
 
         first_day = F.min("received_on").alias("received_on")
-        with (
-            cached(drop_nulls(arrivals).groupBy(*SALES_COLUMNS).agg(first_day)) as sales,
-            cached(unseen(draft, SALES_BY_MONTH, sales)) as new_sales,
-        ):
-            inserted = draft.append(SALES_BY_MONTH, new_sales).count()
-            draft.append(LOAD_LOG, _daily_intake(arrivals, new_sales, rows_before))
+        sales = materialize(drop_nulls(arrivals).groupBy(*SALES_COLUMNS).agg(first_day))
+        new_sales = unseen(draft, SALES_BY_MONTH, sales)
+        inserted = draft.append(SALES_BY_MONTH, new_sales).count()
+        draft.append(LOAD_LOG, _daily_intake(arrivals, new_sales, rows_before))
         draft.notes.update(loaded_through=through.isoformat(), table_rows=rows_before + inserted)
     logger.info("inserted %d sales that came through %s", inserted, through)
     return inserted

@@ -13,7 +13,7 @@ from cuadre.operators.lookup import Lookup
 from cuadre.plans.tables import SALES
 from cuadre.quality.limits import check_limits, limits_timeline
 from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
-from cuadre.sources.scratch import materialize
+from cuadre.sources.scratch import materialize, releasing_scratch
 from cuadre.sources.store import Table, publishing, publishing_together
 
 _ORIGINALS = {f"original_{name}": name for name in SALES_COLUMNS}
@@ -28,6 +28,7 @@ INVALID_SALES = Table(
 )
 
 
+@releasing_scratch()
 def load_with_quarantine(records: DataFrame, table_location: str, quarantine_location: str) -> None:
     """Replace the sales table with the clean text records, and the quarantine with all others.
 

@@ -21,8 +21,9 @@ from cuadre.plans.tables import SALES, CleaningCounts
 from cuadre.reports.summaries import monthly_report
 from cuadre.schema import MISSING_TOKENS
 from cuadre.sources.csv_input import read_sales_csv
-from cuadre.sources.drop_folder import REFUSED_FILES, opened_files, read_folder
+from cuadre.sources.drop_folder import REFUSED_FILES, open_files, read_folder
 from cuadre.sources.literals import literal_frame
+from cuadre.sources.scratch import releasing_scratch
 from cuadre.sources.store import Store, Table, publishing, publishing_together
 
 logger = logging.getLogger(__name__)
@@ -88,6 +89,7 @@ def refresh(
     return run
 
 
+@releasing_scratch()
 def refresh_from_csv(
     spark: SparkSession,
     input_location: str,
@@ -105,10 +107,11 @@ def refresh_from_csv(
     return refresh(raw, table_location, report_location, on_null=on_null, morning=morning)
 
 
+@releasing_scratch()
 def refresh_from_files(files: DataFrame, table_location: str, report_location: str) -> Run:
     """:func:`refresh` from delivered files. Bad files are left out and listed with a reason."""
-    with opened_files(files) as (raw, refused):
-        return refresh(raw, table_location, report_location, refused_files=refused)
+    raw, refused = open_files(files)
+    return refresh(raw, table_location, report_location, refused_files=refused)
 
 
 def refresh_from_folder(

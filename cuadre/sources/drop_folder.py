@@ -5,8 +5,7 @@ accepted or refused whole, so the file is the unit of work: the folder may hold
 but one file must fit in a task's memory.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.filesystem import Folder
 from cuadre.sources.inputs import DEFAULT_BYTES_PER_TRIGGER
 from cuadre.sources.literals import literal_frame
-from cuadre.sources.scratch import cached
+from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Table
 
 OK = "ok"
@@ -80,16 +79,15 @@ def scan_files(files: DataFrame) -> DataFrame:
     return _records(files, if_refused=F.lit(None)).select("file_id", *SALES_COLUMNS)
 
 
-@contextmanager
-def opened_files(files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def open_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed sales of the acceptable files and the list of refused ones, parsing only once."""
     placeholder = F.array(F.lit(None).cast("array<string>"))
-    with cached(type_records(_records(files, placeholder))) as rows:
-        accepted = F.col("status") == OK
-        refused = rows.where(~accepted).select(
-            F.col("file_id").cast("string"), "file_name", F.col("status").alias("reason")
-        )
-        yield rows.where(accepted).select(*SALES_COLUMNS), refused
+    rows = materialize(type_records(_records(files, if_refused=placeholder)))
+    accepted = F.col("status") == OK
+    refused = rows.where(~accepted).select(
+        F.col("file_id").cast("string"), "file_name", F.col("status").alias("reason")
+    )
+    return rows.where(accepted).select(*SALES_COLUMNS), refused
 
 
 def _load(

@@ -78,6 +78,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """Create the folder now and have it removed when the Spark application ends."""

@@ -3,55 +3,67 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cuadre.errors import NoSharedFolderError
-from cuadre.sources.filesystem import Folder
+from cuadre.sources.filesystem import Folder, OwnFolder
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
-        raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file:{tempfile.gettempdir()}"
+_made_in_block: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_block", default=None)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location under ``spark.checkpoint.dir`` that lasts as long as the application.
+    """An unused location under ``spark.checkpoint.dir``, removed when the application ends.
 
     Without that setting, a local session falls back to the temporary folder and a cluster fails.
     """
     folder = Folder(spark, _shared_folder(spark)).new_subfolder("cuadre")
     folder.remove_on_exit()
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
     return f"{folder.location}/{purpose}"
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch space that a block or decorated job takes as soon as it ends.
+
+    No DataFrame that reads from that space may leave the block.
+    """
+    made: list[OwnFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch space and return them as read from there.
 
-    This cuts lineage like a checkpoint, and later reads still prune columns and know their size.
+    This cuts lineage like a checkpoint, and later reads still prune columns and push filters down.
     """
     location = scratch_location(rows.sparkSession, "rows")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning a count or sum taken during the same pass."""
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, also returning an aggregate taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    return stored, observation.get["measure"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"

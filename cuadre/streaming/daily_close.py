@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadre.functions.dates import dated, hours, sale_day
 from cuadre.functions.money import amount, total
 from cuadre.operators.cleaning import drop_nulls
-from cuadre.operators.novelty import possible_matches, without
+from cuadre.operators.lookup import Lookup
+from cuadre.operators.novelty import possible_matches
 from cuadre.plans.tables import sale_month
 from cuadre.schema import AMOUNT_TYPE, RUN_HOUR, SALES_COLUMNS, SALES_SCHEMA
-from cuadre.sources.scratch import cached
+from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Draft, Table
 from cuadre.streaming.runner import add_to_totals, start
 
@@ -49,7 +50,7 @@ def _close_batch(draft: Draft, batch: DataFrame) -> None:
     # Only months that lose an adjustment are rewritten; all others are appended to.
     withdrawn = postings.where(F.col("late") < 0)
     months = withdrawn.agg(F.collect_set(sale_month())).first()[0]
-    remaining = without(draft.read(ADJUSTMENTS, months), withdrawn)
+    remaining = draft.read(ADJUSTMENTS, months).join(withdrawn, list(SALES_COLUMNS), "left_anti")
     added = postings.where(F.col("late") > 0).select(*SALES_COLUMNS)
     draft.replace(ADJUSTMENTS, remaining.unionByName(added), months)
 
@@ -58,17 +59,19 @@ def _post(draft: Draft, batch: DataFrame) -> DataFrame:
     """Store and return a posting for each sale that is new, or now known to have been on time."""
     deadline = F.col("sale_day").cast("timestamp_ntz") + hours(24 + RUN_HOUR)
     is_on_time = (F.col("received_at") < deadline).cast("int")
-    sales = dated(drop_nulls(batch)).groupBy(*SALES_COLUMNS).agg(F.max(is_on_time).alias("on_time"))
-    with cached(sales):
-        known = (
-            possible_matches(draft, POSTINGS, sales)
-            .groupBy(*SALES_COLUMNS)
-            .agg(F.max("on_time").alias("was_on_time"))
-        )
-        on_time, was_on_time = F.col("on_time"), F.col("was_on_time")
-        postings = (
-            sales.join(known, list(SALES_COLUMNS), "left")
-            .where(was_on_time.isNull() | (on_time > was_on_time))
-            .withColumn("late", F.when(was_on_time.isNull(), 1 - on_time).otherwise(-1))
-        )
-        return draft.append(POSTINGS, postings)
+    sales = materialize(
+        dated(drop_nulls(batch)).groupBy(*SALES_COLUMNS).agg(F.max(is_on_time).alias("on_time"))
+    )
+    known = (
+        possible_matches(draft, POSTINGS, sales)
+        .groupBy(*SALES_COLUMNS)
+        .agg(F.max("on_time").alias("was_on_time"))
+    )
+    on_time, was_on_time = F.col("on_time"), F.col("was_on_time")
+    postings = (
+        Lookup(known, SALES_COLUMNS)
+        .join(sales, "left")
+        .where(was_on_time.isNull() | (on_time > was_on_time))
+        .withColumn("late", F.when(was_on_time.isNull(), 1 - on_time).otherwise(-1))
+    )
+    return draft.append(POSTINGS, postings)

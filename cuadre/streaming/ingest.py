@@ -21,8 +21,8 @@ from cuadre.plans.exports import PRODUCT_SCHEMA
 from cuadre.plans.tables import SALES_BY_MONTH, CleaningCounts
 from cuadre.reports.summaries import REGION_MONTH, in_cents, monthly_revenue, product_totals
 from cuadre.schema import AMOUNT_TYPE, SALES_SCHEMA
-from cuadre.sources.drop_folder import REFUSED_FILES, opened_files
-from cuadre.sources.scratch import cached
+from cuadre.sources.drop_folder import REFUSED_FILES, open_files
+from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Draft, Store, Table
 from cuadre.streaming.runner import add_to_totals, start
 
@@ -37,8 +37,8 @@ TOP_SALES = Table("top_sales", f"{SALES_SCHEMA}, venta_total {AMOUNT_TYPE}, posi
 
 def store_new_sales(draft: Draft, batch: DataFrame) -> DataFrame:
     """Append and return a batch's complete sales that the table lacks, and count the other rows."""
-    with cached(clean(batch)) as sales:
-        new_sales = draft.append(SALES_BY_MONTH, unseen(draft, SALES_BY_MONTH, sales))
+    sales = materialize(clean(batch))
+    new_sales = draft.append(SALES_BY_MONTH, unseen(draft, SALES_BY_MONTH, sales))
     loaded, null_rows = batch.agg(F.count("*"), F.count_if(has_null())).first()
     inserted = new_sales.count()
     counts = CleaningCounts(loaded, loaded - null_rows - inserted, null_rows, inserted)
@@ -80,9 +80,9 @@ def ingest_files(files: DataFrame, location: str, interval: str | None = None) -
     """Load arriving CSV files and keep the product summary current. Bad files are only listed."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        with opened_files(batch) as (raw, refused):
-            draft.append(REFUSED_FILES, refused)
-            new_sales = store_new_sales(draft, raw)
+        raw, refused = open_files(batch)
+        draft.append(REFUSED_FILES, refused)
+        new_sales = store_new_sales(draft, raw)
         add_to_totals(draft, PRODUCT_SUMMARY, product_totals(new_sales), ["producto"])
 
     tables = [SALES_BY_MONTH, REFUSED_FILES, PRODUCT_SUMMARY]

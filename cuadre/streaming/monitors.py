@@ -15,7 +15,7 @@ from cuadre.operators.novelty import unseen
 from cuadre.plans.tables import sale_month
 from cuadre.quality.limits import check_limits, limits_timeline
 from cuadre.schema import REGIONS, RUN_HOUR, SALES_COLUMNS, SALES_SCHEMA
-from cuadre.sources.scratch import cached
+from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Draft, Table
 from cuadre.streaming.runner import add_to_totals, start
 
@@ -50,22 +50,20 @@ def _count_batch(draft: Draft, batch: DataFrame) -> None:
     run_day = (F.col("received_at") - hours(RUN_HOUR)).cast("date")
     windowed = batch.withColumn("window_start", run_day.cast("timestamp_ntz") + hours(RUN_HOUR))
     keys = ["window_start", "region"]
-    with cached(count_copies(windowed, "window_start")) as rows:
-        new_rows = draft.append(
-            WINDOW_ROWS, unseen(draft, WINDOW_ROWS, rows, ("window_start", *SALES_COLUMNS))
-        )
-        # Every row is counted as a duplicate, and the first of its kind is then taken back out.
-        arrived = rows.select(
-            *keys, F.col("copies").alias("loaded"), F.col("copies").alias("duplicates")
-        )
-        firsts = new_rows.select(
-            *keys,
-            F.lit(-1).alias("duplicates"),
-            has_null().cast("int").alias("null_rows"),
-            (~has_null()).cast("int").alias("clean"),
-        )
-        changes = arrived.unionByName(firsts, allowMissingColumns=True).fillna(0)
-        add_to_totals(draft, WINDOW_COUNTS, changes, keys)
+    rows = materialize(count_copies(windowed, "window_start"))
+    new_rows = unseen(draft, WINDOW_ROWS, rows, ("window_start", *SALES_COLUMNS))
+
+    # Every row is counted as a duplicate, and the first of its kind is then taken back out.
+    copies = F.col("copies")
+    arrived = rows.select(*keys, copies.alias("loaded"), copies.alias("duplicates"))
+    firsts = draft.append(WINDOW_ROWS, new_rows).select(
+        *keys,
+        F.lit(-1).alias("duplicates"),
+        has_null().cast("int").alias("null_rows"),
+        (~has_null()).cast("int").alias("clean"),
+    )
+    changes = arrived.unionByName(firsts, allowMissingColumns=True).fillna(0)
+    add_to_totals(draft, WINDOW_COUNTS, changes, keys)
 
 
 def raise_range_alerts(
@@ -75,8 +73,8 @@ def raise_range_alerts(
     timeline = limits_timeline(limits)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        with cached(check_limits(batch, timeline).where(F.col("status") == "invalid")) as breaches:
-            draft.append(ALERTS, unseen(draft, ALERTS, breaches))
+        breaches = materialize(check_limits(batch, timeline).where(F.col("status") == "invalid"))
+        draft.append(ALERTS, unseen(draft, ALERTS, breaches))
 
     return start(feed, location, [ALERTS], apply_batch, interval)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.sources.scratch import releasing_scratch
 from cuadre.sources.store import Draft, Table, publishing
 
 # Every batch appends folders; a partition is rewritten as one when it has more than this many.
@@ -28,6 +29,7 @@ def start(
     ``complete`` batch is always applied, as it repeats harmlessly and Spark's state needs the run.
     """
 
+    @releasing_scratch()
     def publish_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         mark = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"

@@ -14,7 +14,7 @@ from cuadre.errors import (
 from cuadre.plans.tables import SALES, SALES_BY_MONTH, read_sales, replace_sales
 from cuadre.sources.formats import FORMATS
 from cuadre.sources.literals import literal_frame
-from cuadre.sources.scratch import materialize, scratch_location
+from cuadre.sources.scratch import materialize, releasing_scratch, scratch_location
 from cuadre.sources.store import Store, Table, publishing, publishing_together
 from tests.support import assert_same, rows, sale, sales_frame
 
@@ -111,6 +111,17 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_block_releases_its_own_scratch_space_only(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(sales_frame(spark, [OLD]))
+    before = set(shared.iterdir())
+    with releasing_scratch():
+        assert rows(materialize(earlier)) == [OLD]
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+    assert rows(earlier) == [OLD]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(NoSharedFolderError):
