@@ -4,9 +4,11 @@
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cuadre.functions.rows import fingerprint
 from cuadre.operators.lookup import FIELD_BYTES, Lookup, fits_broadcast
@@ -22,23 +24,31 @@ def possible_matches(
     The first key is never null and determines the table's partition. Only the arrivals' partitions
     are opened, and Parquet statistics skip files outside the arrivals' range of that key.
 
-    Hashes are small, so those of millions of arrivals can be broadcast, and the stored rows are
-    scanned without a shuffle. More arrivals are joined by shuffle, evenly spread by their hashes.
+    Most of those partitions get only a few late arrivals. Their hashes are broadcast, as many as
+    fit, so that the stored rows are scanned without a shuffle. The busiest partitions are joined by
+    shuffle, evenly spread by the hashes.
     """
     draft.create(table)
     first_key, key_type = F.col(keys[0]), arrivals.schema[keys[0]].dataType
-    count, touched, lowest, highest = arrivals.agg(
-        F.count("*"),
-        F.collect_set(table.partition()),
-        F.min(first_key).cast("string"),
-        F.max(first_key).cast("string"),
-    ).first()
-    in_range = first_key.between(F.lit(lowest).cast(key_type), F.lit(highest).cast(key_type))
-    nearby = draft.read(table, touched).where(in_range)
-
-    strategy = "broadcast" if fits_broadcast(draft.spark, count * FIELD_BYTES) else "merge"
-    hashes = arrivals.select(fingerprint(keys).alias("_arrived")).hint(strategy)
-    return nearby.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
+    ends = (F.min(first_key), F.max(first_key))
+    touched = arrivals.groupBy(table.partition().alias("label")).agg(
+        F.count("*").alias("rows"), F.array(*ends).cast("array<string>").alias("ends")
+    )
+    quietest_first = sorted(touched.collect(), key=lambda part: part.rows)
+    rows_so_far = accumulate(part.rows for part in quietest_first)
+    quiet = sum(fits_broadcast(draft.spark, rows * FIELD_BYTES) for rows in rows_so_far)
+
+    def matches(parts: list[Row], strategy: str) -> DataFrame:
+        labels = [part.label for part in parts]
+        extremes = F.lit([end for part in parts for end in part.ends]).cast(ArrayType(key_type))
+        in_range = first_key.between(F.array_min(extremes), F.array_max(extremes))
+        own = arrivals.where(table.partition().isin(labels))
+        hashes = own.select(fingerprint(keys).alias("_arrived")).hint(strategy)
+        stored = draft.read(table, labels).where(in_range)
+        return stored.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
+
+    scanned = matches(quietest_first[:quiet], "broadcast")
+    return scanned.unionByName(matches(quietest_first[quiet:], "merge"))
 
 
 def unseen(

@@ -85,7 +85,7 @@ def refresh(
             counts = counters.get | report_size.get
 
     run = Run(**counts, started_at=started_at, seconds=time.perf_counter() - clock)
-    logger.info("refresh finished: %s", run)
+    logger.info("refreshed in %.2f s: %s, %d report rows", run.seconds, run, run.summary_rows)
     return run
 
 

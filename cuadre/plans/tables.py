@@ -31,6 +31,12 @@ class CleaningCounts:
     null_rows: int
     clean: int
 
+    def __str__(self) -> str:
+        return (
+            f"{self.loaded} rows loaded, {self.duplicates} duplicates and "
+            f"{self.null_rows} null rows removed, {self.clean} kept"
+        )
+
 
 def read_sales(spark: SparkSession, location: str) -> DataFrame:
     """The live sales table at a location, whichever job wrote it."""
@@ -55,5 +61,5 @@ def clean_stored_sales(spark: SparkSession, location: str) -> CleaningCounts:
         sales, counters = clean_counting(draft.read(SALES))
         draft.replace(SALES, sales)
     counts = CleaningCounts(**counters.get)
-    logger.info("removed %d duplicates, then %d null rows", counts.duplicates, counts.null_rows)
+    logger.info("table cleaned: %s", counts)
     return counts

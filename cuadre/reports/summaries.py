@@ -80,7 +80,8 @@ def largest_raw_sales(raw: DataFrame, count: int = 10) -> DataFrame:
     in use hold at least that many different sales, so no lower band can take a place. One more is
     let through, because bands are worked out in doubles.
     """
-    band = F.floor(64 * F.asinh(F.col("cantidad") * F.col("precio_unitario").cast("double")))
+    roughly = F.col("cantidad") * F.col("precio_unitario").cast("double")
+    band = F.floor(64 * F.signum(roughly) * F.log1p(F.abs(roughly)))
     in_use = drop_nulls(raw).select(band.alias("band")).distinct()
     cut = in_use.orderBy(F.desc("band")).limit(count).agg(F.min("band")).first()[0] or 0
     return largest_sales(clean(raw.where(band >= cut - 1)), count)

@@ -16,7 +16,6 @@ from cuadre.functions.csv_text import split_fields, split_records, unquote
 from cuadre.operators.ingest import type_records
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.filesystem import Folder
-from cuadre.sources.inputs import DEFAULT_BYTES_PER_TRIGGER
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Table
@@ -37,15 +36,12 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     return filled.unionByName(listed.join(filled.select("file_id"), "file_id", "left_anti"))
 
 
-def watch_folder(
-    spark: SparkSession, location: str, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
-) -> DataFrame:
+def watch_folder(spark: SparkSession, location: str) -> DataFrame:
     """Like :func:`read_folder`, as a stream of arriving files.
 
     A path is read once, so move finished files in under new names. Those without bytes go unseen.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
-    arriving = _load(spark, reader, location)
+    arriving = _load(spark, spark.readStream, location)
     return _as_files(arriving, "_metadata.file_path", F.col("content"))
 
 

@@ -9,8 +9,6 @@ from cuadre.operators.cleaning import clean
 from cuadre.operators.ingest import select_columns
 from cuadre.schema import PRICE_TYPE, SALES_COLUMNS, SALES_SCHEMA
 
-DEFAULT_BYTES_PER_TRIGGER = 64 * 2**30
-
 
 @dataclass(frozen=True)
 class Input:
@@ -26,10 +24,16 @@ class Input:
         return select_columns(stored, declared.names).to(declared)
 
     def stream(
-        self, spark: SparkSession, data_dir: str, bytes_per_trigger: int = DEFAULT_BYTES_PER_TRIGGER
+        self, spark: SparkSession, data_dir: str, bytes_per_trigger: int | None = None
     ) -> DataFrame:
-        """The same rows as a stream that picks up new files; a backlog is worked off in steps."""
-        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=bytes_per_trigger)
+        """The same rows as a stream that picks up new files.
+
+        A backlog is taken as one batch unless ``bytes_per_trigger`` cuts it into steps. Steps cost
+        more in all, because each is compared with what the earlier ones stored.
+        """
+        reader = spark.readStream.schema(self.schema)
+        if bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
         # A stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING
 from cuadre.operators.novelty import possible_matches
 from cuadre.plans.tables import SALES, SALES_BY_MONTH, CleaningCounts
 from cuadre.sources.drop_folder import REFUSED_FILES, watch_folder
@@ -17,6 +18,7 @@ from tests.support import (
     HEADER,
     assert_matches_sql,
     assert_same,
+    configured,
     killed_while_publishing,
     rows,
     sale,
@@ -107,6 +109,18 @@ def test_a_batch_opens_only_its_own_months(spark, location):
     assert files and all("=2025-01/" in name for name in files)
 
 
+def test_quiet_months_are_scanned_and_busy_ones_shuffled(spark, location):
+    late = [sale("2024-06-01", cantidad=n) for n in range(4)]
+    current = [sale(cantidad=n) for n in range(400)]
+    with publishing(spark, location) as draft, configured(spark, {BROADCAST_LIMIT_SETTING: "500"}):
+        draft.append(SALES_BY_MONTH, sales_frame(spark, late[1:] + current[100:]))
+        arrivals = sales_frame(spark, late[:3] + current[:300])
+        matches = possible_matches(draft, SALES_BY_MONTH, arrivals)
+    plan = matches._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert_same(matches, late[1:3] + current[100:300])
+
+
 def test_a_watched_folder_is_followed_while_running(spark, tmp_path, location):
     folder = tmp_path / "drop"
     folder.mkdir()
