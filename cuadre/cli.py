@@ -47,6 +47,7 @@ _OPTIONS = {
     "--morning": {"type": date.fromisoformat, "help": "day of the input (default: today)"},
     "--through": {"type": date.fromisoformat, "required": True, "help": "last day to load"},
     "--on-null": {"choices": ("drop", "fail"), "default": "drop", "help": "for incomplete rows"},
+    "--max-loss": {"type": int, "help": "refuse to lose over this percentage of a region's sales"},
     "--single-line": {"action": "store_true", "help": "no field holds a line break: split files"},
     "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up)"},
     "--sales-as": {"default": tables.SALES.name, "help": "name of the sales table in the SQL"},
@@ -82,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_input = ("--input", "--single-line", "--morning")
     result = ("--output", "--format", "--rows")
-    extras = ("--on-null", "--audit", "--catalog-table")
+    extras = ("--on-null", "--max-loss", "--audit", "--catalog-table")
     command("refresh", _refresh, *csv_input, "--table", "--report", *extras)
     command("refresh-folder", _refresh_folder, "--input", "--table", "--report", "--rows")
     command("merge", _merge, *csv_input, "--table").add_argument("target", choices=_MERGES)
@@ -110,6 +111,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.report,
         on_null=args.on_null,
         morning=morning,
+        max_loss_percent=args.max_loss,
         multiline=not args.single_line,
     )
     if args.audit:

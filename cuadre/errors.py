@@ -11,7 +11,11 @@ class MissingInputError(CuadreError, FileNotFoundError):
     """An input location, table or report doesn't exist."""
 
 
-class MissingColumnError(CuadreError, ValueError):
+class LayoutError(CuadreError, ValueError):
+    """An input's columns aren't as expected."""
+
+
+class MissingColumnError(LayoutError):
     """An input lacks required columns."""
 
     def __init__(self, columns: Sequence[str]):
@@ -29,6 +33,14 @@ class NullValueError(CuadreError, ValueError):
         self.nulls_by_column = dict(nulls_by_column)
 
 
+class SuspectInputError(CuadreError, ValueError):
+    """An input has lost so many of the live sales that it is probably truncated."""
+
+
+class LocationInUseError(CuadreError, ValueError):
+    """A location holds the progress of a different streaming job."""
+
+
 class ConcurrentWriteError(CuadreError, RuntimeError):
     """Another run published to the same location while this one was working."""
 

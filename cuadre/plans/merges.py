@@ -14,8 +14,7 @@ from cuadre.functions.dates import with_calendar
 from cuadre.operators.cleaning import clean, drop_nulls
 from cuadre.operators.ingest import select_columns
 from cuadre.plans.exports import REPORT_SCHEMA
-from cuadre.plans.refresh import live_morning
-from cuadre.plans.tables import SALES_BY_MONTH, sale_month
+from cuadre.plans.tables import SALES_BY_MONTH, live_morning, note_morning, sale_month
 from cuadre.reports.summaries import REGION_MONTH, in_cents, monthly_revenue
 from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
 from cuadre.sources.literals import literal_frame
@@ -111,12 +110,12 @@ def sales_as_of(spark: SparkSession, location: str, day: date) -> DataFrame:
 
 
 def _advance(draft: Draft, morning: date, table: Table) -> bool:
-    """Move a draft on to a morning and make sure it has the table, unless it is there already."""
-    live = live_morning(draft)
+    """Move a table on to a morning, creating it if absent. False if it has got that far already."""
+    live = live_morning(draft, table)
     if live and morning <= live:
         logger.info("passing over %s, because %s has been merged", morning, live)
         return False
-    draft.notes["morning"] = morning.isoformat()
+    note_morning(draft, table, morning)
     draft.create(table)
     return True
 

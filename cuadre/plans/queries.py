@@ -75,7 +75,7 @@ def strict_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             null_rows = 0
         store = Store(spark, location)
         contents = store.read(tables.SALES).agg(F.count("*"), total(amount())).first()
-        live = refresh.live_morning(store)
+        live = tables.live_morning(store, tables.SALES)
         outcomes.append((morning, null_rows, null_rows == 0, live, *contents))
     schema = (
         "snapshot_date date, null_rows bigint, accepted boolean, live_snapshot date, "

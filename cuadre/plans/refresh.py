@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from cuadre.operators.cleaning import clean_counting, cleaning_metrics, reject_nulls
 from cuadre.operators.ingest import type_records
 from cuadre.plans.exports import write_report
-from cuadre.plans.tables import SALES, CleaningCounts
+from cuadre.plans.tables import SALES, CleaningCounts, live_morning, note_morning
+from cuadre.quality.snapshots import reject_losses
 from cuadre.reports.summaries import monthly_report
 from cuadre.schema import MISSING_TOKENS
 from cuadre.sources.csv_input import read_sales_csv
 from cuadre.sources.drop_folder import REFUSED_FILES, open_files, read_folder
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import releasing_scratch
-from cuadre.sources.store import Store, Table, publishing, publishing_together
+from cuadre.sources.store import Table, publishing, publishing_together
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +54,7 @@ def refresh(
     *,
     on_null: NullPolicy = "drop",
     morning: date | None = None,
+    max_loss_percent: int | None = None,
     refused_files: DataFrame | None = None,
 ) -> Run:
     """Replace table and report with those of typed sales. A failed run leaves both as they were.
@@ -60,7 +62,8 @@ def refresh(
     ``on_null="drop"`` removes incomplete rows, while ``"fail"`` refuses the whole load before
     anything is written. A scheduler passes the ``morning`` that the input belongs to: if a later
     morning is already live, the input is only counted, so a delayed retry can't bring back old
-    data. ``refused_files`` are published next to the table.
+    data. With ``max_loss_percent``, an input that lacks more than that share of a region's live
+    sales is refused as truncated. ``refused_files`` are published next to the table.
     """
     if on_null not in ("drop", "fail"):
         raise ValueError(f"on_null must be 'drop' or 'fail', not {on_null!r}")
@@ -70,18 +73,22 @@ def refresh(
 
     locations = (table_location, report_location)
     with publishing_together(raw.sparkSession, *locations) as (tables, reports):
-        live = live_morning(tables)
+        live = live_morning(tables, SALES)
         if morning and live and morning < live:
             logger.warning("the input of %s isn't published, because %s is live", morning, live)
             counts = cleaning_metrics(raw).first().asDict()
         else:
             sales, counters = clean_counting(raw)
-            report, report_size = monthly_report(tables.replace(SALES, sales)), Observation()
+            tables.create(SALES)
+            live_sales, new_sales = tables.read(SALES), tables.replace(SALES, sales)
+            if max_loss_percent is not None:
+                reject_losses(live_sales, new_sales, max_loss_percent)
+            report, report_size = monthly_report(new_sales), Observation()
             write_report(reports, report.observe(report_size, F.count("*").alias("summary_rows")))
             if refused_files is not None:
                 tables.replace(REFUSED_FILES, refused_files)
             if morning:
-                tables.notes["morning"] = morning.isoformat()
+                note_morning(tables, SALES, morning)
             counts = counters.get | report_size.get
 
     run = Run(**counts, started_at=started_at, seconds=time.perf_counter() - clock)
@@ -98,13 +105,20 @@ def refresh_from_csv(
     *,
     on_null: NullPolicy = "drop",
     morning: date | None = None,
+    max_loss_percent: int | None = None,
     multiline: bool = True,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> Run:
     """:func:`refresh` from CSV files that share one layout. A bad file fails the run."""
     records = read_sales_csv(spark, input_location, multiline=multiline)
-    raw = type_records(records, missing_tokens)
-    return refresh(raw, table_location, report_location, on_null=on_null, morning=morning)
+    return refresh(
+        type_records(records, missing_tokens),
+        table_location,
+        report_location,
+        on_null=on_null,
+        morning=morning,
+        max_loss_percent=max_loss_percent,
+    )
 
 
 @releasing_scratch()
@@ -121,12 +135,6 @@ def refresh_from_folder(
     return refresh_from_files(read_folder(spark, folder), table_location, report_location)
 
 
-def live_morning(store: Store) -> date | None:
-    """The latest morning whose input a location has taken, if any."""
-    morning = store.notes.get("morning")
-    return date.fromisoformat(morning) if morning else None
-
-
 def record_run(spark: SparkSession, audit_location: str, morning: date, run: Run) -> None:
     """Add a run to the audit table, in place of any earlier run for the same morning."""
     row = literal_frame(spark, [(morning, *astuple(run))], AUDIT.schema)

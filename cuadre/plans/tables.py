@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cuadre.functions.dates import month_label, sale_day
 from cuadre.operators.cleaning import clean_counting
 from cuadre.schema import SALES_SCHEMA
-from cuadre.sources.store import Store, Table, publishing
+from cuadre.sources.store import Draft, Store, Table, publishing
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,17 @@ def read_sales(spark: SparkSession, location: str) -> DataFrame:
     return Store(spark, location).read(SALES)
 
 
+def live_morning(store: Store, table: Table) -> date | None:
+    """The latest morning whose input a table has taken, if any."""
+    morning = store.notes.get(f"{table.name}_morning")
+    return date.fromisoformat(morning) if morning else None
+
+
+def note_morning(draft: Draft, table: Table, morning: date) -> None:
+    """Have a draft publish, together with a table, which morning's input it has taken."""
+    draft.notes[f"{table.name}_morning"] = morning.isoformat()
+
+
 def create_sales_table(spark: SparkSession, location: str) -> None:
     """Create an empty sales table unless there is one."""
     with publishing(spark, location) as draft:

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.errors import SuspectInputError
 from cuadre.functions.dates import dated, sale_day
 from cuadre.functions.money import amount, revenue
 from cuadre.functions.rows import fingerprint
@@ -115,7 +116,10 @@ def volume_losses(snapshots: DataFrame, suspect_percent: int = 30) -> DataFrame:
     Unofficial regions count together as ``other``. Every region appears on every morning, since a
     region that vanished altogether is the case that matters most.
     """
-    mornings = snapshot_dates(snapshots)
+    return _losses(snapshots, snapshot_dates(snapshots), suspect_percent)
+
+
+def _losses(snapshots: DataFrame, mornings: list[date], suspect_percent: int) -> DataFrame:
     region = F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise("other")
     counted = (
         _presence(snapshots, mornings)
@@ -146,6 +150,17 @@ def volume_losses(snapshots: DataFrame, suspect_percent: int = 30) -> DataFrame:
     )
 
 
+def reject_losses(live: DataFrame, incoming: DataFrame, max_percent: int) -> None:
+    """A gate: fail if the incoming sales lack more than a share of any region's live sales."""
+    any_two_mornings = [date(2000, 1, 1), date(2000, 1, 2)]
+    before = live.withColumn("snapshot_date", F.lit(any_two_mornings[0]))
+    after = incoming.withColumn("snapshot_date", F.lit(any_two_mornings[1]))
+    losses = _losses(before.unionByName(after), any_two_mornings, max_percent)
+    if suspects := losses.where("suspect").collect():
+        details = (f"{row.region} ({row.lost_rows} of {row.previous_rows})" for row in suspects)
+        raise SuspectInputError(f"the input has lost sales in {', '.join(sorted(details))}")
+
+
 def restatements(snapshots: DataFrame) -> DataFrame:
     """Where a snapshot changed the reported revenue of a month that had ended by the one before."""
     mornings = snapshot_dates(snapshots)

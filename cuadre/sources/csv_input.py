@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cuadre.errors import MissingColumnError
+from cuadre.errors import LayoutError, MissingColumnError
 from cuadre.functions.csv_text import split_fields, unquote
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.csv_lines import has_quoted_line_breaks, join_lines, read_lines
-from cuadre.sources.drop_folder import largest_file_size
+from cuadre.sources.drop_folder import file_sizes
 
 _UNEVEN_RECORD = "_uneven_record"
+_ENOUGH_TASKS = 10_000
 
 
 def read_sales_csv(
-    spark: SparkSession, location: str, *, multiline: bool = True, bytes_per_task: int = 2**29
+    spark: SparkSession, location: str, *, multiline: bool = True, bytes_per_task: int = 2**30
 ) -> DataFrame:
     """The five sales columns of a file, folder or glob pattern, as text.
 
@@ -23,12 +24,13 @@ def read_sales_csv(
     whose header differs from the others', fails the job that reads the rows. For files of mixed
     layout and quality, see :mod:`cuadre.sources.drop_folder`.
 
-    Files are read whole if none exceeds ``bytes_per_task``. Otherwise they are split, after a
-    search for line breaks within fields, which make splitting dearer. ``multiline=False`` promises
-    that there are none, and spares the search.
+    Each file is read by one task, unless some file exceeds both ``bytes_per_task`` and a ten
+    thousandth of the input. Then files are split, after a search for line breaks within fields,
+    which make that dearer. ``multiline=False`` promises that there are none, and spares the search.
     """
     location = str(location)
-    is_large = largest_file_size(spark, location) > bytes_per_task
+    largest, total = file_sizes(spark, location)
+    is_large = largest > max(bytes_per_task, total / _ENOUGH_TASKS)
     first_record = spark.read.csv(location, escape='"', multiLine=True).first() or ()
     header = [name or "" for name in first_record]
     if missing := [name for name in SALES_COLUMNS if name not in header]:
@@ -65,16 +67,14 @@ def _read_natively(
 
 
 def _bind_records(records: DataFrame, header: list[str]) -> DataFrame:
-    fields, is_header = F.col("fields"), F.col("is_header")
-    names = F.array(*(F.nvl(unquote(F.get(fields, i)), F.lit("")) for i in range(len(header))))
-    refusal = F.raise_error(F.concat(F.lit("a header does not conform to the first: "), "record"))
-    is_other_header = is_header & (names != F.lit(header))
-    is_data = F.when(is_other_header, refusal).when(~is_header, _fits(fields, header))
-    return (
-        records.withColumn("fields", split_fields(F.col("record")))
-        .where(is_data)
-        .select(*(unquote(F.get(fields, header.index(name))).alias(name) for name in SALES_COLUMNS))
-    )
+    fields = F.col("fields")
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    names = F.transform(fields, lambda name: F.coalesce(unquote(name), F.lit("")))
+    if other := split.where(F.col("is_header") & (names != F.lit(header))).first():
+        raise LayoutError(f"a header does not conform to the first: {other.record}")
+    values = (unquote(F.get("checked", header.index(name))).alias(name) for name in SALES_COLUMNS)
+    checked = F.when(_fits(fields, header), fields)
+    return split.where(~F.col("is_header")).withColumn("checked", checked).select(*values)
 
 
 def _fits(fields: Column, header: list[str]) -> Column:

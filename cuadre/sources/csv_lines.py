@@ -45,10 +45,8 @@ def join_lines(lines: DataFrame) -> DataFrame:
         .groupBy("file", "start")
         .agg(F.array_join(pieces, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
     )
-    # Pieces are blanked rather than filtered: Spark may run a caller's checks ahead of a filter.
-    whole = placed.select(*(F.when(is_whole, F.col(name)).alias(name) for name in mended.columns))
     return (
-        mended.unionByName(whole)
+        mended.unionByName(placed.where(is_whole).select(*mended.columns))
         .select(F.rtrim("line", F.lit("\r")).alias("record"), "is_header")
         .where(F.col("record") != "")
     )

@@ -45,9 +45,10 @@ def watch_folder(spark: SparkSession, location: str) -> DataFrame:
     return _as_files(arriving, "_metadata.file_path", F.col("content"))
 
 
-def largest_file_size(spark: SparkSession, location: str) -> int:
-    """The size in bytes of the largest file at a location, without opening any."""
-    return _load(spark, spark.read, location).agg(F.max("length")).first()[0] or 0
+def file_sizes(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The bytes in the largest file at a location and in all together, without opening any."""
+    sizes = _load(spark, spark.read, location).agg(F.max("length"), F.sum("length"))
+    return tuple(sizes.fillna(0).first())
 
 
 def check_files(files: DataFrame) -> DataFrame:

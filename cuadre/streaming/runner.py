@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.errors import LocationInUseError
 from cuadre.sources.scratch import releasing_scratch
 from cuadre.sources.store import Draft, Table, publishing
 
@@ -41,6 +42,9 @@ def start(
                 draft.notes["last_batch"] = mark
 
     with publishing(stream.sparkSession, location) as first_draft:
+        names = [table.name for table in tables]
+        if first_draft.notes.setdefault("streamed_tables", names) != names:
+            raise LocationInUseError(f"another streaming job keeps its tables at {location}")
         first_draft.create(*tables)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -43,6 +43,10 @@ def local_session(folder: Path) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            # Thousands of tiny jobs: reuse generated code, and keep tasks cheap to start.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "2m",
             # A zone with clock changes, which arrival times must not notice.
             "spark.sql.session.timeZone": "America/New_York",
         }

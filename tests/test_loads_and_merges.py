@@ -99,6 +99,12 @@ def test_only_changed_months_are_written(spark, location):
     assert_same(tables.read_sales(spark, location), [kept, after])
 
 
+def test_merges_at_one_location_each_keep_their_own_morning(spark, location):
+    for merge in (merges.upsert_summary, merges.merge_history):
+        merge(sales_frame(spark, [sale()]), MORNINGS[0], location)
+    assert rows(merges.sales_as_of(spark, location, MORNINGS[0])) == [sale()]
+
+
 def test_history_recovers_any_morning(spark, location):
     stays, returns = sale(), sale(cantidad=2)
     for morning, sales in zip(MORNINGS, [[stays, returns], [stays], [returns]], strict=True):

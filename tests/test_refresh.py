@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from cuadre.errors import MissingColumnError, MissingInputError, NullValueError
+from cuadre.errors import MissingColumnError, MissingInputError, NullValueError, SuspectInputError
 from cuadre.plans import refresh as job
 from cuadre.plans.adhoc import register_in_catalog, run_sql
 from cuadre.plans.exports import control_totals, export_table, publish_pack, read_report
@@ -108,6 +108,16 @@ def test_refused_inputs_leave_the_last_good_state(spark, run, table, report):
     assert_same(read_report(spark, report), REPORT)
 
 
+def test_a_truncated_input_can_be_refused(spark, run, table, report):
+    run(DIRTY, max_loss_percent=40)
+    with pytest.raises(SuspectInputError, match=r"in Norte \(3 of 3\)$"):
+        run(DIRTY.replace("Norte", "Este"), max_loss_percent=40)
+    with pytest.raises(SuspectInputError, match="Sur"):
+        run(HEADER, max_loss_percent=40)
+    assert_same(read_report(spark, report), REPORT)
+    assert run(DIRTY.replace("99.99", "NA"), max_loss_percent=40).clean == 6
+
+
 def test_a_failed_export_leaves_the_old_table_too(spark, run, table, report, monkeypatch):
     def fail(*_):
         raise OSError("no space left")

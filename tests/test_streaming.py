@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from cuadre.errors import LocationInUseError
 from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING
 from cuadre.operators.novelty import possible_matches
 from cuadre.plans.tables import SALES, SALES_BY_MONTH, CleaningCounts
@@ -72,6 +73,12 @@ def test_dropped_rows_are_counted_across_batches(spark, deliver, location):
     assert ingest.ingest_counts(spark, location) == CleaningCounts(4, 1, 1, 2)
 
 
+def test_two_jobs_cannot_share_a_checkpoint(deliver):
+    deliver(ingest.track_top_sales, ("2025-01-15", sale()))
+    with pytest.raises(LocationInUseError):
+        deliver(ingest.ingest_sales, ("2025-01-16", sale()))
+
+
 def test_an_earlier_copy_read_later_withdraws_the_adjustment(deliver):
     job, late, other = daily_close.track_daily_close, "2025-01-16 08:00:00", sale(cantidad=2)
     store = deliver(job, (late, sale()), (late, other))
