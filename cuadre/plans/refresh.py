@@ -22,7 +22,8 @@ from cuadre.quality.snapshots import reject_losses
 from cuadre.reports.summaries import monthly_report
 from cuadre.schema import MISSING_TOKENS
 from cuadre.sources.csv_input import read_sales_csv
-from cuadre.sources.drop_folder import REFUSED_FILES, open_files, read_folder
+from cuadre.sources.drop_folder import REFUSED_FILES, open_files
+from cuadre.sources.large_files import open_folder
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import releasing_scratch
 from cuadre.sources.store import Table, publishing, publishing_together
@@ -128,11 +129,13 @@ def refresh_from_files(files: DataFrame, table_location: str, report_location: s
     return refresh(raw, table_location, report_location, refused_files=refused)
 
 
+@releasing_scratch()
 def refresh_from_folder(
     spark: SparkSession, folder: str, table_location: str, report_location: str
 ) -> Run:
-    """:func:`refresh_from_files` over everything in a drop folder."""
-    return refresh_from_files(read_folder(spark, folder), table_location, report_location)
+    """Like :func:`refresh_from_files`, for everything in a drop folder."""
+    raw, refused = open_folder(spark, folder)
+    return refresh(raw, table_location, report_location, refused_files=refused)
 
 
 def record_run(spark: SparkSession, audit_location: str, morning: date, run: Run) -> None:

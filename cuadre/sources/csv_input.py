@@ -8,7 +8,7 @@ from cuadre.errors import LayoutError, MissingColumnError
 from cuadre.functions.csv_text import split_fields, unquote
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.csv_lines import has_quoted_line_breaks, join_lines, read_lines
-from cuadre.sources.drop_folder import file_sizes
+from cuadre.sources.drop_folder import list_files
 
 _UNEVEN_RECORD = "_uneven_record"
 _ENOUGH_TASKS = 10_000
@@ -29,7 +29,8 @@ def read_sales_csv(
     which make that dearer. ``multiline=False`` promises that there are none, and spares the search.
     """
     location = str(location)
-    largest, total = file_sizes(spark, location)
+    sizes = list_files(spark, location).agg(F.max("length"), F.sum("length"))
+    largest, total = sizes.fillna(0).first()
     is_large = largest > max(bytes_per_task, total / _ENOUGH_TASKS)
     first_record = spark.read.csv(location, escape='"', multiLine=True).first() or ()
     header = [name or "" for name in first_record]

@@ -14,7 +14,7 @@ from cuadre.operators.lookup import Lookup
 from cuadre.sources.scratch import materialize
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """Every line with its ``file``, the offset of its ``block`` and a rising ``number``."""
     return spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -30,7 +30,7 @@ def has_quoted_line_breaks(lines: DataFrame) -> bool:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """The text of every ``record``, and whether it ``is_header``, the first of its file."""
+    """The text of every ``record``, and whether it ``is_header``, the first of its ``file``."""
     guessed = materialize(_with_guesses(lines))
     truth = F.col("guesses")[F.col("starts_inside")]
     placed = (
@@ -47,7 +47,7 @@ def join_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         mended.unionByName(placed.where(is_whole).select(*mended.columns))
-        .select(F.rtrim("line", F.lit("\r")).alias("record"), "is_header")
+        .select("file", F.rtrim("line", F.lit("\r")).alias("record"), "is_header")
         .where(F.col("record") != "")
     )
 

@@ -1,8 +1,8 @@
 """A drop folder: many CSV exports from different senders, each with its own layout and faults.
 
 Files are rows with a ``file_id``, a ``file_name`` and their bytes in ``content``. Each file is
-accepted or refused whole, so the file is the unit of work: the folder may hold any number of them,
-but one file must fit in a task's memory.
+accepted or refused whole, so here the file is the unit of work. Those that don't fit in a task's
+memory are left to :mod:`cuadre.sources.large_files`.
 """
 
 from collections.abc import Callable
@@ -23,17 +23,25 @@ from cuadre.sources.store import Table
 OK = "ok"
 REFUSED_FILES = Table("refused_files", "file_id string, file_name string, reason string")
 
+_URI = "_metadata.file_path"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The file at a location, or all files in it. A file's path serves as its ``file_id``."""
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path``, URI (``file``) and ``length`` of each file with bytes, without opening any."""
     stored = _load(spark, spark.read, location)
-    filled = _as_files(stored, "_metadata.file_path", F.col("content"))
+    return stored.select("path", F.col(_URI).alias("file"), "length")
+
+
+def read_folder(spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
+    """The file at a location, or all files in it, leaving out any over ``max_bytes``."""
+    stored = _load(spark, spark.read, location)
+    wanted = stored if max_bytes is None else stored.where(F.col("length") <= max_bytes)
     # Spark's scan passes over files without bytes, but a failed upload should get its verdict too.
     uris = literal_frame(spark, [(uri,) for uri in stored.inputFiles()], "uri string")
-    listed = _as_files(uris, "uri", F.lit(b""))
-    return filled.unionByName(listed.join(filled.select("file_id"), "file_id", "left_anti"))
+    empty = uris.select(*file_names("uri")).subtract(stored.select(*file_names(_URI)))
+    filled = wanted.select(*file_names(_URI), "content")
+    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
 def watch_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -41,14 +49,27 @@ def watch_folder(spark: SparkSession, location: str) -> DataFrame:
 
     A path is read once, so move finished files in under new names. Those without bytes go unseen.
     """
-    arriving = _load(spark, spark.readStream, location)
-    return _as_files(arriving, "_metadata.file_path", F.col("content"))
+    return _load(spark, spark.readStream, location).select(*file_names(_URI), "content")
 
 
-def file_sizes(spark: SparkSession, location: str) -> tuple[int, int]:
-    """The bytes in the largest file at a location and in all together, without opening any."""
-    sizes = _load(spark, spark.read, location).agg(F.max("length"), F.sum("length"))
-    return tuple(sizes.fillna(0).first())
+def file_names(uri: str) -> tuple[Column, Column]:
+    """A stored file's ``file_id``, which is its path, and its ``file_name``."""
+    # Spark spells a local URI with one slash or with three, depending on who is asked.
+    path = F.url_decode(F.replace(F.regexp_replace(uri, ":///", ":/"), F.lit("+"), F.lit("%2B")))
+    return path.alias("file_id"), F.substring_index(path, "/", -1).alias("file_name")
+
+
+def file_status(
+    is_utf8: Column, has_header: Column, lacks_column: Column, has_long_record: Column
+) -> Column:
+    """The first reason to refuse a file, or ``ok``."""
+    return (
+        F.when(~is_utf8, "bad_encoding")
+        .when(~has_header, "empty")
+        .when(lacks_column, "missing_column")
+        .when(has_long_record, "long_record")
+        .otherwise(OK)
+    )
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -95,25 +116,17 @@ def _load(
     return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(location))
 
 
-def _as_files(rows: DataFrame, uri: str, content: Column) -> DataFrame:
-    # Spark spells a local URI with one slash or with three, depending on who is asked.
-    path = F.url_decode(F.replace(F.regexp_replace(uri, ":///", ":/"), F.lit("+"), F.lit("%2B")))
-    name = F.substring_index(path, "/", -1)
-    return rows.select(path.alias("file_id"), name.alias("file_name"), content.alias("content"))
-
-
 def _inspect(files: DataFrame) -> DataFrame:
     """Split every file into its header and data records, and judge it."""
     text = F.col("content").cast("string")
     width = F.array_size("header")
     positions = (F.array_position("header", name) - 1 for name in SALES_COLUMNS)
     lacking = (F.when(F.col("positions")[i] < 0, name) for i, name in enumerate(SALES_COLUMNS))
-    status = (
-        F.when(F.isnull("lines"), "bad_encoding")
-        .when(F.isnull("header"), "empty")
-        .when(F.col("missing_columns") != "", "missing_column")
-        .when(F.col("long_records") > 0, "long_record")
-        .otherwise(OK)
+    status = file_status(
+        is_utf8=F.isnotnull("lines"),
+        has_header=F.isnotnull("header"),
+        lacks_column=F.col("missing_columns") != "",
+        has_long_record=F.col("long_records") > 0,
     )
     return (
         files.withColumn(

@@ -1,0 +1,63 @@
+"""Drop-folder files that are too large for one task, judged by the same rules as the others."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cuadre.functions.csv_text import split_fields, unquote
+from cuadre.operators.ingest import type_records
+from cuadre.operators.lookup import Lookup
+from cuadre.schema import SALES_COLUMNS
+from cuadre.sources import drop_folder
+from cuadre.sources.csv_lines import join_lines, read_lines
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def open_folder(
+    spark: SparkSession, location: str, bytes_per_task: int = 2**26
+) -> tuple[DataFrame, DataFrame]:
+    """The typed sales of a folder's acceptable files of any size, and the list of refused ones."""
+    small = drop_folder.read_folder(spark, location, max_bytes=bytes_per_task)
+    sales, refused = drop_folder.open_files(small)
+    large = drop_folder.list_files(spark, location).where(F.col("length") > bytes_per_task)
+    if large.isEmpty():
+        return sales, refused
+    more_sales, more_refused = _open_large_files(large)
+    return sales.unionByName(more_sales), refused.unionByName(more_refused)
+
+
+def _open_large_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One pass over the records sums up each file's verdict, and a second binds the columns."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.collect()]
+    lines = read_lines(files.sparkSession, paths)
+    records = join_lines(lines).withColumn("fields", split_fields(F.col("record")))
+
+    positions = {
+        f"at_{name}": F.array_position("header", name).cast("int") - 1 for name in SALES_COLUMNS
+    }
+    status = drop_folder.file_status(
+        is_utf8=F.col("is_utf8"),
+        has_header=F.isnotnull("header"),
+        lacks_column=F.least(*positions) < 0,
+        has_long_record=F.col("most_fields") > F.array_size("header"),
+    )
+    contents = records.groupBy("file").agg(
+        F.bool_and(F.is_valid_utf8("record")).alias("is_utf8"),
+        F.max(F.array_size("fields")).alias("most_fields"),
+    )
+    headers = records.where("is_header").withColumn("header", F.transform("fields", unquote))
+    verdicts = Lookup(
+        files.join(contents, "file", "left")
+        .join(headers, "file", "left")
+        .withColumns(positions)
+        .select("file", status.alias("reason"), *positions),
+        ["file"],
+    )
+
+    accepted = F.col("reason") == drop_folder.OK
+    values = (unquote(F.get("fields", f"at_{name}")).alias(name) for name in SALES_COLUMNS)
+    sales = verdicts.join(records.where("NOT is_header")).where(accepted).select(*values)
+    refused = verdicts.facts.where(~accepted).select(*drop_folder.file_names("file"), "reason")
+    return type_records(sales), refused

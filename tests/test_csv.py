@@ -11,6 +11,8 @@ from cuadre.operators.ingest import type_records
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.csv_input import read_sales_csv
 from cuadre.sources.drop_folder import check_files, read_folder, scan_files
+from cuadre.sources.inputs import DELIVERED_FILES
+from cuadre.sources.large_files import open_folder
 from cuadre.sources.literals import literal_frame
 from tests.support import HEADER, assert_same, configured, rows, sale
 
@@ -162,3 +164,16 @@ def test_records_are_put_together_across_any_block_borders(spark, tmp_path):
     with configured(spark, TINY_BLOCKS):
         records = read_sales_csv(spark, str(tmp_path), bytes_per_task=0)
     assert_same(records, expected)
+
+
+@pytest.mark.parametrize("bytes_per_task", [0, 100])
+def test_large_files_are_judged_like_small_ones(spark, awkward_folder, tmp_path, bytes_per_task):
+    for file in DELIVERED_FILES.read(spark, awkward_folder).collect():
+        (tmp_path / f"sucursal [{file.file_id}] +5%.csv").write_bytes(file.content)
+    sales, refused = map(rows, open_folder(spark, str(tmp_path)))
+    assert {row[2] for row in refused} == {"bad_encoding", "empty", "missing_column", "long_record"}
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        split_sales, split_refused = open_folder(spark, str(tmp_path), bytes_per_task)
+    assert_same(split_sales, sales)
+    assert_same(split_refused, refused)
