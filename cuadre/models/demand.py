@@ -131,6 +131,7 @@ def _outlook(sales: DataFrame, planning_date: date, **figures: Column) -> DataFr
             F.max("sale_day").alias("last_day"),
         )
     )
+    # One total per month of history. Past months are negative, so they index from the end.
     market = np.zeros(_HISTORY)
     for past_month, count in monthly.where(month < 0).groupBy(month).sum("sales").collect():
         market[past_month] = count

@@ -53,6 +53,7 @@ def estimate_missing_prices(raw: DataFrame) -> DataFrame:
     has_enough = F.col("prices") >= _ENOUGH_PRICES
     in_its_time = F.when(has_enough, F.col("median")).otherwise(typical.over(nearby))
     estimate = F.coalesce(F.when(F.isnotnull("month"), in_its_time), typical.over(product))
+    # Just above one half picks the upper of two middle prices.
     middle = F.percentile_approx(price.cast("double"), [0.5, 0.500001], 1000)
     estimates = (
         by_month(raw.where(price.isNull() | (price > 0)))

@@ -58,7 +58,8 @@ def upsert_summary(raw: DataFrame, morning: date, location: str) -> None:
 def reload_changed_months(raw: DataFrame, morning: date, location: str) -> None:
     """Make the sales table equal the clean input, writing only the months whose rows differ.
 
-    Months are compared row by row. What was done to each is added to ``MONTH_ACTIONS``.
+    Months are compared row by row on the cluster. Only one verdict per month is collected, and it
+    is added to ``MONTH_ACTIONS``.
     """
     with publishing(raw.sparkSession, location) as draft:
         if not _advance(draft, morning, SALES_BY_MONTH):

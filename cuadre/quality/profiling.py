@@ -20,6 +20,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
     All columns are counted by value in one pass, so a number is parsed once per spelling.
     """
     fields = records.unpivot([], SALES_COLUMNS, "column_name", "field")
+    # An empty entry per column, so that each gets its row even if there are no records.
     every_column = literal_frame(
         records.sparkSession,
         [(name, None, 0) for name in SALES_COLUMNS],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadre.schema import SALES_COLUMNS, TEXT_COLUMNS
 
+# Prices are counted in ticks, their fourth decimal place.
 _TICKS_PER_UNIT = Decimal(10_000)
 _TICKS_PER_CENT = 100
 # A cell spans 2**5 quantities and 2**14 price ticks, so it holds at most half a million sales.

@@ -30,6 +30,7 @@ def open_folder(
 
 def _open_large_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One pass over the records sums up each file's verdict, and a second binds the columns."""
+    # Spark lists these paths anyway in order to plan the scan.
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in files.collect()]
     lines = read_lines(files.sparkSession, paths)
     records = join_lines(lines).withColumn("fields", split_fields(F.col("record")))

@@ -64,6 +64,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"

@@ -82,6 +82,7 @@ described AS NOT MATERIALIZED (
         UNION ALL BY NAME SELECT * EXCLUDE (row_no) FROM typed_fields
     )
 ),
+-- Clean sales and the reports that several statements start from.
 sales AS (SELECT DISTINCT * FROM described WHERE source = 'raw' AND complete),
 dated_sales AS (SELECT * FROM sales WHERE sale_day IS NOT NULL),
 purchases AS (SELECT * FROM sales WHERE cantidad > 0 AND precio_unitario > 0),

@@ -1,3 +1,5 @@
+"""Column expressions. The malformed dates, numbers and names are made up for the tests."""
+
 import random
 import re
 import unicodedata

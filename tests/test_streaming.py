@@ -137,7 +137,9 @@ def test_a_watched_folder_is_followed_while_running(spark, tmp_path, location):
         for name, text in files.items():
             (tmp_path / name).write_text(text)
             (folder / name).hardlink_to(tmp_path / name)
-            stream.processAllAvailable()
+            # The first wait can end on a listing that was taken just before the file came.
+            for _ in range(2):
+                stream.processAllAvailable()
     finally:
         stream.stop()
     store = Store(spark, location)
