@@ -3,12 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cuadre.operators.cleaning import clean
 from cuadre.operators.ingest import select_columns
 from cuadre.schema import PRICE_TYPE, SALES_COLUMNS, SALES_SCHEMA
 
+_A_THOUSAND_YEARS = "365000d"
+
+
+def file_stream(spark: SparkSession, bytes_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old its modification time is.
+
+    By default Spark skips files a week older than the newest, as one that was moved in may be.
+    """
+    reader = spark.readStream.option("maxFileAge", _A_THOUSAND_YEARS)
+    return reader.option("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else reader
+
 
 @dataclass(frozen=True)
 class Input:
@@ -31,11 +43,12 @@ class Input:
         A backlog is taken as one batch unless ``bytes_per_trigger`` cuts it into steps. Steps cost
         more in all, because each is compared with what the earlier ones stored.
         """
-        reader = spark.readStream.schema(self.schema)
-        if bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
-        # A stream refuses the path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        reader = file_stream(spark, bytes_per_trigger)
+        return reader.schema(self.schema).parquet(self.pattern(data_dir))
+
+    def pattern(self, data_dir: str) -> str:
+        """A stream refuses the path of a single file, but accepts this pattern that matches it."""
+        return f"{data_dir}/{{{self.name}}}.parquet"
 
 
 RAW_SALES = Input("ventas_raw", SALES_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.errors import LocationInUseError
-from cuadre.sources.scratch import releasing_scratch
+from cuadre.sources.scratch import materialize, releasing_scratch
 from cuadre.sources.store import Draft, Table, publishing
 
 # Every batch appends folders; a partition is rewritten as one when it has more than this many.
@@ -28,12 +28,15 @@ def start(
     caught up. Its checkpoint lies at the same location. After a stop Spark offers the last batch
     again; its number is published with the tables, so it is applied only if it hadn't been. A
     ``complete`` batch is always applied, as it repeats harmlessly and Spark's state needs the run.
+    For the state's sake, too, an ``update`` batch is always computed, once, into scratch space.
     """
 
     @releasing_scratch()
     def publish_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         mark = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+        if output_mode == "update":
+            batch = materialize(batch)
         with publishing(spark, location) as draft:
             if output_mode == "complete" or draft.notes.get("last_batch") != mark:
                 apply_batch(draft, batch)

@@ -9,12 +9,13 @@ import pytest
 from cuadre.errors import MissingColumnError, MissingInputError
 from cuadre.operators.ingest import type_records
 from cuadre.schema import SALES_COLUMNS
+from cuadre.session import configured
 from cuadre.sources.csv_input import read_sales_csv
 from cuadre.sources.drop_folder import check_files, read_folder, scan_files
 from cuadre.sources.inputs import DELIVERED_FILES
 from cuadre.sources.large_files import open_folder
 from cuadre.sources.literals import literal_frame
-from tests.support import HEADER, assert_same, configured, rows, sale
+from tests.support import HEADER, assert_same, rows, sale
 
 RECORD = ("2025-01-15", "Sur", "P1", "1", "10")
 LINE = ",".join(RECORD)

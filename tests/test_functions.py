@@ -15,8 +15,9 @@ from cuadre.functions.money import amount, to_cents
 from cuadre.functions.numbers import parse_price, parse_quantity
 from cuadre.functions.rows import fingerprint
 from cuadre.functions.text import official_region, plain_form, trim_white_space
+from cuadre.session import configured
 from cuadre.sources.literals import literal_frame
-from tests.support import configured, rows, sale, sales_frame
+from tests.support import rows, sale, sales_frame
 
 
 def evaluate(spark, expression, values, kind="string"):

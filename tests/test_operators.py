@@ -12,8 +12,9 @@ from cuadre.operators.as_of import Timeline
 from cuadre.operators.components import with_components
 from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from cuadre.operators.ranking import middle_values, with_running_totals
+from cuadre.session import configured
 from cuadre.sources.literals import literal_frame
-from tests.support import AS_IF_LARGE, assert_same, configured, rows
+from tests.support import AS_IF_LARGE, assert_same, rows
 
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as if large"])

@@ -5,7 +5,8 @@ from pyspark import TaskContext
 
 from cuadre.catalog import ready_made_queries
 from cuadre.operators.cleaning import clean_counting
-from tests.support import AS_IF_LARGE, configured, data_folder, sale, sales_frame
+from cuadre.session import configured
+from tests.support import AS_IF_LARGE, data_folder, sale, sales_frame
 
 QUERIES = ready_made_queries()
 

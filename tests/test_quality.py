@@ -12,9 +12,10 @@ from cuadre.quality import queries
 from cuadre.quality.snapshots import changed_sales
 from cuadre.quality.spellings import name_clusters
 from cuadre.quality.twins import twin_sales
+from cuadre.session import configured
 from cuadre.sources.inputs import SNAPSHOTS, read_clean_sales
 from cuadre.sources.literals import literal_frame
-from tests.support import AS_IF_LARGE, assert_same, configured, data_folder, rows, sale, sales_frame
+from tests.support import AS_IF_LARGE, assert_same, data_folder, rows, sale, sales_frame
 
 
 def clusters_by_brute_force(sales):

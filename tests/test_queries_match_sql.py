@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cuadre.catalog import ready_made_queries
+from cuadre.session import configured
 from cuadre.sql import equivalent_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured, data_folder
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder
 
 QUERIES = ready_made_queries()
 STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]

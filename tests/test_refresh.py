@@ -12,9 +12,10 @@ from cuadre.plans import refresh as job
 from cuadre.plans.adhoc import register_in_catalog, run_sql
 from cuadre.plans.exports import control_totals, export_table, publish_pack, read_report
 from cuadre.plans.tables import read_sales
+from cuadre.session import configured
 from cuadre.sources.drop_folder import REFUSED_FILES
 from cuadre.sources.store import Store
-from tests.support import AS_IF_LARGE, HEADER, assert_same, configured, rows, sale, sales_frame
+from tests.support import AS_IF_LARGE, HEADER, assert_same, rows, sale, sales_frame
 
 DIRTY = f"""{HEADER}
 2024-12-31,Norte,P1,2,10.50

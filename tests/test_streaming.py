@@ -10,6 +10,7 @@ from cuadre.errors import LocationInUseError
 from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING
 from cuadre.operators.novelty import possible_matches
 from cuadre.plans.tables import SALES, SALES_BY_MONTH, CleaningCounts
+from cuadre.session import configured
 from cuadre.sources.drop_folder import REFUSED_FILES, watch_folder
 from cuadre.sources.inputs import DELIVERED_FILES, FEED, PRODUCT_LIMITS
 from cuadre.sources.store import Store, publishing
@@ -19,7 +20,6 @@ from tests.support import (
     HEADER,
     assert_matches_sql,
     assert_same,
-    configured,
     killed_while_publishing,
     rows,
     sale,
