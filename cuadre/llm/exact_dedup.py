@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.operators.lookup import Lookup
 from cuadre.session import configured
 from cuadre.sources.inputs import file_stream
-from cuadre.sources.scratch import materialize, materialize_measuring, scratch_location
+from cuadre.sources.scratch import materialize, scratch_location
 from cuadre.sources.store import Draft, Store, Table
 from cuadre.streaming import runner
 
@@ -153,11 +154,12 @@ def _collisions(arrived: DataFrame, witnesses: DataFrame, files: DataFrame) -> D
     hits = arrived.join(witnesses.toDF("digest", "witness"), "digest")
     hits = hits.where(F.col("locator") != F.col("witness")).select("digest", "locator")
     file_class = F.pmod(F.col("locator.file"), F.lit(_FILE_CLASSES))
-    wanted, file_classes = materialize_measuring(
+    wanted = Lookup(
         hits.withColumn("is_hit", F.lit(True)).union(witnesses.withColumn("is_hit", F.lit(False))),
-        F.collect_set(file_class),
+        ["locator"],
     )
-    fetched = materialize(files.where(file_class.isin(file_classes)).join(wanted, "locator"))
+    file_classes = wanted.facts.agg(F.collect_set(file_class)).first()[0]
+    fetched = materialize(wanted.join(files.where(file_class.isin(file_classes))))
     originals = fetched.where(~F.col("is_hit")).select("digest", F.col("text").alias("original"))
     compared = fetched.where("is_hit").join(originals, "digest")
     return compared.where(F.col("text").cast("binary") != F.col("original").cast("binary"))
