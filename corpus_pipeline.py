@@ -33,12 +33,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts, and all texts without words."""
     groups = JaccardJoin(docs).components()
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of the documents that hold a benchmark item."""
-    return without(docs, find_benchmark_items(docs, BENCHMARK.read(spark, sf_dir)))
+    found = find_benchmark_items(docs, BENCHMARK.read(spark, sf_dir))
+    return without(docs, found.select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.operators.lookup import Lookup
 from cuadre.session import configured
 from cuadre.sources.inputs import Input
 from cuadre.sources.scratch import materialize
@@ -44,8 +45,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have an id and aren't ``unwanted``."""
-    named = docs.where(F.col("doc_id").isNotNull()).alias("docs")
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return named.join(ids, F.col("docs.doc_id") == F.col("unwanted.doc_id"), "left_anti")
+def without(docs: DataFrame, unwanted: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have an id and aren't ``unwanted``.
+
+    ``unwanted`` has one column: ids, or values of another ``key``. As long as it is measured to
+    be small, the texts aren't shuffled.
+    """
+    key = F.col("doc_id").cast("bigint") if key is None else key
+    keyed = docs.where(F.isnotnull("doc_id")).select(F.struct("*").alias("row"), key.alias("key"))
+    return Lookup(unwanted.toDF("key"), ["key"]).join(keyed, "left_anti").select("row.*")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.llm.corpus import without
 from cuadre.operators.lookup import Lookup
 from cuadre.session import configured
 from cuadre.sources.inputs import file_stream
@@ -135,7 +136,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     docs.where(F.isnotnull("doc_id")).write.parquet(source)
     dropped = decide_once(spark, source).where(~F.col("kept"))
     rows = spark.read.parquet(source)
-    return rows.join(dropped, _locator(rows) == dropped["locator"], "left_anti")
+    return without(rows, dropped.select("locator"), _locator(rows))
 
 
 def _locator(files: DataFrame) -> Column:
