@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.catalog import ready_made_queries
-from cuadre.errors import CuadreError
+from cuadre.errors import describe
 from cuadre.operators.ingest import type_records
-from cuadre.plans import adhoc, exports, loads, merges, refresh, tables
+from cuadre.plans import adhoc, compaction, deliveries, exports, loads, merges, refresh, tables
 from cuadre.reports.summaries import numbered_report
 from cuadre.session import get_session
-from cuadre.sources.csv_input import read_sales_csv
-from cuadre.sources.drop_folder import REFUSED_FILES, watch_folder
+from cuadre.sources.csv_input import reading_sales_csv
+from cuadre.sources.drop_folder import REFUSED_FILES
 from cuadre.sources.formats import FORMATS, write_files
 from cuadre.sources.inputs import FEED, PRODUCT_LIMITS
 from cuadre.sources.store import Store
@@ -48,7 +48,8 @@ _OPTIONS = {
     "--through": {"type": date.fromisoformat, "required": True, "help": "last day to load"},
     "--on-null": {"choices": ("drop", "fail"), "default": "drop", "help": "for incomplete rows"},
     "--max-loss": {"type": int, "help": "refuse to lose over this percentage of a region's sales"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break: split files"},
+    "--ledger": {"help": "location of the delivery ledger (default: that of the tables)"},
+    "--file-mb": {"type": int, "default": 128, "help": "size that files should have"},
     "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up)"},
     "--sales-as": {"default": tables.SALES.name, "help": "name of the sales table in the SQL"},
     "--format": {"choices": FORMATS, "default": "csv"},
@@ -58,20 +59,21 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job refused its input."""
+    """Run one command. If it fails for any reason, that is logged once and the exit status is 1."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
         args.run(get_session(), args)
-    except CuadreError as error:
-        logger.error("%s", error)
+    except Exception as error:
+        logger.error("%s", describe(error), exc_info=args.traceback)
         return 1
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cuadre", description="Sales data jobs on Apache Spark.")
+    parser.add_argument("--traceback", action="store_true", help="show where a failure arose")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
@@ -81,13 +83,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    csv_input = ("--input", "--single-line", "--morning")
+    csv_input = ("--input", "--morning")
     result = ("--output", "--format", "--rows")
     extras = ("--on-null", "--max-loss", "--audit", "--catalog-table")
     command("refresh", _refresh, *csv_input, "--table", "--report", *extras)
     command("refresh-folder", _refresh_folder, "--input", "--table", "--report", "--rows")
     command("merge", _merge, *csv_input, "--table").add_argument("target", choices=_MERGES)
     command("load", _load, "--data", "--table", "--through")
+    command("load-folder", _load_folder, "--input", "--table", "--ledger")
+    command("compact", _compact, "--table", "--file-mb", "--rows")
     stream = command("stream", _stream, "--data", "--table", "--interval")
     stream.add_argument("job", choices=_STREAMS)
     command("watch", _watch, "--input", "--table", "--interval")
@@ -112,13 +116,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         on_null=args.on_null,
         morning=morning,
         max_loss_percent=args.max_loss,
-        multiline=not args.single_line,
     )
     if args.audit:
         refresh.record_run(spark, args.audit, morning, run)
     if args.catalog_table:
         adhoc.register_in_catalog(spark, args.table, args.catalog_table)
-    print(*Store(spark, args.report).paths(exports.export_table()))
+    print(exports.latest_report_path(args.report))
 
 
 def _refresh_folder(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,8 +132,8 @@ def _refresh_folder(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a morning's CSV into a stored summary, a table stored by month, or a sales history."""
-    raw = type_records(read_sales_csv(spark, args.input, multiline=not args.single_line))
-    _MERGES[args.target](raw, args.morning or date.today(), args.table)
+    with reading_sales_csv(spark, args.input) as records:
+        _MERGES[args.target](type_records(records), args.morning or date.today(), args.table)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +141,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     loads.load_new_sales(FEED.read(spark, args.data), args.table, args.through)
 
 
+def _load_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the new sales of a folder's new CSV files, and enter every file in a ledger."""
+    deliveries.load_folder(spark, args.input, args.table, args.ledger or args.table)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that loads have left in the sales table."""
+    compaction.compact_sales(spark, args.table, args.file_mb * 2**20).show(args.rows)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the feed, resuming where it last stopped."""
     limits = [PRODUCT_LIMITS.read(spark, args.data)] if args.job == "alerts" else []
@@ -147,8 +160,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files as they arrive in a folder, and keep the product summary current."""
-    files = watch_folder(spark, args.input)
-    ingest.ingest_files(files, args.table, args.interval).awaitTermination()
+    ingest.watch_folder(spark, args.input, args.table, args.interval).awaitTermination()
 
 
 def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +187,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the data folders at a location that are no longer live. Nothing is removed."""
+    """List the folders and version files that are no longer live. Nothing is removed."""
     for folder in Store(spark, args.table).superseded():
         print(folder)
 

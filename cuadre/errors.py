@@ -1,5 +1,6 @@
 """Errors that a job raises on purpose. None of them leaves a published table changed."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 
@@ -23,6 +24,10 @@ class MissingColumnError(LayoutError):
         self.columns = tuple(columns)
 
 
+class FaultyFileError(CuadreError, ValueError):
+    """An input file isn't valid UTF-8, or has a record with more fields than its header."""
+
+
 class NullValueError(CuadreError, ValueError):
     """A load breaks the not-null rule."""
 
@@ -47,3 +52,9 @@ class ConcurrentWriteError(CuadreError, RuntimeError):
 
 class NoSharedFolderError(CuadreError, RuntimeError):
     """A cluster session names no folder that all executors can reach."""
+
+
+def describe(error: Exception) -> str:
+    """The kind of an error and its message on one line, without any stack trace."""
+    message = re.split(r"\n\s+at |\n+JVM stacktrace", str(error))[0]
+    return f"{type(error).__name__}: {' '.join(message.split())}"

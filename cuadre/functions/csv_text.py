@@ -1,7 +1,7 @@
 """Splitting the text of a delivered CSV file into records and fields.
 
-Spark's CSV reader applies one header to all files and hides encoding errors and field counts. A
-drop folder needs all three per file, so its files are split with these expressions instead.
+Spark's CSV reader applies one header to all files, hides encoding errors and field counts, and
+rewrites line ends inside quotes. So inputs are split with these expressions instead.
 
 Broken quoting is read leniently: a quote that doesn't open a field, or is never closed, is an
 ordinary character. A lone carriage return ends a record.
@@ -11,9 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear in time and flat in stack use on long fields.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
-_UNFINISHED_LINE = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{QUOTED_TEXT}")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -30,12 +29,6 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(_UNFINISHED_LINE)).otherwise(starts_in_quotes)
-
-
 def unquote(field: Column) -> Column:
     """A field's value: enclosing quotes go, doubled quotes become one, and empty means null."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')

@@ -37,5 +37,16 @@ def parse_price(text: Column) -> Column:
     )
 
 
+def repair_quantity(text: Column) -> Column:
+    """Like :func:`parse_quantity`, allowing one word after the number, as in ``3 pzas``."""
+    return parse_quantity(F.regexp_replace(text, r" [A-Za-z]++ *\z", ""))
+
+
+def repair_price(text: Column) -> Column:
+    """Like :func:`parse_price`, allowing a leading ``$`` and a decimal comma, as in ``$12,50``."""
+    bare = F.regexp_replace(text, r"^ *\$", "")
+    return parse_price(F.regexp_replace(bare, r",(?=\d\d? *\z)", "."))
+
+
 def _significant_digits(number: Column) -> Column:
     return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

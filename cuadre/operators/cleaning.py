@@ -53,15 +53,18 @@ def _counters() -> dict[str, Column]:
     }
 
 
-def clean_counting(sales: DataFrame) -> tuple[DataFrame, Observation]:
+def clean_counting(sales: DataFrame, *carried: str) -> tuple[DataFrame, Observation]:
     """Like :func:`clean`, also counting ``loaded``, ``duplicates``, ``null_rows`` and ``clean``.
 
     The counters cost no extra pass and are ready once the rows have been written. Write the rows
     without a further shuffle: only in a job's last stage does Spark count a retried task once.
+    Of the ``carried`` columns, each sale keeps the lowest value among its copies.
     """
     observation = Observation()
     counters = (value.alias(name) for name, value in _counters().items())
-    counted = count_copies(select_columns(sales)).observe(observation, *counters)
+    copies = select_columns(sales, [*SALES_COLUMNS, *carried]).groupBy(*SALES_COLUMNS)
+    lowest = (F.min(name).alias(name) for name in carried)
+    counted = copies.agg(F.count("*").alias("copies"), *lowest).observe(observation, *counters)
     return drop_nulls(counted).drop("copies"), observation
 
 

@@ -4,55 +4,74 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from cuadre.functions.rows import fingerprint
 from cuadre.operators.lookup import FIELD_BYTES, Lookup, fits_broadcast
-from cuadre.schema import SALES_COLUMNS
-from cuadre.sources.store import Draft, Table
+from cuadre.sources.store import KEY_HASH, Draft, Table
 
+# Neighbouring days share a range if a scan would otherwise have more ranges than this.
+_MAX_RANGES = 64
 
-def possible_matches(
-    draft: Draft, table: Table, arrivals: DataFrame, keys: Sequence[str] = SALES_COLUMNS
-) -> DataFrame:
-    """The stored rows whose keys hash like those of some arrival.
 
-    The first key is never null and determines the table's partition. Only the arrivals' partitions
-    are opened, and Parquet statistics skip files outside the arrivals' range of that key.
+def possible_matches(draft: Draft, table: Table, arrivals: DataFrame) -> DataFrame:
+    """The stored rows whose ``keys`` hash like those of some arrival, with all stored columns.
 
-    Most of those partitions get only a few late arrivals. Their hashes are broadcast, as many as
-    fit, so that the stored rows are scanned without a shuffle. The busiest partitions are joined by
-    shuffle, evenly spread by the hashes.
+    Only the arrivals' partitions are opened, and as files are sorted by the first key, Parquet's
+    statistics skip every day on which nothing arrives. On the other days just that key and a
+    stored hash of four bytes are read. Whole rows are fetched only for days where a hash matches.
     """
     draft.create(table)
-    first_key, key_type = F.col(keys[0]), arrivals.schema[keys[0]].dataType
-    ends = (F.min(first_key), F.max(first_key))
-    touched = arrivals.groupBy(table.partition().alias("label")).agg(
-        F.count("*").alias("rows"), F.array(*ends).cast("array<string>").alias("ends")
-    )
-    quietest_first = sorted(touched.collect(), key=lambda part: part.rows)
-    rows_so_far = accumulate(part.rows for part in quietest_first)
-    quiet = sum(fits_broadcast(draft.spark, rows * FIELD_BYTES) for rows in rows_so_far)
-
-    def matches(parts: list[Row], strategy: str) -> DataFrame:
-        labels = [part.label for part in parts]
-        extremes = F.lit([end for part in parts for end in part.ends]).cast(ArrayType(key_type))
-        in_range = first_key.between(F.array_min(extremes), F.array_max(extremes))
-        own = arrivals.where(table.partition().isin(labels))
-        hashes = own.select(fingerprint(keys).alias("_arrived")).hint(strategy)
-        stored = draft.read(table, labels).where(in_range)
-        return stored.join(hashes, fingerprint(keys) == F.col("_arrived"), "left_semi")
-
-    scanned = matches(quietest_first[:quiet], "broadcast")
-    return scanned.unionByName(matches(quietest_first[quiet:], "merge"))
-
-
-def unseen(
-    draft: Draft, table: Table, arrivals: DataFrame, keys: Sequence[str] = SALES_COLUMNS
-) -> DataFrame:
+    if not draft.partitions(table):
+        return draft.read_stored(table)
+    first_key = table.keys[0]
+    day = table.partition().alias("label"), table.cluster().alias("day")
+    ends = F.array(F.min(first_key), F.max(first_key)).cast("array<string>").alias("ends")
+    days = arrivals.groupBy(*day).agg(F.count("*").alias("rows"), ends).collect()
+    with_hits = set(_matching(draft, table, arrivals, days).select(*day).distinct().collect())
+    return _matching(draft, table, arrivals, [day for day in days if day[:2] in with_hits])
+
+
+def unseen(draft: Draft, table: Table, arrivals: DataFrame) -> DataFrame:
     """The arrivals that the table doesn't hold yet, comparing exactly and taking nulls as equal."""
-    return Lookup(possible_matches(draft, table, arrivals, keys), keys).join(arrivals, "left_anti")
+    draft.create(table)
+    if not draft.partitions(table):
+        return arrivals
+    matches = possible_matches(draft, table, arrivals).select(*table.keys)
+    return Lookup(matches, table.keys).join(arrivals, "left_anti")
+
+
+def _matching(draft: Draft, table: Table, arrivals: DataFrame, days: Sequence[Row]) -> DataFrame:
+    """The stored rows of some days whose first key and hash are those of an arrival.
+
+    Most days get only a few late arrivals. Their hashes are broadcast, as many as fit, so that the
+    stored rows are scanned without a shuffle. The busiest days are joined by shuffle. Undated rows
+    are scanned apart, because the range of their texts would cover every day.
+    """
+    days = sorted(days, key=lambda day: day.rows)
+    scans = {}
+    for day, rows in zip(days, accumulate(day.rows for day in days)):
+        strategy = "broadcast" if fits_broadcast(draft.spark, rows * 2 * FIELD_BYTES) else "merge"
+        scans.setdefault((strategy, day.day is None), []).append(day)
+
+    keys, found = [table.keys[0], KEY_HASH], [draft.read_stored(table, [])]
+    for (strategy, _), own_days in scans.items():
+        labels = sorted({day.label for day in own_days})
+        in_range = _in_ranges(arrivals, table.keys[0], sorted(day.ends for day in own_days))
+        own = arrivals.where(table.partition().isin(labels) & in_range)
+        hashes = own.select(table.keys[0], table.key_hash()).hint(strategy)
+        stored = draft.read_stored(table, labels).where(in_range)
+        found.append(stored.join(hashes, keys, "left_semi"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _in_ranges(rows: DataFrame, key: str, ranges: Sequence[list[str]]) -> Column:
+    step = -(-len(ranges) // _MAX_RANGES)
+    merged = (ranges[first : first + step] for first in range(0, len(ranges), step))
+    kind = rows.schema[key].dataType
+    ends = ((F.lit(run[0][0]).cast(kind), F.lit(run[-1][1]).cast(kind)) for run in merged)
+    return reduce(or_, (F.col(key).between(lowest, highest) for lowest, highest in ends))

@@ -26,6 +26,7 @@ PRODUCT_SCHEMA = (
     f"producto string, transacciones bigint, unidades_vendidas bigint, total_ventas {AMOUNT_TYPE}"
 )
 
+_LATEST = "latest_"
 _SCHEMAS = {
     "monthly": REPORT_SCHEMA.replace("anio", "`año`"),
     "product": PRODUCT_SCHEMA,
@@ -44,6 +45,16 @@ def write_report(draft: Draft, report: DataFrame, file_format: str = "csv") -> N
     draft.replace(export_table("monthly", file_format), report.withColumnRenamed("anio", "año"))
 
 
+def latest_report_path(location: str, file_format: str = "csv") -> str:
+    """The folder that always holds the latest monthly report and nothing else, for other tools."""
+    return f"{location}/{_LATEST}{file_format}"
+
+
+def mirror_report(published: Draft, file_format: str = "csv") -> None:
+    """Bring :func:`latest_report_path` up to date with a draft that has just been published."""
+    published.mirror(export_table("monthly", file_format), f"{_LATEST}{file_format}")
+
+
 def read_report(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
     """The monthly report that was last exported to a location. Fails if there is none."""
     stored = Store(spark, location).read(export_table("monthly", file_format))
@@ -59,6 +70,8 @@ def export_report(sales: DataFrame, location: str, formats: Sequence[str] = ("cs
     with publishing(sales.sparkSession, location) as draft:
         for file_format in formats:
             write_report(draft, report, file_format)
+    for file_format in formats:
+        mirror_report(draft, file_format)
 
 
 def publish_pack(sales: DataFrame, location: str, file_format: str = "csv") -> None:
@@ -72,6 +85,7 @@ def publish_pack(sales: DataFrame, location: str, file_format: str = "csv") -> N
         write_report(draft, monthly_report(sales), file_format)
         for name, report in others.items():
             draft.replace(export_table(name, file_format), report(sales))
+    mirror_report(draft, file_format)
 
 
 def control_totals(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:

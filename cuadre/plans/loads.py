@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from cuadre.functions.rows import has_null
 from cuadre.operators.cleaning import drop_nulls
 from cuadre.operators.lookup import Lookup
-from cuadre.operators.novelty import unseen
-from cuadre.plans.tables import SALES, SALES_BY_MONTH
-from cuadre.schema import SALES_COLUMNS
+from cuadre.operators.novelty import possible_matches
+from cuadre.plans.tables import SALES_BY_MONTH, by_month, stored_layout
+from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
+from cuadre.sources import listing
 from cuadre.sources.scratch import materialize, releasing_scratch
-from cuadre.sources.store import Table, publishing
+from cuadre.sources.store import Draft, Table, publishing
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +26,12 @@ LOAD_LOG = Table(
     "received_on date, loaded bigint, null_rows bigint, inserted bigint, already_known bigint, "
     "table_rows bigint",
 )
+# How many rows of each day have been taken from each file of the feed.
+_FEED_FILES = Table(
+    "feed_files", "file_id string, received_on date, loaded bigint, null_rows bigint"
+)
+# Stored sales that turned out to have come on an earlier day than the table says.
+_EARLIER_ARRIVALS = by_month("earlier_arrivals", f"{SALES_SCHEMA}, received_on date")
 
 
 @dataclass(frozen=True)
@@ -41,35 +49,33 @@ def append_batches(uploads: DataFrame, location: str) -> Load:
     with publishing(uploads.sparkSession, location) as draft:
         refused = draft.append(REFUSED_BATCHES, faulty)
         accepted = Lookup(refused, ["batch_id"]).join(uploads, "left_anti")
-        load = Load(draft.append(SALES, accepted).count(), refused.count())
+        load = Load(draft.append(stored_layout(draft), accepted).count(), refused.count())
     logger.info("inserted %d rows and refused %d batches", load.inserted, load.refused_batches)
     return load
 
 
 @releasing_scratch()
 def load_new_sales(feed: DataFrame, location: str, through: date) -> int:
-    """Insert the sales that first came after the last loaded day and up to ``through``.
+    """Insert the sales that came up to ``through`` and that earlier runs haven't loaded.
 
-    Call it once a day's uploads are complete. The table, the log of each day's intake and the
-    last loaded day are published together, so a repeated or restarted run inserts nothing twice.
-    Returns the number of sales inserted.
+    A run takes the days after the last loaded one, and all earlier days of files that are new or
+    changed. So a row that is stored late is still loaded, and the log of its own day is corrected.
+    A feed that isn't read straight from files is compared in full. Everything is published in one
+    step, so a repeated or restarted run inserts nothing twice. Returns the number inserted.
     """
     with publishing(feed.sparkSession, location) as draft:
-        arrivals = feed.where(F.col("received_at") < _end_of(through))
-        if "loaded_through" in draft.notes:
-            loaded_through = date.fromisoformat(draft.notes["loaded_through"])
-            if through <= loaded_through:
-                return 0
-            arrivals = arrivals.where(F.col("received_at") >= _end_of(loaded_through))
-        arrivals = arrivals.withColumn("received_on", F.col("received_at").cast("date"))
-        rows_before = draft.notes.get("table_rows", 0)
-
-        first_day = F.min("received_on").alias("received_on")
-        sales = materialize(drop_nulls(arrivals).groupBy(*SALES_COLUMNS).agg(first_day))
-        new_sales = unseen(draft, SALES_BY_MONTH, sales)
-        inserted = draft.append(SALES_BY_MONTH, new_sales).count()
-        draft.append(LOAD_LOG, _daily_intake(arrivals, new_sales, rows_before))
-        draft.notes.update(loaded_through=through.isoformat(), table_rows=rows_before + inserted)
+        draft.create(SALES_BY_MONTH, LOAD_LOG, _FEED_FILES)
+        if loaded_through := draft.notes.get("loaded_through"):
+            loaded_through = date.fromisoformat(loaded_through)
+            through = max(through, loaded_through)
+        arrivals = (
+            _not_yet_taken(draft, feed, loaded_through)
+            .where(F.col("received_at") < _end_of(through))
+            .withColumn("received_on", F.col("received_at").cast("date"))
+        )
+        inserted, credits = _insert(draft, arrivals)
+        draft.replace(LOAD_LOG, _daily_intake(_count_per_file(draft, arrivals), credits))
+        draft.notes["loaded_through"] = through.isoformat()
     logger.info("inserted %d sales that came through %s", inserted, through)
     return inserted
 
@@ -78,19 +84,67 @@ def _end_of(day: date) -> Column:
     return F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
 
 
-def _daily_intake(arrivals: DataFrame, new_sales: DataFrame, rows_before: int) -> DataFrame:
-    """The load log's rows. Both sides of the join, and the window, hold one row per day."""
-    received = arrivals.groupBy("received_on").agg(
-        F.count("*").alias("loaded"), F.count_if(has_null()).alias("null_rows")
+def _not_yet_taken(draft: Draft, feed: DataFrame, loaded_through: date | None) -> DataFrame:
+    """The feed's rows that no earlier run has counted, with the ``file_id`` that they lie in."""
+    columns = ("received_at", *SALES_COLUMNS)
+    if not listing.is_file_scan(feed):
+        # Such a feed counts as one nameless file that is rewritten before every run.
+        return feed.select(F.lit(f"|{draft.version}|0").alias("file_id"), *columns)
+    everything = feed.select(listing.file_id(), *columns)
+    if loaded_through is None:
+        return everything
+    is_later = F.col("received_at") >= _end_of(loaded_through)
+    new_files = listing.NewFiles(feed, known=draft.read(_FEED_FILES))
+    return everything.where(is_later).union(new_files.read(feed.where(~is_later), *columns))
+
+
+def _count_per_file(draft: Draft, arrivals: DataFrame) -> DataFrame:
+    """Add the arrivals to ``_FEED_FILES``. A file that was rewritten loses its earlier counts."""
+    counted = materialize(
+        arrivals.groupBy("file_id", "received_on").agg(
+            F.count("*").alias("loaded"), F.count_if(has_null()).alias("null_rows")
+        )
     )
-    inserted = new_sales.groupBy("received_on").agg(F.count("*").alias("inserted"))
+    earlier, current = draft.read(_FEED_FILES), counted.select(F.col("file_id").alias("current"))
+    same_path = listing.path_in("file_id") == listing.path_in("current")
+    is_rewritten = same_path & (F.col("file_id") != F.col("current"))
+    return draft.replace(_FEED_FILES, earlier.join(current, is_rewritten, "anti").union(counted))
+
+
+def _insert(draft: Draft, arrivals: DataFrame) -> tuple[int, DataFrame]:
+    """Store the new sales. Returns their number, and rows that sum to each day's ``inserted``."""
+    first_day = F.min("received_on").alias("received_on")
+    sales = materialize(drop_nulls(arrivals).groupBy(*SALES_COLUMNS).agg(first_day))
+    credits = [draft.read(LOAD_LOG).select("received_on", "inserted")]
+    if draft.partitions(SALES_BY_MONTH):
+        stored, corrected = (
+            possible_matches(draft, table, sales).select(*sales.columns)
+            for table in (SALES_BY_MONTH, _EARLIER_ARRIVALS)
+        )
+        matches = stored.union(corrected).groupBy(*SALES_COLUMNS)
+        known = matches.agg(F.struct(first_day).alias("known"))
+        compared = Lookup(known, SALES_COLUMNS).join_for_reuse(sales)
+        sales = compared.where(F.isnull("known"))
+        earlier = compared.where(F.col("received_on") < F.col("known.received_on"))
+        if not earlier.isEmpty():
+            credits.append(draft.append(_EARLIER_ARRIVALS, earlier).select("received_on", F.lit(1)))
+            credits.append(earlier.select("known.received_on", F.lit(-1)))
+    new_sales = draft.append(SALES_BY_MONTH, sales)
+    credits.append(new_sales.select("received_on", F.lit(1)))
+    return new_sales.count(), reduce(DataFrame.union, credits)
+
+
+def _daily_intake(per_file: DataFrame, credits: DataFrame) -> DataFrame:
+    """The load log's rows. The window holds one row per day."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("loaded", "null_rows", "inserted"))
     return (
-        received.join(inserted, "received_on", "left")
-        .fillna(0)
+        per_file.unionByName(credits, allowMissingColumns=True)
+        .groupBy("received_on")
+        .agg(*sums)
         .withColumns(
             {
                 "already_known": F.col("loaded") - F.col("null_rows") - F.col("inserted"),
-                "table_rows": rows_before + F.sum("inserted").over(Window.orderBy("received_on")),
+                "table_rows": F.sum("inserted").over(Window.orderBy("received_on")),
             }
         )
     )

@@ -1,7 +1,8 @@
 """Merging each morning's whole input into stored tables, keeping what didn't change.
 
-Every job here takes a morning's raw sales. It publishes the morning together with its tables and
-passes over a morning that it has already taken, so runs can be repeated or restarted freely.
+Every job here takes a morning's raw sales. It publishes the morning together with its tables, so
+runs can be repeated or restarted freely. Another input for the latest morning is taken as its
+correction, and one for an earlier morning is passed over with a warning.
 """
 
 import logging
@@ -59,9 +60,10 @@ def reload_changed_months(raw: DataFrame, morning: date, location: str) -> None:
     """Make the sales table equal the clean input, writing only the months whose rows differ.
 
     Months are compared row by row on the cluster. Only one verdict per month is collected, and it
-    is added to ``MONTH_ACTIONS``.
+    is added to ``MONTH_ACTIONS``. A correction adds only the months that it changes.
     """
     with publishing(raw.sparkSession, location) as draft:
+        is_correction = live_morning(draft, SALES_BY_MONTH) == morning
         if not _advance(draft, morning, SALES_BY_MONTH):
             return
         stored = draft.read(SALES_BY_MONTH).withColumn("was_there", F.lit(True))
@@ -80,7 +82,8 @@ def reload_changed_months(raw: DataFrame, morning: date, location: str) -> None:
         )
         if changed := [month.label for month in months if month.action != "kept"]:
             draft.replace(SALES_BY_MONTH, clean(raw).where(sale_month().isin(changed)), changed)
-        actions = [(morning, *month[1:]) for month in months]
+        logged = [month for month in months if month.label in changed or not is_correction]
+        actions = [(morning, *month[1:]) for month in logged]
         log = literal_frame(draft.spark, actions, MONTH_ACTIONS.schema)
         draft.append(MONTH_ACTIONS, log.coalesce(1))
 
@@ -88,19 +91,22 @@ def reload_changed_months(raw: DataFrame, morning: date, location: str) -> None:
 def merge_history(raw: DataFrame, morning: date, location: str) -> None:
     """Close the versions of sales that vanished this morning, and open those of new ones.
 
-    Closed versions are filed under their closing day and never touched again, so a run's work
-    depends on the size of the input and not on the length of the history.
+    Closed versions are filed under their closing day and not touched after it, so a run's work
+    depends on the size of the input and not on the length of the history. A correction starts
+    again from the versions that were open the evening before.
     """
     with publishing(raw.sparkSession, location) as draft:
         if not _advance(draft, morning, HISTORY):
             return
-        versions = _side_by_side(draft.read(HISTORY, [_OPEN]), "valid_from", raw).withColumns(
+        unsettled = [_OPEN, morning.isoformat()]
+        before = draft.read(HISTORY, unsettled).where(F.col("valid_from") < morning)
+        versions = _side_by_side(before, "valid_from", raw).withColumns(
             {
                 "valid_from": F.coalesce("valid_from", F.lit(morning)),
                 "valid_to": F.when(F.isnull("is_there"), morning),
             }
         )
-        draft.replace(HISTORY, versions, [_OPEN])
+        draft.replace(HISTORY, versions, unsettled)
 
 
 def sales_as_of(spark: SparkSession, location: str, day: date) -> DataFrame:
@@ -111,10 +117,10 @@ def sales_as_of(spark: SparkSession, location: str, day: date) -> DataFrame:
 
 
 def _advance(draft: Draft, morning: date, table: Table) -> bool:
-    """Move a table on to a morning, creating it if absent. False if it has got that far already."""
+    """Move a table on to a morning, creating it if absent. False if it has got further already."""
     live = live_morning(draft, table)
-    if live and morning <= live:
-        logger.info("passing over %s, because %s has been merged", morning, live)
+    if live and morning < live:
+        logger.warning("passing over %s, because %s has been merged", morning, live)
         return False
     note_morning(draft, table, morning)
     draft.create(table)

@@ -1,27 +1,35 @@
 """Setting faulty records aside with their reasons, so that the sender can correct them."""
 
+import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.money import amount
+from cuadre.functions.numbers import repair_price, repair_quantity
 from cuadre.functions.rows import has_null
 from cuadre.operators.cleaning import drop_nulls, keep_first
 from cuadre.operators.ingest import present, type_records
 from cuadre.operators.lookup import Lookup
-from cuadre.plans.tables import SALES
+from cuadre.plans.tables import SALES, stored_layout
 from cuadre.quality.limits import check_limits, limits_timeline
-from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
+from cuadre.schema import AMOUNT_TYPE, PRICE_TYPE, SALES_COLUMNS, SALES_SCHEMA, TEXT_COLUMNS
 from cuadre.sources.scratch import materialize, releasing_scratch
 from cuadre.sources.store import Table, publishing, publishing_together
 
 _ORIGINALS = {f"original_{name}": name for name in SALES_COLUMNS}
+_ORIGINALS_SCHEMA = ", ".join(f"{name} string" for name in _ORIGINALS)
 
 REJECTED_RECORDS = Table(
     "rejected_records",
-    "row_no bigint, reason string, duplicate_of bigint, null_columns string, "
-    + ", ".join(f"{name} string" for name in _ORIGINALS),
+    f"row_no bigint, reason string, duplicate_of bigint, null_columns string, {_ORIGINALS_SCHEMA}",
+)
+REPLAYED_RECORDS = Table(
+    "replayed_records",
+    f"row_no bigint, cantidad bigint, precio_unitario {PRICE_TYPE}, outcome string, "
+    f"recovered_amount {AMOUNT_TYPE}, {_ORIGINALS_SCHEMA}",
 )
 INVALID_SALES = Table(
     "invalid_sales", f"{SALES_SCHEMA}, valid_from date, bad_cantidad boolean, bad_precio boolean"
@@ -43,7 +51,7 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
     typed = type_records(records.withColumns(originals))
 
     is_copy = F.col("row_no") > F.col("first_row")
-    is_missing = reduce(or_, (present(F.col(name)).isNull() for name in _ORIGINALS))
+    is_missing = _lacks_a_field()
     verdict = {
         "reason": F.when(is_copy, "duplicate").when(is_missing, "missing").otherwise("bad_number"),
         "duplicate_of": F.when(is_copy, F.col("first_row")),
@@ -55,6 +63,27 @@ def load_with_quarantine(records: DataFrame, table_location: str, quarantine_loc
     with publishing_together(records.sparkSession, *locations) as (tables, quarantine):
         tables.replace(SALES, drop_nulls(firsts))
         quarantine.replace(REJECTED_RECORDS, rejected.withColumns(verdict))
+        quarantine.notes["quarantined"] = uuid.uuid4().hex
+
+
+@releasing_scratch()
+def replay_quarantine(spark: SparkSession, table_location: str, quarantine_location: str) -> None:
+    """Repair the numbers of quarantined records that lack no field, and add the sales won back.
+
+    Each such record is listed in ``REPLAYED_RECORDS``, beside the sales table, as ``unrepaired``,
+    as a ``duplicate`` of a stored sale or an earlier record, or as ``recovered``. Only the
+    unrepaired stay in quarantine. The list goes live with the sales, and says which quarantine it
+    is about, so a repeated or restarted replay only finishes clearing that quarantine.
+    """
+    with publishing_together(spark, table_location, quarantine_location) as (tables, quarantine):
+        rejected, load = quarantine.read(REJECTED_RECORDS), quarantine.notes.get("quarantined", "")
+        if tables.notes.get("replayed") != load:
+            judged = materialize(_judged(_repaired(rejected), tables.read(SALES)))
+            tables.append(stored_layout(tables), judged.where(F.col("outcome") == "recovered"))
+            tables.replace(REPLAYED_RECORDS, judged)
+            tables.notes["replayed"] = load
+        settled = tables.read(REPLAYED_RECORDS).where(F.col("outcome") != "unrepaired")
+        quarantine.replace(REJECTED_RECORDS, rejected.join(settled, "row_no", "left_anti"))
 
 
 def validate_ranges(raw: DataFrame, limits: DataFrame, quarantine_location: str) -> DataFrame:
@@ -63,3 +92,30 @@ def validate_ranges(raw: DataFrame, limits: DataFrame, quarantine_location: str)
     with publishing(raw.sparkSession, quarantine_location) as quarantine:
         quarantine.replace(INVALID_SALES, verdicts.where(F.col("status") == "invalid"))
     return verdicts
+
+
+def _lacks_a_field() -> Column:
+    return reduce(or_, (present(F.col(name)).isNull() for name in _ORIGINALS))
+
+
+def _repaired(rejected: DataFrame) -> DataFrame:
+    values = {name: F.col(f"original_{name}") for name in TEXT_COLUMNS} | {
+        "cantidad": repair_quantity(F.col("original_cantidad")),
+        "precio_unitario": repair_price(F.col("original_precio_unitario")),
+    }
+    repairable = rejected.where((F.col("null_columns") != "") & ~_lacks_a_field())
+    return materialize(repairable.withColumns(values))
+
+
+def _judged(repaired: DataFrame, sales: DataFrame) -> DataFrame:
+    firsts = keep_first(drop_nulls(repaired))
+    # The few repaired sales go to the table's rows, so that the table is scanned but not shuffled.
+    known = Lookup(firsts, SALES_COLUMNS).join(sales).select("row_no")
+    recovered = firsts.select("row_no").subtract(known).withColumn("outcome", F.lit("recovered"))
+    otherwise = F.when(has_null(), "unrepaired").otherwise("duplicate")
+    return repaired.join(recovered, "row_no", "left").withColumns(
+        {
+            "recovered_amount": F.when(F.isnotnull("outcome"), amount()).otherwise(0),
+            "outcome": F.coalesce("outcome", otherwise),
+        }
+    )

@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.errors import NullValueError
 from cuadre.functions.money import amount, total
-from cuadre.plans import adhoc, exports, loads, merges, quarantine, refresh, tables
+from cuadre.plans import adhoc, deliveries, exports, loads, merges, quarantine, refresh, tables
 from cuadre.quality.snapshots import one_by_one
 from cuadre.reports.summaries import numbered_report
 from cuadre.schema import AMOUNT_TYPE
@@ -40,6 +41,25 @@ SELECT region, producto, count(*) AS transacciones, sum(cantidad) AS unidades_ve
 FROM ventas
 GROUP BY region, producto
 """
+# The four standard reports, in the SQLite-flavoured SQL that analysts write them in.
+STANDARD_REPORTS = {
+    "monthly": """
+        SELECT region, CAST(strftime('%Y', fecha) AS INTEGER) AS año,
+               CAST(strftime('%m', fecha) AS INTEGER) AS mes,
+               sum(cantidad * precio_unitario) AS total_ventas
+        FROM ventas_raw GROUP BY region, año, mes;""",
+    "product": """
+        SELECT producto, count(*) AS transacciones, sum(cantidad) AS unidades_vendidas,
+               sum(cantidad * precio_unitario) AS total_ventas
+        FROM ventas_raw GROUP BY producto;""",
+    "region": """
+        SELECT region, avg(cantidad * precio_unitario) AS promedio_venta
+        FROM ventas_raw GROUP BY region;""",
+    "top": """
+        -- Equal amounts each take a place.
+        SELECT cantidad * precio_unitario AS venta_total
+        FROM ventas_raw ORDER BY venta_total DESC LIMIT 10;""",
+}
 
 
 def folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +158,47 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return adhoc.run_sql(spark, location, REGION_PRODUCT_TOTALS)
 
 
+def documented_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the four standard reports, asked as SQL text of the stored clean table."""
+    location = scratch_location(spark, "table")
+    tables.replace_sales(read_clean_sales(spark, data_dir), location)
+    answers = {name: adhoc.run_sql(spark, location, sql) for name, sql in STANDARD_REPORTS.items()}
+    position = F.row_number().over(Window.orderBy(F.desc("venta_total")))
+    answers["top"] = answers["top"].withColumn("position", position)
+    schema = StructType.fromDDL(
+        "statement string, region string, producto string, anio int, mes int, position int, "
+        f"transacciones bigint, unidades_vendidas bigint, total_ventas {AMOUNT_TYPE}, "
+        f"venta_total {AMOUNT_TYPE}, promedio_venta double"
+    )
+    return _stacked(
+        rows.withColumnRenamed("año", "anio").withColumn("statement", F.lit(name)).to(schema)
+        for name, rows in answers.items()
+    )
+
+
+def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each delivered file, after loading them in two runs by their arrival."""
+    location = scratch_location(spark, "deliveries")
+    files = DELIVERED_FILES.read(spark, data_dir)
+    day = F.col("received_at").cast("date")
+    halfway = files.agg(F.percentile_approx(day, 0.5)).first()[0]
+    for arrived in (files.where(day <= F.lit(halfway)), files):
+        deliveries.load_files(arrived, location, location)
+    ledger = Store(spark, location).read(deliveries.LEDGER)
+    return ledger.withColumn("file_id", F.col("file_id").cast("bigint")).drop(
+        "file_name", "received_at", "detail"
+    )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of repairing each quarantined record whose only fault is a number's format."""
+    location = scratch_location(spark, "quarantine")
+    quarantine.load_with_quarantine(CSV_RECORDS.read(spark, data_dir), location, location)
+    quarantine.replay_quarantine(spark, location, location)
+    replayed = Store(spark, location).read(quarantine.REPLAYED_RECORDS)
+    return replayed.select("row_no", "cantidad", "precio_unitario", "outcome", "recovered_amount")
+
+
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record that cleaning removes, with its reason."""
     location = scratch_location(spark, "quarantine")

@@ -5,7 +5,6 @@ report is computed from the written table, so the two can't disagree.
 """
 
 import logging
-import time
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
@@ -16,14 +15,13 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.cleaning import clean_counting, cleaning_metrics, reject_nulls
 from cuadre.operators.ingest import type_records
-from cuadre.plans.exports import write_report
+from cuadre.plans.exports import mirror_report, write_report
 from cuadre.plans.tables import SALES, CleaningCounts, live_morning, note_morning
 from cuadre.quality.snapshots import reject_losses
 from cuadre.reports.summaries import monthly_report
 from cuadre.schema import MISSING_TOKENS
-from cuadre.sources.csv_input import read_sales_csv
-from cuadre.sources.drop_folder import REFUSED_FILES, open_files
-from cuadre.sources.large_files import open_folder
+from cuadre.sources.csv_input import reading_sales_csv
+from cuadre.sources.drop_folder import REFUSED_FILES, OpenedFiles, open_files, open_folder
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import releasing_scratch
 from cuadre.sources.store import Table, publishing, publishing_together
@@ -57,6 +55,7 @@ def refresh(
     morning: date | None = None,
     max_loss_percent: int | None = None,
     refused_files: DataFrame | None = None,
+    started_at: datetime | None = None,
 ) -> Run:
     """Replace table and report with those of typed sales. A failed run leaves both as they were.
 
@@ -64,11 +63,12 @@ def refresh(
     anything is written. A scheduler passes the ``morning`` that the input belongs to: if a later
     morning is already live, the input is only counted, so a delayed retry can't bring back old
     data. With ``max_loss_percent``, an input that lacks more than that share of a region's live
-    sales is refused as truncated. ``refused_files`` are published next to the table.
+    sales is refused as truncated. ``refused_files`` are published next to the table. A caller that
+    has already worked on the input passes when it ``started_at``.
     """
     if on_null not in ("drop", "fail"):
         raise ValueError(f"on_null must be 'drop' or 'fail', not {on_null!r}")
-    started_at, clock = datetime.now(UTC), time.perf_counter()
+    started_at = started_at or datetime.now(UTC)
     if on_null == "fail":
         reject_nulls(raw)
 
@@ -91,13 +91,15 @@ def refresh(
             if morning:
                 note_morning(tables, SALES, morning)
             counts = counters.get | report_size.get
+    if reports.has_changes:
+        mirror_report(reports)
 
-    run = Run(**counts, started_at=started_at, seconds=time.perf_counter() - clock)
+    seconds = (datetime.now(UTC) - started_at).total_seconds()
+    run = Run(**counts, started_at=started_at, seconds=seconds)
     logger.info("refreshed in %.2f s: %s, %d report rows", run.seconds, run, run.summary_rows)
     return run
 
 
-@releasing_scratch()
 def refresh_from_csv(
     spark: SparkSession,
     input_location: str,
@@ -107,26 +109,25 @@ def refresh_from_csv(
     on_null: NullPolicy = "drop",
     morning: date | None = None,
     max_loss_percent: int | None = None,
-    multiline: bool = True,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> Run:
-    """:func:`refresh` from CSV files that share one layout. A bad file fails the run."""
-    records = read_sales_csv(spark, input_location, multiline=multiline)
-    return refresh(
-        type_records(records, missing_tokens),
-        table_location,
-        report_location,
-        on_null=on_null,
-        morning=morning,
-        max_loss_percent=max_loss_percent,
-    )
+    """:func:`refresh` from a CSV file, folder or glob pattern. A bad file fails the run."""
+    started_at = datetime.now(UTC)
+    with reading_sales_csv(spark, input_location) as records:
+        return refresh(
+            type_records(records, missing_tokens),
+            table_location,
+            report_location,
+            on_null=on_null,
+            morning=morning,
+            max_loss_percent=max_loss_percent,
+            started_at=started_at,
+        )
 
 
-@releasing_scratch()
 def refresh_from_files(files: DataFrame, table_location: str, report_location: str) -> Run:
     """:func:`refresh` from delivered files. Bad files are left out and listed with a reason."""
-    raw, refused = open_files(files)
-    return refresh(raw, table_location, report_location, refused_files=refused)
+    return _refresh_from(datetime.now(UTC), open_files(files), table_location, report_location)
 
 
 @releasing_scratch()
@@ -134,8 +135,8 @@ def refresh_from_folder(
     spark: SparkSession, folder: str, table_location: str, report_location: str
 ) -> Run:
     """Like :func:`refresh_from_files`, for everything in a drop folder."""
-    raw, refused = open_folder(spark, folder)
-    return refresh(raw, table_location, report_location, refused_files=refused)
+    started_at = datetime.now(UTC)
+    return _refresh_from(started_at, open_folder(spark, folder), table_location, report_location)
 
 
 def record_run(spark: SparkSession, audit_location: str, morning: date, run: Run) -> None:
@@ -146,3 +147,8 @@ def record_run(spark: SparkSession, audit_location: str, morning: date, run: Run
         others = draft.read(AUDIT).where(F.col("snapshot_date") != morning)
         # One row per calendar day fits one file for ever.
         draft.replace(AUDIT, others.unionByName(row).coalesce(1))
+
+
+def _refresh_from(started_at: datetime, opened: OpenedFiles, *locations: str) -> Run:
+    raw = type_records(opened.records)
+    return refresh(raw, *locations, refused_files=opened.refused, started_at=started_at)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cuadre.functions.dates import month_label, sale_day
 from cuadre.operators.cleaning import clean_counting
-from cuadre.schema import SALES_SCHEMA
+from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
+from cuadre.sources.scratch import materialize, releasing_scratch
 from cuadre.sources.store import Draft, Store, Table, publishing
 
 logger = logging.getLogger(__name__)
@@ -19,8 +20,14 @@ def sale_month() -> Column:
     return month_label(sale_day())
 
 
+def by_month(name: str, schema: str = SALES_SCHEMA, trace: str = "") -> Table:
+    """A table of sales that is stored by month, and can be probed cheaply for known sales."""
+    return Table(name, schema, "parquet", sale_month, sale_day, SALES_COLUMNS, trace)
+
+
 SALES = Table("ventas", SALES_SCHEMA)
-SALES_BY_MONTH = Table("ventas", SALES_SCHEMA, partition=sale_month, cluster=sale_day)
+# The same table as jobs that add to it lay it out. They note the day or file that brought a sale.
+SALES_BY_MONTH = by_month("ventas", trace="received_on date, file_id string")
 
 
 @dataclass(frozen=True)
@@ -44,6 +51,11 @@ def read_sales(spark: SparkSession, location: str) -> DataFrame:
     return Store(spark, location).read(SALES)
 
 
+def stored_layout(store: Store) -> Table:
+    """The declaration under which more rows can be added without changing the table's layout."""
+    return SALES_BY_MONTH if store.has_layout(SALES_BY_MONTH) else SALES
+
+
 def live_morning(store: Store, table: Table) -> date | None:
     """The latest morning whose input a table has taken, if any."""
     morning = store.notes.get(f"{table.name}_morning")
@@ -68,10 +80,15 @@ def replace_sales(rows: DataFrame, location: str) -> None:
 
 
 def clean_stored_sales(spark: SparkSession, location: str) -> CleaningCounts:
-    """Remove duplicates, then incomplete rows, from the stored table."""
-    with publishing(spark, location) as draft:
-        sales, counters = clean_counting(draft.read(SALES))
-        draft.replace(SALES, sales)
+    """Remove duplicates, then incomplete rows, from the stored table, keeping its layout."""
+    with publishing(spark, location) as draft, releasing_scratch():
+        if draft.has_layout(SALES_BY_MONTH):
+            stored = draft.read_stored(SALES_BY_MONTH)
+            sales, counters = clean_counting(stored, "received_on", "file_id")
+            draft.replace(SALES_BY_MONTH, materialize(sales))
+        else:
+            sales, counters = clean_counting(draft.read(SALES))
+            draft.replace(SALES, sales)
     counts = CleaningCounts(**counters.get)
     logger.info("table cleaned: %s", counts)
     return counts

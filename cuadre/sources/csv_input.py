@@ -1,85 +1,43 @@
-"""The main input: headed UTF-8 CSV files of any size that share one layout."""
+"""The main input: headed UTF-8 CSV files of any size, all of which must be sound."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cuadre.errors import LayoutError, MissingColumnError
-from cuadre.functions.csv_text import split_fields, unquote
+from cuadre.errors import FaultyFileError, MissingColumnError
 from cuadre.schema import SALES_COLUMNS
-from cuadre.sources.csv_lines import has_quoted_line_breaks, join_lines, read_lines
-from cuadre.sources.drop_folder import list_files
-
-_UNEVEN_RECORD = "_uneven_record"
-_ENOUGH_TASKS = 10_000
+from cuadre.sources.csv_parts import read_parts
+from cuadre.sources.drop_folder import fault_detail, records_of
+from cuadre.sources.scratch import releasing_scratch
 
+_REFUSAL = "refused file "
 
-def read_sales_csv(
-    spark: SparkSession, location: str, *, multiline: bool = True, bytes_per_task: int = 2**30
-) -> DataFrame:
-    """The five sales columns of a file, folder or glob pattern, as text.
 
-    Columns bind by exact name, in any order, and others are ignored. Short records are filled up
-    with nulls. A missing input or column fails at once; a record with too many fields, or a file
-    whose header differs from the others', fails the job that reads the rows. For files of mixed
-    layout and quality, see :mod:`cuadre.sources.drop_folder`.
+@contextmanager
+def reading_sales_csv(spark: SparkSession, location: str) -> Iterator[DataFrame]:
+    """The five sales columns of a file, folder or glob pattern as text, for use within a block.
 
-    Each file is read by one task, unless some file exceeds both ``bytes_per_task`` and a ten
-    thousandth of the input. Then files are split, after a search for line breaks within fields,
-    which make that dearer. ``multiline=False`` promises that there are none, and spares the search.
+    Columns bind by exact name, by each file's own header, and others are ignored. Short records
+    are filled up with nulls. Files are judged while they are read, which costs no further pass: a
+    file that :mod:`cuadre.sources.drop_folder` would refuse fails the job that reads the rows, and
+    the block ends with a :class:`MissingColumnError` or :class:`FaultyFileError`.
     """
-    location = str(location)
-    sizes = list_files(spark, location).agg(F.max("length"), F.sum("length"))
-    largest, total = sizes.fillna(0).first()
-    is_large = largest > max(bytes_per_task, total / _ENOUGH_TASKS)
-    first_record = spark.read.csv(location, escape='"', multiLine=True).first() or ()
-    header = [name or "" for name in first_record]
-    if missing := [name for name in SALES_COLUMNS if name not in header]:
-        raise MissingColumnError(missing)
-
-    # Spark's reader can't check a header that repeats a name.
-    repeats_a_name = len({name.lower() for name in header}) < len(header)
-    if repeats_a_name or (is_large and multiline):
-        lines = read_lines(spark, location)
-        if repeats_a_name or has_quoted_line_breaks(lines):
-            return _bind_records(join_lines(lines), header)
-    return _read_natively(spark, location, header, whole_files=multiline and not is_large)
-
-
-def _read_natively(
-    spark: SparkSession, location: str, header: list[str], whole_files: bool
-) -> DataFrame:
-    records = spark.read.csv(
-        location,
-        schema=StructType([StructField(name, StringType()) for name in [*header, _UNEVEN_RECORD]]),
-        header=True,
-        escape='"',
-        multiLine=whole_files,
-        enforceSchema=False,
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-    )
-    fits = _fits(split_fields(F.col(_UNEVEN_RECORD)), header)
-    fields = records.where(fits).select(*SALES_COLUMNS)
-    if whole_files and header[-1] in SALES_COLUMNS:
-        # Spark expects all lines to end like the header, so a later CRLF would leave its CR behind.
-        last = F.rtrim(F.col(header[-1]), F.lit("\r"))
-        fields = fields.withColumn(header[-1], F.nullif(last, F.lit("")))
-    return fields
-
-
-def _bind_records(records: DataFrame, header: list[str]) -> DataFrame:
-    fields = F.col("fields")
-    split = records.withColumn("fields", split_fields(F.col("record")))
-    names = F.transform(fields, lambda name: F.coalesce(unquote(name), F.lit("")))
-    if other := split.where(F.col("is_header") & (names != F.lit(header))).first():
-        raise LayoutError(f"a header does not conform to the first: {other.record}")
-    values = (unquote(F.get("checked", header.index(name))).alias(name) for name in SALES_COLUMNS)
-    checked = F.when(_fits(fields, header), fields)
-    return split.where(~F.col("is_header")).withColumn("checked", checked).select(*values)
-
-
-def _fits(fields: Column, header: list[str]) -> Column:
-    """True, unless there are too many fields, which fails the job."""
-    complaint = F.lit("a record has more fields than the header: ")
-    refusal = F.raise_error(F.concat(complaint, F.array_join(fields, ",")))
-    return F.when(F.array_size(fields) > len(header), refusal).otherwise(True)
+    fault = F.struct("file_name", "status", "missing_columns", fault_detail().alias("detail"))
+    failure = F.raise_error(F.concat(F.lit(_REFUSAL), F.to_json(fault)))
+    with releasing_scratch():
+        try:
+            yield records_of(read_parts(spark, location), failure).select(*SALES_COLUMNS)
+        except Exception as error:
+            if not (refusal := re.search(rf"{_REFUSAL}(\{{.*\}})", str(error))):
+                raise
+            raise _as_error(**json.loads(refusal[1])) from None
+
+
+def _as_error(file_name: str, status: str, detail: str, missing_columns: str) -> Exception:
+    if status in ("empty", "missing_column"):
+        return MissingColumnError(missing_columns.split(",") if missing_columns else SALES_COLUMNS)
+    return FaultyFileError(f"{file_name} {detail}")

@@ -1,119 +1,114 @@
 """A drop folder: many CSV exports from different senders, each with its own layout and faults.
 
-Files are rows with a ``file_id``, a ``file_name`` and their bytes in ``content``. Each file is
-accepted or refused whole, so here the file is the unit of work. Those that don't fit in a task's
-memory are left to :mod:`cuadre.sources.large_files`.
+Each file is accepted or refused whole. Every CSV input of the library is read by the expressions
+here, whether its bytes lie in a table or in files, and whatever their size.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from cuadre.errors import MissingInputError
 from cuadre.functions.csv_text import split_fields, split_records, unquote
-from cuadre.operators.ingest import type_records
+from cuadre.operators.lookup import Lookup
 from cuadre.schema import SALES_COLUMNS
-from cuadre.sources.filesystem import Folder
-from cuadre.sources.literals import literal_frame
+from cuadre.sources.csv_parts import read_parts
+from cuadre.sources.listing import hidden_files
 from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Table
 
 OK = "ok"
 REFUSED_FILES = Table("refused_files", "file_id string, file_name string, reason string")
 
-_URI = "_metadata.file_path"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_IDENTITY = ("file_id", "file_name", "received_at")
+_COUNTS = ("records", "short_records", "long_records")
+# The reasons to refuse a file, of which the first that applies is given.
+_FAULTS = ("bad_encoding", "empty", "missing_column", "long_record")
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path``, URI (``file``) and ``length`` of each file with bytes, without opening any."""
-    stored = _load(spark, spark.read, location)
-    return stored.select("path", F.col(_URI).alias("file"), "length")
+@dataclass(frozen=True)
+class OpenedFiles:
+    """The ``records`` of the acceptable files as text, and ``verdicts`` with a row for every file.
 
-
-def read_folder(spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
-    """The file at a location, or all files in it, leaving out any over ``max_bytes``."""
-    stored = _load(spark, spark.read, location)
-    wanted = stored if max_bytes is None else stored.where(F.col("length") <= max_bytes)
-    # Spark's scan passes over files without bytes, but a failed upload should get its verdict too.
-    uris = literal_frame(spark, [(uri,) for uri in stored.inputFiles()], "uri string")
-    empty = uris.select(*file_names("uri")).subtract(stored.select(*file_names(_URI)))
-    filled = wanted.select(*file_names(_URI), "content")
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
-
-
-def watch_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Like :func:`read_folder`, as a stream of arriving files.
-
-    A path is read once, so move finished files in under new names. Those without bytes go unseen.
+    Both name the file by ``file_id``, ``file_name`` and ``received_at``. A verdict's ``status`` is
+    the first that applies of ``bad_encoding``, ``empty``, ``missing_column`` and ``long_record``,
+    else ``ok``. Its ``missing_columns`` and counts of records are null if there is no header.
     """
-    return _load(spark, spark.readStream, location).select(*file_names(_URI), "content")
 
+    verdicts: DataFrame
+    records: DataFrame
 
-def file_names(uri: str) -> tuple[Column, Column]:
-    """A stored file's ``file_id``, which is its path, and its ``file_name``."""
-    # Spark spells a local URI with one slash or with three, depending on who is asked.
-    path = F.url_decode(F.replace(F.regexp_replace(uri, ":///", ":/"), F.lit("+"), F.lit("%2B")))
-    return path.alias("file_id"), F.substring_index(path, "/", -1).alias("file_name")
+    @property
+    def refused(self) -> DataFrame:
+        """Rows for ``REFUSED_FILES``."""
+        return self.verdicts.where(F.col("status") != OK).select(
+            F.col("file_id").cast("string"), "file_name", F.col("status").alias("reason")
+        )
 
 
-def file_status(
-    is_utf8: Column, has_header: Column, lacks_column: Column, has_long_record: Column
-) -> Column:
-    """The first reason to refuse a file, or ``ok``."""
-    return (
-        F.when(~is_utf8, "bad_encoding")
-        .when(~has_header, "empty")
-        .when(lacks_column, "missing_column")
-        .when(has_long_record, "long_record")
-        .otherwise(OK)
-    )
+def open_files(files: DataFrame) -> OpenedFiles:
+    """Open files that are held in rows, each with all its bytes in ``content``."""
+    return OpenedFiles(_verdicts(files), records_of(files))
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """One verdict per file, with the missing columns and record counts behind it.
+def open_folder(spark: SparkSession, location: str, known: DataFrame | None = None) -> OpenedFiles:
+    """Open the file at a location, or all in it, except those whose ``file_id`` is in ``known``.
 
-    ``status`` is the first that applies of ``bad_encoding``, ``empty``, ``missing_column`` and
-    ``long_record``, else ``ok``. The details are null where there is no header to compare with.
+    A file whose name begins with ``_`` can't be read by Spark, and gets the status ``hidden_name``.
     """
-    details = {
-        "missing_columns": F.col("missing_columns"),
-        "records": F.array_size("records").cast("bigint"),
-        "short_records": F.col("short_records"),
-        "long_records": F.col("long_records"),
-    }
-    has_header = F.isnotnull("header")
-    return _inspect(files).select(
-        "file_id",
-        "status",
-        *(F.when(has_header, value).alias(name) for name, value in details.items()),
+    parts = read_parts(spark, location, known)
+    gravest = F.min_by("status", F.array_position(F.lit([*_FAULTS, OK]), F.col("status")))
+    details = {"missing_columns": F.max("missing_columns")} | {n: F.sum(n) for n in _COUNTS}
+    is_readable = ~gravest.isin("bad_encoding", "empty")
+    verdicts = (
+        _verdicts(parts)
+        .groupBy(*_IDENTITY)
+        .agg(
+            gravest.alias("status"),
+            *(F.when(is_readable, value).alias(name) for name, value in details.items()),
+        )
     )
+    hidden = hidden_files(spark, location).withColumn("status", F.lit("hidden_name"))
+    hidden = hidden if known is None else hidden.join(known, "file_id", "left_anti")
+    verdicts = materialize(verdicts.unionByName(hidden, allowMissingColumns=True))
+    refused = Lookup(verdicts.where(F.col("status") != OK).select("file_id"), ["file_id"])
+    return OpenedFiles(verdicts, records_of(refused.join(parts, "left_anti")))
 
 
-def scan_files(files: DataFrame) -> DataFrame:
-    """The records of all acceptable files, as text."""
-    return _records(files, if_refused=F.lit(None)).select("file_id", *SALES_COLUMNS)
+def records_of(files: DataFrame, if_refused: Column | None = None) -> DataFrame:
+    """One row per record. For a refused file, ``if_refused`` is evaluated instead."""
+    records = F.when(F.col("status") == OK, F.col("records")).otherwise(if_refused)
+    fields = (F.get("fields", F.col("positions")[i].cast("int")) for i in range(len(SALES_COLUMNS)))
+    return (
+        _inspect(files)
+        .select(*_IDENTITY, "positions", F.explode(records).alias("fields"))
+        .select(*_IDENTITY, *map(unquote, fields))
+        .toDF(*_IDENTITY, *SALES_COLUMNS)
+    )
 
 
-def open_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed sales of the acceptable files and the list of refused ones, parsing only once."""
-    placeholder = F.array(F.lit(None).cast("array<string>"))
-    rows = materialize(type_records(_records(files, if_refused=placeholder)))
-    accepted = F.col("status") == OK
-    refused = rows.where(~accepted).select(
-        F.col("file_id").cast("string"), "file_name", F.col("status").alias("reason")
+def fault_detail() -> Column:
+    """For a verdict, what is wrong with the file, in words that can follow its name."""
+    status = F.col("status")
+    too_long = F.format_string("has %d records with more fields than the header", "long_records")
+    return (
+        F.when(status == "bad_encoding", "isn't valid UTF-8")
+        .when(status == "empty", "has no header")
+        .when(status == "missing_column", F.format_string("lacks %s", "missing_columns"))
+        .when(status == "long_record", too_long)
+        .when(status == "hidden_name", "can't be read while its name begins with an underscore")
     )
-    return rows.where(accepted).select(*SALES_COLUMNS), refused
 
 
-def _load(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, location: str
-) -> DataFrame:
-    if not Folder(spark, location).exists():
-        raise MissingInputError(f"no input at {location}")
-    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(location))
+def _verdicts(files: DataFrame) -> DataFrame:
+    inspected = _inspect(files).withColumn("records", F.array_size("records").cast("bigint"))
+    details = (
+        F.when(F.isnotnull("header"), F.col(name)).alias(name)
+        for name in ("missing_columns", *_COUNTS)
+    )
+    # A filter on a generator's output isn't pushed down, where it would parse the file many times.
+    return inspected.select(*_IDENTITY, F.inline(F.array(F.struct("status", *details))))
 
 
 def _inspect(files: DataFrame) -> DataFrame:
@@ -122,11 +117,11 @@ def _inspect(files: DataFrame) -> DataFrame:
     width = F.array_size("header")
     positions = (F.array_position("header", name) - 1 for name in SALES_COLUMNS)
     lacking = (F.when(F.col("positions")[i] < 0, name) for i, name in enumerate(SALES_COLUMNS))
-    status = file_status(
-        is_utf8=F.isnotnull("lines"),
-        has_header=F.isnotnull("header"),
-        lacks_column=F.col("missing_columns") != "",
-        has_long_record=F.col("long_records") > 0,
+    applies = (
+        F.isnull("lines"),
+        F.isnull("header"),
+        F.col("missing_columns") != "",
+        F.col("long_records") > 0,
     )
     return (
         files.withColumn(
@@ -146,24 +141,9 @@ def _inspect(files: DataFrame) -> DataFrame:
             }
         )
         .withColumn("missing_columns", F.concat_ws(",", *lacking))
-        .withColumn("status", status)
+        .withColumn("status", F.coalesce(*map(F.when, applies, _FAULTS), F.lit(OK)))
     )
 
 
 def _count_records(condition: Callable[[Column], Column]) -> Column:
     return F.array_size(F.filter("records", condition)).cast("bigint")
-
-
-def _records(files: DataFrame, if_refused: Column) -> DataFrame:
-    """One row per record, where a refused file's records are replaced by ``if_refused``."""
-    records = F.when(F.col("status") == OK, F.col("records")).otherwise(if_refused)
-    bound = {
-        name: F.get("fields", F.col("positions")[i].cast("int"))
-        for i, name in enumerate(SALES_COLUMNS)
-    }
-    return (
-        _inspect(files)
-        .select("file_id", "file_name", "status", "positions", F.explode(records).alias("fields"))
-        .withColumns({name: unquote(field) for name, field in bound.items()})
-        .drop("positions", "fields")
-    )

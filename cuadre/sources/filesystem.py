@@ -30,6 +30,14 @@ class Folder:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def files(self, pattern: str) -> list[tuple[str, int, int]]:
+        """The path, modification time in milliseconds and length of each matching file."""
+        return [
+            (entry.getPath().toString(), entry.getModificationTime(), entry.getLen())
+            for entry in self._matches(pattern)
+            if entry.isFile()
+        ]
+
     def last_name(self, pattern: str) -> str | None:
         """The highest of :meth:`names`, without fetching the others."""
         entries = self._matches(pattern)
@@ -42,23 +50,32 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns False if the name is taken."""
+    def create_text(self, name: str, text: str) -> "OwnPath | None":
+        """Make a file appear whole or not at all. Returns None if the name is taken."""
         pending, target = self._child(f"{name}.{uuid.uuid4().hex}.pending"), self._child(name)
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = not self._fs.exists(target) and self._fs.rename(pending, target)
-        if not created:
-            self._fs.delete(pending, False)
-        return created
+        if not self._fs.exists(target) and self._fs.rename(pending, target):
+            return OwnPath(name, self.path(name), self._fs, target)
+        self._fs.delete(pending, False)
+        return None
+
+    def copy(self, name: str, new_name: str) -> None:
+        files = self._jvm.org.apache.hadoop.fs.FileUtil
+        source, target = self._child(name), self._child(new_name)
+        files.copy(self._fs, source, self._fs, target, False, False, self._fs.getConf())
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.names(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"can't rename {self.path(name)} to {new_name}")
 
-    def new_subfolder(self, prefix: str) -> "OwnFolder":
+    def new_subfolder(self, prefix: str) -> "OwnPath":
         """A subfolder under a name that nobody else has."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        return OwnFolder(name, self.path(name), self._fs, self._child(name))
+        return OwnPath(name, self.path(name), self._fs, self._child(name))
 
     def _child(self, name: str):
         return self._new_path(self.path(name))
@@ -67,8 +84,8 @@ class Folder:
         return self._fs.globStatus(self._child(pattern)) or []
 
 
-class OwnFolder:
-    """A uniquely named folder made by this run: the only kind that the library ever removes."""
+class OwnPath:
+    """A file or folder made by this run: the only kind that the library ever removes."""
 
     def __init__(self, name: str, location: str, file_system, hadoop_path):
         self.name = name

@@ -35,10 +35,10 @@ _READ_OPTIONS = {
 
 
 def write_files(
-    rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str] = (), **options
 ) -> None:
     """Write rows to a location that doesn't exist yet, one file per task."""
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **options)
     writer.partitionBy(*partition_by).save(location)
 
 

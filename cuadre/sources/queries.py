@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuadre.sources.drop_folder import check_files, scan_files
+from cuadre.sources.drop_folder import open_files
 from cuadre.sources.inputs import DELIVERED_FILES
 
+_BESIDES_ID = ("file_name", "received_at")
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all loadable files as text, with columns bound by each file's own header."""
-    return scan_files(DELIVERED_FILES.read(spark, data_dir))
+    return open_files(DELIVERED_FILES.read(spark, data_dir)).records.drop(*_BESIDES_ID)
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file can be loaded, or else if its encoding, header or records are at fault."""
-    return check_files(DELIVERED_FILES.read(spark, data_dir))
+    return open_files(DELIVERED_FILES.read(spark, data_dir)).verdicts.drop(*_BESIDES_ID)

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cuadre.errors import NoSharedFolderError
-from cuadre.sources.filesystem import Folder, OwnFolder
+from cuadre.sources.filesystem import Folder, OwnPath
 
-_made_in_block: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_block", default=None)
+_made_in_block: ContextVar[list[OwnPath] | None] = ContextVar("made_in_block", default=None)
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -32,7 +32,7 @@ def releasing_scratch() -> Iterator[None]:
 
     No DataFrame that reads from that space may leave the block.
     """
-    made: list[OwnFolder] = []
+    made: list[OwnPath] = []
     token = _made_in_block.set(made)
     try:
         yield

@@ -8,26 +8,32 @@ version file that names the live folders of every table at the location::
     <location>/_versions/0000000007.json
 
 Readers follow the highest version, and a DataFrame that is already open keeps seeing the rows it
-was opened on. Superseded folders stay until their owner removes them; :meth:`Store.superseded`
-lists them. One job writes to a location at a time.
+was opened on. What an earlier run wrote is never removed; :meth:`Store.superseded` lists it for
+its owner. A long run can clear up after itself with :class:`Retention`. One job writes to a
+location at a time.
 """
 
 import copy
 import json
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.errors import ConcurrentWriteError, MissingInputError
 from cuadre.operators.ingest import select_columns
-from cuadre.sources.filesystem import Folder, OwnFolder
+from cuadre.sources.filesystem import Folder, OwnPath
 from cuadre.sources.formats import read_files, write_files
 
+KEY_HASH = "key_hash"
+
 _PARTITION = "part"
+# Small pages let Parquet's page index skip single days within a sorted file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,10 @@ class Table:
     ``partition`` labels each row; rows are stored by label, so that labels can be read and
     replaced on their own. Where there are many labels, ``cluster`` names a finer key to shuffle by
     first, so that not every task writes a tiny file for each. Spark splits a key that is large.
+
+    ``keys`` identify a row of a table that is probed for known rows. The first is never null and
+    determines label and cluster. Files are sorted by it, and hold a hash of all keys. ``trace``
+    declares further columns that tell where a row came from; ordinary readers see neither.
     """
 
     name: str
@@ -44,6 +54,17 @@ class Table:
     file_format: str = "parquet"
     partition: Callable[[], Column] | None = None
     cluster: Callable[[], Column] | None = None
+    keys: tuple[str, ...] = ()
+    trace: str = ""
+
+    @property
+    def stored_schema(self) -> str:
+        return ", ".join(filter(None, [self.schema, self.trace, self.keys and f"{KEY_HASH} int"]))
+
+    def key_hash(self) -> Column:
+        declared = StructType.fromDDL(self.schema)
+        typed = (F.col(key).cast(declared[key].dataType) for key in self.keys)
+        return F.hash(*typed).alias(KEY_HASH)
 
 
 class Store:
@@ -71,8 +92,17 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those stored under the given labels."""
+        paths = self.paths(table, partitions)
+        return read_files(self.spark, paths, table.file_format, table.schema)
+
+    def read_stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the columns of ``trace`` and the hash of the keys."""
         return self._read(table, self._folders(table, partitions))
 
+    def has_layout(self, table: Table) -> bool:
+        """Whether all rows under the table's name were written with this declaration's keys."""
+        return self._state["tables"].get(table.name, {}).get("keys", []) == list(table.keys)
+
     def partitions(self, table: Table) -> list[str]:
         """The labels under which a partitioned table holds rows."""
         return sorted({_label(folder) for folder in self._folders(table)})
@@ -82,11 +112,12 @@ class Store:
         return [self._root.path(folder) for folder in self._folders(table, partitions)]
 
     def superseded(self) -> list[str]:
-        """Data folders that the live version doesn't use.
+        """Data folders that the live version doesn't use, and the files of earlier versions.
 
         They are safe to remove while no job is writing here and no earlier reader is still open.
         """
-        unused = []
+        unused = [f"_versions/{name}" for name in self._root.names("_versions/*.json")]
+        unused = [name for name in unused if name < _version_file(self.version)]
         for table in self.tables():
             live = set(self._folders(table))
             written = {folder.partition("/")[0] for folder in live}
@@ -113,7 +144,7 @@ class Store:
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         paths = [self._root.path(folder) for folder in folders]
-        return read_files(self.spark, paths, table.file_format, table.schema)
+        return read_files(self.spark, paths, table.file_format, table.stored_schema)
 
 
 class Draft(Store):
@@ -122,23 +153,34 @@ class Draft(Store):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._base = copy.deepcopy(self._state)
-        self._made: list[OwnFolder] = []
+        self._made: list[OwnPath] = []
+
+    @property
+    def has_changes(self) -> bool:
+        return self._state != self._base
 
     def create(self, *tables: Table) -> None:
-        """Declare the tables that don't exist yet. Existing ones keep their rows."""
+        """Declare the tables that don't exist yet. Existing ones keep their rows.
+
+        Rows that another job stored without the declared ``keys`` are laid out anew, once.
+        """
         for table in tables:
-            entry = {"schema": table.schema, "format": table.file_format, "folders": []}
-            self._state["tables"].setdefault(table.name, entry)
+            self._declare(table)
+            if table.keys and not self.has_layout(table):
+                self.replace(table, self.read_stored(table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as stored, so that using them again is a plain read."""
+        self.create(table)
         return self._write(table, rows, superseding=[])
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Like :meth:`append`, but the earlier rows go: all, or those under the given labels."""
-        self.create(table)
+        self._declare(table)
+        if partitions is not None:
+            self.create(table)
         return self._write(table, rows, superseding=self._folders(table, partitions))
 
     def compact(self, table: Table, max_folders: int) -> None:
@@ -146,16 +188,16 @@ class Draft(Store):
         folders = Counter(_label(folder) for folder in self._folders(table))
         if crowded := [label for label, count in folders.items() if count > max_folders]:
             partitions = crowded if table.partition else None
-            self.replace(table, self.read(table, partitions), partitions)
+            self.replace(table, self.read_stored(table, partitions), partitions)
 
     def publish(self) -> None:
         """Make the changes live, if there are any."""
-        if self._state != self._base:
+        if self.has_changes:
             self._add_version(self._state)
 
     def withdraw(self) -> None:
         """Undo :meth:`publish` by making the earlier state live again."""
-        if self._state != self._base:
+        if self.has_changes:
             self._add_version(self._base)
 
     def discard(self) -> None:
@@ -163,33 +205,87 @@ class Draft(Store):
         for folder in self._made:
             folder.remove()
 
+    def mirror(self, table: Table, name: str) -> None:
+        """Have the folder ``name`` hold a copy of a small table that was just replaced whole.
+
+        This is for tools that need a path that never changes. The copy that was there before is
+        kept, as one more superseded folder.
+        """
+        (live,) = self._folders(table)
+        fresh = self._root.new_subfolder(table.name)
+        self._root.copy(live, fresh.name)
+        if self._root.names(name):
+            self._root.rename(name, self._root.new_subfolder(table.name).name)
+        self._root.rename(fresh.name, name)
+
+    def _declare(self, table: Table) -> None:
+        entry = {"schema": table.schema, "format": table.file_format, "keys": list(table.keys)}
+        self._state["tables"].setdefault(table.name, entry | {"folders": []})
+
     def _write(self, table: Table, rows: DataFrame, superseding: list[str]) -> DataFrame:
-        self.create(table)
-        declared = StructType.fromDDL(table.schema)
-        rows = select_columns(rows, declared.names).to(declared)
+        select_columns(rows, StructType.fromDDL(table.schema).names)
+        # Columns of the trace that the rows lack become null.
+        rows = rows.to(StructType.fromDDL(table.stored_schema))
         target = self._root.new_subfolder(table.name)
         self._made.append(target)
         if table.partition is None:
             write_files(rows, target.location, table.file_format)
             written = [target.name]
         else:
-            rows = rows.withColumn(_PARTITION, table.partition())
-            if table.cluster:
-                keyed = rows.withColumn("_key", table.cluster())
-                rows = keyed.hint("rebalance", "_key").drop("_key")
-            write_files(rows, target.location, table.file_format, [_PARTITION])
+            rows, options = _laid_out(table, rows), _SMALL_PAGES if table.keys else {}
+            write_files(rows, target.location, table.file_format, [_PARTITION], **options)
             written = self._partition_folders(target.name)
         kept = set(self._folders(table)) - set(superseding)
-        self._state["tables"][table.name]["folders"] = sorted(kept) + written
+        entry = self._state["tables"][table.name]
+        entry.update(folders=sorted(kept) + written, keys=list(table.keys))
         return self._read(table, written)
 
     def _add_version(self, state: dict) -> None:
-        name = f"_versions/{self.version + 1:010d}.json"
-        if not self._root.create_text(name, json.dumps(state, ensure_ascii=False, indent=1)):
+        text = json.dumps(state, ensure_ascii=False, indent=1)
+        if not (created := self._root.create_text(_version_file(self.version + 1), text)):
             raise ConcurrentWriteError(f"another run has published to {self.location}")
+        self._made.append(created)
         self.version += 1
 
 
+class Retention:
+    """Removes what the drafts of one long run wrote, unless a recent version needs it.
+
+    Recent are the live version and ``keep`` before it. This knows only the drafts that it is shown,
+    so it can't touch the files of any other run.
+    """
+
+    def __init__(self, keep: int):
+        self._in_use: deque[set[str]] = deque(maxlen=keep + 1)
+        self._made: list[OwnPath] = []
+
+    def after(self, published: Draft) -> None:
+        if not published.has_changes:
+            return
+        folders = (folder for table in published.tables() for folder in published._folders(table))
+        written = {folder.partition("/")[0] for folder in folders}
+        self._in_use.append(written | {_version_file(published.version)})
+        wanted, made = set().union(*self._in_use), self._made + published._made
+        self._made = [path for path in made if path.name in wanted]
+        for path in made:
+            if path.name not in wanted:
+                path.remove()
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn(_PARTITION, table.partition())
+    if table.cluster:
+        rows = rows.withColumn("_key", table.cluster()).hint("rebalance", "_key").drop("_key")
+    if table.keys:
+        hashed = rows.withColumn(KEY_HASH, table.key_hash())
+        rows = hashed.sortWithinPartitions(_PARTITION, table.keys[0])
+    return rows
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
 def _label(folder: str) -> str:
     return folder.partition("=")[2]
 

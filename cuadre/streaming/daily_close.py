@@ -9,16 +9,14 @@ from cuadre.functions.money import amount, total
 from cuadre.operators.cleaning import drop_nulls
 from cuadre.operators.lookup import Lookup
 from cuadre.operators.novelty import possible_matches
-from cuadre.plans.tables import sale_month
+from cuadre.plans.tables import by_month, sale_month
 from cuadre.schema import AMOUNT_TYPE, RUN_HOUR, SALES_COLUMNS, SALES_SCHEMA
 from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Draft, Table
 from cuadre.streaming.runner import add_to_totals, start
 
 # Each posting adds its sale to a count (1), takes it out (-1) or leaves the count alone (0).
-POSTINGS = Table(
-    "postings", f"{SALES_SCHEMA}, on_time int, late int", partition=sale_month, cluster=sale_day
-)
+POSTINGS = by_month("postings", f"{SALES_SCHEMA}, on_time int, late int")
 ADJUSTMENTS = Table("adjustments", SALES_SCHEMA, partition=sale_month, cluster=sale_day)
 DAILY_FIGURES = Table(
     "daily_figures",

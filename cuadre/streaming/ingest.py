@@ -1,6 +1,6 @@
 """Feeding the clean sales table, and summaries of it, from a stream.
 
-Each function takes a streaming DataFrame and a location of its own, and starts a query as
+Each function takes a source of arrivals and a location of its own, and starts a query as
 described in :func:`cuadre.streaming.runner.start`.
 """
 
@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.errors import MissingInputError
 from cuadre.functions.money import amount
 from cuadre.functions.rows import has_null
 from cuadre.operators.cleaning import clean
 from cuadre.operators.ingest import select_columns
+from cuadre.operators.lookup import Lookup
 from cuadre.operators.novelty import unseen
 from cuadre.operators.ranking import top_per_group
+from cuadre.plans.deliveries import LEDGER, enter_deliveries
 from cuadre.plans.exports import PRODUCT_SCHEMA
 from cuadre.plans.tables import SALES_BY_MONTH, CleaningCounts
 from cuadre.reports.summaries import REGION_MONTH, in_cents, monthly_revenue, product_totals
 from cuadre.schema import AMOUNT_TYPE, SALES_SCHEMA
-from cuadre.sources.drop_folder import REFUSED_FILES, open_files
+from cuadre.sources.drop_folder import REFUSED_FILES, OpenedFiles, open_files, open_folder
+from cuadre.sources.filesystem import Folder
 from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Draft, Store, Table
 from cuadre.streaming.runner import add_to_totals, start
@@ -34,17 +38,15 @@ MONTHLY_REVENUE = Table(
 PRODUCT_SUMMARY = Table("product_summary", PRODUCT_SCHEMA)
 TOP_SALES = Table("top_sales", f"{SALES_SCHEMA}, venta_total {AMOUNT_TYPE}, position int")
 
+_FILE_TABLES = [SALES_BY_MONTH, LEDGER, REFUSED_FILES, PRODUCT_SUMMARY]
+
 
 def store_new_sales(draft: Draft, batch: DataFrame) -> DataFrame:
     """Append and return a batch's complete sales that the table lacks, and count the other rows."""
     sales = materialize(clean(batch))
     new_sales = draft.append(SALES_BY_MONTH, unseen(draft, SALES_BY_MONTH, sales))
     loaded, null_rows = batch.agg(F.count("*"), F.count_if(has_null())).first()
-    inserted = new_sales.count()
-    counts = CleaningCounts(loaded, loaded - null_rows - inserted, null_rows, inserted)
-    logger.info("batch stored: %s", counts)
-    for name, count in asdict(counts).items():
-        draft.notes[name] = draft.notes.get(name, 0) + count
+    _note_counts(draft, loaded, null_rows, new_sales.count())
     return new_sales
 
 
@@ -80,13 +82,29 @@ def ingest_files(files: DataFrame, location: str, interval: str | None = None) -
     """Load arriving CSV files and keep the product summary current. Bad files are only listed."""
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        raw, refused = open_files(batch)
-        draft.append(REFUSED_FILES, refused)
-        new_sales = store_new_sales(draft, raw)
-        add_to_totals(draft, PRODUCT_SUMMARY, product_totals(new_sales), ["producto"])
+        _store_files(draft, open_files(batch))
+
+    return start(files, location, _FILE_TABLES, apply_batch, interval)
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, location: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`ingest_files`, for finished files that are moved into a folder.
+
+    Spark's file source would pass over a reused name and a file without bytes, and hold each file
+    in one row. So the stream only keeps the pace, and each batch loads what the ledger lacks.
+    """
+    if not Folder(spark, folder).exists():
+        raise MissingInputError(f"no input at {folder}")
+
+    def apply_batch(draft: Draft, _: DataFrame) -> None:
+        opened = open_folder(draft.spark, folder, known=draft.read(LEDGER).select("file_id"))
+        if not opened.verdicts.isEmpty():
+            _store_files(draft, opened)
 
-    tables = [SALES_BY_MONTH, REFUSED_FILES, PRODUCT_SUMMARY]
-    return start(files, location, tables, apply_batch, interval)
+    pace = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(pace, location, _FILE_TABLES, apply_batch, interval)
 
 
 def track_top_sales(
@@ -95,13 +113,34 @@ def track_top_sales(
     """Keep each region's largest sales.
 
     The list is all the memory that this needs: sales are ordered by all their values, so one that
-    has dropped off can't return with a later copy.
+    has dropped off can't return with a later copy. Rows below the last amount of their region's
+    full list are dropped as they are read, before any shuffle.
     """
     order = [F.desc("venta_total"), "fecha", "producto", "cantidad", "precio_unitario"]
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        rows = select_columns(draft.read(TOP_SALES)).unionByName(select_columns(batch))
+        listed = draft.read(TOP_SALES)
+        last = listed.where(F.col("position") == count).select("region", "venta_total")
+        is_too_low = amount() < F.col("venta_total")
+        entrants = Lookup(last, ["region"]).join(select_columns(batch), "left_anti", is_too_low)
+        rows = select_columns(listed).unionByName(entrants)
         contenders = clean(rows).withColumn("venta_total", amount())
         draft.replace(TOP_SALES, top_per_group(contenders, ["region"], order, count))
 
     return start(feed, location, [TOP_SALES], apply_batch, interval)
+
+
+def _store_files(draft: Draft, opened: OpenedFiles) -> None:
+    new_sales, entries = enter_deliveries(draft, opened)
+    refused = entries.where(F.isnotnull("detail")).withColumnRenamed("status", "reason")
+    draft.append(REFUSED_FILES, refused)
+    add_to_totals(draft, PRODUCT_SUMMARY, product_totals(new_sales), ["producto"])
+    sums = entries.agg(*map(F.sum, ("records", "null_rows", "new_sales")))
+    _note_counts(draft, *sums.fillna(0).first())
+
+
+def _note_counts(draft: Draft, loaded: int, null_rows: int, inserted: int) -> None:
+    counts = CleaningCounts(loaded, loaded - null_rows - inserted, null_rows, inserted)
+    logger.info("batch stored: %s", counts)
+    for name, count in asdict(counts).items():
+        draft.notes[name] = draft.notes.get(name, 0) + count

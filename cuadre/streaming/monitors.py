@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cuadre.functions.dates import hours, month_label, sale_day
+from cuadre.functions.dates import hours, month_label
 from cuadre.functions.rows import has_null
 from cuadre.operators.cleaning import count_copies
 from cuadre.operators.novelty import unseen
-from cuadre.plans.tables import sale_month
+from cuadre.plans.tables import by_month
 from cuadre.quality.limits import check_limits, limits_timeline
 from cuadre.schema import REGIONS, RUN_HOUR, SALES_COLUMNS, SALES_SCHEMA
 from cuadre.sources.scratch import materialize
@@ -20,24 +20,23 @@ from cuadre.sources.store import Draft, Table
 from cuadre.streaming.runner import add_to_totals, start
 
 
-def _window_month() -> Column:
-    return month_label(F.col("window_start"))
+def _window_day() -> Column:
+    return F.col("window_start").cast("date")
 
 
 WINDOW_ROWS = Table(
-    "window_rows", f"window_start timestamp_ntz, {SALES_SCHEMA}", partition=_window_month
+    "window_rows",
+    f"window_start timestamp_ntz, {SALES_SCHEMA}",
+    partition=lambda: month_label(_window_day()),
+    cluster=_window_day,
+    keys=("window_start", *SALES_COLUMNS),
 )
 WINDOW_COUNTS = Table(
     "window_counts",
     "window_start timestamp_ntz, region string, loaded bigint, duplicates bigint, "
     "null_rows bigint, clean bigint",
 )
-ALERTS = Table(
-    "range_alerts",
-    f"{SALES_SCHEMA}, bad_cantidad boolean, bad_precio boolean",
-    partition=sale_month,
-    cluster=sale_day,
-)
+ALERTS = by_month("range_alerts", f"{SALES_SCHEMA}, bad_cantidad boolean, bad_precio boolean")
 SILENCES = Table("silences", "region string, silent_from timestamp_ntz, silent_until timestamp_ntz")
 
 
@@ -51,7 +50,7 @@ def _count_batch(draft: Draft, batch: DataFrame) -> None:
     windowed = batch.withColumn("window_start", run_day.cast("timestamp_ntz") + hours(RUN_HOUR))
     keys = ["window_start", "region"]
     rows = materialize(count_copies(windowed, "window_start"))
-    new_rows = unseen(draft, WINDOW_ROWS, rows, ("window_start", *SALES_COLUMNS))
+    new_rows = unseen(draft, WINDOW_ROWS, rows)
 
     # Every row is counted as a duplicate, and the first of its kind is then taken back out.
     copies = F.col("copies")

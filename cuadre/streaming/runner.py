@@ -8,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.errors import LocationInUseError
 from cuadre.sources.scratch import materialize, releasing_scratch
-from cuadre.sources.store import Draft, Table, publishing
+from cuadre.sources.store import Draft, Retention, Table, publishing
 
 # Every batch appends folders; a partition is rewritten as one when it has more than this many.
 MAX_FOLDERS = 256
+# For how many batches a running query keeps what it has superseded, for the sake of open readers.
+KEPT_VERSIONS_SETTING = "spark.cuadre.keptStreamVersions"
+_DEFAULT_KEPT_VERSIONS = 100
 
 
 def start(
@@ -30,6 +33,8 @@ def start(
     ``complete`` batch is always applied, as it repeats harmlessly and Spark's state needs the run.
     For the state's sake, too, an ``update`` batch is always computed, once, into scratch space.
     """
+    kept = stream.sparkSession.conf.get(KEPT_VERSIONS_SETTING, str(_DEFAULT_KEPT_VERSIONS))
+    retention = Retention(int(kept))
 
     @releasing_scratch()
     def publish_batch(batch: DataFrame, number: int) -> None:
@@ -42,7 +47,9 @@ def start(
                 apply_batch(draft, batch)
                 for table in tables:
                     draft.compact(table, MAX_FOLDERS)
-                draft.notes["last_batch"] = mark
+                if draft.has_changes:
+                    draft.notes["last_batch"] = mark
+        retention.after(draft)
 
     with publishing(stream.sparkSession, location) as first_draft:
         names = [table.name for table in tables]

@@ -35,7 +35,7 @@ def test_a_morning_from_input_to_answers(cuadre, csv_folder, tmp_path):
 
     assert "12.33" in cuadre("show-report", *report)
     assert cuadre("pack", *table, *report).count("12.33") == 4
-    assert cuadre("superseded", "--table", report[1]) == printed
+    assert cuadre("superseded", "--table", report[1]).count("monthly_report_csv-") == 2
 
     statement = "SELECT loaded, (SELECT count(*) FROM sales) AS kept FROM run_audit"
     output = tmp_path / "answer"
@@ -49,10 +49,13 @@ def test_a_refused_input_gives_status_one(spark, csv_folder, location, caplog):
     assert "1 rows hold a null" in caplog.text
 
 
-@pytest.mark.parametrize("command", ["watch", "merge months", "refresh-folder --report"])
+@pytest.mark.parametrize(
+    "command", ["watch", "load-folder", "merge months", "refresh-folder --report"]
+)
 def test_other_ways_to_load_csv(spark, cuadre, csv_folder, location, command):
     report = [location] if "--report" in command else []
     cuadre(*command.split(), *report, "--input", csv_folder, "--table", location)
+    assert "2025-01" in cuadre("compact", "--table", location)
     assert read_sales(spark, location).count() == 1
 
 
@@ -65,3 +68,9 @@ def test_loading_and_streaming_the_feed_agree(spark, cuadre, awkward_folder, tmp
 
 def test_a_ready_made_query(cuadre, awkward_folder):
     assert "promedio_venta" in cuadre("query", "region_average", "--data", awkward_folder)
+
+
+def test_any_other_failure_is_one_log_entry(spark, location, caplog):
+    assert main(["query", "region_average", "--data", location]) == 1
+    (entry,) = [record.getMessage() for record in caplog.records if record.name == "cuadre"]
+    assert entry.startswith("AnalysisException: [PATH_NOT_FOUND]") and "\n" not in entry

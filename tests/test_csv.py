@@ -6,31 +6,50 @@ import random
 
 import pytest
 
-from cuadre.errors import MissingColumnError, MissingInputError
+from cuadre.errors import FaultyFileError, MissingColumnError, MissingInputError
+from cuadre.operators.cleaning import cleaning_metrics
 from cuadre.operators.ingest import type_records
 from cuadre.schema import SALES_COLUMNS
 from cuadre.session import configured
-from cuadre.sources.csv_input import read_sales_csv
-from cuadre.sources.drop_folder import check_files, read_folder, scan_files
+from cuadre.sources.csv_input import reading_sales_csv
+from cuadre.sources.csv_parts import PART_SIZE_SETTING
+from cuadre.sources.drop_folder import open_files, open_folder
 from cuadre.sources.inputs import DELIVERED_FILES
-from cuadre.sources.large_files import open_folder
 from cuadre.sources.literals import literal_frame
 from tests.support import HEADER, assert_same, rows, sale
 
 RECORD = ("2025-01-15", "Sur", "P1", "1", "10")
 LINE = ",".join(RECORD)
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"}
+ORIGIN = ("file_id", "received_at")
 
 
-@pytest.fixture(params=["whole files", "split files", "drop folder"])
+def cut_up(block_bytes=2**16, lines_per_batch=10_000):
+    """Settings under which every file counts as a large one."""
+    return {
+        PART_SIZE_SETTING: "0",
+        "spark.sql.files.maxPartitionBytes": str(block_bytes),
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_batch),
+    }
+
+
+def read_main_input(spark, location):
+    with reading_sales_csv(spark, str(location)) as records:
+        return rows(records)
+
+
+def held_in_rows(spark, contents):
+    files = [(number, f"{number}.csv", None, content) for number, content in enumerate(contents)]
+    return open_files(literal_frame(spark, files, DELIVERED_FILES.schema))
+
+
+@pytest.fixture(params=[{}, cut_up()], ids=["whole files", "split files"])
 def read(request, spark, tmp_path):
-    def read_text(text):
+    def read_text(text, encoding="utf-8"):
         path = tmp_path / "ventas de enero.csv"
-        path.write_bytes(text.encode())
-        if request.param == "drop folder":
-            return scan_files(read_folder(spark, str(path))).drop("file_id")
-        options = {"bytes_per_task": 0} if request.param == "split files" else {}
-        return read_sales_csv(spark, str(path), **options)
+        path.write_bytes(text.encode(encoding))
+        with configured(spark, request.param):
+            return read_main_input(spark, path)
 
     return read_text
 
@@ -50,7 +69,7 @@ def read(request, spark, tmp_path):
     ],
 )
 def test_layouts_give_the_same_record(read, text):
-    assert rows(read(text)) == [RECORD]
+    assert read(text) == [RECORD]
 
 
 def test_fields_stay_as_written(read):
@@ -66,46 +85,81 @@ def test_fields_stay_as_written(read):
 def test_a_very_long_field_is_read_whole(read):
     name = 'a "b",\n' * 100_000
     quoted = name.replace('"', '""')
-    assert rows(read(f'{HEADER}\nf,r,"{quoted}",1,2\n')) == [("f", "r", name, "1", "2")]
+    assert read(f'{HEADER}\nf,r,"{quoted}",1,2\n') == [("f", "r", name, "1", "2")]
 
 
 def test_a_header_alone_gives_no_rows(read):
-    assert rows(read(HEADER)) == []
+    assert read(HEADER) == []
 
 
-@pytest.mark.parametrize("read", ["whole files", "split files"], indirect=True)
 @pytest.mark.parametrize("name", ["Silla", '"dos\nlíneas"'])
 def test_a_long_record_fails_the_job(read, name):
-    with pytest.raises(Exception, match="more fields than the header"):
-        read(f"{HEADER}\n{LINE}\n2025-01-15,Sur,{name}, roja,1,10\n").collect()
+    with pytest.raises(FaultyFileError, match="more fields than the header"):
+        read(f"{HEADER}\n{LINE}\n2025-01-15,Sur,{name}, roja,1,10\n")
+
+
+def test_another_encoding_fails_the_job(read):
+    with pytest.raises(FaultyFileError, match="ventas de enero.csv isn't valid UTF-8"):
+        read(f"{HEADER}\n2025-01-15,Sur,Papá,1,10\n", "latin-1")
 
 
-@pytest.mark.parametrize("reader", [read_sales_csv, read_folder])
+@pytest.mark.parametrize("reader", [read_main_input, open_folder])
 def test_a_missing_input_fails(spark, tmp_path, reader):
     with pytest.raises(MissingInputError):
         reader(spark, str(tmp_path / "absent.csv"))
 
 
 @pytest.mark.parametrize("text", ["", HEADER.title(), "fecha,region,producto,cantidad"])
-def test_a_missing_column_fails(spark, tmp_path, text):
-    (tmp_path / "a.csv").write_text(text)
+def test_a_missing_column_fails(read, text):
     with pytest.raises(MissingColumnError, match="precio_unitario"):
-        read_sales_csv(spark, str(tmp_path))
+        read(text)
 
 
-@pytest.mark.parametrize("options", [{}, {"multiline": False}, {"bytes_per_task": 0}])
-def test_files_of_different_layouts_are_never_mixed_up(spark, tmp_path, options):
-    (tmp_path / "a.csv").write_text(f'{HEADER}\n{LINE}\n"a\nb"\n')
-    (tmp_path / "b.csv").write_text(f"region,fecha,producto,cantidad,precio_unitario\n{LINE}\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_sales_csv(spark, str(tmp_path), **options).collect()
+@pytest.mark.parametrize("settings", [{}, cut_up()])
+def test_files_of_different_layouts_are_never_mixed_up(spark, tmp_path, settings):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
+    (tmp_path / "b.csv").write_text(f"{','.join(SALES_COLUMNS[::-1])}\n{','.join(RECORD[::-1])}")
+    with configured(spark, settings):
+        assert read_main_input(spark, tmp_path) == [RECORD, RECORD]
 
 
 def test_missing_tokens_can_be_chosen(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n2025-01-15,NA,?,1,10\n")
-    records = read_sales_csv(spark, str(tmp_path / "*.csv"))
-    assert rows(type_records(records)) == [sale(region=None, producto="?")]
-    assert rows(type_records(records, ["?"])) == [sale(region="NA", producto=None)]
+    with reading_sales_csv(spark, str(tmp_path / "*.csv")) as records:
+        assert rows(type_records(records)) == [sale(region=None, producto="?")]
+        assert rows(type_records(records, ["?"])) == [sale(region="NA", producto=None)]
+
+
+def test_the_same_bytes_mean_the_same_however_they_are_read(spark, tmp_path):
+    cases = {
+        f'{HEADER}\r\nf,r,"a\r\nb",1,2\r\n': [("f", "r", "a\r\nb", "1", "2")],
+        f'{HEADER}\nf,r,p,1,"10\r"\n': [("f", "r", "p", "1", "10\r")],
+        f"{HEADER}\n \n{LINE}\n": [(" ", None, None, None, None), RECORD],
+        f'{HEADER}\r{LINE}\r"a\nb",r\r': [RECORD, ("a\nb", "r", None, None, None)],
+        f'{HEADER}\nf,r,"open,1,2\n{LINE}\n{LINE}': [("f", "r", '"open', "1", "2"), RECORD, RECORD],
+        "\n" * 99 + f'{HEADER},"open\n{LINE}': [RECORD],
+    }
+    for number, text in enumerate(cases):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = [record for records in cases.values() for record in records]
+    held = held_in_rows(spark, [text.encode() for text in cases])
+    assert_same(held.records.select(*SALES_COLUMNS), expected)
+
+    for settings in ({}, cut_up(block_bytes=50), cut_up(lines_per_batch=1)):
+        with configured(spark, settings):
+            assert_same(read_main_input(spark, tmp_path), expected)
+            opened = open_folder(spark, str(tmp_path))
+            assert_same(opened.records.select(*SALES_COLUMNS), expected)
+            assert_same(opened.verdicts.drop(*ORIGIN), rows(held.verdicts.drop(*ORIGIN)))
+            assert rows(cleaning_metrics(type_records(opened.records))) == [(10, 4, 3, 3, 2)]
+
+
+def test_only_fragments_of_records_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n" + 'f,r,"a\nb",1,2\n' * 20)
+    with configured(spark, cut_up(50)), reading_sales_csv(spark, str(tmp_path)) as records:
+        plan = records._jdf.queryExecution().executedPlan().toString()
+    (shuffled,) = plan.split("Exchange hashpartitioning")[1:]
+    assert "NOT whole" in shuffled.partition("MapInArrow")[0]
 
 
 def test_each_file_of_a_folder_gets_its_verdict(spark, tmp_path):
@@ -122,8 +176,8 @@ def test_each_file_of_a_folder_gets_its_verdict(spark, tmp_path):
     }
     for number, content in enumerate(cases):
         (tmp_path / f"{number}.csv").write_bytes(content)
-    verdicts = check_files(read_folder(spark, str(tmp_path))).orderBy("file_id").drop("file_id")
-    assert rows(verdicts) == list(cases.values())
+    verdicts = open_folder(spark, str(tmp_path)).verdicts.orderBy("file_name")
+    assert rows(verdicts.drop("file_name", *ORIGIN)) == list(cases.values())
 
 
 def test_random_files_read_as_the_csv_module_wrote_them(spark):
@@ -142,13 +196,13 @@ def test_random_files_read_as_the_csv_module_wrote_them(spark):
         writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=line_end)
         writer.writeheader()
         writer.writerows(records)
-        files.append((file_id, "a.csv", text.getvalue().encode()))
+        files.append(text.getvalue().encode())
         expected += [(file_id, *(row[name] or None for name in SALES_COLUMNS)) for row in records]
-    delivered = literal_frame(spark, files, "file_id bigint, file_name string, content binary")
-    assert_same(scan_files(delivered), expected)
+    assert_same(held_in_rows(spark, files).records.select("file_id", *SALES_COLUMNS), expected)
 
 
-def test_records_are_put_together_across_any_block_borders(spark, tmp_path):
+@pytest.mark.parametrize("settings", [cut_up(40), cut_up(900, lines_per_batch=3)])
+def test_records_are_put_together_across_any_block_borders(spark, tmp_path, settings):
     rng = random.Random(3)
     pieces = ["a", ",", '""', "\n", "\n\n", "\r\n", "x" * 50]
 
@@ -162,19 +216,20 @@ def test_records_are_put_together_across_any_block_borders(spark, tmp_path):
         (tmp_path / name).write_bytes(f"\N{BYTE ORDER MARK}{HEADER}{line_end}{body}".encode())
         records = csv.reader(io.StringIO(body, newline=""))
         expected += [tuple(value or None for value in record) for record in records]
-    with configured(spark, TINY_BLOCKS):
-        records = read_sales_csv(spark, str(tmp_path), bytes_per_task=0)
-    assert_same(records, expected)
+    with configured(spark, settings):
+        assert_same(read_main_input(spark, tmp_path), expected)
 
 
-@pytest.mark.parametrize("bytes_per_task", [0, 100])
-def test_large_files_are_judged_like_small_ones(spark, awkward_folder, tmp_path, bytes_per_task):
+@pytest.mark.parametrize("limit", ["0", "100"])
+def test_large_files_are_judged_like_small_ones(spark, awkward_folder, tmp_path, limit):
     for file in DELIVERED_FILES.read(spark, awkward_folder).collect():
         (tmp_path / f"sucursal [{file.file_id}] +5%.csv").write_bytes(file.content)
-    sales, refused = map(rows, open_folder(spark, str(tmp_path)))
-    assert {row[2] for row in refused} == {"bad_encoding", "empty", "missing_column", "long_record"}
-
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        split_sales, split_refused = open_folder(spark, str(tmp_path), bytes_per_task)
-    assert_same(split_sales, sales)
-    assert_same(split_refused, refused)
+    (tmp_path / "bad at the end.csv").write_text(f"{HEADER}\n" + f"{LINE}\n" * 999 + f"{LINE},")
+    whole = open_folder(spark, str(tmp_path))
+    reasons = {row[2] for row in rows(whole.refused)}
+    assert reasons == {"bad_encoding", "empty", "missing_column", "long_record"}
+
+    with configured(spark, cut_up(5000) | {PART_SIZE_SETTING: limit}):
+        split = open_folder(spark, str(tmp_path))
+        assert_same(split.records, rows(whole.records))
+        assert_same(split.verdicts, rows(whole.verdicts))

@@ -4,20 +4,22 @@ from datetime import date, datetime
 
 import pytest
 
-from cuadre.plans import loads, merges, quarantine, queries, tables
+from cuadre.plans import compaction, deliveries, loads, merges, quarantine, queries, refresh, tables
 from cuadre.quality.snapshots import one_by_one
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.inputs import CSV_RECORDS, FEED, PRODUCT_LIMITS, SNAPSHOTS
 from cuadre.sources.literals import literal_frame
-from cuadre.sources.store import Store
+from cuadre.sources.store import Store, publishing
 from cuadre.sql import equivalent_sql, with_definitions
 from tests.support import (
+    HEADER,
     assert_matches_sql,
     assert_same,
     killed_while_publishing,
     rows,
     sale,
     sales_frame,
+    write_parquet,
 )
 
 MORNINGS = [date(2025, 3, day) for day in (1, 2, 5)]
@@ -139,3 +141,122 @@ def test_invalid_sales_are_quarantined_once(spark, location):
     assert_same(verdicts.select("status"), [("valid",), ("invalid",), ("unchecked",)])
     stored = Store(spark, location).read(quarantine.INVALID_SALES)
     assert rows(stored) == [(*sale(cantidad=6), since, True, False)]
+
+
+def arrival(day, quantity):
+    return (1, datetime(2025, 1, day), *sale(cantidad=quantity))
+
+
+@pytest.mark.parametrize("stored_as", ["a new file", "a rewritten file", "no file"])
+def test_rows_stored_late_are_loaded_and_logged_on_their_own_day(
+    spark, tmp_path, location, stored_as
+):
+    feed_rows = []
+
+    def load(through, *arrivals):
+        feed_rows.extend(arrivals)
+        name, content = (through, arrivals) if stored_as == "a new file" else (0, feed_rows)
+        write_parquet(tmp_path / f"{FEED.name}.parquet" / f"{name}.parquet", content, FEED.schema)
+        feed = FEED.read(spark, str(tmp_path))
+        if stored_as == "no file":
+            feed = literal_frame(spark, feed_rows, FEED.schema)
+        return loads.load_new_sales(feed, location, date(2025, 1, through))
+
+    assert load(15, arrival(15, 1), arrival(15, 2), arrival(16, 3)) == 2
+    assert load(16, arrival(15, 4), arrival(14, 1), arrival(14, None)) == 2
+    assert load(17, arrival(13, 1), arrival(14, 1)) == 0
+
+    assert_same(tables.read_sales(spark, location), [sale(cantidad=n) for n in (1, 2, 3, 4)])
+    log = {13: (1, 0, 1, 0, 1), 14: (3, 1, 0, 2, 1), 15: (3, 0, 2, 1, 3), 16: (1, 0, 1, 0, 4)}
+    expected = [(date(2025, 1, day), *figures) for day, figures in log.items()]
+    assert_same(Store(spark, location).read(loads.LOAD_LOG), expected)
+
+
+def test_jobs_can_follow_each_other_on_one_table(spark, location):
+    def load(day):
+        feed = literal_frame(spark, [arrival(n, n) for n in range(1, day + 1)], FEED.schema)
+        return loads.load_new_sales(feed, location, date(2025, 1, day))
+
+    refresh.refresh(sales_frame(spark, [sale(cantidad=1)]), location, location)
+    assert load(2) == 1
+    loads.append_batches(literal_frame(spark, [arrival(2, 2)], FEED.schema), location)
+    assert tables.clean_stored_sales(spark, location) == tables.CleaningCounts(3, 1, 0, 2)
+    assert Store(spark, location).partitions(tables.SALES) == ["2025-01"]
+    assert load(3) == 1
+    assert rows(compaction.compact_sales(spark, location))[0][:3] == ("2025-01", 2, 1)
+    assert load(4) == 1
+    assert_same(tables.read_sales(spark, location), [sale(cantidad=n) for n in (1, 2, 3, 4)])
+
+
+def test_compaction_rewrites_only_crowded_months_and_only_once(spark, location):
+    january = [sale(cantidad=n) for n in range(6000)]
+    for first in range(6):
+        with publishing(spark, location) as draft:
+            extra = [sale("ayer")] * (first == 0)
+            draft.append(tables.SALES_BY_MONTH, sales_frame(spark, january[first::6] + extra))
+    with killed_while_publishing():
+        compaction.compact_sales(spark, location, 50_000)
+    files = rows(compaction.compact_sales(spark, location, 50_000))
+    assert [month[:3] for month in files] == [("2025-01", 6, 2), ("undated", 1, 1)]
+
+    store = Store(spark, location)
+    assert store.paths(tables.SALES, ["undated"]) == draft.paths(tables.SALES, ["undated"])
+    assert_same(store.read(tables.SALES), [*january, sale("ayer")])
+    compaction.compact_sales(spark, location, 50_000)
+    assert Store(spark, location).version == store.version
+
+
+def test_a_corrected_input_replaces_that_of_the_same_morning(spark, location):
+    stays, wrong, right = (sale(cantidad=n) for n in (1, 200, 2))
+    inputs = [(MORNINGS[0], [stays]), (MORNINGS[1], [wrong]), (MORNINGS[1], [stays, right])]
+    for morning, sales in inputs:
+        for merge in (merges.upsert_summary, merges.reload_changed_months, merges.merge_history):
+            merge(sales_frame(spark, sales), morning, location)
+    store = Store(spark, location)
+    assert_same(store.read(tables.SALES), [stays, right])
+    assert_same(store.read(merges.SUMMARY), [("Sur", 2025, 1, 30, *MORNINGS[:2])])
+    versions = [(*stays, MORNINGS[0], None), (*right, MORNINGS[1], None)]
+    assert_same(store.read(merges.HISTORY), versions)
+
+
+def test_the_ledger_has_every_delivery_once(spark, tmp_path, location, caplog):
+    folder, ledger = tmp_path / "drop", str(tmp_path / "ledger")
+    with pytest.raises(FileNotFoundError):
+        deliveries.load_folder(spark, str(folder), location, ledger)
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{HEADER}\nayer,Sur,P1,1,10\nx\nx\n")
+    with killed_while_publishing(after=True):
+        deliveries.load_folder(spark, str(folder), location, ledger)
+    (folder / "a.csv").write_text(f"{HEADER}\nayer,Sur,P1,1,10\nayer,Sur,P1,2,10\n")
+    (folder / "b.csv").write_text("fecha,region,producto")
+    for _ in range(2):
+        deliveries.load_folder(spark, str(folder), location, ledger)
+
+    entries = Store(spark, ledger).read(deliveries.LEDGER)
+    expected = [
+        ("a.csv", "loaded", None, 3, 2, 1, 0, 10),
+        ("a.csv", "loaded", None, 2, 0, 1, 1, 20),
+        ("b.csv", "missing_column", "lacks cantidad,precio_unitario", 0, 0, 0, 0, 0),
+    ]
+    assert_same(entries.drop("file_id", "received_at"), expected)
+    traced = Store(spark, location).read_stored(tables.SALES_BY_MONTH).join(entries, "file_id")
+    assert_same(traced.select("cantidad", "new_total"), [(1, 10), (2, 20)])
+    kinds = [r.getMessage().split(":")[0] for r in caplog.records if r.name == deliveries.__name__]
+    assert kinds == ["MissingInputError", "OSError", "missing_column"]
+
+
+def test_a_restarted_replay_recovers_each_sale_once(spark, tmp_path, location):
+    # Made-up faulty records.
+    numbers = [("1", "10"), ("1 pza", "$10"), ("2", "$10,0"), ("2 u", "10"), ("tres", "1,200")]
+    fields = [(n, "2025-01-15", "Sur", "P1", *pair) for n, pair in enumerate(numbers)]
+    records, held = literal_frame(spark, fields, CSV_RECORDS.schema), str(tmp_path / "quarantine")
+    quarantine.load_with_quarantine(records, location, held)
+    with killed_while_publishing(after=True):
+        quarantine.replay_quarantine(spark, location, held)
+    for _ in range(2):
+        quarantine.replay_quarantine(spark, location, held)
+
+    assert_same(tables.read_sales(spark, location), [sale(), sale(cantidad=2)])
+    outcomes = Store(spark, location).read(quarantine.REPLAYED_RECORDS).select("row_no", "outcome")
+    assert_same(outcomes, [*enumerate(["duplicate", "recovered", "duplicate", "unrepaired"], 1)])
+    assert rows(Store(spark, held).read(quarantine.REJECTED_RECORDS).select("row_no")) == [(4,)]

@@ -1,16 +1,28 @@
 """The main job, on a made-up input whose results were worked out by hand."""
 
 from dataclasses import astuple
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from cuadre.errors import MissingColumnError, MissingInputError, NullValueError, SuspectInputError
+from cuadre.errors import (
+    FaultyFileError,
+    MissingColumnError,
+    MissingInputError,
+    NullValueError,
+    SuspectInputError,
+)
 from cuadre.plans import refresh as job
 from cuadre.plans.adhoc import register_in_catalog, run_sql
-from cuadre.plans.exports import control_totals, export_table, publish_pack, read_report
+from cuadre.plans.exports import (
+    control_totals,
+    export_table,
+    latest_report_path,
+    publish_pack,
+    read_report,
+)
 from cuadre.plans.tables import read_sales
 from cuadre.session import configured
 from cuadre.sources.drop_folder import REFUSED_FILES
@@ -54,10 +66,10 @@ def report(tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path, table, report):
-    def run_on(text, **options):
+    def run_on(text, encoding="utf-8", **options):
         path = tmp_path / ("absent.csv" if text is None else "input.csv")
         if text is not None:
-            path.write_text(text)
+            path.write_text(text, encoding)
         return job.refresh_from_csv(spark, str(path), table, report, **options)
 
     return run_on
@@ -103,12 +115,34 @@ def test_refused_inputs_leave_the_last_good_state(spark, run, table, report):
         run(None)
     with pytest.raises(MissingColumnError):
         run("fecha,region\n")
+    with pytest.raises(FaultyFileError, match="UTF-8"):
+        run(f"{HEADER}\n2025-01-01,Sur,Papá,1,10\n2025-01-01,Sur,Papé,1,10\n", "latin-1")
     with pytest.raises(NullValueError, match=r"4 rows .* region \(3\), cantidad \(1\)"):
         run(DIRTY + "2026-01-01,Sur,P1,1,1\n", on_null="fail")
     assert read_sales(spark, table).count() == 7
     assert_same(read_report(spark, report), REPORT)
 
 
+def test_one_path_always_holds_only_the_latest_report(spark, run, report):
+    for quantity in (1, 2, 3):
+        run(f"{HEADER}\n2025-01-01,Sur,P1,{quantity},10\n")
+    with pytest.raises(MissingColumnError):
+        run("fecha")
+    latest = spark.read.csv(latest_report_path(report), header=True)
+    assert rows(latest) == [("Sur", "2025", "1", "30.00")]
+
+
+def test_elapsed_time_includes_opening_the_input(run, monkeypatch):
+    opened_at, open_input = [], job.reading_sales_csv
+
+    def noting_the_time(*arguments):
+        opened_at.append(datetime.now(UTC))
+        return open_input(*arguments)
+
+    monkeypatch.setattr(job, "reading_sales_csv", noting_the_time)
+    assert run(DIRTY).started_at <= opened_at[0]
+
+
 def test_a_truncated_input_can_be_refused(spark, run, table, report):
     run(DIRTY, max_loss_percent=40)
     with pytest.raises(SuspectInputError, match=r"in Norte \(3 of 3\)$"):
@@ -161,19 +195,30 @@ def test_a_later_session_answers_sql_by_table_name(spark, run, table):
     later = spark.newSession()
     assert rows(run_sql(later, table, "SELECT count(*) FROM ventas")) == [(7,)]
     statement = "SELECT producto, sum(cantidad) FROM ventas_raw GROUP BY 1 ORDER BY 1"
-    renamed = run_sql(later, table, statement, {"ventas": "ventas_raw"})
-    assert rows(renamed) == [("P1", 9), ("P2", 3)]
+    assert rows(run_sql(later, table, statement)) == [("P1", 9), ("P2", 3)]
+    assert run_sql(later, table, "FROM sales", {"ventas": "sales"}).count() == 7
 
 
 def test_sql_can_rebuild_the_monthly_report(spark, run, table):
     run(DIRTY)
     statement = """
-        SELECT region, int(strftime('%Y', fecha)), int(strftime('%m', fecha)),
-               sum(cantidad * precio_unitario)
-        FROM ventas GROUP BY 1, 2, 3"""
+        -- Revenue by the sale's año
+        SELECT region, CAST(strftime('%Y', fecha) AS INTEGER) AS año,
+               int(strftime('%m', fecha)) AS mes, sum(cantidad * precio_unitario)
+        FROM ventas_raw WHERE 'año' = concat('a', "ño") GROUP BY region, año, mes;"""
     assert_same(run_sql(spark, table, statement), REPORT)
 
 
+def test_date_formats_are_right_or_refused(spark, location):
+    days = [date(2024, 12, 29), date(2024, 12, 30), date(2025, 1, 1), date(2025, 1, 6)]
+    job.refresh(sales_frame(spark, [sale(str(day)) for day in days]), location, location)
+    pattern = "%Y %m %d %F %j %w %u %W"
+    formatted = run_sql(spark, location, f"SELECT strftime('{pattern}', fecha) FROM ventas")
+    assert_same(formatted, [(day.strftime(pattern),) for day in days])
+    with pytest.raises(Exception, match="strftime supports only .* not: %Y %H"):
+        run_sql(spark, location, "SELECT strftime('%Y %H', fecha) FROM ventas").collect()
+
+
 def test_a_catalog_table_follows_each_refresh(spark, location):
     for sales in ([sale()], [sale(cantidad=2), sale(cantidad=3)]):
         job.refresh(sales_frame(spark, sales), location, location)

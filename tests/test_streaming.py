@@ -1,17 +1,22 @@
 """Streams cut into batches that are out of order, with crashes on either side of publishing."""
 
+import os
 import shutil
+import time
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.errors import LocationInUseError
+from cuadre.operators.cleaning import clean
 from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING
-from cuadre.operators.novelty import possible_matches
+from cuadre.operators.novelty import possible_matches, unseen
 from cuadre.plans.tables import SALES, SALES_BY_MONTH, CleaningCounts
+from cuadre.schema import SALES_COLUMNS
 from cuadre.session import configured
-from cuadre.sources.drop_folder import REFUSED_FILES, watch_folder
+from cuadre.sources.drop_folder import REFUSED_FILES
 from cuadre.sources.inputs import DELIVERED_FILES, FEED, PRODUCT_LIMITS
 from cuadre.sources.store import Store, publishing
 from cuadre.sql import equivalent_sql
@@ -20,6 +25,7 @@ from tests.support import (
     HEADER,
     assert_matches_sql,
     assert_same,
+    data_folder,
     killed_while_publishing,
     rows,
     sale,
@@ -30,6 +36,10 @@ from tests.support import (
 STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_crashes_lose_and_double_nothing(
     spark, name, awkward_folder, tmp_path, location, monkeypatch
@@ -55,12 +65,17 @@ def test_crashes_lose_and_double_nothing(
 
 @pytest.fixture
 def deliver(spark, tmp_path, location):
-    """Add a file of (received_at, sale) to the feed, let a job catch up and open its tables."""
+    """Add a file of (received_at, sale) to the feed, let a job catch up and open its tables.
+
+    Each file looks a month older than the one before, as one that was moved in may.
+    """
 
     def deliver_to(job, *arrivals):
         folder = tmp_path / f"{FEED.name}.parquet"
         uploads = [(1, datetime.fromisoformat(at), *line) for at, line in arrivals]
-        write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", uploads, FEED.schema)
+        number = len(list(folder.glob("*")))
+        write_parquet(folder / f"{number}.parquet", uploads, FEED.schema)
+        backdate(folder / f"{number}.parquet", days=30 * number)
         job(FEED.stream(spark, str(tmp_path)), location).awaitTermination()
         return Store(spark, location)
 
@@ -125,23 +140,84 @@ def test_quiet_months_are_scanned_and_busy_ones_shuffled(spark, location):
         matches = possible_matches(draft, SALES_BY_MONTH, arrivals)
     plan = matches._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
-    assert_same(matches, late[1:3] + current[100:300])
+    assert_same(matches.select(*SALES_COLUMNS), late[1:3] + current[100:300])
 
 
 def test_a_watched_folder_is_followed_while_running(spark, tmp_path, location):
     folder = tmp_path / "drop"
     folder.mkdir()
-    stream = ingest.ingest_files(watch_folder(spark, str(folder)), location, "100 milliseconds")
+    stream = ingest.watch_folder(spark, str(folder), location, "100 milliseconds")
     try:
         files = {"bad.csv": "fecha\n", "good.csv": f"{HEADER}\nayer,Sur,P1,2,3\n"}
         for name, text in files.items():
+            version, deadline = Store(spark, location).version, time.monotonic() + 120
             (tmp_path / name).write_text(text)
             (folder / name).hardlink_to(tmp_path / name)
-            # The first wait can end on a listing that was taken just before the file came.
-            for _ in range(2):
-                stream.processAllAvailable()
+            while Store(spark, location).version == version and time.monotonic() < deadline:
+                stream.awaitTermination(1)
     finally:
         stream.stop()
     store = Store(spark, location)
     assert rows(store.read(REFUSED_FILES).drop("file_id")) == [("bad.csv", "missing_column")]
     assert rows(store.read(ingest.PRODUCT_SUMMARY)) == [("P1", 1, 2, 6)]
+
+
+def test_no_delivery_is_passed_over_for_its_name_age_or_size(spark, tmp_path, location):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    (folder / "ventas.csv").write_text(f"{HEADER}\nayer,Sur,first,1,1")
+    ingest.watch_folder(spark, str(folder), location).awaitTermination()
+
+    for name, product in {"ventas.csv": "again", "old.csv": "old", "_sur.csv": "hidden"}.items():
+        (folder / name).write_text(f"{HEADER}\nayer,Sur,{product},1,1")
+    backdate(folder / "old.csv", days=30)
+    (folder / "empty.csv").touch()
+    for _ in range(2):
+        ingest.watch_folder(spark, str(folder), location).awaitTermination()
+
+    store = Store(spark, location)
+    assert_same(store.read(SALES).select("producto"), [("first",), ("again",), ("old",)])
+    refused = store.read(REFUSED_FILES).drop("file_id")
+    assert_same(refused, [("_sur.csv", "hidden_name"), ("empty.csv", "empty")])
+    assert ingest.ingest_counts(spark, location) == CleaningCounts(3, 0, 0, 3)
+
+
+def test_a_running_stream_clears_up_only_after_itself(spark, awkward_folder, location):
+    with publishing(spark, location) as earlier_run:
+        earlier_run.replace(ingest.TOP_SALES, spark.createDataFrame([], ingest.TOP_SALES.schema))
+    with configured(spark, {runner.KEPT_VERSIONS_SETTING: "0"}):
+        feed = FEED.stream(spark, awkward_folder, bytes_per_trigger=1)
+        ingest.track_top_sales(feed, location).awaitTermination()
+    store = Store(spark, location)
+    left = [path for path in store.superseded() if "_versions" not in path]
+    assert left == earlier_run.paths(ingest.TOP_SALES)
+    assert len(store.superseded()) == 3 and store.version == 5
+    assert store.read(ingest.TOP_SALES).count() > 0
+
+
+def test_a_day_of_the_feed_reads_a_small_part_of_the_stored_table(spark, location):
+    feed, day = FEED.read(spark, data_folder("sf0.1")), F.col("received_at").cast("date")
+    earlier = clean(feed.where(day < "2025-12-15"))
+    arrivals = rows(clean(feed.where(day == "2025-12-15")))
+    # Made-up further sales on the same days, so that files are more than their dictionaries.
+    padded = spark.range(40).crossJoin(F.broadcast(earlier))
+    padded = padded.withColumn("cantidad", F.col("cantidad") + F.col("id") * 10**6)
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+
+    def measured(work):
+        before = statistics.getLong("bytesRead")
+        return work(), statistics.getLong("bytesRead") - before
+
+    # Reads that are all counted, without a read-ahead as large as these files' columns.
+    counted_reads = {
+        "parquet.hadoop.vectored.io.enabled": "false",
+        "fs.file.impl.disable.cache": "true",
+        "io.file.buffer.size": "512",
+    }
+    with publishing(spark, location) as draft, configured(spark, counted_reads):
+        stored = draft.append(SALES_BY_MONTH, padded)
+        batch = sales_frame(spark, arrivals)
+        new_sales, probed = measured(lambda: rows(unseen(draft, SALES_BY_MONTH, batch)))
+        _, scanned = measured(stored.write.format("noop").mode("append").save)
+    assert set(new_sales) == set(arrivals) - set(rows(earlier))
+    assert probed < 0.3 * scanned
