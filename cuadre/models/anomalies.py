@@ -1,6 +1,8 @@
 """Ranking sales for review by how unusual their quantity and price are."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import with_calendar
@@ -9,6 +11,8 @@ from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.scratch import materialize
 
 _MEASURES = ("cantidad", "precio")
+_FIGURES = {f"{kind}_{name}": name for kind in ("level", "spread") for name in _MEASURES}
+_CELL = ["producto", "region", "anio", "mes"]
 # The least spread assumed on the log scale, so that a fixed price doesn't make a cent an outlier.
 _MIN_SPREAD = {"cantidad": 0.2, "precio": 0.02}
 # How many sales' worth of weight the overall picture gets against a group's own.
@@ -17,6 +21,8 @@ _PRIOR_SALES = 8
 _NORMAL_IQR = 1.349
 # One sale can pull its group's level by at most this much on the log scale.
 _MAX_PULL = 0.7
+# A price of zero or less counts as this far below the usual one on the log scale.
+_NO_PRICE = math.log(10_000)
 
 
 def anomaly_scores(sales: DataFrame) -> DataFrame:
@@ -28,22 +34,29 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
     signed distances in robust standard deviations; ``anomaly_score`` is their Euclidean length.
 
     Rarely sold products borrow their usual quantity and both spreads from all products. A return
-    is judged by its size. A price of zero or less counts as one cent, and so scores very high.
+    is judged by its size. Prices of zero or less teach nothing, and score very high.
+
+    Expectations are worked out per product, region and month, and joined to the sales once.
     """
+    price = F.col("precio_unitario")
     points = materialize(with_calendar(sales).select(*SALES_COLUMNS, "anio", "mes")).withColumns(
         {
             "log_cantidad": F.log(F.greatest(F.abs(F.col("cantidad").cast("double")), F.lit(0.1))),
-            "log_precio": F.log(F.greatest(F.col("precio_unitario").cast("double"), F.lit(0.01))),
+            "log_precio": F.when(price > 0, F.log(price.cast("double"))),
         }
     )
-    placed = _with_product_levels(points)
-    for group in (["region", "mes"], ["producto", "anio", "mes"]):
-        placed = _moved_by(placed, group)
+    cells = _with_product_levels(_cells(points), points)
+    cells = _moved_by_product_month(_moved_by_region(cells))
+    placed = Lookup(cells.select(*_CELL, "sales_cantidad", *_FIGURES), _CELL, "sales_cantidad")
 
-    scores = {f"{name}_score": _residual(name) / F.col(f"spread_{name}") for name in _MEASURES}
+    scores = {
+        f"{name}_score": F.coalesce(_residual(name), F.lit(-_NO_PRICE)) / F.col(f"spread_{name}")
+        for name in _MEASURES
+    }
     expected = {f"expected_{name}": F.exp(f"level_{name}") for name in _MEASURES}
     return (
-        placed.withColumns(expected | scores)
+        placed.join(points)
+        .withColumns(expected | scores)
         .select(*SALES_COLUMNS, *expected, *scores)
         .withColumn("anomaly_score", F.hypot(*scores))
     )
@@ -54,50 +67,74 @@ def _residual(name: str) -> Column:
 
 
 def _pull(name: str) -> Column:
-    return F.least(F.greatest(_residual(name), F.lit(-_MAX_PULL)), F.lit(_MAX_PULL))
+    return F.least(F.greatest(F.zeroifnull(_residual(name)), F.lit(-_MAX_PULL)), F.lit(_MAX_PULL))
 
 
-def _with_product_levels(points: DataFrame) -> DataFrame:
-    """Add each measure's ``level_`` and ``spread_`` for the sale's product."""
-    figures = {}
+def _cells(points: DataFrame) -> DataFrame:
+    """Per cell and measure its ``sales_``, and as ``log_`` their mean without the two extremes."""
+    figures = []
     for name in _MEASURES:
-        quartiles = F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75], 200)
-        figures[f"level_{name}"] = quartiles[1]
-        figures[f"spread_{name}"] = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
-    products = Lookup(
-        points.groupBy("producto").agg(
-            F.count("*").alias("sales"), *(value.alias(name) for name, value in figures.items())
-        ),
-        ["producto"],
-        "sales",
-    )
+        value = F.col(f"log_{name}")
+        count = F.count(value)
+        trimmed = (F.sum(value) - F.min(value) - F.max(value)) / (count - 2)
+        typical = F.when(count > 2, trimmed).otherwise(F.avg(value))
+        figures += [count.alias(f"sales_{name}"), typical.alias(f"log_{name}")]
+    return points.groupBy(*_CELL).agg(*figures)
 
-    own_sales = F.col("sales")
-    borrowed = ["level_cantidad", "spread_cantidad", "spread_precio"]
-    means = (F.sum(own_sales * F.col(name)) / F.sum(own_sales) for name in borrowed)
-    overall = products.facts.agg(*means)
+
+def _with_product_levels(cells: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each measure's ``level_`` and ``spread_`` for the cell's product."""
+    figures = {"sales": F.count("*"), "priced": F.count("log_precio")}
+    for name in _MEASURES:
+        # Just past one half lies the upper of two middle values.
+        quantiles = F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.5 + 1e-9, 0.75], 200)
+        figures[f"level_{name}"] = (quantiles[1] + quantiles[2]) / 2
+        figures[f"spread_{name}"] = (quantiles[3] - quantiles[0]) / _NORMAL_IQR
+    named = (value.alias(name) for name, value in figures.items())
+    products = Lookup(points.groupBy("producto").agg(*named), ["producto"], "sales")
+
+    evidence = {"cantidad": F.col("sales"), "precio": F.col("priced")}
+    weights = {figure: evidence[name] for figure, name in _FIGURES.items()}
+    means = (F.try_divide(F.sum(own * F.col(name)), F.sum(own)) for name, own in weights.items())
+    overall = dict(zip(weights, products.facts.agg(*means).fillna(0).first(), strict=True))
     blended = {
-        name: (own_sales * F.col(name) + _PRIOR_SALES * (mean or 0.0)) / (own_sales + _PRIOR_SALES)
-        for name, mean in zip(borrowed, overall.first(), strict=True)
+        name: (own * F.zeroifnull(name) + _PRIOR_SALES * overall[name]) / (own + _PRIOR_SALES)
+        for name, own in weights.items()
     }
+    blended["level_precio"] = F.coalesce("level_precio", F.lit(overall["level_precio"]))
     for name, least in _MIN_SPREAD.items():
         blended[f"spread_{name}"] = F.greatest(blended[f"spread_{name}"], F.lit(least))
-    return products.join_for_reuse(points).withColumns(blended).drop("sales")
+    return materialize(products.join(cells).withColumns(blended).drop("sales", "priced"))
 
 
-def _moved_by(points: DataFrame, group: list[str]) -> DataFrame:
-    """Move each sale's levels by the mean residual of the other sales of its group."""
-    sums = (F.sum(_pull(name)).alias(f"pull_{name}") for name in _MEASURES)
-    groups = points.groupBy(*group).agg(F.count("*").alias("sales"), *sums)
+def _group_sums() -> dict[str, Column]:
+    sums = {}
+    for name in _MEASURES:
+        sums[f"group_sales_{name}"] = F.sum(f"sales_{name}")
+        sums[f"group_pull_{name}"] = F.sum(F.col(f"sales_{name}") * _pull(name))
+    return sums
+
+
+def _moved_by_region(cells: DataFrame) -> DataFrame:
+    group = ["region", "mes"]
+    sums = cells.groupBy(group).agg(*(value.alias(name) for name, value in _group_sums().items()))
+    return _moved(Lookup(sums, group).join(cells))
+
+
+def _moved_by_product_month(cells: DataFrame) -> DataFrame:
+    # A window holds one cell per region.
+    group = Window.partitionBy("producto", "anio", "mes")
+    return _moved(cells.withColumns({name: x.over(group) for name, x in _group_sums().items()}))
+
+
+def _moved(cells: DataFrame) -> DataFrame:
+    """Move each cell's levels by the mean residual of its group, less one of its own sales."""
 
     def moved(name: str) -> Column:
+        sales = F.col(f"group_sales_{name}")
         # Dividing by one more than the number of other sales keeps a small group's mean modest.
-        mean_of_others = (F.col(f"pull_{name}") - _pull(name)) / F.col("sales")
+        mean_of_others = F.when(sales > 2, (F.col(f"group_pull_{name}") - _pull(name)) / sales)
         return F.col(f"level_{name}") + F.zeroifnull(mean_of_others)
 
-    return (
-        Lookup(groups.where(F.col("sales") > 2), group, "sales")
-        .join_for_reuse(points)
-        .withColumns({f"level_{name}": moved(name) for name in _MEASURES})
-        .select(*points.columns)
-    )
+    levels = {f"level_{name}": moved(name) for name in _MEASURES}
+    return cells.withColumns(levels).drop(*_group_sums())

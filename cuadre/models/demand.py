@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from cuadre.functions.dates import dated, month_number, month_number_of
 from cuadre.sources.scratch import materialize
 
-_HISTORY = 36
 _HORIZON = 3
+# The latest months are always part of a history, even if nothing at all was sold in them.
+_RECENT_MONTHS = 24
+# A month's weight halves with every four years of age, so a placeholder date in 1970 has none left.
+_HALF_LIFE_MONTHS = 48
+# The weight of sales from which a product counts as launched.
+_LAUNCH_WEIGHT = 0.01
 
 # How much a past month says about the same calendar month, an adjacent one, and any other.
 _SEASON_WEIGHTS = (1.0, 0.5, 0.02)
@@ -123,7 +128,7 @@ def _outlook(sales: DataFrame, planning_date: date, **figures: Column) -> DataFr
     month = F.col("month")
     monthly = materialize(
         _months_from(sales, planning_date)
-        .where(month.between(-_HISTORY, _HORIZON - 1))
+        .where(month < _HORIZON)
         .groupBy("producto", month)
         .agg(
             F.count("*").alias("sales"),
@@ -131,19 +136,17 @@ def _outlook(sales: DataFrame, planning_date: date, **figures: Column) -> DataFr
             F.max("sale_day").alias("last_day"),
         )
     )
-    # One total per month of history. Past months are negative, so they index from the end.
-    market = np.zeros(_HISTORY)
-    for past_month, count in monthly.where(month < 0).groupBy(month).sum("sales").collect():
-        market[past_month] = count
+    # One total per month in which anything was sold, however long ago.
+    totals = dict.fromkeys(range(-_RECENT_MONTHS, 0), 0)
+    totals.update(monthly.where(month < 0).groupBy(month).sum("sales").collect())
+    past, market = np.array(sorted(totals.items())).T
 
     @F.pandas_udf("sales array<double>, silence double")
     def project(histories: pd.Series) -> pd.DataFrame:
-        expected, silence = _project(np.nan_to_num(np.stack(histories.to_numpy())), market)
+        expected, silence = _project(np.nan_to_num(np.stack(histories.to_numpy())), past, market)
         return pd.DataFrame({"sales": list(expected), "silence": silence})
 
-    history = F.transform(
-        F.sequence(F.lit(-_HISTORY), F.lit(-1)), lambda past: F.try_element_at("by_month", past)
-    )
+    history = F.transform(F.lit(past.tolist()), lambda one: F.try_element_at("by_month", one))
     by_month = F.map_from_entries(F.collect_list(F.struct(month, F.col("sales").cast("double"))))
     return (
         monthly.groupBy("producto")
@@ -152,24 +155,27 @@ def _outlook(sales: DataFrame, planning_date: date, **figures: Column) -> DataFr
     )
 
 
-def _project(history: np.ndarray, market: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _project(
+    history: np.ndarray, past: np.ndarray, market: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each product's expected sales in the coming months, and its chance of having none.
 
-    ``history`` holds a row of monthly sale counts per product, and ``market`` those of all
-    products. A product sells a share of the market that depends on the time of year, estimated
-    from the similar months of its own life. It may also have been withdrawn since its last sale:
-    the more sales it should have had since, the likelier that is. So a seasonal product is not
-    written off for being quiet out of season.
+    ``history`` holds a row of sale counts per product for the months ``past``, and ``market``
+    those of all products. A product sells a share of the market that depends on the time of year,
+    estimated from the similar months of its own life, older ones counting less. It may also have
+    been withdrawn since its last sale: the more sales it should have had since, the likelier that
+    is. So a seasonal product is not written off for being quiet out of season.
     """
-    past, months = np.arange(_HISTORY), np.arange(_HISTORY + _HORIZON)
+    months, weights = np.append(past, np.arange(_HORIZON)), 0.5 ** (-past / _HALF_LIFE_MONTHS)
     distance = np.abs((past[:, None] - months + 6) % 12 - 6)
-    likeness = np.array(_SEASON_WEIGHTS)[np.minimum(distance, 2)]
+    likeness = np.array(_SEASON_WEIGHTS)[np.minimum(distance, 2)] * weights[:, None]
     volume = np.concatenate([market, _market_ahead(market)])
 
     sales = np.maximum(history.sum(axis=1, keepdims=True), 1)
-    launched = history.cumsum(axis=1) > 0
+    launched = (history * weights).cumsum(axis=1) > _LAUNCH_WEIGHT
     quiet = history[:, ::-1].cumsum(axis=1)[:, ::-1] == 0
-    prior = _PRIOR_MONTHS * likeness.mean() * _typical(market) / sales
+    recent = slice(-_RECENT_MONTHS, None)
+    prior = _PRIOR_MONTHS * likeness[recent].mean() * _typical(market[recent]) / sales
 
     def expected(selling: np.ndarray) -> np.ndarray:
         return volume * (history @ likeness) / ((selling * market) @ likeness + prior)
@@ -178,9 +184,9 @@ def _project(history: np.ndarray, market: np.ndarray) -> tuple[np.ndarray, np.nd
         shape = 1 / (1 / sales + 1 / _RATE_SHAPE)
         return (1 + mean / shape) ** -shape
 
-    missed = (expected(launched & ~quiet)[:, :_HISTORY] * quiet)[:, ::-1].cumsum(axis=1)[:, ::-1]
+    missed = (expected(launched & ~quiet)[:, :-_HORIZON] * quiet)[:, ::-1].cumsum(axis=1)[:, ::-1]
     on_offer = 1 / (1 + _WITHDRAWAL * (quiet / chance_of_none(missed)).sum(axis=1, keepdims=True))
-    ahead = expected(launched)[:, _HISTORY:]
+    ahead = expected(launched)[:, -_HORIZON:]
     sells = on_offer * (1 - _WITHDRAWAL) * (1 - chance_of_none(ahead.sum(axis=1, keepdims=True)))
     return on_offer * ahead, 1 - sells[:, 0]
 

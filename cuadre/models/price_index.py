@@ -19,6 +19,8 @@ from cuadre.sources.scratch import materialize
 
 _SCHEMA = "anio int, mes int, products bigint, price_index double"
 _TOLERANCE = 1e-13
+# Without rounding errors, conjugate gradients would need one step per unknown.
+_STEPS_PER_UNKNOWN = 20
 
 _Operator = Callable[[np.ndarray], np.ndarray]
 
@@ -122,10 +124,12 @@ def _conjugate_gradient(apply: _Operator, target: np.ndarray, scale: np.ndarray)
     direction = residual / scale
     size = residual @ direction
     goal = size * _TOLERANCE**2
-    while size > goal:
+    for _ in range(_STEPS_PER_UNKNOWN * len(target) + 1):
+        if size <= goal:
+            return solution
         image = apply(direction)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         size, earlier_size = residual @ (residual / scale), size
         direction = residual / scale + size / earlier_size * direction
-    return solution
+    raise ArithmeticError("the price index doesn't converge")

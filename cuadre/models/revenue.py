@@ -1,6 +1,7 @@
 """Forecasting each region's daily revenue."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -12,39 +13,54 @@ from cuadre.functions.money import amount, total
 from cuadre.schema import REGIONS
 from cuadre.sources.scratch import materialize_measuring
 
-_HISTORY_DAYS = 3 * 365
-_MIN_TRAINING_DAYS = 120
+# A day's weight halves with every two years of age, so a placeholder date in 1970 has none left.
+_HALF_LIFE_DAYS = 730
+# Region and weekday are believed at once; month and trend only as the days behind them add up.
+_WEAK_PRIOR, _STRONG_PRIOR = 0.01, 1.0
+# A region is closed on a weekday on which it sells less than this share as often as on its best.
+_OPEN_SHARE = 0.25
+_LONGEST_HOLIDAY = 3
 
 
 def forecast_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per official region and day of a span: ``actual``, a flat ``baseline`` and a ``forecast``.
 
-    The forecast sees only the three years before the span. A regression explains the logarithm of
-    a day's revenue by region, trend, weekday and month; days without revenue are left out, so an
-    outage doesn't drag its month down. Dates on which no region sold in any earlier year are
-    holidays and get 0. With too little history the forecast is the baseline, last year's mean.
+    The forecast sees all days before the span, older ones with less weight. A ridge regression
+    explains the logarithm of a day's revenue by region, weekday, month and trend; days without
+    revenue are left out, so an outage doesn't drag its month down. Holidays and weekdays on which
+    a region is closed get 0. The fewer days a region has, the nearer its forecast stays to the
+    baseline, which is last year's mean.
     """
     day, actual = F.col("sale_day"), F.col("actual")
     is_past = day < first_day
     is_example = is_past & (actual > 0)
-    daily, examples = materialize_measuring(
-        _daily_revenue(sales, first_day - timedelta(_HISTORY_DAYS), last_day),
-        F.count_if(is_example),
+    daily, selling_days = materialize_measuring(
+        _daily_revenue(sales, first_day, last_day),
+        F.collect_set(F.when(is_example, F.unix_date(day))),
     )
-    daily = daily.withColumn("features", _features(first_day))
+    selling_days = sorted(date(1970, 1, 1) + timedelta(number) for number in selling_days)
 
-    last_year = F.when(is_past & (day >= first_day - timedelta(365)), actual)
-    baseline = F.sum(last_year).over(Window.partitionBy("region")).cast("double") / 365
-    scored = daily.withColumn("baseline", baseline)
+    region = Window.partitionBy("region")
+    last_year = F.when(is_past & (day >= first_day - timedelta(365)), actual).otherwise(0)
+    scored = daily.withColumn("baseline", F.sum(last_year).over(region).cast("double") / 365)
     forecast = F.greatest("baseline", F.lit(0.0))
-    if examples >= _MIN_TRAINING_DAYS:
-        training = daily.where(is_example).withColumn("label", F.log(actual))
-        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(scored)
-        same_date = Window.partitionBy(F.month(day), F.dayofmonth(day))
-        was_trading = day > F.min(F.when(is_example, day)).over(Window.partitionBy("region"))
-        scored = scored.withColumn("observed", is_past & was_trading)
-        is_holiday = F.bool_or("observed").over(same_date) & ~F.bool_or(is_example).over(same_date)
-        forecast = F.when(is_holiday | (F.col("baseline") <= 0), 0.0).otherwise(F.exp("prediction"))
+    if selling_days:
+        age = F.datediff(F.lit(selling_days[-1]), day)
+        inputs = {
+            "features": _features(age),
+            "weight": F.when(is_example, F.pow(0.5, age / _HALF_LIFE_DAYS)).otherwise(0),
+        }
+        training = daily.where(is_example).withColumns(inputs | {"label": F.log(actual)})
+        scored = _predicted(training, scored.withColumns(inputs)).withColumn(
+            "trading", F.sum("weight").over(Window.partitionBy("region", F.weekday(day)))
+        )
+        is_closed = (
+            (F.col("trading") < _OPEN_SHARE * F.max("trading").over(region))
+            | F.date_format(day, "MM-dd").isin(_holidays(selling_days))
+            | (F.col("baseline") <= 0)
+        )
+        trust = 1 - 1 / F.greatest(F.count_if(is_example).over(region), F.lit(1)) ** 2
+        forecast += trust * (F.when(is_closed, 0.0).otherwise(F.exp("prediction")) - forecast)
     return (
         scored.withColumn("forecast", F.round(forecast, 2))
         .where(~is_past)
@@ -53,7 +69,7 @@ def forecast_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataF
 
 
 def _daily_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per official region and calendar day, with 0 where nothing was sold."""
+    """A row per official region and day with sales, and for every day from ``first_day`` on."""
     calendar = (
         sales.sparkSession.range(0, 1, numPartitions=1)
         .select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("sale_day"))
@@ -61,19 +77,44 @@ def _daily_revenue(sales: DataFrame, first_day: date, last_day: date) -> DataFra
     )
     return (
         dated(sales.where(F.col("region").isin(*REGIONS)))
-        .where(F.col("sale_day").between(first_day, last_day))
+        .where(F.col("sale_day") <= last_day)
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("region", "sale_day")
         .agg(total(amount()).alias("actual"))
     )
 
 
-def _features(origin: date) -> Column:
+def _features(age: Column) -> Column:
+    """Scaled so that one penalty for all of them gives each its own prior, in days of evidence."""
     day = F.col("sale_day")
-    indicators = [
-        *(F.col("region") == region for region in REGIONS),
-        *(F.weekday(day) == weekday for weekday in range(7)),
-        *(F.month(day) == month for month in range(1, 13)),
-    ]
-    years = F.datediff(day, F.lit(origin)) / 365
-    return array_to_vector(F.array(years, *(flag.cast("double") for flag in indicators)))
+    by_prior = {
+        _WEAK_PRIOR: [
+            *(F.col("region") == region for region in REGIONS),
+            *(F.weekday(day) == weekday for weekday in range(7)),
+        ],
+        _STRONG_PRIOR: [age / 365, *(F.month(day) == month for month in range(1, 13))],
+    }
+    scaled = (x.cast("double") / prior**0.5 for prior, columns in by_prior.items() for x in columns)
+    return array_to_vector(F.array(*scaled))
+
+
+def _predicted(training: DataFrame, days: DataFrame) -> DataFrame:
+    # MLlib averages the loss over the weights, and divides the penalty by the label's deviation.
+    weight, deviation = training.agg(F.sum("weight"), F.stddev_pop("label")).first()
+    regression = LinearRegression(
+        solver="normal", weightCol="weight", standardization=False, regParam=deviation / weight
+    )
+    return regression.fit(training).transform(days)
+
+
+def _holidays(selling_days: list[date]) -> list[str]:
+    """The dates that never saw a sale, though some year traded just before and after them."""
+    weekdays = {day.weekday() for day in selling_days}
+    pauses = (
+        before + timedelta(step)
+        for before, after in pairwise(selling_days)
+        if (after - before).days <= _LONGEST_HOLIDAY + 1
+        for step in range(1, (after - before).days)
+    )
+    skipped = {f"{day:%m-%d}" for day in pauses if day.weekday() in weekdays}
+    return sorted(skipped - {f"{day:%m-%d}" for day in selling_days})

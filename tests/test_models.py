@@ -16,6 +16,7 @@ from cuadre.models.price_index import monthly_price_index
 from cuadre.models.queries import HELD_OUT_FROM
 from cuadre.models.revenue import forecast_revenue
 from cuadre.models.segments import seasonal_segments
+from cuadre.schema import REGIONS
 from cuadre.sources.inputs import read_clean_sales
 from tests.support import assert_same, data_folder, exact, rows, sale, sales_frame
 
@@ -93,6 +94,30 @@ def test_a_short_history_gives_plain_forecasts(spark):
     assert all(0 < row[-1] < 73 for row in rows(demand.forecast_demand(sales, HELD_OUT_FROM)))
 
 
+@pytest.mark.parametrize("history_days", [28, 6 * 365])
+def test_revenue_is_learned_from_a_short_or_long_history(spark, history_days):
+    days = [HELD_OUT_FROM + timedelta(n) for n in range(-history_days, 92)]
+    sales = [
+        sale(str(day), region, cantidad=[9, 5, 5, 6, 12, 20][day.weekday()] * size)
+        for day in days
+        for size, region in enumerate(REGIONS, 1)
+        if day.weekday() < 6
+    ]
+    frame = sales_frame(spark, [*sales, sale("1970-01-01", precio="0.01")])
+    assert error_against_baseline(rows(forecast_revenue(frame, HELD_OUT_FROM, days[-1]))) < 0.05
+
+
+def test_old_months_count_but_a_placeholder_date_does_not(spark):
+    def forecast(*old_sales):
+        months = [f"{year}-{month:02}-01" for year in range(2019, 2026) for month in range(1, 13)]
+        steady = [sale(month, producto=name) for month in months for name in "ABCDEFGH"]
+        result = demand.forecast_demand(sales_frame(spark, [*steady, *old_sales]), HELD_OUT_FROM)
+        return rows(result.where("producto = 'A' AND mes = 12"))[0][-1]
+
+    assert forecast(sale("1970-01-01", producto="A")) == pytest.approx(1, rel=0.02)
+    assert forecast(*(sale("2020-12-05", producto="A", precio=n) for n in range(6))) > 1.15
+
+
 def price_index_by_least_squares(observations):
     table = pd.DataFrame(observations, columns=["producto", "anio", "mes", "log_price"])
     counts = table.groupby(["anio", "mes"]).size()
@@ -210,3 +235,15 @@ def test_every_sale_gets_a_finite_score(spark, awkward_folder):
     scores = rows(queries.sale_anomaly_scores(spark, awkward_folder))
     assert_same([row[:5] for row in scores], rows(read_clean_sales(spark, awkward_folder)))
     assert np.isfinite(np.array([row[5:] for row in scores], dtype=float)).all()
+
+
+def test_prices_of_zero_or_less_outrank_all_valid_sales(spark):
+    price_lists = [[-40], [0], [10], [10, 0], [10, 30], [10, 0, -1], [10, 11, 0], [0.01, 0]]
+    sales = [
+        sale(producto=f"P{n}", precio=str(price))
+        for n, prices in enumerate(price_lists)
+        for price in prices
+    ]
+    ranked = rows(anomaly_scores(sales_frame(spark, sales)).orderBy("anomaly_score"))
+    is_faulty = [row[4] <= 0 for row in ranked]
+    assert is_faulty == sorted(is_faulty) and len(ranked) == len(sales)
