@@ -12,43 +12,31 @@ class Timeline:
     """Versions with one row per ``key`` and ``valid_from`` date, prepared for as-of joins.
 
     A range join compares a row with every version of its key. To bound that, only a key's most
-    recent versions are found by the key alone. Older ones are filed under each month they cover,
-    and a month holds at most 31. So a row meets at most 63 versions, however long the history.
+    recent versions are filed under the key alone. Older ones are filed under each month they cover,
+    and a month holds at most 31. The few keys that have older ones are listed with the day on which
+    their recent ones begin. So one join serves every row, which meets at most 32 versions.
     """
 
     def __init__(self, versions: DataFrame, key: str):
         self._values = [name for name in versions.columns if name != key]
         newest_first = Window.partitionBy(key).orderBy(F.desc("valid_from"))
-        periods = versions.withColumns(
-            {
-                "last_day": F.date_sub(F.lag("valid_from").over(newest_first), 1),
-                "is_recent": F.row_number().over(newest_first) <= _RECENT_VERSIONS,
-            }
+        covered = F.sequence(_month("valid_from"), _month("_last_day"))
+        filed = (
+            versions.withColumn("_last_day", F.date_sub(F.lag("valid_from").over(newest_first), 1))
+            .withColumn("_is_older", F.row_number().over(newest_first) > _RECENT_VERSIONS)
+            .withColumn("_month", F.explode_outer(F.when(F.col("_is_older"), covered)))
         )
-
-        def prefixed(prefix: str) -> list[Column]:
-            return [F.col(name).alias(f"{prefix}{name}") for name in [*self._values, "last_day"]]
-
-        months = F.explode(F.sequence(_month("valid_from"), _month("last_day"))).alias("_month")
-        recent = periods.where("is_recent").select(key, *prefixed("_recent_"))
-        older = periods.where("NOT is_recent").select(key, months, *prefixed("_older_"))
-        self._lookups = {
-            "_recent_": Lookup(recent, [key]),
-            "_older_": Lookup(older, [key, "_month"]),
-        }
+        self._versions = Lookup(filed.drop("_is_older"), [key, "_month"])
+        older = self._versions.facts.where(F.isnotnull("_month")).groupBy(key)
+        self._long_histories = Lookup(older.agg(F.max("_last_day").alias("_older_until")), [key])
 
     def join(self, rows: DataFrame, day: str) -> DataFrame:
         """Every row once, with the columns of the version in force on its day, or nulls."""
-        joined = rows.withColumn("_month", _month(day))
-        for prefix, lookup in self._lookups.items():
-            last_day = F.coalesce(f"{prefix}last_day", day)
-            in_force = F.col(day).between(F.col(f"{prefix}valid_from"), last_day)
-            joined = lookup.join(joined, "left", in_force)
-        found = (
-            F.coalesce(*(f"{prefix}{name}" for prefix in self._lookups)).alias(name)
-            for name in self._values
+        filed = self._long_histories.join_for_reuse(rows).withColumn(
+            "_month", F.when(F.col(day) <= F.col("_older_until"), _month(day))
         )
-        return joined.select(*rows.columns, *found)
+        in_force = F.col(day).between(F.col("valid_from"), F.coalesce("_last_day", day))
+        return self._versions.join(filed, "left", in_force).select(*rows.columns, *self._values)
 
 
 def _month(day: str) -> Column:

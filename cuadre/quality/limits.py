@@ -66,12 +66,12 @@ def far_from_median(raw: DataFrame, factor: int = 3, min_sales: int = 5) -> Data
     priced = drop_nulls(select_columns(raw)).where(price > 0)
     middle = middle_values(clean(priced), ["producto"], price).where(F.col("rows") >= min_sales)
     median_price = ((F.col("lower") + F.col("upper")) / 2).cast("decimal(19,5)")
-    medians = middle.select("producto", "rows", median_price.alias("median_price"))
+    medians = middle.select("producto", median_price.alias("median_price"))
 
     median = F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = Lookup(medians, ["producto"], "rows").join(priced).withColumn("direction", direction)
-    return compared.where(F.isnotnull("direction")).drop("rows").distinct()
+    compared = Lookup(medians, ["producto"]).join(priced).withColumn("direction", direction)
+    return compared.where(F.isnotnull("direction")).distinct()
 
 
 def faulty_limits(limits: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.errors import SuspectInputError
-from cuadre.functions.dates import dated, sale_day
+from cuadre.functions.dates import dated, with_calendar
 from cuadre.functions.money import amount, revenue
 from cuadre.functions.rows import fingerprint
 from cuadre.operators.cleaning import drop_nulls
 from cuadre.reports.summaries import REGION_MONTH, in_cents
-from cuadre.schema import MONEY_TYPE, REGIONS, SALES_COLUMNS, TEXT_COLUMNS
+from cuadre.schema import MONEY_TYPE, NUMBER_COLUMNS, REGIONS, SALES_COLUMNS, TEXT_COLUMNS
 from cuadre.sources.literals import literal_frame
 
 _STEPS_PER_MASK = 62
@@ -85,28 +85,41 @@ def changed_sales(snapshots: DataFrame) -> DataFrame:
 def revenue_movements(snapshots: DataFrame) -> DataFrame:
     """Per morning and region, the change in revenue since the last snapshot, split by ``movement``.
 
-    Sales have no id, so where one date text, region and product both lost and gained rows, they
-    count as ``corrected``. Other lost rows are ``withdrawn``. Other gained rows are ``late`` if
-    their day was over before the last snapshot was taken, and otherwise ``new``.
+    A gained sale that an earlier snapshot had is ``restored``, and a lost one has ``rolled_off`` if
+    nothing is left of its month. Sales have no id, so the other lost and gained rows of one date
+    text, region and product are paired one to one, by quantity and price, as ``corrected``. What
+    stays unpaired is ``withdrawn`` if lost, ``late`` if its day was over before the last snapshot
+    was taken, and otherwise ``new``.
     """
     is_added = F.col("is_there")
-    movement = (
-        F.when(F.col("added_sales") == 0, "withdrawn")
-        .when(F.col("removed_sales") > 0, "corrected")
-        .when(sale_day() < F.col("previous_date"), "late")
-        .otherwise("new")
+    # One row per morning and month, so the calendar bounds this broadcast.
+    months = dated(drop_nulls(snapshots)).groupBy("snapshot_date", "anio", "mes").count()
+    has_changed_before = F.lag("number").over(Window.partitionBy(*SALES_COLUMNS).orderBy("number"))
+    cause = F.when(is_added & has_changed_before.isNotNull(), "restored").when(
+        F.isnotnull("anio") & F.isnull("count"), "rolled_off"
+    )
+    alike = ["snapshot_date", *TEXT_COLUMNS, "cause"]
+    pairs = F.least(*(F.count_if(x).over(Window.partitionBy(alike)) for x in (is_added, ~is_added)))
+    place = F.row_number().over(Window.partitionBy(*alike, is_added).orderBy(*NUMBER_COLUMNS))
+    movement = F.coalesce(
+        "cause",
+        F.when(place <= pairs, "corrected")
+        .when(~is_added, "withdrawn")
+        .when(F.col("sale_day") < F.col("previous_date"), "late")
+        .otherwise("new"),
     )
-    figures = {
-        "added_sales": F.count_if(is_added),
-        "removed_sales": F.count_if(~is_added),
-        "revenue_change": F.sum(F.when(is_added, amount()).otherwise(-amount())),
-    }
     return (
-        _changes(snapshots)
-        .groupBy("snapshot_date", "previous_date", *TEXT_COLUMNS)
-        .agg(*(value.alias(name) for name, value in figures.items()))
-        .groupBy("snapshot_date", "region", movement.alias("movement"))
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        with_calendar(_changes(snapshots))
+        .repartition(*TEXT_COLUMNS)
+        .join(F.broadcast(months), ["snapshot_date", "anio", "mes"], "left")
+        .withColumn("cause", cause)
+        .withColumn("movement", movement)
+        .groupBy("snapshot_date", "region", "movement")
+        .agg(
+            F.count_if(is_added).alias("added_sales"),
+            F.count_if(~is_added).alias("removed_sales"),
+            F.sum(F.when(is_added, amount()).otherwise(-amount())).alias("revenue_change"),
+        )
     )
 
 

@@ -2,11 +2,15 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from cuadre.catalog import ready_made_queries
 from cuadre.operators.cleaning import clean_counting
+from cuadre.operators.lookup import Lookup
+from cuadre.quality.limits import check_limits, far_from_median, limits_timeline
 from cuadre.session import configured
-from tests.support import AS_IF_LARGE, data_folder, sale, sales_frame
+from cuadre.sources.inputs import PRODUCT_LIMITS, RAW_SALES
+from tests.support import AS_IF_LARGE, data_folder, rows, sale, sales_frame
 
 QUERIES = ready_made_queries()
 
@@ -73,3 +77,41 @@ def test_a_retried_task_is_counted_once(spark, location):
     sales.mapInArrow(fail_first_attempt, sales.schema).write.parquet(location)
     assert counters.get == {"loaded": 3, "duplicates": 1, "null_rows": 1, "clean": 1}
     assert spark.read.parquet(location).count() == 1
+
+
+@pytest.fixture
+def joins(monkeypatch):
+    """The rows that go into each lookup, and those that come out."""
+    seen, join = [], Lookup.join
+
+    def noting(lookup, given, *arguments):
+        seen.append((given, join(lookup, given, *arguments)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(Lookup, "join", noting)
+    return seen
+
+
+def test_copies_within_one_product_are_spread_when_prices_are_compared(spark, joins):
+    number = F.when(F.col("id") % 3 == 0, F.col("id") % 5 * 1000).otherwise(F.col("id"))
+    raw = spark.range(0, 120_000, 1, 40).select(
+        *(F.lit(text).alias(name) for name, text in {"fecha": "ayer", "region": "Sur"}.items()),
+        (number % 1000).cast("string").alias("producto"),
+        number.alias("cantidad"),
+        F.lit(10).cast("decimal(18,4)").alias("precio_unitario"),
+    )
+    with configured(spark, AS_IF_LARGE):
+        far_from_median(raw)
+        _, compared = joins[-1]
+        per_task = [count for _, count in rows(compared.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 120_000 and max(per_task) < 1.6 * 120_000 / 8
+
+
+def test_sales_meet_large_limits_in_one_join_that_runs_once(spark, joins):
+    folder = data_folder("sf0.001")
+    with configured(spark, AS_IF_LARGE):
+        timeline = limits_timeline(PRODUCT_LIMITS.read(spark, folder))
+        verdicts = check_limits(RAW_SALES.read(spark, folder), timeline)
+        frames = [verdicts, *(given for given, _ in joins)]
+        plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in frames]
+    assert [plan.count("<=> _fact_producto") for plan in plans] == [1, 0, 0]

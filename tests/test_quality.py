@@ -9,7 +9,7 @@ from itertools import combinations, pairwise
 from os.path import commonprefix
 
 from cuadre.quality import queries
-from cuadre.quality.snapshots import changed_sales
+from cuadre.quality.snapshots import changed_sales, revenue_movements
 from cuadre.quality.spellings import name_clusters
 from cuadre.quality.twins import twin_sales
 from cuadre.session import configured
@@ -96,3 +96,27 @@ def test_differences_over_more_mornings_than_a_mask_has_bits(spark):
         ]
         given = [(morning, *line) for morning, lines in held.items() for line in lines]
         assert_same(changed_sales(literal_frame(spark, given, SNAPSHOTS.schema)), expected)
+
+
+def test_each_movement_of_revenue_is_told_apart(spark):
+    old, lost, cancelled = sale("2024-12-31"), sale(producto="lost"), sale(producto="cancelled")
+    mistyped, corrected, late = (sale(cantidad=n) for n in (20, 2, 3))
+    new = sale("2025-01-21", cantidad=5)
+    inputs = {
+        20: [old, lost, cancelled, mistyped],
+        21: [corrected, late],
+        22: [corrected, late, lost, new],
+    }
+    stamped = [(date(2025, 1, day), *row) for day, sales in inputs.items() for row in sales]
+    expected = [
+        (21, "rolled_off", 0, 1, -10),
+        (21, "withdrawn", 0, 2, -20),
+        (21, "corrected", 1, 1, -180),
+        (21, "late", 1, 0, 30),
+        (22, "restored", 1, 0, 10),
+        (22, "new", 1, 0, 50),
+    ]
+    assert_same(
+        revenue_movements(literal_frame(spark, stamped, SNAPSHOTS.schema)),
+        [(date(2025, 1, day), "Sur", *figures) for day, *figures in expected],
+    )
