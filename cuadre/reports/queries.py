@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.dates import with_calendar
 from cuadre.functions.money import to_cents
-from cuadre.reports import products, regions, sampling, sketches, summaries, trends
+from cuadre.reports import products, regions, returns, sampling, sketches, summaries, trends
 from cuadre.sources.inputs import RAW_SALES, read_clean_sales
 from cuadre.sources.scratch import scratch_location
 
@@ -134,3 +134,8 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of 30 sales from every region and month."""
     return sampling.stratified_sample(read_clean_sales(spark, data_dir))
+
+
+def returns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units matched to the latest sales that they can undo, and those that find none."""
+    return returns.match_returns(read_clean_sales(spark, data_dir))
