@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,10 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters and closing punctuation, which those steps only lower-case and part.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+# Latin-1 letters, which those steps only put in lower case.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Punctuation that can't be the end of a special token.
+_CLOSING_MARKS = punctuation.replace(">", "")
 
 
 @dataclass(frozen=True)
@@ -110,9 +112,11 @@ class _Encoder:
         self._dtype = _id_type(self.size)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text) for text in texts.to_numpy(zero_copy_only=False)]
-        ids = np.fromiter(chain.from_iterable(encoded), self._dtype)
-        return ids, bounds_of(np.fromiter(map(len, encoded), np.int64))
+        ids, bounds = [], [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            ids += self._ids(text)
+            bounds.append(len(ids))
+        return np.array(ids, self._dtype), np.array(bounds)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -139,7 +143,10 @@ class _WordEncoder(_Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids, word_bounds = flat(self._look_up(words.dictionary).take(words.indices), self._dtype)
+        parts, first_parts = _without_closing_marks(words.dictionary)
+        part_ids, part_bounds = flat(self._look_up(parts), self._dtype)
+        word_ids = binary_column(part_ids, part_bounds[first_parts])
+        ids, word_bounds = flat(word_ids.take(words.indices), self._dtype)
         return ids, word_bounds[bounds_of(split.value_lengths().to_numpy())]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
@@ -147,25 +154,22 @@ class _WordEncoder(_Encoder):
         slots = hash_spans(data, bounds[:-1], bounds[1:]) >> (64 - self._SLOT_BITS)
         entries = self._entries[slots]
         is_new = pc.not_equal(self._words.take(entries), words.cast(pa.binary()))
-        new_words = words.filter(is_new)
-        new_ids = binary_column(*super().encode(new_words))
-        ids = pc.replace_with_mask(self._word_ids.take(entries), is_new, new_ids)
-        if self._words.has_room(new_words) and self._word_ids.has_room(new_ids):
+        new = words.filter(is_new).dictionary_encode()
+        new_ids = binary_column(*super().encode(new.dictionary))
+        ids = pc.replace_with_mask(self._word_ids.take(entries), is_new, new_ids.take(new.indices))
+        if self._words.has_room(new.dictionary) and self._word_ids.has_room(new_ids):
             new_slots = slots[is_new.to_numpy(zero_copy_only=False)]
-            self._entries[new_slots] = self._words.append(new_words)
+            self._entries[new_slots] = self._words.append(new.dictionary)[new.indices]
             self._word_ids.append(new_ids)
         else:
             self._forget()
         return ids
 
     def _ids(self, text: str) -> list[int]:
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
+        if not _PLAIN_WORD.fullmatch(text):
             return super()._ids(text)
-        letters, marks = plain[1].lower(), plain[2]
-        if not letters.isascii():
-            letters = letters.translate(self._byte_spelling)
-        tokens = self._merge(letters) + self._merge(marks) if marks else self._merge(letters)
-        return [token.id for token in tokens]
+        spelled = text.lower() if text.isascii() else text.lower().translate(self._byte_spelling)
+        return [token.id for token in self._merge(spelled)]
 
     def _forget(self) -> None:
         self._entries = np.zeros(2**self._SLOT_BITS, np.int32)
@@ -173,6 +177,20 @@ class _WordEncoder(_Encoder):
         self._word_ids = _Strings(self._MAX_WORDS, self._MAX_BYTES)
 
 
+def _without_closing_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Part closing punctuation from a letter, as the tokenizer would, to have fewer new words.
+
+    Returns the parts, and the bounds of each word among them.
+    """
+    data, bounds = flat(words)
+    cuts = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, _CLOSING_MARKS)).to_numpy()
+    marked = np.flatnonzero((bounds[:-1] < cuts) & (cuts < bounds[1:]))
+    letters = data[cuts[marked] - 1] | 0x20
+    parted = marked[(letters >= ord("a")) & (letters <= ord("z"))]
+    parts = binary_column(data, np.insert(bounds, parted + 1, cuts[parted]))
+    return parts.cast(pa.string()), bounds_of(1 + np.bincount(parted, minlength=len(words)))
+
+
 class _Strings:
     """Numbered byte strings in buffers of a fixed size. Number 0 is the empty string."""
 
