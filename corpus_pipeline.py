@@ -1,9 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder that
-holds ``labels`` and ``benchmark``. All but the last return rows of their input unchanged, with
-whatever columns it has. In every stage a null text counts as empty, a row without a ``doc_id``
-goes, long texts are read whole, and an empty input gives an empty result.
+holds ``documents``, their ``labels`` and the ``benchmark``. All but the last return rows of their
+input unchanged, with whatever columns it has. In every stage a null text counts as empty, a row
+without a ``doc_id`` goes, long texts are read whole, and an empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from cuadre.sources.scratch import releasing_scratch, scratch_location
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Repeated rows fare alike; without labels, all stay."""
     labels = LABELS.read(spark, sf_dir).where(~is_held_out(F.col("doc_id")))
-    return QualityClassifier.train(docs, labels).accepted(docs)
+    return QualityClassifier.train(DOCUMENTS.read(spark, sf_dir), labels).accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
