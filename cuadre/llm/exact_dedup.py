@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cuadre.errors import MissingInputError
 from cuadre.llm.corpus import without
 from cuadre.operators.lookup import Lookup
 from cuadre.session import configured
 from cuadre.sources.inputs import file_stream
-from cuadre.sources.scratch import materialize, scratch_location
+from cuadre.sources.scratch import materialize, materialize_measuring, scratch_location
 from cuadre.sources.store import Draft, Store, Table
 from cuadre.streaming import runner
 
@@ -97,7 +98,7 @@ def follow_documents(
 
 
 def read_decisions(spark: SparkSession, location: str) -> DataFrame:
-    """A row per document so far: ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
+    """Per document so far ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
 
     Its ``digest`` and ``locator`` follow. Of equal texts the one with the largest id is kept.
     Repeated rows all count towards the size, and only one of them is kept.
@@ -161,8 +162,11 @@ def _collisions(arrived: DataFrame, witnesses: DataFrame, files: DataFrame) -> D
         hits.withColumn("is_hit", F.lit(True)).union(witnesses.withColumn("is_hit", F.lit(False))),
         ["locator"],
     )
-    file_classes = wanted.facts.agg(F.collect_set(file_class)).first()[0]
-    fetched = materialize(wanted.join(files.where(file_class.isin(file_classes))))
+    file_classes, expected = wanted.facts.agg(F.collect_set(file_class), F.count("*")).first()
+    fetched = wanted.join(files.where(file_class.isin(file_classes)))
+    fetched, found = materialize_measuring(fetched, F.count("*"))
+    if found < expected:
+        raise MissingInputError("texts can't be compared, because a file seen earlier is gone")
     originals = fetched.where(~F.col("is_hit")).select("digest", F.col("text").alias("original"))
     compared = fetched.where("is_hit").join(originals, "digest")
     return compared.where(F.col("text").cast("binary") != F.col("original").cast("binary"))

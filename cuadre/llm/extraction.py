@@ -5,6 +5,7 @@ is the content. Comparing pages can't tell a rotating advert or a reader's comme
 nor say anything about a host with few pages, so what a page itself marks as furniture goes first.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -25,6 +26,8 @@ _HOSTS_IN_MEMORY = 256
 _MERGE_SALTS = 16
 # A part of a page is navigation if this share of its text is links.
 _LINK_SHARE = 0.8
+# The tags and names of elements in which a header holds the article's title, not the site's.
+_ARTICLE = re.compile("article|main|post|entry|story")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def _drop_furniture(element: Element, page_chars: int, in_article: bool) -> None
     kept = []
     for child in element.children:
         if not child.is_furniture or _frames_page(child, page_chars):
-            _drop_furniture(child, page_chars, in_article or child.tag in ("article", "main"))
+            _drop_furniture(child, page_chars, in_article or bool(_ARTICLE.search(child.label)))
             kept.append(child)
         elif in_article:
             kept += [part for part in child.walk() if part.tag == "h1"]

@@ -96,7 +96,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if not self._muted_by:
-            self._pieces.append(text := html.unescape(raw))
+            self._pieces.append(text := _decoded(raw) if "&" in raw else raw)
             self._link_chars += self._in_link and len(text)
 
     def open(self, tag: str, attributes: str) -> None:
@@ -138,6 +138,11 @@ class _Builder:
         self._muted_by.clear()
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits; eight are already beyond Unicode.
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's label, and whether it is marked as furniture or hidden."""

@@ -37,7 +37,7 @@ AWKWARD_DOCS = [
     (1, None),
     (2, ""),
     (3, " \t\n"),
-    (4, "Ñandú É́ 😀 İstanbul ΣΑΣ x it's 3.5%\x00 <|endoftext|>"),
+    (4, "Ñandú É\u0301 😀 İstanbul ΣΑΣ\xa0x it's 3.5%\x00 <|endoftext|>"),
     (5, LONG_TEXT),
     (6, prose(6, 40)),
     (6, prose(6, 40)),

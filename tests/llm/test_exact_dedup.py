@@ -54,6 +54,24 @@ def test_state_outlives_crashes_and_only_equal_bytes_merge(spark, tmp_path, loca
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
+def test_an_earlier_file_is_needed_only_for_a_hit(spark, tmp_path, location):
+    source = tmp_path / "documents"
+
+    def deliver(doc_id, text):
+        write_parquet(source / f"{doc_id}.parquet", [(doc_id, text)], SCHEMA)
+        follow_documents(spark, str(source), location).awaitTermination()
+
+    deliver(1, "a")
+    deliver(2, "b")
+    # Corrupted on purpose, so that opening it would fail.
+    (source / "2.parquet").write_bytes(b"not Parquet")
+    deliver(3, "a")
+    assert_same(decisions(spark, location), [(1, 3, 2, False), (2, 2, 1, True), (3, 3, 2, True)])
+    (source / "2.parquet").write_bytes(b"")
+    with pytest.raises(Exception, match="a file seen earlier is gone"):
+        deliver(4, "b")
+
+
 @pytest.mark.parametrize("docs", [AWKWARD_DOCS, []], ids=["awkward", "empty"])
 def test_one_row_of_each_text_stays_with_all_its_columns(spark, docs):
     frame = docs_frame(spark, docs)

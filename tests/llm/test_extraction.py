@@ -39,11 +39,13 @@ def unmarked_page(number):
     [
         ("<p>a &amp;amp; &lt;b&gt; &#233;&nbsp;\n <i>c</i>d<br>e<p>f", "a &amp; <b> é cd\ne\nf"),
         ('<SCRIPT>x="</p>"</SCRIPT><!-- <p>no --><p title="a>b">1 < 2<style>', "1 < 2"),
-        ("<article>a<div>b</div>c<button>Like</button><ul><li>d<li>e</ul></article>", "a\nb\nc\nd\ne"),
+        ("<article>a<div>b</div>c<button>Like</button><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
         ("<nav>n</nav><p>a<span class=ad>x</span></p><div id=comments><p>long reply</div>", "a"),
         ("<form><main><p>a</main><aside>b</aside></form><p hidden>c", "a"),
         ("<header>s</header><article><header><h1>t</h1>by me</header><p>a</article>", "t\na"),
-        ("<h1>t</h1><div class=has-sidebar><p>aaaa<p>bbbb<ul><li><a>link</a></ul></div>", "t\naaaa\nbbbb"),
+        ("<h1>t</h1><div class=has-sidebar><p>aaa<p>bbb<ul><li><a>link</a>", "t\naaa\nbbb"),
+        ("<div class=post><div class=post-header><h1>t</h1>Share</div><p>a", "t\na"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],
 )

@@ -17,7 +17,8 @@ def shingles(text, width):
 class EveryPair:
     def __init__(self, docs, width=5, percent=75):
         sets = {doc_id: shingles(text, width) for doc_id, text in sorted(named(docs))}
-        first = {i: min(j for j in sets if j == i or own and sets[j] == own) for i, own in sets.items()}
+        smallest = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+        first = {doc_id: smallest.get(own, doc_id) for doc_id, own in sets.items()}
         self.links, group = [], dict(first)
         for a, b in combinations(sorted(set(first.values())), 2):
             shared = len(sets[a] & sets[b])

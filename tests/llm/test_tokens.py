@@ -19,7 +19,10 @@ from tests.llm import support
 from tests.llm.support import AWKWARD_DOCS, crc, docs_frame, ids_of, named, packed, prose
 from tests.support import AS_IF_LARGE, assert_same, data_folder, rows
 
-TRICKY = [*"aAJzßÿÀÞ×é́̌İΣ.,!?'s1 \t\n\x1c\x85  😀", "<|endoftext|>", "'ll"]
+TRICKY = [
+    *"aAJzßÿÀÞ×é\u0301\u030cİΣ.,!?'<>|s1 \t\n\x1c\x85\xa0\u2028😀",
+    *("<|endoftext|>", "'ll"),
+]
 
 
 def encoded(encoder, texts):
@@ -94,7 +97,7 @@ def test_files_give_back_every_document_in_order(spark, location, docs):
     assert_same(read_token_files(spark, location), expected)
 
     files = sorted(glob(f"{location}/blocks/*.parquet"))
-    on_disk = [i for file in files for ids in pq.read_table(file)["doc_ids"].to_pylist() for i in ids]
+    on_disk = [i for ids in pq.read_table(files)["doc_ids"].to_pylist() for i in ids]
     assert on_disk == [row[0] for row in expected]
     stretches = sorted(rows(read_token_range(spark, location, 150, 9000)))
     assert b"".join(ids for _, ids in stretches) == b"".join(row[3] for row in expected)[600:36000]
