@@ -7,6 +7,9 @@ models better" (2022), with the suffixes ordered only as deep as the threshold
 1. Anchors are counted over the corpus. Suffixes whose anchor is unique are done, and never move.
 2. Each block of texts sorts the rest, and sends on only the runs with a window that is new to it.
 3. Tasks finish the sort on the runs' bytes. Hashes only steer; every removal rests on equal bytes.
+
+A *busy* anchor would bring too many runs to one task. Its runs are dealt by their own bytes, which
+does away with copies, and the windows of those that remain are then dealt one by one.
 """
 
 from collections.abc import Iterator
@@ -27,8 +30,13 @@ from cuadre.llm.suffix_sort import DIGIT_BYTES, MAX_DEPTH, Runs, find_runs, late
 _TEXT = ["doc_id", "variant"]
 _ORDER = [*_TEXT, "start"]
 # ``windows`` windows from ``start`` on. If ``text`` is empty, they are known to be repeats.
-_RUN_SCHEMA = "doc_id bigint, variant int, start int, windows int, key bigint, lead int, text binary"
+_RUN_SCHEMA = (
+    "doc_id bigint, variant int, start int, windows int, key bigint, lead int, is_busy boolean, "
+    "text binary"
+)
 _SORT_BYTES = 2**21
+# The copies of one busy run, at most one from each block, are spread over this many keys.
+_SALTS = 16
 
 
 def remove_repeats(
@@ -42,9 +50,8 @@ def remove_repeats(
     ``kept`` bytes, which may begin or end within a character. A text shorter than the window
     stays whole. A repeated row is the same document again, and gets the same result.
 
-    Long texts are searched in overlapping pieces of ``piece_bytes``. Windows whose anchor occurs
-    ``busy_anchor`` times or more are dealt out by their own bytes, so that no task gets them all.
-    Neither number changes the result.
+    Long texts are searched in overlapping pieces of ``piece_bytes``. An anchor is busy if it occurs
+    ``busy_anchor`` times or more. Neither number changes the result.
     """
     if not DIGIT_BYTES <= window <= MAX_DEPTH:
         raise ValueError(f"window must be from {DIGIT_BYTES} to {MAX_DEPTH} bytes")
@@ -65,15 +72,11 @@ def remove_repeats(
         finish=lambda block, counts: block.runs_to_send(counts, min(busy_anchor, MAX_COUNT)),
         schema=_RUN_SCHEMA,
     )
-    spans = (
-        runs.repartition("key")
-        .sortWithinPartitions("key", *_ORDER)
-        .mapInArrow(
-            lambda batches: _repeated_spans(batches, window),
-            "doc_id bigint, variant int, start int, end int",
-        )
-    )
-    per_text = spans.groupBy(_TEXT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    for _ in ("by anchor", "by window"):
+        ordered = runs.repartition("key").sortWithinPartitions("key", *_ORDER)
+        runs = ordered.mapInArrow(lambda batches: _decide(batches, window), _RUN_SCHEMA)
+    span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    per_text = runs.groupBy(_TEXT).agg(F.collect_list(span).alias("spans"))
     return texts.join(stored(per_text), _TEXT, "left").mapInArrow(
         _cut_out,
         "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, "
@@ -84,16 +87,37 @@ def remove_repeats(
 class _Excerpts:
     """Rows that each hold the ``text`` of a document from ``start`` on, laid end to end."""
 
-    def __init__(self, rows: pa.RecordBatch):
+    def __init__(self, rows: pa.RecordBatch, window: int):
         self.data, self.bounds = arrays.flat(rows["text"])
+        self.window = window
         self._rows = rows
 
-    def locate(self, positions: np.ndarray) -> dict[str, np.ndarray]:
-        """Positions in ``data`` as documents and positions in those."""
-        row = np.searchsorted(self.bounds, positions, "right") - 1
+    def as_rows(self, runs: Runs, is_busy: bool = False, is_repeat: bool = False) -> pa.RecordBatch:
+        """Runs within ``data`` as rows of ``_RUN_SCHEMA``."""
+        row = np.searchsorted(self.bounds, runs.firsts, "right") - 1
         places = {name: self._rows[name].to_numpy()[row] for name in _ORDER}
-        places["start"] += (positions - self.bounds[row]).astype(np.int32)
-        return places
+        places["start"] += (runs.firsts - self.bounds[row]).astype(np.int32)
+        lengths = np.zeros_like(runs.sizes) if is_repeat else runs.sizes + self.window - 1
+        return pa.record_batch(
+            {
+                **places,
+                "windows": runs.sizes.astype(np.int32),
+                "key": runs.keys.astype(np.int64),
+                "lead": (runs.anchors - runs.firsts).astype(np.int32),
+                "is_busy": np.full(len(row), is_busy),
+                "text": arrays.excerpts(self.data, runs.firsts, lengths),
+            }
+        )
+
+    def repeats(self, is_later: np.ndarray) -> pa.RecordBatch:
+        """Known repeats needn't meet their equals again, so any key that spreads them will do."""
+        edges = np.flatnonzero(np.diff(is_later, prepend=False, append=False))
+        firsts, sizes = edges[::2], edges[1::2] - edges[::2]
+        return self.as_rows(Runs(firsts, sizes, firsts, keys=firsts), is_repeat=True)
+
+    def keyed_by_bytes(self, runs: Runs, salt: int = 0) -> Runs:
+        ends = runs.firsts + runs.sizes + self.window - 1
+        return runs._replace(keys=hash_spans(self.data, runs.firsts, ends) + salt)
 
 
 class _Block(_Excerpts):
@@ -102,78 +126,55 @@ class _Block(_Excerpts):
     def __init__(self, rows: pa.Table, window: int):
         rows = rows.sort_by([(name, "ascending") for name in _ORDER])
         distinct = rows.filter(arrays.opens_run(*(rows[name].to_numpy() for name in _ORDER)))
-        super().__init__(pa.concat_batches(distinct.to_batches()))
-        self._window = window
+        super().__init__(pa.concat_batches(distinct.to_batches()), window)
+        self._salt = rows["block"][0].as_py() % _SALTS
         self._runs = find_runs(self.data, self.bounds, window)
         self.keys = self._runs.keys
 
     def runs_to_send(self, counts: np.ndarray, busy_anchor: int) -> pa.Table:
         shared, is_busy = self._runs.where(counts > 1), counts[counts > 1] >= busy_anchor
-        is_later = later_occurrences(self.data, shared, self._window)
-        before = np.flatnonzero(is_later).searchsorted([shared.firsts, shared.firsts + shared.sizes])
-        undecided = shared.where(~is_busy & (before[1] - before[0] < shared.sizes))
-
-        starts = arrays.ranges(shared.firsts[is_busy], shared.sizes[is_busy])
-        starts = starts[~is_later[starts]]
-        own_keys = hash_spans(self.data, starts, starts + self._window)
-        singles = Runs(starts, np.ones_like(starts), starts, own_keys)
-
-        # Known repeats needn't meet their equals, so any key that spreads them will do.
-        firsts, sizes = _stretches(is_later)
-        decided = Runs(firsts, sizes, firsts, keys=firsts)
-        return pa.concat_tables(
+        is_later = later_occurrences(self.data, shared, self.window)
+        is_open = _has_first_occurrence(shared, is_later)
+        busy = self.keyed_by_bytes(shared.where(is_open & is_busy), self._salt)
+        return pa.Table.from_batches(
             [
-                self._as_rows(undecided, undecided.sizes + self._window - 1),
-                self._as_rows(singles, singles.sizes + self._window - 1),
-                self._as_rows(decided, np.zeros_like(sizes)),
+                self.repeats(is_later),
+                self.as_rows(shared.where(is_open & ~is_busy)),
+                self.as_rows(busy, is_busy=True),
             ]
         )
 
-    def _as_rows(self, runs: Runs, lengths: np.ndarray) -> pa.Table:
-        return pa.table(
-            {
-                **self.locate(runs.firsts),
-                "windows": runs.sizes.astype(np.int32),
-                "key": runs.keys.astype(np.int64),
-                "lead": (runs.anchors - runs.firsts).astype(np.int32),
-                "text": arrays.excerpts(self.data, runs.firsts, lengths),
-            }
-        )
-
 
-def _repeated_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Sort runs that arrive by key and then earliest first, and yield the spans to remove.
+def _decide(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Sort runs that arrive by key and then earliest first. Yields repeats, and busy windows.
 
     If a key goes on in the next batch, only its runs that hold a first occurrence are kept for it.
     """
     carried = []
     for batch in arrays.resized(batches, "text", _SORT_BYTES):
         has_bytes = pc.greater(pc.binary_length(batch["text"]), 0)
-        decided = batch.filter(pc.invert(has_bytes))
-        places = {name: decided[name].to_numpy() for name in _ORDER}
-        yield _spans(places, decided["windows"].to_numpy(), window)
-
-        rows = pa.concat_batches([*carried, batch.filter(has_bytes)])
-        if not len(rows):
+        yield batch.filter(pc.invert(has_bytes))
+        if not len(arrived := batch.filter(has_bytes)):
             continue
-        excerpts = _Excerpts(rows)
+        rows = pa.concat_batches([*carried, arrived])
+        excerpts = _Excerpts(rows, window)
         firsts, keys = excerpts.bounds[:-1], rows["key"].to_numpy()
         runs = Runs(firsts, rows["windows"].to_numpy(), firsts + rows["lead"].to_numpy(), keys)
-        starts, sizes = _stretches(later_occurrences(excerpts.data, runs, window))
-        yield _spans(excerpts.locate(starts), sizes, window)
-        repeats = np.bincount(firsts.searchsorted(starts, "right") - 1, sizes, len(rows))
-        carried = [rows.filter((keys == keys[-1]) & (repeats < runs.sizes))]
-
+        is_later = later_occurrences(excerpts.data, runs, window)
+        yield excerpts.repeats(is_later)
 
-def _stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and sizes of the runs of marked positions."""
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2] - edges[::2]
+        busy = runs.where(len(rows) - len(arrived) + np.flatnonzero(arrived["is_busy"]))
+        starts = arrays.ranges(busy.firsts, busy.sizes)
+        singles = Runs(starts, np.ones_like(starts), starts, starts).where(~is_later[starts])
+        for first in range(0, len(singles.keys), step := _SORT_BYTES // window):
+            some = singles.where(slice(first, first + step))
+            yield excerpts.as_rows(excerpts.keyed_by_bytes(some))
+        carried = [rows.filter((keys == keys[-1]) & _has_first_occurrence(runs, is_later))]
 
 
-def _spans(places: dict[str, np.ndarray], windows: np.ndarray, window: int) -> pa.RecordBatch:
-    ends = places["start"] + windows + window - 1
-    return pa.record_batch({**places, "end": ends.astype(np.int32)})
+def _has_first_occurrence(runs: Runs, is_later: np.ndarray) -> np.ndarray:
+    before, after = np.flatnonzero(is_later).searchsorted([runs.firsts, runs.firsts + runs.sizes])
+    return after - before < runs.sizes
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

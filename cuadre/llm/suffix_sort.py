@@ -31,7 +31,7 @@ class Runs(NamedTuple):
     anchors: np.ndarray
     keys: np.ndarray
 
-    def where(self, selection: np.ndarray) -> "Runs":
+    def where(self, selection: np.ndarray | slice) -> "Runs":
         return Runs(*(column[selection] for column in self))
 
 
