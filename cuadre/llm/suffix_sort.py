@@ -10,6 +10,7 @@ The later digits are the window's bytes, eight at a time.
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cuadre.llm.arrays import opens_run, ranges, unaligned
 from cuadre.llm.hashing import hash_spans
@@ -87,9 +88,9 @@ def sort_suffixes(
     ``opens`` marks the first suffix of every group, before and after. The sort is stable, and a
     pass moves only the groups that its digit splits.
     """
-    starts, opens = starts.copy(), opens.copy()
-    for offset in [*range(0, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES]:
-        digits = unaligned(data[offset:], "<u8")[starts]
+    rows, opens = np.arange(len(starts)), opens.copy()
+    for column in _digits(data, starts, depth).T:
+        digits = column[rows]
         if len(splits := np.flatnonzero(opens_run(digits) & ~opens)):
             bounds = np.append(np.flatnonzero(opens), len(opens))
             groups = np.searchsorted(bounds, splits) - 1
@@ -97,9 +98,16 @@ def sort_suffixes(
             sizes = bounds[groups + 1] - bounds[groups]
             places = ranges(bounds[groups], sizes)
             order = places[np.lexsort((digits[places].byteswap(), np.repeat(groups, sizes)))]
-            starts[places] = starts[order]
+            rows[places] = rows[order]
             opens[places] |= opens_run(digits[order])
-    return starts, opens
+    return starts[rows], opens
+
+
+def _digits(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """A row per suffix, filled up with zeros. One gather is much cheaper than one for each pass."""
+    windows = np.zeros((len(starts), depth + -depth % DIGIT_BYTES), np.uint8)
+    windows[:, :depth] = sliding_window_view(data, depth)[starts]
+    return windows.view("<u8")
 
 
 def _in_company(opens: np.ndarray) -> np.ndarray:
