@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import binary_column, flat, run_bounds
-from cuadre.llm.corpus import share_count
+from cuadre.llm.corpus import dealt_in_turn, share_count
 
 # Counts stop here. They are never too low otherwise, and too high for about one key in 4,000,
 # because a bucket tells its keys apart by 32 bits.
@@ -62,7 +62,7 @@ def map_with_counts(
         return pa.table(
             {
                 "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "bucket": (distinct[bounds[:-1]] >> 32).view(np.int64),
+                "bucket": (distinct[bounds[:-1]] >> 32).astype(np.int32),
                 "keys": binary_column(distinct.astype("<u4"), bounds),
                 "counts": binary_column(_saturated(np.diff(runs)), bounds),
             }
@@ -77,14 +77,13 @@ def map_with_counts(
         counts[order] = np.repeat(totals, np.diff(run_bounds(own[order])))
         return finish(analysed, counts)
 
-    dealt = texts.withColumn("block", F.pmod(identity, F.lit(blocks))).repartition("block")
-    answers = (
-        dealt.groupBy("block")
-        .applyInArrow(ask, "block bigint, bucket bigint, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "block bigint, bucket bigint, counts binary")
-    )
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+    numbered = texts.withColumn("block", F.pmod(identity, F.lit(blocks)).cast("int"))
+    by_block = dealt_in_turn(numbered, "block", blocks).groupBy("block")
+    questions = by_block.applyInArrow(ask, "block int, bucket int, keys binary, counts binary")
+    by_bucket = dealt_in_turn(questions, "bucket", buckets).groupBy("bucket")
+    answers = by_bucket.applyInArrow(_answer, "block int, bucket int, counts binary")
+    answered = by_block.cogroup(dealt_in_turn(answers, "block", blocks).groupBy("block"))
+    return answered.applyInArrow(receive, schema)
 
 
 def _answer(questions: pa.Table) -> pa.Table:

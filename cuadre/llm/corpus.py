@@ -39,6 +39,15 @@ def share_count(texts: DataFrame, share_bytes: int) -> int:
     return max(1, math.ceil(size / share_bytes))
 
 
+def dealt_in_turn(rows: DataFrame, share: str, count: int) -> DataFrame:
+    """Shuffle rows by an integer below ``count`` that numbers shares of equal size.
+
+    Hashing so few keys would give some tasks twice as many as others.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(partitions, count), share)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows into shared scratch space, and free the shuffle files that led to them."""
     with configured(rows.sparkSession, _FREE_SHUFFLES):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import binary_column, bounds_of, flat
-from cuadre.llm.corpus import share_count, texts_of
+from cuadre.llm.corpus import dealt_in_turn, share_count, texts_of
 from cuadre.llm.tokens import Vocabulary, tokenize
 
 _PIECE_SCHEMA = (
@@ -63,10 +63,11 @@ def pack(
     groups, dtype = share_count(texts_of(docs), group_bytes), np.dtype(vocabulary.dtype)
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
     ids = F.substring("ids", F.col("start") * dtype.itemsize + 1, capacity * dtype.itemsize)
+    number = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")
     pieces = (
         tokenize(docs, vocabulary)
         .withColumn("start", F.explode(starts))
-        .withColumns({"ids": ids, "group": F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))})
+        .withColumns({"ids": ids, "group": number})
     )
 
     def pack_group(group: pa.Table) -> pa.Table:
@@ -88,7 +89,8 @@ def pack(
             }
         )
 
-    packed = pieces.groupBy("group").applyInArrow(pack_group, _PIECE_SCHEMA)
+    by_group = dealt_in_turn(pieces, "group", groups).groupBy("group")
+    packed = by_group.applyInArrow(pack_group, _PIECE_SCHEMA)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids"
