@@ -86,7 +86,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each region's revenue moved overnight: new, late, corrected and withdrawn sales."""
+    """Each region's overnight change in revenue, split by what happened to the sales behind it."""
     return snapshots.revenue_movements(SNAPSHOTS.read(spark, data_dir))
 
 
