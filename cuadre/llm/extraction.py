@@ -41,16 +41,18 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         rows = _rows(batches, "html")
         return _merged((row["host"], Slot.of_page(_prepared(row["html"]))) for row in rows)
 
-    def of_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _rows(batches, "wrapper")
-        return _merged((row["host"], Slot.from_json(row["wrapper"])) for row in rows)
+    def merged_by(wrappers: DataFrame, *keys: Column | str, settle: bool = False) -> DataFrame:
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = _rows(batches, "wrapper")
+            return _merged(((row["host"], Slot.from_json(row["wrapper"])) for row in rows), settle)
 
-    wrappers = pages.select(_host(), _html()).where(F.col("host") != "")
-    wrappers = wrappers.mapInArrow(of_pages, _WRAPPER_SCHEMA)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))], ["host"]):
         dealt = wrappers.repartition(*keys).sortWithinPartitions("host", F.desc("pages"), "wrapper")
-        wrappers = dealt.mapInArrow(of_wrappers, _WRAPPER_SCHEMA)
-    return wrappers
+        return dealt.mapInArrow(merge, _WRAPPER_SCHEMA)
+
+    hosted = pages.select(_host(), _html()).where(F.col("host") != "")
+    per_task = hosted.mapInArrow(of_pages, _WRAPPER_SCHEMA)
+    per_salt = merged_by(per_task, "host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS)))
+    return merged_by(per_salt, "host", settle=True)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -82,8 +84,8 @@ def main_text(markup: str, wrapper: Slot | None = None) -> str:
     slots = wrapper.slots_of(page) if wrapper else {}
     weights: dict[Element, float] = {}
     for element in reversed(list(page.walk())):
-        slot, is_template = slots.get(element, (None, False))
-        if is_template:
+        slot = slots.get(element)
+        if slot and slot.is_template:
             element.blocks = []
         # The host's average keeps a short article from losing to its page's other text.
         if slot and element.blocks:
@@ -182,21 +184,24 @@ def _rows(batches: Iterator[pa.RecordBatch], large_column: str) -> Iterator[dict
         yield from batch.to_pylist()
 
 
-def _merged(wrappers: Iterable[tuple[str, Slot]]) -> Iterator[pa.RecordBatch]:
+def _merged(wrappers: Iterable[tuple[str, Slot]], settle: bool = False) -> Iterator[pa.RecordBatch]:
     """Merge wrappers by host. If they come sorted by host, each host comes out once."""
     held: dict[str, Slot] = {}
     for host, wrapper in wrappers:
         if host not in held:
             if len(held) == _HOSTS_IN_MEMORY:
-                yield _as_batch(held)
+                yield _as_batch(held, settle)
                 held = {}
             held[host] = Slot(wrapper.label, 0, 0, 0, [], [], [])
         held[host].absorb(wrapper)
     if held:
-        yield _as_batch(held)
+        yield _as_batch(held, settle)
 
 
-def _as_batch(wrappers: dict[str, Slot]) -> pa.RecordBatch:
+def _as_batch(wrappers: dict[str, Slot], settle: bool) -> pa.RecordBatch:
+    if settle:
+        for wrapper in wrappers.values():
+            wrapper.settle()
     return pa.record_batch(
         {
             "host": list(wrappers),

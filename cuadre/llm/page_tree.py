@@ -72,7 +72,7 @@ class Element:
 
 
 def parse_page(markup: str) -> Element:
-    """The page's tree. References are decoded, and white space in a block becomes one space."""
+    """The page's tree. Entities are decoded, and white space in a block becomes one space."""
     parts = _MARKUP.split(markup.removeprefix("\ufeff"))
     builder = _Builder()
     builder.text(parts[0])

@@ -39,6 +39,7 @@ class Slot:
     texts: list[int]
     sources: list[int]
     children: list["Slot"]
+    is_template: bool = False
 
     @classmethod
     def of_page(cls, page: Element) -> "Slot":
@@ -75,22 +76,26 @@ class Slot:
             for slot in kept:
                 slot.children = [child for child in slot.children if child in kept]
 
-    def slots_of(self, page: Element) -> dict[Element, tuple["Slot", bool]]:
-        """For each element of a page that aligns with a slot, that slot and if it is template."""
-        found = {page: (self, self._is_constant())}
+    def settle(self, parent_pages: int = 0) -> None:
+        """Once all pages are in, mark the template and drop the hashes that can be spared."""
+        is_constant = _PAGES_PER_TEXT * len(self.texts) <= len(self.sources)
+        self.is_template = is_constant and 2 * self.pages >= parent_pages
+        self.texts, self.sources = self.texts if is_constant else [], []
+        for child in self.children:
+            child.settle(self.pages)
+
+    def slots_of(self, page: Element) -> dict[Element, "Slot"]:
+        """The slot of each element of a page that aligns with one."""
+        found = {}
 
-        def visit(parent: Slot, element: Element, alignment: _Alignment) -> None:
+        def visit(slot: Slot, element: Element, alignment: _Alignment) -> None:
+            found[element] = slot
             for own, other, below in alignment:
-                slot, child = parent.children[own], element.children[other]
-                found[child] = slot, slot._is_constant() and 2 * slot.pages >= parent.pages
-                visit(slot, child, below)
+                visit(slot.children[own], element.children[other], below)
 
         visit(self, page, match_trees(self, Slot.of_page(page))[1])
         return found
 
-    def _is_constant(self) -> bool:
-        return _PAGES_PER_TEXT * len(self.texts) <= len(self.sources)
-
     def _walk(self) -> Iterator["Slot"]:
         yield self
         for child in self.children:
