@@ -87,14 +87,14 @@ def _end_of(day: date) -> Column:
 def _not_yet_taken(draft: Draft, feed: DataFrame, loaded_through: date | None) -> DataFrame:
     """The feed's rows that no earlier run has counted, with the ``file_id`` that they lie in."""
     columns = ("received_at", *SALES_COLUMNS)
-    if not listing.is_file_scan(feed):
+    if (files := listing.files_behind(feed)) is None:
         # Such a feed counts as one nameless file that is rewritten before every run.
         return feed.select(F.lit(f"|{draft.version}|0").alias("file_id"), *columns)
     everything = feed.select(listing.file_id(), *columns)
     if loaded_through is None:
         return everything
     is_later = F.col("received_at") >= _end_of(loaded_through)
-    new_files = listing.NewFiles(feed, known=draft.read(_FEED_FILES))
+    new_files = listing.NewFiles(files, known=draft.read(_FEED_FILES))
     return everything.where(is_later).union(new_files.read(feed.where(~is_later), *columns))
 
 

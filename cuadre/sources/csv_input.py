@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cuadre.errors import FaultyFileError, MissingColumnError
 from cuadre.schema import SALES_COLUMNS
 from cuadre.sources.csv_parts import read_parts
-from cuadre.sources.drop_folder import fault_detail, records_of
+from cuadre.sources.drop_folder import HIDDEN_NAME_DETAIL, fault_detail, records_of
+from cuadre.sources.filesystem import Folder
 from cuadre.sources.scratch import releasing_scratch
 
 _REFUSAL = "refused file "
@@ -26,6 +27,8 @@ def reading_sales_csv(spark: SparkSession, location: str) -> Iterator[DataFrame]
     file that :mod:`cuadre.sources.drop_folder` would refuse fails the job that reads the rows, and
     the block ends with a :class:`MissingColumnError` or :class:`FaultyFileError`.
     """
+    if hidden := Folder(spark, location).names("_*.[cC][sS][vV]"):
+        raise FaultyFileError(f"{hidden[0]} {HIDDEN_NAME_DETAIL}")
     fault = F.struct("file_name", "status", "missing_columns", fault_detail().alias("detail"))
     failure = F.raise_error(F.concat(F.lit(_REFUSAL), F.to_json(fault)))
     with releasing_scratch():

@@ -26,6 +26,8 @@ from cuadre.sources.scratch import materialize_measuring
 PART_SIZE_SETTING = "spark.cuadre.maxWholeFileBytes"
 
 _DEFAULT_PART_SIZE = 2**23
+_OUTCOME_SCHEMA = "file bigint, block bigint, ends array<boolean>, lead binary"
+_PIECE_SCHEMA = "file bigint, place array<bigint>, whole boolean, text binary"
 # Up to the next line feed outside quotes. A quote counts only where it opens a field.
 _TO_LINE_END = rf'(?:[^"\n]++|(?<=[^,\r\n])"|"{QUOTED_TEXT}")*+\n'
 _FIRST_LINE = re.compile(rf"[\r\n]*+(?:{_TO_LINE_END}|.+)".encode(), re.DOTALL)
@@ -73,7 +75,7 @@ def _cut(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.concat("value", F.lit("\n")).cast("binary").alias("line"),
     )
-    outcomes = lines.mapInArrow(_survey, "file long, block long, ends array<boolean>, lead binary")
+    outcomes = lines.mapInArrow(_outcomes, _OUTCOME_SCHEMA)
     so_far = F.collect_list("ends").over(Window.partitionBy("file").orderBy("block"))
 
     def is_inside_after(steps: Column | str) -> Column:
@@ -89,7 +91,7 @@ def _cut(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     inside = blocks.where("starts_inside").select("file", "block", "starts_inside")
     pieces = Lookup(inside, ["file", "block"]).join(lines, "left")
-    pieces = pieces.mapInArrow(_pieces, "file long, place array<long>, whole boolean, text binary")
+    pieces = pieces.mapInArrow(_pieces, _PIECE_SCHEMA)
     if has_fragments:
         # In their order, the fragments of one file make up whole records again.
         in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
@@ -135,7 +137,8 @@ def _whole_lines(text: bytes, starts_inside: bool) -> tuple[int, int] | None:
     return rest and _WHOLE_LINES.match(text, rest.end()).span()
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each block ``ends`` inside quotes if it begins outside or inside; its first line."""
     for block, texts in _blocks(batches):
         ends, lead = [False, True], None
         for text in texts:

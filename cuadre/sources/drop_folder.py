@@ -19,6 +19,7 @@ from cuadre.sources.scratch import materialize
 from cuadre.sources.store import Table
 
 OK = "ok"
+HIDDEN_NAME_DETAIL = "can't be read while its name begins with an underscore"
 REFUSED_FILES = Table("refused_files", "file_id string, file_name string, reason string")
 
 _IDENTITY = ("file_id", "file_name", "received_at")
@@ -97,7 +98,7 @@ def fault_detail() -> Column:
         .when(status == "empty", "has no header")
         .when(status == "missing_column", F.format_string("lacks %s", "missing_columns"))
         .when(status == "long_record", too_long)
-        .when(status == "hidden_name", "can't be read while its name begins with an underscore")
+        .when(status == "hidden_name", HIDDEN_NAME_DETAIL)
     )
 
 

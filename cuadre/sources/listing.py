@@ -4,6 +4,8 @@ A file is known by its path, modification time and length, so new bytes under an
 file, and its age doesn't matter.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cuadre.sources.literals import literal_frame
 
 # Files are picked for a scan by a hash of their name modulo this, which bounds what is collected.
 _FILE_CLASSES = 2**16
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def identity() -> list[Column]:
@@ -30,19 +33,23 @@ def path_in(file_id: str) -> Column:
     return F.regexp_replace(file_id, r"\|[^|]*\|[^|]*\z", "")
 
 
-def is_file_scan(rows: DataFrame) -> bool:
-    """Whether Spark can tell which file each row is from."""
-    return not rows._jdf.queryExecution().analyzed().metadataOutput().isEmpty()
+def files_behind(rows: DataFrame) -> DataFrame | None:
+    """A ``binaryFile`` scan of the files that rows are read straight from, if they are."""
+    plan = rows._jdf.queryExecution().analyzed()
+    sources = plan.collectLeaves()
+    is_one_relation = sources.size() == 1 and sources.head().nodeName() == "LogicalRelation"
+    if not is_one_relation or plan.metadataOutput().isEmpty():
+        return None
+    roots = sources.head().relation().location().rootPaths().mkString("\n")
+    literal_roots = _GLOB_CHARACTER.sub(r"\\\g<0>", roots).split("\n")
+    return rows.sparkSession.read.format("binaryFile").load(literal_roots)
 
 
 class NewFiles:
-    """The files of a scan whose ``file_id`` isn't in ``known``. No column is read to find them."""
+    """The files that a ``binaryFile`` scan lists and whose ``file_id`` isn't in ``known``."""
 
-    def __init__(self, scan: DataFrame, known: DataFrame):
-        fields = ("file_path", "file_name", "file_modification_time", "file_size")
-        files = scan.select(*(f"_metadata.{name}" for name in fields)).distinct()
-        origins = files.select(F.struct(*fields).alias("_metadata"))
-        described = origins.select(file_id(), _file_class().alias("_class"))
+    def __init__(self, listed: DataFrame, known: DataFrame):
+        described = listed.select(file_id(), _file_class().alias("_class"))
         self._files = Lookup(described.join(known, "file_id", "left_anti"), ["file_id"])
         self._classes = self._files.facts.agg(F.collect_set("_class")).first()[0]
 

@@ -103,6 +103,13 @@ def test_another_encoding_fails_the_job(read):
         read(f"{HEADER}\n2025-01-15,Sur,Papá,1,10\n", "latin-1")
 
 
+def test_a_file_that_spark_would_pass_over_fails_the_job(spark, tmp_path):
+    for name in ("norte.csv", "_sur.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{LINE}")
+    with pytest.raises(FaultyFileError, match="_sur.csv"):
+        read_main_input(spark, tmp_path)
+
+
 @pytest.mark.parametrize("reader", [read_main_input, open_folder])
 def test_a_missing_input_fails(spark, tmp_path, reader):
     with pytest.raises(MissingInputError):
