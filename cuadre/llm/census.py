@@ -5,7 +5,6 @@ packed array per bucket, six bytes a key, and gets back only the totals, in the
 that is in a third of all texts still leaves each block once.
 """
 
-import math
 from collections.abc import Callable
 from typing import Protocol, TypeVar
 
@@ -17,12 +16,16 @@ from pyspark.sql import functions as F
 from cuadre.llm.arrays import binary_column, flat, run_bounds
 from cuadre.llm.corpus import dealt_in_turn, share_count
 
-# Counts stop here. They are never too low otherwise, and too high for about one key in 4,000,
+# Counts stop here, and are otherwise never too low. By default about one in 4,000 is too high,
 # because a bucket tells its keys apart by 32 bits.
 MAX_COUNT = 2**16 - 1
 
-_BLOCK_BYTES = 2**22
-_KEYS_PER_BUCKET = 2**20
+# A task needs about 25 times this much memory. The packed arrays get shorter as the corpus grows
+# and longer with the square of this size: 32 MB suits a few TB, and 128 MB suits 100 TB.
+BLOCK_SIZE_SETTING = "spark.cuadre.textBlockBytes"
+
+_DEFAULT_BLOCK_SIZE = 2**22
+_KEY_BYTES = 4
 
 
 class Keyed(Protocol):
@@ -46,9 +49,11 @@ def map_with_counts(
     twice and must find the same keys, in any order. ``finish`` gets its result and the corpus-wide
     count of each key. Both runs read the same shuffle of the texts.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    blocks = max(share_count(texts, _BLOCK_BYTES), cores)
-    buckets = max(math.ceil(blocks * _BLOCK_BYTES / bytes_per_key / _KEYS_PER_BUCKET), cores)
+    spark = texts.sparkSession
+    block_bytes = int(spark.conf.get(BLOCK_SIZE_SETTING, str(_DEFAULT_BLOCK_SIZE)))
+    blocks = max(share_count(texts, block_bytes), spark.sparkContext.defaultParallelism)
+    # A bucket gets as many bytes of keys as a block has of text.
+    buckets = max(blocks * _KEY_BYTES // bytes_per_key, spark.sparkContext.defaultParallelism)
 
     def cells(keys: np.ndarray) -> np.ndarray:
         """The bucket in the high half and the key's low half."""
