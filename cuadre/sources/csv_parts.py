@@ -1,7 +1,7 @@
 """Stored CSV files as *parts*: rows that each hold a small CSV text with its file's header.
 
-A small file is one part. A large one is cut between records, by the tasks that scan its blocks.
-All parts are then read by the same expressions, so the size of a file never decides what it means.
+A small file is one part. A large or compressed one is cut between records, by the tasks that scan
+it. All parts are then read by the same expressions, so a file's size never decides what it means.
 """
 
 import re
@@ -26,6 +26,7 @@ from cuadre.sources.scratch import materialize_measuring
 PART_SIZE_SETTING = "spark.cuadre.maxWholeFileBytes"
 
 _DEFAULT_PART_SIZE = 2**23
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 _OUTCOME_SCHEMA = "file bigint, block bigint, ends array<boolean>, lead binary"
 _PIECE_SCHEMA = "file bigint, place array<bigint>, whole boolean, text binary"
 # Up to the next line feed outside quotes. A quote counts only where it opens a field.
@@ -45,18 +46,19 @@ def read_parts(spark: SparkSession, location: str, known: DataFrame | None = Non
     # A file that is only a byte-order mark has no line to cut.
     limit = max(int(spark.conf.get(PART_SIZE_SETTING, str(_DEFAULT_PART_SIZE))), len(BOM_UTF8))
     stored = spark.read.format("binaryFile").load(str(location))
-    filled, largest = stored.agg(F.count("*"), F.max("length")).fillna(0).first()
+    origin = F.col("_metadata")
+    needs_cutting = (origin.file_size > limit) | origin.file_name.rlike(_COMPRESSED)
+    filled, to_cut = stored.agg(F.count("*"), F.count_if(needs_cutting)).first()
     new = None if known is None else listing.NewFiles(stored, known)
 
     def wanted(files: DataFrame, extra: Column | str) -> DataFrame:
         file_id, *others = listing.identity()
         return new.read(files, *others, extra) if new else files.select(file_id, *others, extra)
 
-    parts = wanted(stored.where(F.col("length") <= limit), "content")
-    if largest > limit:
-        lines = spark.read.text(str(location), lineSep="\n")
-        lines = lines.where(F.col("_metadata.file_size") > limit)
-        large = wanted(stored.where(F.col("length") > limit), _file_number())
+    parts = wanted(stored.where(~needs_cutting), "content")
+    if to_cut:
+        lines = spark.read.text(str(location), lineSep="\n").where(needs_cutting)
+        large = wanted(stored.where(needs_cutting), _file_number())
         parts = parts.unionByName(_cut(new.prune(lines) if new else lines, large))
     if filled < listing.count_files(stored):
         empty = listing.empty_files(stored).withColumn("content", F.lit(b""))
@@ -64,34 +66,13 @@ def read_parts(spark: SparkSession, location: str, known: DataFrame | None = Non
     return parts
 
 
-def _cut(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The parts of large files. Only records that cross a block's border leave their task.
-
-    A task can't know if its block begins inside quotes, so a first scan tells how each block would
-    end either way. Chaining those outcomes, one row per block, settles it.
-    """
-    lines = lines.select(
-        _file_number(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
-    )
-    outcomes = lines.mapInArrow(_outcomes, _OUTCOME_SCHEMA)
-    so_far = F.collect_list("ends").over(Window.partitionBy("file").orderBy("block"))
-
-    def is_inside_after(steps: Column | str) -> Column:
-        return F.aggregate(steps, F.lit(False), lambda inside, ends: ends[inside.cast("int")])
-
-    blocks, has_fragments = materialize_measuring(
-        outcomes.withColumn("steps", so_far).select(
-            *outcomes.columns,
-            is_inside_after(F.slice("steps", 1, F.size("steps") - 1)).alias("starts_inside"),
-            is_inside_after("steps").alias("ends_inside"),
-        ),
-        F.bool_or("ends_inside"),
-    )
-    inside = blocks.where("starts_inside").select("file", "block", "starts_inside")
-    pieces = Lookup(inside, ["file", "block"]).join(lines, "left")
-    pieces = pieces.mapInArrow(_pieces, _PIECE_SCHEMA)
+def _cut(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The parts of large files. Only records that cross a block's border leave their task."""
+    lines = _in_fixed_blocks(scan)
+    blocks, has_fragments = materialize_measuring(_settled_blocks(lines), F.bool_or("ends_inside"))
+    # At most one short row per block, which is less than Spark holds to plan the scan.
+    inside = F.broadcast(blocks.where("starts_inside").select("file", "block", "starts_inside"))
+    pieces = lines.join(inside, ["file", "block"], "left").mapInArrow(_pieces, _PIECE_SCHEMA)
     if has_fragments:
         # In their order, the fragments of one file make up whole records again.
         in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
@@ -103,12 +84,44 @@ def _cut(lines: DataFrame, files: DataFrame) -> DataFrame:
     header = F.get(split_records(F.min_by("lead", "block").cast("string")), 0)
     headers = blocks.where(F.isnotnull("lead")).groupBy("file")
     headers = headers.agg(F.min("block").alias("header_block"), header.alias("header"))
-    facts = Lookup(files.join(headers, "file", "left"), ["file"])
     place, header_place = F.col("place"), F.array("header_block", F.lit(1))
     headed = F.concat(F.concat("header", F.lit("\n")).cast("binary"), "text")
     content = F.coalesce(F.when(place > header_place, headed), "text").alias("content")
-    parts = facts.join(pieces).where(place >= header_place)
-    return parts.select(*files.columns, content).drop("file")
+    parts = Lookup(files.join(headers, "file", "left"), ["file"]).join(pieces)
+    return parts.where(place >= header_place).select(*files.columns, content).drop("file")
+
+
+def _in_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``file`` and ``block``, planned once.
+
+    Spark sizes blocks by the number of cores, which may change between two scans.
+    """
+    lines = scan.select(
+        _file_number(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
+    )._jdf
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
+
+
+def _settled_blocks(lines: DataFrame) -> DataFrame:
+    """Per block, whether it ``starts_inside`` and ``ends_inside`` quotes.
+
+    A task can't know how its block begins, so it tells how the block would end either way.
+    Chaining those outcomes, one row per block, settles it.
+    """
+
+    def is_inside_after(steps: Column | str) -> Column:
+        return F.aggregate(steps, F.lit(False), lambda inside, ends: ends[inside.cast("int")])
+
+    outcomes = lines.mapInArrow(_outcomes, _OUTCOME_SCHEMA)
+    so_far = F.collect_list("ends").over(Window.partitionBy("file").orderBy("block"))
+    return outcomes.withColumn("steps", so_far).select(
+        *outcomes.columns,
+        is_inside_after(F.slice("steps", 1, F.size("steps") - 1)).alias("starts_inside"),
+        is_inside_after("steps").alias("ends_inside"),
+    )
 
 
 def _file_number() -> Column:

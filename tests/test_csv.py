@@ -1,6 +1,7 @@
 """The CSV readers. The malformed files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -16,7 +17,7 @@ from cuadre.sources.csv_parts import PART_SIZE_SETTING
 from cuadre.sources.drop_folder import open_files, open_folder
 from cuadre.sources.inputs import DELIVERED_FILES
 from cuadre.sources.literals import literal_frame
-from tests.support import HEADER, assert_same, rows, sale
+from tests.support import AS_IF_LARGE, HEADER, assert_same, rows, sale
 
 RECORD = ("2025-01-15", "Sur", "P1", "1", "10")
 LINE = ",".join(RECORD)
@@ -130,6 +131,13 @@ def test_files_of_different_layouts_are_never_mixed_up(spark, tmp_path, settings
         assert read_main_input(spark, tmp_path) == [RECORD, RECORD]
 
 
+@pytest.mark.parametrize("settings", [{}, cut_up()])
+def test_a_compressed_file_is_read_at_any_size(spark, tmp_path, settings):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{LINE}".encode()))
+    with configured(spark, settings):
+        assert read_main_input(spark, tmp_path) == [RECORD]
+
+
 def test_missing_tokens_can_be_chosen(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n2025-01-15,NA,?,1,10\n")
     with reading_sales_csv(spark, str(tmp_path / "*.csv")) as records:
@@ -208,7 +216,7 @@ def test_random_files_read_as_the_csv_module_wrote_them(spark):
     assert_same(held_in_rows(spark, files).records.select("file_id", *SALES_COLUMNS), expected)
 
 
-@pytest.mark.parametrize("settings", [cut_up(40), cut_up(900, lines_per_batch=3)])
+@pytest.mark.parametrize("settings", [cut_up(40), cut_up(900, lines_per_batch=3) | AS_IF_LARGE])
 def test_records_are_put_together_across_any_block_borders(spark, tmp_path, settings):
     rng = random.Random(3)
     pieces = ["a", ",", '""', "\n", "\n\n", "\r\n", "x" * 50]
