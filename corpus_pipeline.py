@@ -9,7 +9,7 @@ without a ``doc_id`` goes, long texts are read whole, and an empty input gives a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, without
+from cuadre.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, use_small_batches, without
 from cuadre.llm.decontamination import find_benchmark_items
 from cuadre.llm.exact_dedup import drop_copies
 from cuadre.llm.jaccard import JaccardJoin
@@ -21,6 +21,7 @@ from cuadre.sources.scratch import releasing_scratch, scratch_location
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Repeated rows fare alike; without labels, all stay."""
+    use_small_batches(spark)
     labels = LABELS.read(spark, sf_dir).where(~is_held_out(F.col("doc_id")))
     return QualityClassifier.train(DOCUMENTS.read(spark, sf_dir), labels).accepted(docs)
 
@@ -32,18 +33,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts, and all texts without words."""
+    use_small_batches(spark)
     groups = JaccardJoin(docs).components()
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of the documents that hold a benchmark item."""
+    use_small_batches(spark)
     found = find_benchmark_items(docs, BENCHMARK.read(spark, sf_dir))
     return without(docs, found.select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their ids, as they lie in sequences of 4,096 tokens."""
+    use_small_batches(spark)
     return pack(docs, PACKING_VOCABULARY)
 
 

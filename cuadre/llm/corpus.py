@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.lookup import Lookup
@@ -17,6 +17,7 @@ LABELS = Input("labels", "doc_id bigint, quality int")
 BENCHMARK = Input("benchmark", "item_id bigint, text string")
 PAGES = Input("pages", "page_id bigint, url string, html string")
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -33,6 +34,14 @@ def readable_texts_of(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return texts_of(docs, id_column).withColumn("text", F.make_valid_utf8("text"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send Python 4 MB of text at a time, unless the session has a size of its own.
+
+    Spark's 64 MB would be held off-heap on both sides, and the operators take far less at a time.
+    """
+    spark.conf.set(_BATCH_SIZE_SETTING, spark.conf.get(_BATCH_SIZE_SETTING, str(2**22)))
+
+
 def share_count(texts: DataFrame, share_bytes: int) -> int:
     """How many shares of about ``share_bytes`` the texts make; at least one."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

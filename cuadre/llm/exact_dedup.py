@@ -34,11 +34,13 @@ _STATES = Table(
 _COLLISIONS = Table("collisions", f"digest binary, locator {_LOCATOR}, text string")
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+# These apply unless the session says otherwise.
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "128",
     # Otherwise every partition's store reserves megabytes of disk, however little it holds.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -86,7 +88,8 @@ def follow_documents(
         draft.append(_STATES, changed)
         draft.append(_COLLISIONS, _collisions(arrived, witnesses, files))
 
-    with configured(spark, _STATE_ON_DISK):
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+    with configured(spark, settings):
         return runner.start(
             states.unionByName(arrivals, allowMissingColumns=True),
             location,
@@ -126,7 +129,9 @@ def read_decisions(spark: SparkSession, location: str) -> DataFrame:
 def decide_once(spark: SparkSession, source: str) -> DataFrame:
     """Stream the files that are at ``source`` now, and return :func:`read_decisions`."""
     location = scratch_location(spark, "copies")
-    follow_documents(spark, source, location).awaitTermination()
+    # No second batch will come, so the executors needn't keep the state open.
+    with configured(spark, {f"{_STATE_STORE}.unloadOnCommit": "true"}):
+        follow_documents(spark, source, location).awaitTermination()
     return read_decisions(spark, location)
 
 
