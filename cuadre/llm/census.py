@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import binary_column, flat, run_bounds
+from cuadre.llm.arrays import binary_column, flat, opens_run, run_bounds
 from cuadre.llm.corpus import dealt_in_turn, share_count
+from cuadre.llm.memory import give_back_memory
 
 # Counts stop here, and are otherwise never too low. By default about one in 4,000 is too high,
 # because a bucket tells its keys apart by 32 bits.
@@ -57,10 +58,15 @@ def map_with_counts(
 
     def cells(keys: np.ndarray) -> np.ndarray:
         """The bucket in the high half and the key's low half."""
-        return (keys >> 32) * buckets & 0xFFFFFFFF00000000 | keys & 0xFFFFFFFF
+        both = keys >> 32
+        both *= buckets
+        both.view(np.uint32)[::2] = keys.view(np.uint32)[::2]
+        return both
 
     def ask(block: pa.Table) -> pa.Table:
-        ordered = np.sort(cells(analyse(block).keys))
+        give_back_memory()
+        ordered = cells(analyse(block).keys)
+        ordered.sort()
         runs = run_bounds(ordered)
         distinct = ordered[runs[:-1]]
         bounds = run_bounds(distinct >> 32)
@@ -73,14 +79,18 @@ def map_with_counts(
             }
         )
 
-    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        analysed = analyse(block)
-        own = cells(analysed.keys)
-        order = np.argsort(own)
+    def counts_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        order = np.argsort(own := cells(keys))
+        own.sort()
         totals, _ = flat(answers.sort_by("bucket")["counts"], "<u2")
         counts = np.empty(len(own), np.uint16)
-        counts[order] = np.repeat(totals, np.diff(run_bounds(own[order])))
-        return finish(analysed, counts)
+        counts[order] = totals[_run_numbers(own)]
+        return counts
+
+    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
+        give_back_memory()
+        analysed = analyse(block)
+        return finish(analysed, counts_of(analysed.keys, answers))
 
     numbered = texts.withColumn("block", F.pmod(identity, F.lit(blocks)).cast("int"))
     by_block = dealt_in_turn(numbered, "block", blocks).groupBy("block")
@@ -95,14 +105,20 @@ def _answer(questions: pa.Table) -> pa.Table:
     keys, bounds = flat(questions["keys"], "<u4")
     counts, _ = flat(questions["counts"], "<u2")
     # Sorting keys with their positions packed in is several times faster than an argsort.
-    packed = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, runs = packed.astype(np.uint32), run_bounds(packed >> 32)
-    sums = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+    halves = np.column_stack([np.arange(len(keys), dtype="<u4"), keys])
+    halves.view("<u8").sort(axis=0)
+    order, runs = halves[:, 0], _run_numbers(halves[:, 1])
     totals = np.empty_like(counts)
-    totals[order] = np.repeat(_saturated(sums), np.diff(runs))
+    totals[order] = _saturated(np.bincount(runs, counts[order]))[runs]
     answers = questions.select(["block", "bucket"])
     return answers.append_column("counts", binary_column(totals, bounds))
 
 
+def _run_numbers(ordered: np.ndarray) -> np.ndarray:
+    numbers = opens_run(ordered).cumsum()
+    numbers -= 1
+    return numbers
+
+
 def _saturated(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, MAX_COUNT).astype("<u2")

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,8 +18,11 @@ from tokenizers import Tokenizer
 from cuadre.llm.arrays import binary_column, bounds_of, flat, resized
 from cuadre.llm.corpus import readable_texts_of
 from cuadre.llm.hashing import hash_spans
+from cuadre.llm.memory import give_back_memory
 
-_BATCH_BYTES = 2**20
+_BATCH_BYTES = 2**19
+# A worker keeps its tokenizer from task to task, but not through a pause of this length.
+_IDLE_SECONDS = 5
 
 # The normalizer and pre-tokenizer of word-level BPE files. They drop white space and never look
 # across it, so a text's ids are exactly those of its words, one after the other.
@@ -80,6 +84,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids, bounds = vocabulary.encode(batch["text"])
             columns = [batch["doc_id"], np.diff(bounds), binary_column(ids, bounds)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+        _unload_when_idle()
 
     return readable_texts_of(docs).mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary")
 
@@ -94,15 +99,34 @@ def _load_encoder(path: str, specials_as_text: bool) -> "_Encoder":
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
-    layout = json.loads(tokenizer.to_str())
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
     works_by_word = (
-        (layout["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (layout["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and all(re.fullmatch(r"<\S+>", token["content"]) for token in layout["added_tokens"])
+        _settings_of(tokenizer.normalizer).get("normalizers") == _WORD_NORMALIZERS
+        and _settings_of(tokenizer.pre_tokenizer).get("pretokenizers") == _WORD_SPLITTERS
+        and all(re.fullmatch(r"<\S+>", token.content) for token in added_tokens)
     )
+    give_back_memory()
     return _WordEncoder(tokenizer) if works_by_word else _Encoder(tokenizer)
 
 
+def _settings_of(step) -> dict:
+    return json.loads(step.__getstate__()) if step is not None else {}
+
+
+def _unload_when_idle() -> None:
+    uses = _load_encoder.cache_info()
+
+    def unload() -> None:
+        if _load_encoder.cache_info() == uses:
+            _load_encoder.cache_clear()
+            give_back_memory()
+
+    give_back_memory()
+    timer = threading.Timer(_IDLE_SECONDS, unload)
+    timer.daemon = True
+    timer.start()
+
+
 class _Encoder:
     """Any tokenizer, applied to whole texts."""
 
