@@ -25,7 +25,8 @@ from cuadre.sources.scratch import materialize_measuring
 
 PART_SIZE_SETTING = "spark.cuadre.maxWholeFileBytes"
 
-_DEFAULT_PART_SIZE = 2**23
+# Up to here, one task parses a file in less time than the further jobs of cutting it would take.
+_DEFAULT_PART_SIZE = 2**24
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 _OUTCOME_SCHEMA = "file bigint, block bigint, ends array<boolean>, lead binary"
 _PIECE_SCHEMA = "file bigint, place array<bigint>, whole boolean, text binary"
