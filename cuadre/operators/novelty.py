@@ -5,7 +5,8 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
+from heapq import nlargest
+from itertools import accumulate, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cuadre.operators.lookup import FIELD_BYTES, Lookup, fits_broadcast
 from cuadre.sources.store import KEY_HASH, Draft, Table
 
-# Neighbouring days share a range if a scan would otherwise have more ranges than this.
+# A scan has at most this many ranges of days. Beyond that, the shortest gaps are read too.
 _MAX_RANGES = 64
 
 
@@ -61,7 +62,7 @@ def _matching(draft: Draft, table: Table, arrivals: DataFrame, days: Sequence[Ro
     keys, found = [table.keys[0], KEY_HASH], [draft.read_stored(table, [])]
     for (strategy, _), own_days in scans.items():
         labels = sorted({day.label for day in own_days})
-        in_range = _in_ranges(arrivals, table.keys[0], sorted(day.ends for day in own_days))
+        in_range = _in_ranges(arrivals, table.keys[0], own_days)
         own = arrivals.where(table.partition().isin(labels) & in_range)
         hashes = own.select(table.keys[0], table.key_hash()).hint(strategy)
         stored = draft.read_stored(table, labels).where(in_range)
@@ -69,9 +70,10 @@ def _matching(draft: Draft, table: Table, arrivals: DataFrame, days: Sequence[Ro
     return reduce(DataFrame.unionByName, found)
 
 
-def _in_ranges(rows: DataFrame, key: str, ranges: Sequence[list[str]]) -> Column:
-    step = -(-len(ranges) // _MAX_RANGES)
-    merged = (ranges[first : first + step] for first in range(0, len(ranges), step))
-    kind = rows.schema[key].dataType
-    ends = ((F.lit(run[0][0]).cast(kind), F.lit(run[-1][1]).cast(kind)) for run in merged)
-    return reduce(or_, (F.col(key).between(lowest, highest) for lowest, highest in ends))
+def _in_ranges(rows: DataFrame, key: str, days: Sequence[Row]) -> Column:
+    days = sorted(days, key=lambda day: day.ends)
+    gaps = {n: (days[n].day - days[n - 1].day).days - 1 for n in range(1, len(days))}
+    cuts = [0, *sorted(nlargest(_MAX_RANGES - 1, filter(gaps.get, gaps), gaps.get)), len(days)]
+    ends = ((days[first].ends[0], days[after - 1].ends[1]) for first, after in pairwise(cuts))
+    typed = ((F.lit(end).cast(rows.schema[key].dataType) for end in both) for both in ends)
+    return reduce(or_, (F.col(key).between(*both) for both in typed))
