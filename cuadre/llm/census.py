@@ -5,6 +5,7 @@ packed array per bucket, six bytes a key, and gets back only the totals, in the
 that is in a third of all texts still leaves each block once.
 """
 
+import math
 from collections.abc import Callable
 from typing import Protocol, TypeVar
 
@@ -14,18 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import binary_column, flat, opens_run, run_bounds
-from cuadre.llm.corpus import dealt_in_turn, share_count
+from cuadre.llm.corpus import dealt_in_turn, share_count, text_bytes
 from cuadre.llm.memory import give_back_memory
 
 # Counts stop here, and are otherwise never too low. By default about one in 4,000 is too high,
 # because a bucket tells its keys apart by 32 bits.
 MAX_COUNT = 2**16 - 1
 
-# A task needs about 25 times this much memory. The packed arrays get shorter as the corpus grows
-# and longer with the square of this size: 32 MB suits a few TB, and 128 MB suits 100 TB.
+# Replaces :func:`suitable_block_size`. A task needs about 25 times a block's size in memory.
 BLOCK_SIZE_SETTING = "spark.cuadre.textBlockBytes"
 
-_DEFAULT_BLOCK_SIZE = 2**22
+_SMALLEST_BLOCK = 2**22
+_LARGEST_BLOCK = 2**27
 _KEY_BYTES = 4
 
 
@@ -36,6 +37,15 @@ class Keyed(Protocol):
 Block = TypeVar("Block", bound=Keyed)
 
 
+def suitable_block_size(corpus_bytes: int) -> int:
+    """4 MB up to a corpus of 64 GB, 16 MB for 1 TB, and 128 MB from 64 TB on.
+
+    Every block writes to every bucket, so with blocks of a fixed size the number of arrays would
+    grow with the square of the corpus. Blocks that grow with its root keep some 64 keys in each.
+    """
+    return min(max(16 * math.isqrt(corpus_bytes), _SMALLEST_BLOCK), _LARGEST_BLOCK)
+
+
 def map_with_counts(
     texts: DataFrame,
     identity: Column,
@@ -50,9 +60,9 @@ def map_with_counts(
     twice and must find the same keys, in any order. ``finish`` gets its result and the corpus-wide
     count of each key. Both runs read the same shuffle of the texts.
     """
-    spark = texts.sparkSession
-    block_bytes = int(spark.conf.get(BLOCK_SIZE_SETTING, str(_DEFAULT_BLOCK_SIZE)))
-    blocks = max(share_count(texts, block_bytes), spark.sparkContext.defaultParallelism)
+    spark, size = texts.sparkSession, text_bytes(texts)
+    block_bytes = int(spark.conf.get(BLOCK_SIZE_SETTING, str(suitable_block_size(size))))
+    blocks = max(share_count(size, block_bytes), spark.sparkContext.defaultParallelism)
     # A bucket gets as many bytes of keys as a block has of text.
     buckets = max(blocks * _KEY_BYTES // bytes_per_key, spark.sparkContext.defaultParallelism)
 

@@ -42,9 +42,12 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_SIZE_SETTING, spark.conf.get(_BATCH_SIZE_SETTING, str(2**22)))
 
 
-def share_count(texts: DataFrame, share_bytes: int) -> int:
-    """How many shares of about ``share_bytes`` the texts make; at least one."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def share_count(size: int, share_bytes: int) -> int:
+    """How many shares of about ``share_bytes`` so many bytes make; at least one."""
     return max(1, math.ceil(size / share_bytes))
 
 

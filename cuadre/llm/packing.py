@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import binary_column, bounds_of, flat
-from cuadre.llm.corpus import dealt_in_turn, share_count, texts_of
+from cuadre.llm.corpus import dealt_in_turn, share_count, text_bytes, texts_of
 from cuadre.llm.tokens import Vocabulary, tokenize
 
 _PIECE_SCHEMA = (
@@ -60,7 +60,7 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    groups, dtype = share_count(texts_of(docs), group_bytes), np.dtype(vocabulary.dtype)
+    groups, dtype = share_count(text_bytes(texts_of(docs)), group_bytes), np.dtype(vocabulary.dtype)
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
     ids = F.substring("ids", F.col("start") * dtype.itemsize + 1, capacity * dtype.itemsize)
     number = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int")

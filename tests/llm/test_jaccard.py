@@ -3,7 +3,9 @@ from itertools import combinations
 
 import pytest
 
+from cuadre.llm.census import BLOCK_SIZE_SETTING, suitable_block_size
 from cuadre.llm.jaccard import JaccardJoin
+from cuadre.session import configured
 from tests.llm.support import AWKWARD_DOCS, LONG_TEXT, docs_frame, named, prose
 from tests.support import assert_same
 
@@ -92,3 +94,14 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 def test_short_prefixes_are_light_and_long_ones_heavy(spark):
     docs = [(2 * n + copy, f"{prose(n, n)} end{copy}") for n in (14, 400) for copy in (0, 1)]
     assert 3 < JaccardJoin(docs_frame(spark, docs)).boundary < 90
+
+
+def test_blocks_grow_with_the_corpus_within_bounds():
+    sizes = [suitable_block_size(size) // 2**20 for size in (0, 2**36, 2**40, 2**46, 2**60)]
+    assert sizes == [4, 4, 16, 128, 128]
+
+
+def test_the_size_of_blocks_does_not_change_the_links(spark):
+    docs = drifting_copies(3)
+    with configured(spark, {BLOCK_SIZE_SETTING: "1000"}):
+        assert_same(JaccardJoin(docs_frame(spark, docs)).links(), EveryPair(docs).links)
