@@ -4,6 +4,10 @@ Items and documents become templates (:mod:`cuadre.llm.templates`), and windows
 on their hashes. A filter of the items' windows runs in the scan, so only windows that are likely to
 match ever leave it. Matching windows that line up make an occurrence, whose slots are then checked:
 where the item repeats a value the document must repeat one, and different names must stay apart.
+
+Many items may share a *stock phrase*, such as "which of the following is true of the". Where that
+is too short to count by itself, it is compared only for documents that match the item elsewhere,
+so the documents that merely use the phrase are never paired with all those items.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,7 +22,7 @@ from cuadre.llm import arrays
 from cuadre.llm.corpus import readable_texts_of, texts_of
 from cuadre.llm.hash_filter import HashFilter
 from cuadre.llm.templates import Kind, Lexicon, Tokens, window_keys
-from cuadre.sources.scratch import materialize_measuring
+from cuadre.sources.scratch import materialize, materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,10 @@ class Matching:
     min_consistency: float = 0.85
     shortest_item: int = 4
 
+    def is_enough(self, covered: Column) -> Column:
+        """Whether so many tokens suffice for an item of ``n_tokens``."""
+        return covered >= F.least(F.lit(self.min_tokens), self.min_share * F.col("n_tokens"))
+
 
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -68,7 +76,7 @@ def find_benchmark_items(
         F.col("position").alias("found_at"),
         F.col("values").alias("fillers"),
     )
-    matches = found.join(item_windows.withColumnRenamed("id", "item_id"), "key")
+    matches = _matches(found, item_windows.withColumnRenamed("id", "item_id"), matching)
     best = F.max(F.struct("coverage", -F.col("changed_slots"), "changed_slots")).alias("best")
     pairs = _consistent_occurrences(matches, matching).groupBy("doc_id", "item_id").agg(best)
     return pairs.select("doc_id", "item_id", "best.coverage", "best.changed_slots")
@@ -138,6 +146,22 @@ def _windows(
     )
 
 
+def _matches(found: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """All equal windows of each document and item that share more than the item's stock phrase."""
+    uses = item_windows.groupBy("key").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
+    commonest_first = Window.partitionBy("item_id", "n_tokens").orderBy(F.desc("uses"), "position")
+    first, last = F.min("position").over(commonest_first), F.max("position").over(commonest_first)
+    is_stock = F.isnotnull("uses") & ~matching.is_enough(last + F.size("values") - first)
+    # Every table is stored before it is joined, so that Spark can split a very common key.
+    counted = item_windows.join(materialize(uses), "key", "left")
+    windows, found = materialize(counted.withColumn("is_stock", is_stock)), materialize(found)
+
+    telling = found.join(windows.where(~F.col("is_stock")), "key")
+    candidates = telling.select("doc_id", "item_id").distinct()
+    stock = candidates.join(windows.where("is_stock"), "item_id").join(found, ["doc_id", "key"])
+    return telling.unionByName(stock)
+
+
 def _consistent_occurrences(matches: DataFrame, matching: Matching) -> DataFrame:
     # Windows belong together while their shift against the item changes by at most a window, which
     # allows for a few inserted or missing words.
@@ -167,11 +191,7 @@ def _consistent_occurrences(matches: DataFrame, matching: Matching) -> DataFrame
         distinct(place, is_slot & (value != filler)).alias("changed_slots"),
         (split_values + merged_names).alias("conflicts"),
     )
-
-    def is_enough(count: str) -> Column:
-        needed = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("n_tokens"))
-        return F.col(count) >= needed
-
     is_consistent = F.col("slots") - F.col("conflicts") >= matching.min_consistency * F.col("slots")
-    accepted = occurrences.where(is_enough("verbatim") | is_enough("covered") & is_consistent)
+    is_variant = matching.is_enough(F.col("covered")) & is_consistent
+    accepted = occurrences.where(matching.is_enough(F.col("verbatim")) | is_variant)
     return accepted.withColumn("coverage", F.col("covered") / F.col("n_tokens"))

@@ -1,5 +1,6 @@
 """The benchmark questions here are made up for the tests."""
 
+from cuadre.llm import decontamination
 from cuadre.llm.decontamination import find_benchmark_items, mark_contaminated
 from cuadre.llm.queries import benchmark_contamination
 from cuadre.sources.literals import literal_frame
@@ -64,6 +65,24 @@ def test_awkward_documents_and_items_split_between_neighbours(spark):
     assert_same(mark_contaminated(docs_frame(spark, docs).coalesce(1), benchmark(spark)), expected)
 
 
+def test_a_phrase_of_many_items_and_documents_does_not_pair_them_all(spark, monkeypatch):
+    paired, occurrences = [], decontamination._consistent_occurrences
+
+    def noting(matches, matching):
+        paired.extend(rows(matches.select("doc_id", "item_id").distinct()))
+        return occurrences(matches, matching)
+
+    monkeypatch.setattr(decontamination, "_consistent_occurrences", noting)
+    phrase = "which of the following statements is true of all of the usual"
+    items = [(n, f"{phrase} {prose(n, 20)}") for n in range(200)]
+    docs = [(n, f"{phrase} {prose(1000 + n, 20)}") for n in range(200)]
+    # Thirteen words just suffice, and only if the phrase's twelve are counted.
+    docs += [(500, items[5][1]), (501, " ".join(items[6][1].split()[:13]))]
+    found = find_benchmark_items(docs_frame(spark, docs), benchmark(spark, items))
+    assert_same(found, [(500, 5, 1.0, 0), (501, 6, 13 / 32, 0)])
+    assert sorted(paired) == [(500, 5), (501, 6)]
+
+
 def test_either_side_may_be_empty(spark):
     one = docs_frame(spark, [(1, QUESTION)])
     assert_same(mark_contaminated(one, benchmark(spark, [])), [(1, False, 0, 0)])
