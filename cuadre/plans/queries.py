@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 from cuadre.errors import NullValueError
 from cuadre.functions.money import amount, total
 from cuadre.plans import adhoc, deliveries, exports, loads, merges, quarantine, refresh, tables
+from cuadre.plans.purge import Refresher
 from cuadre.quality.snapshots import one_by_one
 from cuadre.reports.summaries import numbered_report
-from cuadre.schema import AMOUNT_TYPE
-from cuadre.sources.formats import FORMATS
+from cuadre.schema import AMOUNT_TYPE, MONEY_TYPE
+from cuadre.sources.formats import FORMATS, read_files
 from cuadre.sources.inputs import (
     CSV_RECORDS,
     DELIVERED_FILES,
@@ -116,6 +117,26 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drop("started_at", "seconds")
 
 
+def storage_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all files of the table and of the latest report hold after each refresh and purge."""
+    table, report = scratch_location(spark, "table"), scratch_location(spark, "report")
+    refresher, measured = Refresher(spark, table, report, keep=0), []
+    for morning, raw in one_by_one(SNAPSHOTS.read(spark, data_dir)):
+        refresher.refresh(raw, morning=morning)
+        refresher.purge()
+        sales = spark.read.schema(tables.SALES.schema).parquet(table, recursiveFileLookup=True)
+        latest = [exports.latest_report_path(report)]
+        totals = read_files(spark, latest, "csv", exports.export_table().schema)
+        stored = sales.agg(F.count("*"), total(amount())).first()
+        reported = totals.agg(F.count("*"), total(F.col("total_ventas")).cast(MONEY_TYPE)).first()
+        measured.append((morning, *stored, *reported))
+    schema = (
+        f"snapshot_date date, stored_rows bigint, stored_total {AMOUNT_TYPE}, "
+        f"report_rows bigint, report_total {MONEY_TYPE}"
+    )
+    return literal_frame(spark, measured, schema)
+
+
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after creating it, loading it and creating it again, which keeps its rows."""
     location = scratch_location(spark, "table")

@@ -24,7 +24,7 @@ from cuadre.sources.csv_input import reading_sales_csv
 from cuadre.sources.drop_folder import REFUSED_FILES, OpenedFiles, open_files, open_folder
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.scratch import releasing_scratch
-from cuadre.sources.store import Table, publishing, publishing_together
+from cuadre.sources.store import Retention, Table, publishing, publishing_together
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,7 @@ def refresh(
     max_loss_percent: int | None = None,
     refused_files: DataFrame | None = None,
     started_at: datetime | None = None,
+    retentions: Sequence[Retention] = (),
 ) -> Run:
     """Replace table and report with those of typed sales. A failed run leaves both as they were.
 
@@ -64,7 +65,8 @@ def refresh(
     morning is already live, the input is only counted, so a delayed retry can't bring back old
     data. With ``max_loss_percent``, an input that lacks more than that share of a region's live
     sales is refused as truncated. ``refused_files`` are published next to the table. A caller that
-    has already worked on the input passes when it ``started_at``.
+    has already worked on the input passes when it ``started_at``. ``retentions`` are shown what
+    the run writes, so that they can purge it once it is superseded.
     """
     if on_null not in ("drop", "fail"):
         raise ValueError(f"on_null must be 'drop' or 'fail', not {on_null!r}")
@@ -74,6 +76,9 @@ def refresh(
 
     locations = (table_location, report_location)
     with publishing_together(raw.sparkSession, *locations) as (tables, reports):
+        for retention in retentions:
+            retention.watch(tables)
+            retention.watch(reports)
         live = live_morning(tables, SALES)
         if morning and live and morning < live:
             logger.warning("the input of %s isn't published, because %s is live", morning, live)

@@ -93,9 +93,11 @@ class OwnPath:
         self._fs = file_system
         self._path = hadoop_path
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self) -> bool:
+        """Returns whether anything was removed."""
+        removed = self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+        return removed
 
     def remove_on_exit(self) -> None:
         """Create the folder now and have it removed when the Spark application ends."""

@@ -15,10 +15,11 @@ location at a time.
 
 import copy
 import json
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +75,10 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, location)
         self.location = self._root.location
-        self.version = 0
+        self.version = _latest_version(self._root)
         self._state = {"tables": {}, "notes": {}}
-        if latest := self._root.last_name("_versions/*.json"):
-            self.version = int(latest.removesuffix(".json"))
-            self._state = json.loads(self._root.read_text(f"_versions/{latest}"))
+        if self.version:
+            self._state = json.loads(self._root.read_text(_version_file(self.version)))
 
     @property
     def notes(self) -> dict:
@@ -154,6 +154,9 @@ class Draft(Store):
         super().__init__(spark, location)
         self._base = copy.deepcopy(self._state)
         self._made: list[OwnPath] = []
+        # The file names of each copy that :meth:`mirror` made, and the copies that it put aside.
+        self._mirrored: list[list[str]] = []
+        self._displaced: list[OwnPath] = []
 
     @property
     def has_changes(self) -> bool:
@@ -213,9 +216,12 @@ class Draft(Store):
         """
         (live,) = self._folders(table)
         fresh = self._root.new_subfolder(table.name)
+        self._made.append(fresh)
         self._root.copy(live, fresh.name)
+        self._mirrored.append(self._root.names(f"{fresh.name}/*"))
         if self._root.names(name):
-            self._root.rename(name, self._root.new_subfolder(table.name).name)
+            self._displaced.append(self._root.new_subfolder(table.name))
+            self._root.rename(name, self._displaced[-1].name)
         self._root.rename(fresh.name, name)
 
     def _declare(self, table: Table) -> None:
@@ -249,27 +255,54 @@ class Draft(Store):
 
 
 class Retention:
-    """Removes what the drafts of one long run wrote, unless a recent version needs it.
+    """Removes what the drafts of one long run wrote at a location, once no recent version needs it.
 
     Recent are the live version and ``keep`` before it. This knows only the drafts that it is shown,
     so it can't touch the files of any other run.
     """
 
-    def __init__(self, keep: int):
-        self._in_use: deque[set[str]] = deque(maxlen=keep + 1)
+    def __init__(self, spark: SparkSession, location: str, keep: int):
+        if keep < 0:
+            raise ValueError("keep must not be negative")
+        self._root, self._keep = Folder(spark, location), keep
+        self._drafts: list[Draft] = []
         self._made: list[OwnPath] = []
-
-    def after(self, published: Draft) -> None:
-        if not published.has_changes:
-            return
-        folders = (folder for table in published.tables() for folder in published._folders(table))
-        written = {folder.partition("/")[0] for folder in folders}
-        self._in_use.append(written | {_version_file(published.version)})
-        wanted, made = set().union(*self._in_use), self._made + published._made
-        self._made = [path for path in made if path.name in wanted]
-        for path in made:
-            if path.name not in wanted:
-                path.remove()
+        self._mirrored: list[list[str]] = []
+        self._needed_by = lru_cache(keep + 1)(self._read_needs)
+
+    def watch(self, draft: Draft) -> None:
+        """Take charge of what a draft of this location writes, whether it is published or not."""
+        if draft.location == self._root.location and draft not in self._drafts:
+            self._drafts.append(draft)
+
+    def purge(self) -> list[str]:
+        """Remove what can go, and return its paths. Call it only while no draft is open."""
+        while self._drafts:
+            self._adopt(self._drafts.pop(0))
+        live = _latest_version(self._root)
+        needed = set().union(*map(self._needed_by, range(max(live - self._keep, 1), live + 1)))
+        removed = []
+        # Newest first, so that a version file goes before the folders that it names.
+        for path in [path for path in reversed(self._made) if path.name not in needed]:
+            if path.remove():
+                removed.append(path.location)
+            self._made.remove(path)
+        return removed
+
+    def _adopt(self, draft: Draft) -> None:
+        self._made += draft._made
+        # Spark's file names are unique to a write, so they tell this run's copies from others'.
+        for folder in draft._displaced:
+            if (files := self._root.names(f"{folder.name}/*")) in self._mirrored:
+                self._mirrored.remove(files)
+                self._made.append(folder)
+        self._mirrored += draft._mirrored
+
+    def _read_needs(self, version: int) -> set[str]:
+        if not self._root.names(name := _version_file(version)):
+            return set()
+        tables = json.loads(self._root.read_text(name))["tables"].values()
+        return {name} | {folder.partition("/")[0] for each in tables for folder in each["folders"]}
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
@@ -286,6 +319,10 @@ def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _latest_version(root: Folder) -> int:
+    return int((root.last_name("_versions/*.json") or "0").removesuffix(".json"))
+
+
 def _label(folder: str) -> str:
     return folder.partition("=")[2]
 

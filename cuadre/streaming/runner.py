@@ -34,7 +34,7 @@ def start(
     For the state's sake, too, an ``update`` batch is always computed, once, into scratch space.
     """
     kept = stream.sparkSession.conf.get(KEPT_VERSIONS_SETTING, str(_DEFAULT_KEPT_VERSIONS))
-    retention = Retention(int(kept))
+    retention = Retention(stream.sparkSession, location, int(kept))
 
     @releasing_scratch()
     def publish_batch(batch: DataFrame, number: int) -> None:
@@ -49,7 +49,8 @@ def start(
                     draft.compact(table, MAX_FOLDERS)
                 if draft.has_changes:
                     draft.notes["last_batch"] = mark
-        retention.after(draft)
+        retention.watch(draft)
+        retention.purge()
 
     with publishing(stream.sparkSession, location) as first_draft:
         names = [table.name for table in tables]
