@@ -45,6 +45,22 @@ def files_behind(rows: DataFrame) -> DataFrame | None:
     return rows.sparkSession.read.format("binaryFile").load(literal_roots)
 
 
+def parquet_folder_behind(rows: DataFrame) -> str | None:
+    """The unpartitioned Parquet folder that holds exactly these rows, if they are a plain scan."""
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.metadataOutput().isEmpty():
+        return None
+    relation = plan.relation()
+    folder = relation.location().rootPaths().mkString("\n")
+    is_flat = relation.fileFormat().toString() == "Parquet" and relation.partitionSchema().isEmpty()
+    is_one_path = relation.location().rootPaths().size() == 1 and not _GLOB_CHARACTER.search(folder)
+    if not (is_flat and is_one_path and Folder(spark, folder).last_name("*.parquet")):
+        return None
+    whole = spark.read.parquet(folder)
+    is_whole = whole.schema == rows.schema and count_files(whole) == count_files(rows)
+    return folder if is_whole else None
+
+
 class NewFiles:
     """The files that a ``binaryFile`` scan lists and whose ``file_id`` isn't in ``known``."""
 
