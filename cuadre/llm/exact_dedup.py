@@ -20,6 +20,7 @@ from cuadre.llm.corpus import without
 from cuadre.operators.lookup import Lookup
 from cuadre.session import configured
 from cuadre.sources.inputs import file_stream
+from cuadre.sources.listing import parquet_folder_behind
 from cuadre.sources.scratch import materialize, materialize_measuring, scratch_location
 from cuadre.sources.store import Draft, Store, Table
 from cuadre.streaming import runner
@@ -136,10 +137,14 @@ def decide_once(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The kept rows of any DataFrame, with all their columns. It is first stored as files."""
+    """The kept rows of any DataFrame, with all their columns.
+
+    A whole Parquet folder is streamed where it lies. Anything else is first stored as one.
+    """
     spark = docs.sparkSession
-    source = scratch_location(spark, "documents")
-    docs.where(F.isnotnull("doc_id")).write.parquet(source)
+    if not (source := parquet_folder_behind(docs)):
+        source = scratch_location(spark, "documents")
+        docs.where(F.isnotnull("doc_id")).write.parquet(source)
     dropped = decide_once(spark, source).where(~F.col("kept"))
     rows = spark.read.parquet(source)
     return without(rows, dropped.select("locator"), _locator(rows))

@@ -78,3 +78,14 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark, docs):
     kept = drop_copies(frame)
     assert kept.columns == frame.columns
     assert_same(kept.select("doc_id"), [(row[0],) for row in by_comparing_texts(docs) if row[3]])
+
+
+def test_only_a_whole_folder_is_streamed_where_it_lies(spark, location):
+    docs_frame(spark, [(1, "a"), (2, "a"), (3, "a"), (None, "b")]).write.parquet(location)
+    whole = spark.read.parquet(location)
+    kept = drop_copies(whole)
+    assert set(whole.inputFiles()) <= set(kept.inputFiles())
+    assert_same(kept.select("doc_id"), [(3,)])
+    assert_same(drop_copies(whole.where("doc_id < 3")).select("doc_id"), [(2,)])
+    docs_frame(spark, [(4, "a")]).write.parquet(location, mode="append")
+    assert_same(drop_copies(whole).select("doc_id"), [(3,)])
