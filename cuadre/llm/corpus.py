@@ -17,7 +17,13 @@ LABELS = Input("labels", "doc_id bigint, quality int")
 BENCHMARK = Input("benchmark", "item_id bigint, text string")
 PAGES = Input("pages", "page_id bigint, url string, html string")
 
-_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.block.size": str(2**25),
+    # Fetching columns side by side gains little when one, the text, holds nearly all the bytes.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -35,11 +41,12 @@ def readable_texts_of(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """From now on send Python 4 MB of text at a time, unless the session has a size of its own.
+    """From now on read, write and send Python little at a time, unless the session says otherwise.
 
-    Spark's 64 MB would be held off-heap on both sides, and the operators take far less at a time.
+    Spark's sizes suit narrow rows. With whole texts they make large buffers, partly off the heap.
     """
-    spark.conf.set(_BATCH_SIZE_SETTING, spark.conf.get(_BATCH_SIZE_SETTING, str(2**22)))
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
 
 
 def text_bytes(texts: DataFrame) -> int:
