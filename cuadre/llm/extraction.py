@@ -6,8 +6,10 @@ nor say anything about a host with few pages, so what a page itself marks as fur
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,12 +17,13 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import resized
 from cuadre.llm.page_tree import Block, Element, parse_page
-from cuadre.llm.wrappers import Slot, fold_prose
+from cuadre.llm.wrappers import PAGES_PER_TEXT, Slot, fold_prose
 from cuadre.operators.lookup import Lookup
+from cuadre.sources.scratch import materialize
 
 _WRAPPER_SCHEMA = "host string, pages bigint, wrapper string"
 _BATCH_BYTES = 2**20
-# A task hands on its partial wrappers when it holds this many.
+# A task keeps this many parsed wrappers at hand.
 _HOSTS_IN_MEMORY = 256
 # The partial wrappers of one host are merged by this many tasks before they meet in one.
 _MERGE_SALTS = 16
@@ -33,26 +36,21 @@ _ARTICLE = re.compile("article|main|post|entry|story")
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host`` of the pages' ``url``, its number of ``pages`` and its ``wrapper`` as JSON.
 
-    All pages count. Each task merges those that it reads, so only wrappers, whose size is bounded,
-    are shuffled, and a host with a third of all pages costs no more than any other.
+    The layouts of a host are merged into one tree. Every page is then aligned with that tree, and
+    Spark counts each slot's different texts and pages. Only outlines of pages are stored and
+    shuffled, never their texts, and neither row order nor partitioning changes the result.
     """
 
-    def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _rows(batches, "html")
-        return _merged((row["host"], Slot.of_page(_prepared(row["html"]))) for row in rows)
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches, "wrapper"):
+            wrapper = Slot.from_json(row["wrapper"])
+            wrapper.settle({count["slot"]: count for count in row["counts"]})
+            yield _as_batch(row["host"], row["pages"], wrapper)
 
-    def merged_by(wrappers: DataFrame, *keys: Column | str, settle: bool = False) -> DataFrame:
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = _rows(batches, "wrapper")
-            return _merged(((row["host"], Slot.from_json(row["wrapper"])) for row in rows), settle)
-
-        dealt = wrappers.repartition(*keys).sortWithinPartitions("host", F.desc("pages"), "wrapper")
-        return dealt.mapInArrow(merge, _WRAPPER_SCHEMA)
-
-    hosted = pages.select(_host(), _html()).where(F.col("host") != "")
-    per_task = hosted.mapInArrow(of_pages, _WRAPPER_SCHEMA)
-    per_salt = merged_by(per_task, "host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS)))
-    return merged_by(per_salt, "host", settle=True)
+    outlines = materialize(_outlines(pages))
+    trees = Lookup(_merged(_layouts(outlines)), ["host"], rows_per_key="pages")
+    counted = trees.facts.hint("merge").join(_slot_counts(trees.join(outlines)), "host")
+    return counted.mapInArrow(settle, _WRAPPER_SCHEMA)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -89,7 +87,7 @@ def main_text(markup: str, wrapper: Slot | None = None) -> str:
             element.blocks = []
         # The host's average keeps a short article from losing to its page's other text.
         if slot and element.blocks:
-            own = (slot.chars - slot.link_chars) / slot.pages
+            own = slot.chars / slot.pages
         else:
             own = sum(len(block.text) - block.link_chars for block in element.blocks)
         weights[element] = own + sum(weights[child] for child in element.children)
@@ -101,6 +99,101 @@ def main_text(markup: str, wrapper: Slot | None = None) -> str:
     return "\n".join(block.text for block in blocks)
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each different page of a host as a tree of hashes, with its number of ``copies``."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in resized(batches, "html", _BATCH_BYTES):
+            trees = [Slot.of_page(_prepared(markup)) for markup in batch["html"].to_pylist()]
+            yield pa.record_batch(
+                {
+                    "host": batch["host"],
+                    "source": [tree.source() for tree in trees],
+                    "outline": [tree.to_json() for tree in trees],
+                    "marks": [sorted(tree.marks()) for tree in trees],
+                }
+            )
+
+    hosted = pages.select(_host(), _html()).where(F.col("host") != "")
+    schema = "host string, source bigint, outline string, marks array<bigint>"
+    outlines = hosted.mapInArrow(outline, schema)
+    return outlines.groupBy(outlines.columns).agg(F.count("*").alias("copies"))
+
+
+def _layouts(outlines: DataFrame) -> DataFrame:
+    """A wrapper for each different layout of a host."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in resized(batches, "outline", _BATCH_BYTES):
+            layouts = [
+                Slot.from_json(row["outline"]).layout(set(row["recurring"] or ())).to_json()
+                for row in batch.to_pylist()
+            ]
+            yield batch.select(["host", "pages"]).append_column("wrapper", pa.array(layouts))
+
+    marks = outlines.select("host", "source", F.explode("marks").alias("mark"))
+    counts = marks.groupBy("host", "mark").agg(F.count_distinct("source").alias("sources"))
+    common = Lookup(counts.where(F.col("sources") >= PAGES_PER_TEXT), ["host", "mark"], "sources")
+    recurring = common.join(marks, "left_semi").groupBy("host", "source")
+    recurring = recurring.agg(F.collect_set("mark").alias("recurring"))
+    pages = outlines.select("host", "source", "outline", F.col("copies").alias("pages"))
+    pages = pages.join(recurring.hint("merge"), ["host", "source"], "left")
+    layouts = pages.mapInArrow(reduce, _WRAPPER_SCHEMA)
+    return layouts.groupBy("host", "wrapper").agg(F.sum("pages").alias("pages"))
+
+
+def _merged(layouts: DataFrame) -> DataFrame:
+    """One wrapper per host, merged in an order that only the layouts themselves decide."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, rows in groupby(_rows(batches, "wrapper"), itemgetter("host")):
+            first = next(rows)
+            pages, wrapper = first["pages"], Slot.from_json(first["wrapper"])
+            for row in rows:
+                pages += row["pages"]
+                wrapper.absorb(Slot.from_json(row["wrapper"]))
+            yield _as_batch(host, pages, wrapper)
+
+    def merged_by(wrappers: DataFrame, *keys: Column | str) -> DataFrame:
+        dealt = wrappers.repartition(*keys).sortWithinPartitions("host", F.desc("pages"), "wrapper")
+        return dealt.mapInArrow(merge, _WRAPPER_SCHEMA)
+
+    per_salt = merged_by(layouts, "host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS)))
+    return merged_by(per_salt, "host")
+
+
+def _slot_counts(outlines: DataFrame) -> DataFrame:
+    """Per host, the ``counts`` of each slot of the ``wrapper`` that comes with its outlines."""
+    columns = ["host", "source", "copies", "slot", "chars", "text"]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=_HOSTS_IN_MEMORY)
+        def parsed(text: str) -> tuple[Slot, dict[Slot, int]]:
+            wrapper = Slot.from_json(text)
+            return wrapper, {slot: number for number, slot in enumerate(wrapper.walk())}
+
+        for batch in resized(batches, "wrapper", _BATCH_BYTES):
+            filled = []
+            for row in batch.to_pylist():
+                wrapper, numbers = parsed(row["wrapper"])
+                page = row["host"], row["source"], row["copies"]
+                for slot, node in wrapper.aligned(Slot.from_json(row["outline"])):
+                    filled.append((*page, numbers[slot], node.chars, *node.texts))
+            yield pa.record_batch(list(map(pa.array, zip(*filled, strict=True))), columns)
+
+    filled = outlines.drop("marks", "pages").mapInArrow(
+        fill, "host string, source bigint, copies bigint, slot bigint, chars bigint, text bigint"
+    )
+    counts = {
+        "pages": F.sum("copies"),
+        "chars": F.sum(F.col("chars") * F.col("copies")),
+        "texts": F.count_distinct("text"),
+        "sources": F.count_distinct("source"),
+    }
+    slots = filled.groupBy("host", "slot").agg(*(n.alias(name) for name, n in counts.items()))
+    return slots.groupBy("host").agg(F.collect_list(F.struct("slot", *counts)).alias("counts"))
+
+
 def _prepared(markup: str) -> Element:
     """A page's tree without its furniture, in the form in which pages are aligned."""
     page = parse_page(markup)
@@ -184,28 +277,5 @@ def _rows(batches: Iterator[pa.RecordBatch], large_column: str) -> Iterator[dict
         yield from batch.to_pylist()
 
 
-def _merged(wrappers: Iterable[tuple[str, Slot]], settle: bool = False) -> Iterator[pa.RecordBatch]:
-    """Merge wrappers by host. If they come sorted by host, each host comes out once."""
-    held: dict[str, Slot] = {}
-    for host, wrapper in wrappers:
-        if host not in held:
-            if len(held) == _HOSTS_IN_MEMORY:
-                yield _as_batch(held, settle)
-                held = {}
-            held[host] = Slot(wrapper.label, 0, 0, 0, [], [], [])
-        held[host].absorb(wrapper)
-    if held:
-        yield _as_batch(held, settle)
-
-
-def _as_batch(wrappers: dict[str, Slot], settle: bool) -> pa.RecordBatch:
-    if settle:
-        for wrapper in wrappers.values():
-            wrapper.settle()
-    return pa.record_batch(
-        {
-            "host": list(wrappers),
-            "pages": [wrapper.pages for wrapper in wrappers.values()],
-            "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
-        }
-    )
+def _as_batch(host: str, pages: int, wrapper: Slot) -> pa.RecordBatch:
+    return pa.record_batch({"host": [host], "pages": [pages], "wrapper": [wrapper.to_json()]})

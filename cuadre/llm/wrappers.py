@@ -6,17 +6,15 @@ alignment" (2005). A wrapper of one page and one of a million have the same form
 """
 
 import json
-import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Mapping
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import groupby
 
 from cuadre.llm.page_tree import Element
 
 # A slot is template if it has at most one text for this many different pages.
-_PAGES_PER_TEXT = 4
-# Different texts and pages are counted exactly up to here, by keeping the lowest hashes.
-_MAX_HASHES = 32
+PAGES_PER_TEXT = 4
 # A wrapper keeps its most frequent slots. An element without a slot counts as varying.
 _MAX_SLOTS = 400
 _MAX_CHILDREN = 64
@@ -27,86 +25,105 @@ _Alignment = list[tuple[int, int, "_Alignment"]]
 
 @dataclass(slots=True, eq=False)
 class Slot:
-    """A node that ``pages`` pages have. The other figures are about its own text on those.
+    """A node that ``pages`` pages have, with ``chars`` characters outside links on all of them.
 
-    ``texts`` holds hashes of that text, and ``sources`` hashes of those pages' whole texts.
+    ``path`` is a hash of the labels that lead to it, and ``texts`` holds hashes of its own texts.
+    Those serve to align trees; whether the node is template is counted apart from the tree.
     """
 
     label: str
+    path: int
     pages: int
     chars: int
-    link_chars: int
-    texts: list[int]
-    sources: list[int]
+    texts: set[int]
     children: list["Slot"]
     is_template: bool = False
 
     @classmethod
-    def of_page(cls, page: Element) -> "Slot":
-        hashes = {
-            element: zlib.crc32("\n".join(block.text for block in element.blocks).encode())
-            for element in page.walk()
-        }
-        source = zlib.crc32(repr(list(hashes.values())).encode())
-
-        def slot(element: Element) -> Slot:
-            chars = sum(len(block.text) for block in element.blocks)
-            link_chars = sum(block.link_chars for block in element.blocks)
-            children = [slot(child) for child in element.children]
-            return cls(element.label, 1, chars, link_chars, [hashes[element]], [source], children)
-
-        return slot(page)
+    def of_page(cls, page: Element, parent_path: int = 0) -> "Slot":
+        path = _hash(parent_path, page.label)
+        chars = sum(len(block.text) - block.link_chars for block in page.blocks)
+        text = _hash(*(block.text for block in page.blocks))
+        children = [cls.of_page(child, path) for child in page.children]
+        return cls(page.label, path, 1, chars, {text}, children)
 
     @classmethod
     def from_json(cls, text: str) -> "Slot":
-        return json.loads(text, object_hook=lambda fields: cls(**fields))
+        def slot(label, path, pages, chars, texts, children, is_template) -> Slot:
+            children = [slot(*child) for child in children]
+            return cls(label, path, pages, chars, set(texts), children, is_template)
+
+        return slot(*json.loads(text))
 
     def to_json(self) -> str:
-        def fields(slot: Slot) -> dict:
-            return {name: getattr(slot, name) for name in slot.__slots__}
+        def fields(slot: Slot) -> list:
+            own = [slot.label, slot.path, slot.pages, slot.chars, sorted(slot.texts)]
+            return [*own, [fields(child) for child in slot.children], slot.is_template]
+
+        return json.dumps(fields(self), separators=(",", ":"))
+
+    def source(self) -> int:
+        """A hash of all texts of a page, which its copies share."""
+        return _hash(*(text for slot in self.walk() for text in slot.texts))
+
+    def marks(self) -> set[int]:
+        """What a page may have in common with others: its texts, each at its path."""
+        return {slot.path ^ text for slot in self.walk() for text in slot.texts}
 
-        return json.dumps(self, default=fields, separators=(",", ":"))
+    def layout(self, recurring: Container[int]) -> "Slot":
+        """A page's tree, reduced to the marks that recur on its host.
+
+        A recurring text is joined by its path, so that two wordings of a notice share a hash too.
+        """
+        texts = {text for text in self.texts if self.path ^ text in recurring}
+        children = [child.layout(recurring) for child in self.children]
+        return Slot(self.label, self.path, 1, 0, texts and texts | {self.path}, children)
 
     def absorb(self, other: "Slot") -> None:
         """Merge another wrapper of the same host into this one."""
         self._merge(other, match_trees(self, other)[1])
-        slots = list(self._walk())
+        slots = list(self.walk())
         if len(slots) > _MAX_SLOTS:
             kept = set(sorted(slots, key=lambda slot: -slot.pages)[:_MAX_SLOTS])
             for slot in kept:
                 slot.children = [child for child in slot.children if child in kept]
 
-    def settle(self, parent_pages: int = 0) -> None:
-        """Once all pages are in, mark the template and drop the hashes that can be spared."""
-        is_constant = _PAGES_PER_TEXT * len(self.texts) <= len(self.sources)
-        self.is_template = is_constant and 2 * self.pages >= parent_pages
-        self.texts, self.sources = self.texts if is_constant else [], []
-        for child in self.children:
-            child.settle(self.pages)
+    def settle(self, counts: Mapping[int, Mapping[str, int]]) -> None:
+        """Mark the template, given the counts of each used slot by its number in :meth:`walk`.
+
+        Those are its ``pages`` and ``chars``, and its different ``texts`` and ``sources``.
+        """
+        parent_pages = {self: 0}
+        for number, slot in enumerate(self.walk()):
+            slot.pages = 0
+            if count := counts.get(number):
+                slot.pages, slot.chars = count["pages"], count["chars"]
+                is_constant = PAGES_PER_TEXT * count["texts"] <= count["sources"]
+                slot.is_template = is_constant and 2 * slot.pages >= parent_pages[slot]
+            parent_pages.update(dict.fromkeys(slot.children, slot.pages))
+
+    def aligned(self, other: "Slot") -> Iterator[tuple["Slot", "Slot"]]:
+        """Each slot that aligns with a node of another tree, and that node."""
+        pending = [(self, other, match_trees(self, other)[1])]
+        while pending:
+            slot, node, pairs = pending.pop()
+            yield slot, node
+            pending += [(slot.children[i], node.children[j], below) for i, j, below in pairs]
 
     def slots_of(self, page: Element) -> dict[Element, "Slot"]:
-        """The slot of each element of a page that aligns with one."""
-        found = {}
-
-        def visit(slot: Slot, element: Element, alignment: _Alignment) -> None:
-            found[element] = slot
-            for own, other, below in alignment:
-                visit(slot.children[own], element.children[other], below)
+        """The slot of each element of a page that aligns with a used one."""
+        tree = Slot.of_page(page)
+        elements = dict(zip(tree.walk(), page.walk(), strict=True))
+        return {elements[node]: slot for slot, node in self.aligned(tree) if slot.pages}
 
-        visit(self, page, match_trees(self, Slot.of_page(page))[1])
-        return found
-
-    def _walk(self) -> Iterator["Slot"]:
+    def walk(self) -> Iterator["Slot"]:
         yield self
         for child in self.children:
-            yield from child._walk()
+            yield from child.walk()
 
     def _merge(self, other: "Slot", alignment: _Alignment) -> None:
         self.pages += other.pages
-        self.chars += other.chars
-        self.link_chars += other.link_chars
-        self.texts = sorted({*self.texts, *other.texts})[:_MAX_HASHES]
-        self.sources = sorted({*self.sources, *other.sources})[:_MAX_HASHES]
+        self.texts |= other.texts
         children, own_next, other_next = [], 0, 0
         for own, theirs, below in alignment:
             self.children[own]._merge(other.children[theirs], below)
@@ -122,9 +139,9 @@ class Slot:
 def match_trees(first: Slot, second: Slot) -> tuple[int, _Alignment]:
     """The score of the best matching that keeps levels and order, and the children that it pairs.
 
-    Nodes can match if their labels are equal. A pair scores two, and three if it shares a text.
+    Nodes can match if their labels are equal. A pair scores two, and up to two for shared hashes.
     """
-    own_score = 2 if set(second.texts).isdisjoint(first.texts) else 3
+    own_score = 2 + min(len(first.texts & second.texts), 2)
     if not first.children or not second.children:
         return own_score, []
     # Per number of the second tree's children: the best score, and its pairs as a linked list.
@@ -166,5 +183,10 @@ def fold_prose(page: Element) -> None:
         element.children = folded
 
 
+def _hash(*parts: int | str) -> int:
+    digest = blake2b("\n".join(map(str, parts)).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, signed=True)
+
+
 def _is_prose(element: Element) -> bool:
     return element.label in _PROSE and not element.children

@@ -69,6 +69,16 @@ def test_what_all_pages_of_a_host_share_is_template(spark, settings):
     assert main_text(unmarked_page(1)[0]) != unmarked_page(1)[1]
 
 
+def test_one_text_in_four_pages_is_template_on_a_host_of_any_size(spark):
+    pages, expected = [], []
+    for wordings in (9, 500, 501):
+        for n in range(2000):
+            url, footer = f"https://h{wordings}.example/{n}", f"Printed at desk {n % wordings}"
+            pages.append((n, url, f"<h1>Title {n}</h1><p>Story {n}</p><div>{footer}</div>"))
+            expected.append((n, url, f"Title {n}\nStory {n}" + f"\n{footer}" * (wordings > 500)))
+    assert_same(extract_main_text(pages_frame(spark, pages)), expected)
+
+
 def test_awkward_pages(spark):
     pages = [
         (1, None, "<p>no host"),
