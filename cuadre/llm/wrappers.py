@@ -6,18 +6,21 @@ alignment" (2005). A wrapper of one page and one of a million have the same form
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Container, Iterator, Mapping
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import groupby
 
+import numpy as np
+
+from cuadre.llm.arrays import bounds_of, owners
 from cuadre.llm.page_tree import Element
 
 # A slot is template if it has at most one text for this many different pages.
 PAGES_PER_TEXT = 4
-# A wrapper keeps its most frequent slots. An element without a slot counts as varying.
-_MAX_SLOTS = 400
-_MAX_CHILDREN = 64
+# From this many pairs of children on, arrays find the same matching faster than loops.
+_PAIRS_FOR_ARRAYS = 400
 _PROSE = frozenset("p h2 h3 h4 h5 h6 blockquote pre li".split())
 
 _Alignment = list[tuple[int, int, "_Alignment"]]
@@ -67,26 +70,21 @@ class Slot:
         return _hash(*(text for slot in self.walk() for text in slot.texts))
 
     def marks(self) -> set[int]:
-        """What a page may have in common with others: its texts, each at its path."""
-        return {slot.path ^ text for slot in self.walk() for text in slot.texts}
+        """What a page may have in common with others: its paths, and each text at its path."""
+        return {slot.path ^ text for slot in self.walk() for text in (0, *slot.texts)}
 
     def layout(self, recurring: Container[int]) -> "Slot":
-        """A page's tree, reduced to the marks that recur on its host.
+        """A page's tree, reduced to the marks that are on enough of its host's pages for template.
 
         A recurring text is joined by its path, so that two wordings of a notice share a hash too.
         """
         texts = {text for text in self.texts if self.path ^ text in recurring}
-        children = [child.layout(recurring) for child in self.children]
+        children = [child.layout(recurring) for child in self.children if child.path in recurring]
         return Slot(self.label, self.path, 1, 0, texts and texts | {self.path}, children)
 
     def absorb(self, other: "Slot") -> None:
         """Merge another wrapper of the same host into this one."""
         self._merge(other, match_trees(self, other)[1])
-        slots = list(self.walk())
-        if len(slots) > _MAX_SLOTS:
-            kept = set(sorted(slots, key=lambda slot: -slot.pages)[:_MAX_SLOTS])
-            for slot in kept:
-                slot.children = [child for child in slot.children if child in kept]
 
     def settle(self, counts: Mapping[int, Mapping[str, int]]) -> None:
         """Mark the template, given the counts of each used slot by its number in :meth:`walk`.
@@ -129,11 +127,7 @@ class Slot:
             self.children[own]._merge(other.children[theirs], below)
             children += other.children[other_next:theirs] + self.children[own_next : own + 1]
             own_next, other_next = own + 1, theirs + 1
-        children += self.children[own_next:] + other.children[other_next:]
-        if len(children) > _MAX_CHILDREN:
-            kept = set(sorted(children, key=lambda slot: -slot.pages)[:_MAX_CHILDREN])
-            children = [child for child in children if child in kept]
-        self.children = children
+        self.children = children + self.children[own_next:] + other.children[other_next:]
 
 
 def match_trees(first: Slot, second: Slot) -> tuple[int, _Alignment]:
@@ -144,6 +138,9 @@ def match_trees(first: Slot, second: Slot) -> tuple[int, _Alignment]:
     own_score = 2 + min(len(first.texts & second.texts), 2)
     if not first.children or not second.children:
         return own_score, []
+    if len(first.children) * len(second.children) >= _PAIRS_FOR_ARRAYS:
+        score, pairs = _match_many(first.children, second.children)
+        return own_score + score, pairs
     # Per number of the second tree's children: the best score, and its pairs as a linked list.
     above = [(0, None)] * (len(second.children) + 1)
     for row, child in enumerate(first.children):
@@ -163,6 +160,64 @@ def match_trees(first: Slot, second: Slot) -> tuple[int, _Alignment]:
     return own_score + score, pairs[::-1]
 
 
+def _match_many(own: list[Slot], others: list[Slot]) -> tuple[int, _Alignment]:
+    """The matching of two lists of children, worked out one row of its table at a time."""
+    level, above, gains = _Level(others), np.zeros(len(others) + 1, np.int64), []
+    for child in own:
+        best = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + level.scores(child)))
+        # Two bits of a cell lead back: whether it beats the cell above, and the one to its left.
+        gains.append(np.packbits([best > above[1:], np.diff(best, prepend=0) > 0], axis=1))
+        above[1:] = best
+    pairs, end = [], len(others)
+    for row in reversed(range(len(own))):
+        beats_above, beats_left = np.unpackbits(gains[row], axis=1)
+        while end and beats_above[end - 1]:
+            end -= 1
+            if beats_left[end]:
+                pairs.append((row, end, match_trees(own[row], others[end])[1]))
+                break
+    return int(above[-1]), pairs[::-1]
+
+
+class _Level:
+    """Trees side by side, to score another tree against all of them at once."""
+
+    def __init__(self, trees: list[Slot]):
+        self._size = len(trees)
+        places = defaultdict(list)
+        for place, tree in enumerate(trees):
+            for key in (tree.label, *tree.texts):
+                places[key].append(place)
+        self._places = {key: np.array(found) for key, found in places.items()}
+        bounds = bounds_of([len(tree.children) for tree in trees])
+        self._parents = np.flatnonzero(np.diff(bounds))
+        self._firsts, self._lasts = bounds[self._parents], bounds[self._parents + 1] - 1
+        # Lifting each tree's children over those before makes a running maximum start anew.
+        self._lift = owners(bounds) << 32
+        children = [child for tree in trees for child in tree.children]
+        self._below = _Level(children) if children else None
+
+    def scores(self, slot: Slot) -> np.ndarray:
+        """What :func:`match_trees` scores for each tree, or 0 where the labels differ."""
+        scores = np.zeros(self._size, np.int64)
+        if (alike := self._places.get(slot.label)) is None:
+            return scores
+        extra = np.zeros_like(scores)
+        for text in self._places.keys() & slot.texts:
+            extra[self._places[text]] += 1
+        np.minimum(extra, 2, out=extra)
+        if slot.children and self._below:
+            best = np.zeros_like(self._lift)
+            for child in slot.children:
+                before = np.append(0, best[:-1])
+                before[self._firsts] = 0
+                best = np.maximum(best, before + self._below.scores(child))
+                best = np.maximum.accumulate(best + self._lift) - self._lift
+            extra[self._parents] += best[self._lasts]
+        scores[alike] = 2 + extra[alike]
+        return scores
+
+
 def fold_prose(page: Element) -> None:
     """Reduce each run of plain paragraphs to its first, its last, and all between as one.
 

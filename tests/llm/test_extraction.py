@@ -1,10 +1,12 @@
 """The pages here are made up for the tests, and some are broken on purpose."""
 
 import html
+import random
 import re
 
 import pytest
 
+from cuadre.llm import wrappers
 from cuadre.llm.extraction import extract_main_text, induce_wrappers, main_text
 from cuadre.llm.page_tree import parse_page
 from cuadre.llm.queries import page_texts
@@ -12,7 +14,7 @@ from cuadre.llm.wrappers import Slot, match_trees
 from cuadre.session import configured
 from cuadre.sources.literals import literal_frame
 from tests.llm.support import LONG_TEXT, prose, table_rows, with_clashing_columns
-from tests.support import AS_IF_LARGE, assert_same, data_folder
+from tests.support import AS_IF_LARGE, assert_same, data_folder, rows
 
 
 def pages_frame(spark, pages):
@@ -79,6 +81,48 @@ def test_one_text_in_four_pages_is_template_on_a_host_of_any_size(spark):
     assert_same(extract_main_text(pages_frame(spark, pages)), expected)
 
 
+def large_page(number, layout):
+    """A page of over 400 blocks, some constant and some not, and the text of the latter."""
+    lines = [f"Figure {number} of row {row}" for row in range(450 + number % 5)]
+    body = {
+        "list": "".join(f"<div>{line}</div>" for line in lines),
+        "grid": "<table>" + "".join(f"<tr><td>{line}<td>each" for line in lines) + "</table>",
+    }[layout]
+    markup = f"<div class={layout}><h1>Title {number}</h1>{body}<div>Desk {number % 3}</div></div>"
+    return markup, "\n".join([f"Title {number}", *lines])
+
+
+def test_two_large_layouts_of_a_host_lose_all_their_template_in_any_order(spark):
+    made = {n: large_page(n, "list" if n < 45 else "grid") for n in range(75)}
+    pages = [(n, f"https://example.org/{n}", markup) for n, (markup, _) in made.items()]
+    induced = induce_wrappers(pages_frame(spark, pages))
+    expected = [(n, url, made[n][1]) for n, url, _ in pages]
+    assert_same(extract_main_text(pages_frame(spark, pages), induced), expected)
+    assert rows(induce_wrappers(pages_frame(spark, pages[::-1]).coalesce(1))) == rows(induced)
+
+
+def test_labels_of_single_pages_do_not_grow_the_wrapper(spark):
+    pages = [
+        (n, "https://example.org/", f"<h1>Title {n}</h1><h2 id={prose(n, 1)}>Part {n}</h2>")
+        for n in range(100)
+    ]
+    ((wrapper,),) = rows(induce_wrappers(pages_frame(spark, pages)).select("wrapper"))
+    assert [slot.label for slot in Slot.from_json(wrapper).children] == ["h1"]
+
+
+def test_arrays_and_loops_find_the_same_matching(monkeypatch):
+    rng = random.Random(0)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(rng.randint(0, 3 * depth))]
+        return Slot(rng.choice("ab"), 0, 1, 0, set(rng.choices(range(5), k=3)), children)
+
+    pairs = [(tree(3), tree(3)) for _ in range(100)]
+    by_loops = [match_trees(*pair) for pair in pairs]
+    monkeypatch.setattr(wrappers, "_PAIRS_FOR_ARRAYS", 1)
+    assert [match_trees(*pair) for pair in pairs] == by_loops
+
+
 def test_awkward_pages(spark):
     pages = [
         (1, None, "<p>no host"),
