@@ -8,6 +8,9 @@ where the item repeats a value the document must repeat one, and different names
 Many items may share a *stock phrase*, such as "which of the following is true of the". Where that
 is too short to count by itself, it is compared only for documents that match the item elsewhere,
 so the documents that merely use the phrase are never paired with all those items.
+
+A *vague* window is mostly slots. It is searched for only as written, and compared as a template for
+the documents that match its item elsewhere, so a mere table of numbers is never paired either.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,9 +24,12 @@ from pyspark.sql import functions as F
 from cuadre.llm import arrays
 from cuadre.llm.corpus import readable_texts_of, texts_of
 from cuadre.llm.hash_filter import HashFilter
-from cuadre.llm.templates import Kind, Lexicon, Tokens, window_keys
+from cuadre.llm.templates import Kind, Lexicon, Tokens, is_vague, search_keys, template_keys
+from cuadre.operators.lookup import Lookup
 from cuadre.sources.scratch import materialize, materialize_measuring
 
+_OCCURRENCE = ["doc_id", "item_id", "n_tokens", "occurrence"]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -61,24 +67,38 @@ def find_benchmark_items(
         return np.minimum(lengths, matching.window) == width
 
     all_widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
-    item_windows, (count, widths) = materialize_measuring(
-        _windows(items, lambda: lexicon.value, all_widths, fits_item),
-        F.struct(F.count("*"), F.collect_set(F.size("values"))),
-    )
-    wanted = context.broadcast(HashFilter.of(item_windows, "key", count))
-
-    def may_match(keys: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-        return wanted.value.admits(keys)
-
-    found = _windows(readable_texts_of(docs), lambda: lexicon.value, widths, may_match).select(
-        "key",
-        F.col("id").alias("doc_id"),
-        F.col("position").alias("found_at"),
-        F.col("values").alias("fillers"),
+    item_windows, (count, widths, has_vague) = materialize_measuring(
+        _windows(items, lambda: lexicon.value, all_widths, fits_item, search_keys),
+        F.struct(F.count("*"), F.collect_set(F.size("values")), F.bool_or("is_vague")),
     )
-    matches = _matches(found, item_windows.withColumnRenamed("id", "item_id"), matching)
+    item_windows, texts = item_windows.withColumnRenamed("id", "item_id"), readable_texts_of(docs)
+
+    def search(texts: DataFrame, keys: HashFilter, keys_of: Callable) -> DataFrame:
+        wanted = context.broadcast(keys)
+
+        def may_match(keys: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+            return wanted.value.admits(keys)
+
+        return _windows(texts, lambda: lexicon.value, widths, may_match, keys_of).select(
+            "key",
+            F.col("id").alias("doc_id"),
+            F.col("position").alias("found_at"),
+            F.col("values").alias("fillers"),
+        )
+
+    found = search(texts, HashFilter.of(item_windows, "key", count), search_keys)
+    matches = _matches(found, item_windows, matching)
+    matches = materialize(matches) if has_vague else matches
+    occurrences = _consistent_occurrences(matches, matching)
+    if has_vague:
+        vague = item_windows.where("is_vague").withColumn("key", F.col("template"))
+        paired = Lookup(matches.select("doc_id").distinct(), ["doc_id"]).join(texts, "left_semi")
+        found = search(paired, HashFilter.of(vague, "key", count), template_keys)
+        # A list of another length puts vague windows out of step, so what suffices without stays.
+        extended = _with_vague_matches(matches, found, vague, matching)
+        occurrences = occurrences.unionByName(_consistent_occurrences(extended, matching))
     best = F.max(F.struct("coverage", -F.col("changed_slots"), "changed_slots")).alias("best")
-    pairs = _consistent_occurrences(matches, matching).groupBy("doc_id", "item_id").agg(best)
+    pairs = occurrences.groupBy("doc_id", "item_id").agg(best)
     return pairs.select("doc_id", "item_id", "best.coverage", "best.changed_slots")
 
 
@@ -114,6 +134,7 @@ def _windows(
     lexicon: Callable[[], Lexicon],
     widths: Sequence[int],
     is_wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
+    keys_of: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
 ) -> DataFrame:
     """The windows that ``is_wanted`` picks by their keys, their texts' lengths and their width."""
 
@@ -123,17 +144,20 @@ def _windows(
             kinds, rows = lexicon().kinds_of(tokens), arrays.owners(tokens.bounds)
             lengths = np.diff(tokens.bounds)[rows]
             for width in widths:
-                keys = window_keys(tokens.hashes, kinds, width)
+                keys = keys_of(tokens.hashes, kinds, width)
                 starts = np.flatnonzero(is_wanted(keys, lengths, width))
                 starts = starts[starts + width <= tokens.bounds[rows[starts] + 1]]
                 covered = (starts[:, None] + np.arange(width)).ravel()
                 bounds = np.arange(len(starts) + 1) * width
+                templates = template_keys(tokens.hashes[covered], kinds[covered], width)
                 yield pa.record_batch(
                     {
                         "id": batch[0].take(rows[starts]),
                         "n_tokens": lengths[starts],
                         "position": starts - tokens.bounds[rows[starts]],
                         "key": keys[starts].view(np.int64),
+                        "template": templates[bounds[:-1]].view(np.int64),
+                        "is_vague": is_vague(kinds[covered], width)[bounds[:-1]],
                         "kinds": arrays.list_column(kinds[covered], bounds),
                         "values": arrays.list_column(tokens.hashes[covered].view(np.int64), bounds),
                     }
@@ -141,8 +165,8 @@ def _windows(
 
     return texts.mapInArrow(
         windows,
-        "id bigint, n_tokens bigint, position bigint, key bigint, kinds array<tinyint>, "
-        "values array<bigint>",
+        "id bigint, n_tokens bigint, position bigint, key bigint, template bigint, "
+        "is_vague boolean, kinds array<tinyint>, values array<bigint>",
     )
 
 
@@ -151,9 +175,16 @@ def _matches(found: DataFrame, item_windows: DataFrame, matching: Matching) -> D
     uses = item_windows.groupBy("key").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
     commonest_first = Window.partitionBy("item_id", "n_tokens").orderBy(F.desc("uses"), "position")
     first, last = F.min("position").over(commonest_first), F.max("position").over(commonest_first)
-    is_stock = F.isnotnull("uses") & ~matching.is_enough(last + F.size("values") - first)
+    # A phrase that would suffice together with the item's vague windows has to pair documents.
+    item = Window.partitionBy("item_id", "n_tokens")
+    earlier = item.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    step = F.col("position") - F.max(F.when(F.col("is_vague"), F.col("position"))).over(earlier)
+    newly_vague = F.when(F.col("is_vague"), F.least(F.size("values"), step)).otherwise(0)
+    reach = last + F.size("values") - first + F.sum("newly_vague").over(item)
+    is_stock = F.isnotnull("uses") & ~matching.is_enough(reach)
     # Every table is stored before it is joined, so that Spark can split a very common key.
     counted = item_windows.join(materialize(uses), "key", "left")
+    counted = counted.withColumn("newly_vague", newly_vague)
     windows, found = materialize(counted.withColumn("is_stock", is_stock)), materialize(found)
 
     telling = found.join(windows.where(~F.col("is_stock")), "key")
@@ -162,16 +193,49 @@ def _matches(found: DataFrame, item_windows: DataFrame, matching: Matching) -> D
     return telling.unionByName(stock)
 
 
-def _consistent_occurrences(matches: DataFrame, matching: Matching) -> DataFrame:
+def _with_vague_matches(
+    matches: DataFrame, found: DataFrame, vague: DataFrame, matching: Matching
+) -> DataFrame:
+    """The matches, and the ``vague`` windows whose templates are ``found`` in line with them.
+
+    A list of numbers fits itself at many shifts. So in each occurrence a run of vague windows takes
+    one shift: that at which most of it matches, and then the closest to that of the nearest match.
+    """
+    position, shift = F.col("position"), F.col("found_at") - F.col("position")
+    anchors = _in_occurrences(matches, matching).groupBy(*_OCCURRENCE, shift.alias("anchor"))
+    anchors = anchors.agg(F.min(position).alias("first"), F.max(position).alias("last"))
+    in_item = Window.partitionBy("item_id", "n_tokens").orderBy(position)
+    runs = vague.withColumn("run", position - F.dense_rank().over(in_item))
+    drifts = F.sequence(F.lit(-matching.window), F.lit(matching.window))
+    placing = Window.partitionBy(*_OCCURRENCE, "run", "anchor", "drift")
+    gap = F.greatest(F.col("first") - position, position - F.col("last"))
+    best_first = Window.partitionBy(*_OCCURRENCE, "run").orderBy(
+        F.desc("fitting"), "gap", F.abs("drift"), "anchor", "drift"
+    )
+    placed = (
+        materialize(anchors)
+        .join(materialize(runs), ["item_id", "n_tokens"])
+        .withColumn("drift", F.explode(drifts))
+        .withColumn("found_at", position + F.col("anchor") + F.col("drift"))
+        .join(materialize(found), ["doc_id", "key", "found_at"])
+        .withColumns({"fitting": F.count("*").over(placing), "gap": F.min(gap).over(placing)})
+        .withColumn("rank", F.rank().over(best_first))
+    )
+    return matches.unionByName(placed.where(F.col("rank") == 1), allowMissingColumns=True)
+
+
+def _in_occurrences(matches: DataFrame, matching: Matching) -> DataFrame:
     # Windows belong together while their shift against the item changes by at most a window, which
     # allows for a few inserted or missing words.
     shift = F.col("found_at") - F.col("position")
     by_shift = Window.partitionBy("doc_id", "item_id").orderBy(shift)
-    is_jump = shift - F.lag(shift).over(by_shift) > matching.window
-    occurrence = ["doc_id", "item_id", "n_tokens", "occurrence"]
+    jumps = matches.withColumn("is_jump", shift - F.lag(shift).over(by_shift) > matching.window)
+    return jumps.withColumn("occurrence", F.count_if("is_jump").over(by_shift))
+
+
+def _consistent_occurrences(matches: DataFrame, matching: Matching) -> DataFrame:
     tokens = (
-        matches.withColumn("is_jump", is_jump)
-        .withColumn("occurrence", F.count_if("is_jump").over(by_shift))
+        _in_occurrences(matches, matching)
         .withColumn("is_verbatim", F.col("values") == F.col("fillers"))
         .select("*", F.posexplode("kinds").alias("step", "kind"))
     )
@@ -184,7 +248,7 @@ def _consistent_occurrences(matches: DataFrame, matching: Matching) -> DataFrame
     is_slot, is_name = F.col("kind") >= Kind.NUMBER.value, F.col("kind") == Kind.NAME.value
     split_values = distinct(F.xxhash64(value, filler), is_slot) - distinct(value, is_slot)
     merged_names = distinct(F.xxhash64(value, filler), is_name) - distinct(filler, is_name)
-    occurrences = tokens.groupBy(occurrence).agg(
+    occurrences = tokens.groupBy(_OCCURRENCE).agg(
         distinct(place, F.lit(True)).alias("covered"),
         distinct(place, F.col("is_verbatim")).alias("verbatim"),
         distinct(place, is_slot).alias("slots"),

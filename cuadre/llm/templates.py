@@ -84,16 +84,21 @@ class Lexicon:
         return kinds
 
 
-def window_keys(hashes: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
-    """At each token, a hash of the template of the ``width`` tokens from there on.
+def template_keys(hashes: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
+    """At each token, a hash of the template of the ``width`` tokens from there on."""
+    return hash_windows(np.where(kinds != Kind.WORD, _PLACEHOLDERS.take(kinds), hashes), width)
 
-    A window that is mostly slots would match any table of numbers, so it is hashed as written.
-    """
-    is_slot = kinds != Kind.WORD
-    slots_before = arrays.bounds_of(np.append(is_slot, np.zeros(width - 1, bool)))
-    is_vague = 2 * (slots_before[width:] - slots_before[:-width]) > width + 2
-    template = np.where(is_slot, _PLACEHOLDERS.take(kinds), hashes)
-    return np.where(is_vague, hash_windows(hashes, width), hash_windows(template, width))
+
+def is_vague(kinds: np.ndarray, width: int) -> np.ndarray:
+    """Whether each window is mostly slots, so that its template fits any table of numbers."""
+    slots_before = arrays.bounds_of(np.append(kinds != Kind.WORD, np.zeros(width - 1, bool)))
+    return 2 * (slots_before[width:] - slots_before[:-width]) > width + 2
+
+
+def search_keys(hashes: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
+    """Like :func:`template_keys`, but vague windows are hashed as written."""
+    as_written = hash_windows(hashes, width)
+    return np.where(is_vague(kinds, width), as_written, template_keys(hashes, kinds, width))
 
 
 def _token_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -83,6 +83,29 @@ def test_a_phrase_of_many_items_and_documents_does_not_pair_them_all(spark, monk
     assert sorted(paired) == [(500, 5), (501, 6)]
 
 
+def test_questions_that_are_mostly_numbers_are_found_with_other_numbers(spark):
+    def numbers(first, count=12):
+        return ", ".join(map(str, range(first, first + count)))
+
+    mean, gaps = "what is the mean of", "find the widest gap between neighbours in this list"
+    items = [
+        (1, f"{mean} {numbers(1)}"),
+        (2, f"{mean} {numbers(21)}"),
+        (3, f"{gaps} {numbers(41)}"),
+        (4, "which is the mode among " + "5 6 " * 6),
+    ]
+    docs = [
+        (1, f"so {mean} {numbers(100)} then"),
+        (2, f"{gaps} right here: {numbers(100)}"),
+        (3, numbers(100, 50)),
+        (4, f"{gaps} {prose(1, 30)} {numbers(100)}"),
+        (5, f"which is the mode among {numbers(100)}"),
+        (6, f"{items[2][1]}, {numbers(100)}"),
+    ]
+    found = find_benchmark_items(docs_frame(spark, docs), benchmark(spark, items))
+    assert_same(found, [(1, 1, 1.0, 12), (1, 2, 1.0, 12), (2, 3, 1.0, 12), (6, 3, 1.0, 0)])
+
+
 def test_either_side_may_be_empty(spark):
     one = docs_frame(spark, [(1, QUESTION)])
     assert_same(mark_contaminated(one, benchmark(spark, [])), [(1, False, 0, 0)])
