@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cuadre.llm import arrays
 from cuadre.llm.corpus import readable_texts_of, texts_of
 from cuadre.llm.hash_filter import HashFilter
+from cuadre.llm.hashing import hash_windows
 from cuadre.llm.templates import Kind, Lexicon, Tokens, is_vague, search_keys, template_keys
 from cuadre.operators.lookup import Lookup
 from cuadre.sources.scratch import materialize, materialize_measuring
@@ -37,7 +38,8 @@ class Matching:
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item or ``min_share`` of
     it, and ``min_consistency`` of the covered slots must be filled consistently. An item shorter
-    than a window must match whole, and one below ``shortest_item`` tokens is too common to count.
+    than a window must match whole. One below ``shortest_item`` tokens must also match as written,
+    and is too common to count if it has fewer than ``shortest_chars`` letters and digits.
     """
 
     window: int = 8
@@ -45,6 +47,7 @@ class Matching:
     min_share: float = 0.6
     min_consistency: float = 0.85
     shortest_item: int = 4
+    shortest_chars: int = 16
 
     def is_enough(self, covered: Column) -> Column:
         """Whether so many tokens suffice for an item of ``n_tokens``."""
@@ -62,13 +65,22 @@ def find_benchmark_items(
     context = docs.sparkSession.sparkContext
     items = readable_texts_of(benchmark, "item_id").distinct()
     lexicon = context.broadcast(_lexicon(items))
+    fewest = min(matching.shortest_item, matching.window)
 
     def fits_item(keys: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         return np.minimum(lengths, matching.window) == width
 
-    all_widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
+    def item_keys(hashes: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
+        return hash_windows(hashes, width) if width < fewest else search_keys(hashes, kinds, width)
+
+    def windows_of(items: DataFrame, widths: range) -> DataFrame:
+        return _windows(items, lambda: lexicon.value, widths, fits_item, item_keys)
+
+    chars = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]"))
+    of_few_tokens = windows_of(items.where(chars >= matching.shortest_chars), range(1, fewest))
+    of_others = windows_of(items, range(fewest, matching.window + 1))
     item_windows, (count, widths, has_vague) = materialize_measuring(
-        _windows(items, lambda: lexicon.value, all_widths, fits_item, search_keys),
+        of_others.unionByName(of_few_tokens.withColumn("is_vague", F.lit(False))),
         F.struct(F.count("*"), F.collect_set(F.size("values")), F.bool_or("is_vague")),
     )
     item_windows, texts = item_windows.withColumnRenamed("id", "item_id"), readable_texts_of(docs)
@@ -86,7 +98,7 @@ def find_benchmark_items(
             F.col("values").alias("fillers"),
         )
 
-    found = search(texts, HashFilter.of(item_windows, "key", count), search_keys)
+    found = search(texts, HashFilter.of(item_windows, "key", count), item_keys)
     matches = _matches(found, item_windows, matching)
     matches = materialize(matches) if has_vague else matches
     occurrences = _consistent_occurrences(matches, matching)

@@ -1,6 +1,7 @@
 """Texts as templates: their tokens, with numbers, names and units turned into typed slots.
 
-Tokens are runs of letters or of digits; case, spacing and punctuation don't count.
+Tokens are runs of letters or of digits; case, spacing and punctuation don't count. In scripts that
+are written without spaces, each character is a token.
 """
 
 from dataclasses import dataclass
@@ -43,6 +44,20 @@ _LISTED_WORDS = {
         percent degree degrees celsius fahrenheit watt watts volt volts joule joules""",
 }
 _PLACEHOLDERS = mix(np.arange(len(Kind), dtype=np.uint64))
+# Ascending ranges of code points, each from its first to one past its last.
+_UNSPACED_SCRIPTS = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai scripts, Buginese
+    (0x1B00, 0x1B80),  # Balinese
+    (0x2E80, 0xA4D0),  # Han, kana, Bopomofo, Yi
+    (0xA980, 0xAAE0),  # Javanese, Cham, more Myanmar and Tai
+    (0xF900, 0xFB00),  # Han compatibility forms
+    (0xFF66, 0xFFA0),  # Half-width kana
+    (0x1AFF0, 0x1B170),  # Rare kana
+    (0x20000, 0x40000),  # Rare Han
+)
+_WIDE_PUNCTUATION = ((0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66))
 
 
 class Tokens:
@@ -108,10 +123,27 @@ def _token_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     for lead, last_second, length in ((0xC2, 0xBF, 2), (0xE2, 0x82, 3), (0xE3, 0x80, 3)):
         leads = np.flatnonzero(data == lead)
         is_letter[leads[data[leads + 1] <= last_second, None] + np.arange(length)] = False
+    starts, ends, codes = _long_characters(data)
+    is_letter[starts[_is_within(codes, _WIDE_PUNCTUATION), None] + np.arange(3)] = False
+    stands_alone = _is_within(codes, _UNSPACED_SCRIPTS)
+    cuts = np.concatenate([bounds, starts[stands_alone], ends[stands_alone]])
     marks = 1 + np.flatnonzero(is_digit[:-2] & is_digit[2:])
     is_inner = ~np.isin(marks, bounds) & ~np.isin(marks + 1, bounds)
     is_digit[marks[is_inner & np.isin(data[marks], list(b".,"))]] = True
-    return spans_where(is_letter.view(np.uint8) + 2 * is_digit.view(np.uint8), bounds)
+    return spans_where(is_letter.view(np.uint8) + 2 * is_digit.view(np.uint8), cuts)
+
+
+def _long_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and code points of the characters that take three or four bytes."""
+    starts = np.flatnonzero(data >= 0xE0)
+    leads, second, third = (data[starts + step].astype(np.int32) for step in range(3))
+    ends = starts + 3 + (leads >= 0xF0)
+    codes = (leads & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    return starts, ends, np.where(leads >= 0xF0, codes << 6 | data[ends - 1] & 0x3F, codes)
+
+
+def _is_within(codes: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.ravel(ranges).searchsorted(codes, "right") % 2 == 1
 
 
 def _is_upper_case(data: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -106,6 +106,24 @@ def test_questions_that_are_mostly_numbers_are_found_with_other_numbers(spark):
     assert_same(found, [(1, 1, 1.0, 12), (1, 2, 1.0, 12), (2, 3, 1.0, 12), (6, 3, 1.0, 0)])
 
 
+def test_long_items_with_few_spaces_are_found(spark):
+    texts = [
+        "太阳系中哪一颗行星的自转速度最快，为什么？",
+        "𠮷野さんが駅まで歩くと何分かかりますか",
+        "ดาวเคราะห์ดวงใดหมุนเร็วที่สุด",
+        "Define Donaudampfschifffahrtsgesellschaft",
+        "GATTACAGATTACACCGGTTAA",
+    ]
+    docs = [(n, f"请回答{text}谢谢") for n, text in enumerate(texts)]
+    docs += [
+        (10, "太阳系中哪一颗行星\n的自转速度最快, 为什么?"),
+        (11, "太阳系中有八颗行星。Other Names Here, not sure"),
+    ]
+    items = benchmark(spark, list(enumerate([*texts, "not sure" + "." * 20])))
+    expected = [(n, n, 1.0, 0) for n in range(len(texts))] + [(10, 0, 1.0, 0)]
+    assert_same(find_benchmark_items(docs_frame(spark, docs), items), expected)
+
+
 def test_either_side_may_be_empty(spark):
     one = docs_frame(spark, [(1, QUESTION)])
     assert_same(mark_contaminated(one, benchmark(spark, [])), [(1, False, 0, 0)])
