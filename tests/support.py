@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
@@ -12,11 +13,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cuadre.schema import SALES_SCHEMA
+from cuadre.schema import PRICE_TYPE, REGIONS, SALES_SCHEMA
 from cuadre.session import get_session
 from cuadre.sources import inputs
 from cuadre.sources.filesystem import Folder
@@ -69,6 +70,21 @@ def sales_frame(spark: SparkSession, sales: Sequence[tuple]) -> DataFrame:
     return literal_frame(spark, sales, SALES_SCHEMA)
 
 
+def many_sales(spark: SparkSession, count: int, products: int, days: int) -> DataFrame:
+    """Different sales, made up for the tests, scattered over products and days from 2025 on."""
+
+    def one_of(choices: int, seed: int) -> Column:
+        return F.pmod(F.hash("id", F.lit(seed)), F.lit(choices))
+
+    return spark.range(0, count, 1, 2).select(
+        F.date_add(F.lit("2025-01-01"), one_of(days, 1)).cast("string").alias("fecha"),
+        F.lit(list(REGIONS))[one_of(len(REGIONS), 2)].alias("region"),
+        F.md5(one_of(products, 3).cast("string")).alias("producto"),
+        (one_of(20, 4) + 1).cast("bigint").alias("cantidad"),
+        (F.col("id") / 100).cast(PRICE_TYPE).alias("precio_unitario"),
+    )
+
+
 def write_parquet(path: Path, records: Sequence[tuple], schema: str) -> None:
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, record, strict=True)) for record in records]
@@ -132,6 +148,23 @@ def _close(got: tuple, wanted: tuple) -> bool:
     )
 
 
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's metrics of every task that it ran."""
+    context, tag, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield tasks
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        ended = jvm_context.statusStore().taskList(stage, 0, 10_000)
+        tasks.extend(ended.apply(n).taskMetrics().get() for n in range(ended.size()))
+
+
 @contextmanager
 def killed_while_publishing(after: bool = False) -> Iterator[None]:
     """Expect the block to fail just before, or just after, it makes its written data live."""

@@ -10,15 +10,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import sale_day
-from cuadre.models import demand, queries
+from cuadre.models import anomalies, demand, queries
 from cuadre.models.anomalies import anomaly_scores
 from cuadre.models.price_index import monthly_price_index
 from cuadre.models.queries import HELD_OUT_FROM
 from cuadre.models.revenue import forecast_revenue
 from cuadre.models.segments import seasonal_segments
+from cuadre.operators.lookup import BROADCAST_LIMIT_SETTING
 from cuadre.schema import REGIONS
+from cuadre.session import configured
 from cuadre.sources.inputs import read_clean_sales
-from tests.support import assert_same, data_folder, exact, rows, sale, sales_frame
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    data_folder,
+    exact,
+    many_sales,
+    rows,
+    sale,
+    sales_frame,
+    task_metrics,
+)
 
 LAST_YEAR = "sale_day BETWEEN '2024-10-01' AND '2025-09-30'"
 
@@ -247,3 +259,24 @@ def test_prices_of_zero_or_less_outrank_all_valid_sales(spark):
     ranked = rows(anomaly_scores(sales_frame(spark, sales)).orderBy("anomaly_score"))
     is_faulty = [row[4] <= 0 for row in ranked]
     assert is_faulty == sorted(is_faulty) and len(ranked) == len(sales)
+
+
+def test_scoring_rarely_sold_products_moves_few_copies_of_the_sales(spark, location):
+    sales = many_sales(spark, 40_000, products=1000, days=700)
+    with configured(spark, {BROADCAST_LIMIT_SETTING: "50000"}), task_metrics(spark) as tasks:
+        anomaly_scores(sales).write.parquet(location)
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 2.2 * 40_000
+    assert sum(task.outputMetrics().recordsWritten() for task in tasks) < 2.2 * 40_000
+    assert spark.read.parquet(location).count() == 40_000
+
+
+def test_a_best_seller_is_spread_over_tasks_and_scored_like_any_product(spark, monkeypatch):
+    incomplete = [sale(fecha=None), sale(region=None), sale(producto=None), sale(precio=None)]
+    product = F.when(F.col("cantidad") % 4 > 0, "P1").otherwise(F.col("producto"))
+    sales = many_sales(spark, 8000, products=200, days=60).withColumn("producto", product)
+    sales = sales.union(sales_frame(spark, [*incomplete, sale(precio="0")] * 3)).coalesce(1)
+    with configured(spark, AS_IF_LARGE):
+        spread = rows(anomaly_scores(sales).withColumn("task", F.spark_partition_id()))
+    assert len(spread) == 8015 and np.bincount([row[-1] for row in spread]).max() < 3000
+    monkeypatch.setattr(anomalies, "_BEST_SELLER_SALES", len(spread))
+    assert_same(anomaly_scores(sales), [row[:-1] for row in spread])
