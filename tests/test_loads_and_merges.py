@@ -1,12 +1,15 @@
 """Jobs that build on what is stored: repeated runs, restarts and what they write."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cuadre.plans import compaction, deliveries, loads, merges, quarantine, queries, refresh, tables
 from cuadre.quality.snapshots import one_by_one
 from cuadre.schema import SALES_COLUMNS
+from cuadre.session import configured
 from cuadre.sources.inputs import CSV_RECORDS, FEED, PRODUCT_LIMITS, SNAPSHOTS
 from cuadre.sources.literals import literal_frame
 from cuadre.sources.store import Store, publishing
@@ -16,9 +19,11 @@ from tests.support import (
     assert_matches_sql,
     assert_same,
     killed_while_publishing,
+    many_sales,
     rows,
     sale,
     sales_frame,
+    task_metrics,
     write_parquet,
 )
 
@@ -206,6 +211,25 @@ def test_compaction_rewrites_only_crowded_months_and_only_once(spark, location):
     assert Store(spark, location).version == store.version
 
 
+def test_a_large_month_is_compacted_into_sorted_files_in_little_memory(spark, location):
+    undated = sales_frame(spark, [sale("ayer"), sale(None, precio=None), sale("año"), sale("")])
+    for _ in range(2):
+        with publishing(spark, location) as draft:
+            sales = many_sales(spark, 100_000, products=50, days=5).union(undated)
+            draft.append(tables.SALES_BY_MONTH, sales)
+    with configured(spark, {"spark.cuadre.maxSortBytes": "200000"}), task_metrics(spark) as tasks:
+        compaction.compact_sales(spark, location)
+    assert max(task.peakExecutionMemory() for task in tasks) < 12 * 2**20
+
+    store = Store(spark, location)
+    for folder in store.paths(tables.SALES):
+        (file,) = Path(folder.removeprefix("file:")).glob("*.parquet")
+        days = pq.read_table(file)["fecha"].to_pylist()
+        assert days == sorted(days, key=lambda day: (day is not None, day))
+    before, after = (each.read_stored(tables.SALES_BY_MONTH) for each in (draft, store))
+    assert after.count() == 200_008 and before.exceptAll(after).isEmpty()
+
+
 def test_a_corrected_input_replaces_that_of_the_same_morning(spark, location):
     stays, wrong, right = (sale(cantidad=n) for n in (1, 200, 2))
     inputs = [(MORNINGS[0], [stays]), (MORNINGS[1], [wrong]), (MORNINGS[1], [stays, right])]
