@@ -20,6 +20,7 @@ from cuadre.plans.tables import SALES, CleaningCounts, live_morning, note_mornin
 from cuadre.quality.snapshots import reject_losses
 from cuadre.reports.summaries import monthly_report
 from cuadre.schema import MISSING_TOKENS
+from cuadre.session import small_tasks
 from cuadre.sources.csv_input import reading_sales_csv
 from cuadre.sources.drop_folder import REFUSED_FILES, OpenedFiles, open_files, open_folder
 from cuadre.sources.literals import literal_frame
@@ -74,8 +75,8 @@ def refresh(
     if on_null == "fail":
         reject_nulls(raw)
 
-    locations = (table_location, report_location)
-    with publishing_together(raw.sparkSession, *locations) as (tables, reports):
+    spark, locations = raw.sparkSession, (table_location, report_location)
+    with small_tasks(spark), publishing_together(spark, *locations) as (tables, reports):
         for retention in retentions:
             retention.watch(tables)
             retention.watch(reports)

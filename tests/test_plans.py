@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 from cuadre.catalog import ready_made_queries
 from cuadre.operators.cleaning import clean_counting
 from cuadre.operators.lookup import Lookup
+from cuadre.plans import refresh, tables
 from cuadre.quality.limits import check_limits, far_from_median, limits_timeline
 from cuadre.session import configured
 from cuadre.sources.inputs import PRODUCT_LIMITS, RAW_SALES
-from tests.support import AS_IF_LARGE, data_folder, rows, sale, sales_frame
+from tests.support import (
+    AS_IF_LARGE,
+    data_folder,
+    many_sales,
+    rows,
+    sale,
+    sales_frame,
+    task_metrics,
+)
 
 QUERIES = ready_made_queries()
 
@@ -79,6 +88,20 @@ def test_a_retried_task_is_counted_once(spark, location):
     assert spark.read.parquet(location).count() == 1
 
 
+def test_one_large_file_is_cleaned_in_small_tasks(spark, location, tmp_path):
+    long_name = F.concat(*(F.sha2("producto", bits) for bits in (256, 384, 512)))
+    sales = many_sales(spark, 250_000, products=10**9, days=30).withColumn("producto", long_name)
+    tables.replace_sales(sales.coalesce(1), location)
+    one_core = {"spark.sql.files.minPartitionNum": "1"}
+    with configured(spark, one_core), task_metrics(spark) as tasks:
+        settings = spark.conf.getAll
+        run = refresh.refresh(tables.read_sales(spark, location), *[str(tmp_path / "copy")] * 2)
+        counts = tables.clean_stored_sales(spark, location)
+        assert spark.conf.getAll == settings
+    assert run.clean == counts.clean == 250_000
+    assert max(task.peakExecutionMemory() for task in tasks) < 50 * 2**20
+
+
 @pytest.fixture
 def joins(monkeypatch):
     """The rows that go into each lookup, and those that come out."""
