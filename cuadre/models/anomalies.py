@@ -27,6 +27,7 @@ _NO_PRICE = math.log(10_000)
 # A best seller has more than this share of all sales, and more than this many.
 _BEST_SELLER_SHARE = 1 / 4096
 _BEST_SELLER_SALES = 1024
+_TASK_SALES = 2**20
 
 
 def anomaly_scores(sales: DataFrame) -> DataFrame:
@@ -44,12 +45,14 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
     many cells as sales, so their sales are gathered by product and scored where they land. Those
     of best sellers stay spread over tasks, and are joined to their few cells.
     """
-    # With equal names side by side, the stored rows and their shuffles compress well.
-    points = with_calendar(sales).select(*SALES_COLUMNS, "anio", "mes")
-    points = materialize(points.sortWithinPartitions("producto", "fecha"))
+    points = materialize(with_calendar(sales).select(*SALES_COLUMNS, "anio", "mes"))
     products = _product_levels(points)
-    is_spread = _is_best_seller(products) | F.isnull("producto")
-    spread, gathered = points.where(is_spread), points.where(~is_spread).repartition("producto")
+    total = products.agg(F.sum("sales")).first()[0] or 0
+    is_spread = _is_best_seller(products, total) | F.isnull("producto")
+    spread, others = points.where(is_spread), points.where(~is_spread)
+    tasks = max(math.ceil(total / _TASK_SALES), sales.sparkSession.sparkContext.defaultParallelism)
+    # With equal names side by side, the shuffle compresses well.
+    gathered = others.sortWithinPartitions(*_CELL).repartition(tasks, "producto")
 
     best_sellers = Lookup(products.where(is_spread), ["producto"], "sales")
     cells = materialize(best_sellers.join(_cells(spread)))
@@ -58,7 +61,7 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
 
     cells = _placed(cells, regions).select(*_CELL, "sales_cantidad", *_FIGURES)
     joined = Lookup(cells, _CELL, "sales_cantidad").join(spread)
-    in_place = _placed(_as_parts_of_cells(gathered.join(levels, "producto")), regions)
+    in_place = _placed(_as_parts_of_cells(gathered).join(levels, "producto"), regions)
     columns = [*SALES_COLUMNS, *_FIGURES]
     return _scored(joined.select(columns).unionByName(in_place.select(columns)))
 
@@ -146,9 +149,8 @@ def _product_levels(points: DataFrame) -> DataFrame:
     return products.withColumns(blended)
 
 
-def _is_best_seller(products: DataFrame) -> Column:
+def _is_best_seller(products: DataFrame, total: int) -> Column:
     """A test on ``producto``. The least share of a best seller bounds how many are collected."""
-    total = products.agg(F.sum("sales")).first()[0] or 0
     busy = products.where(F.col("sales") > max(total * _BEST_SELLER_SHARE, _BEST_SELLER_SALES))
     key = F.xxhash64("producto")
     return key.isin([value for (value,) in busy.select(key).collect()])
