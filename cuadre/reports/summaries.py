dashboard_cube: add up coarser levels after the shuffle

Symptom: dashboard_cube wrote and read 800 MB of shuffle for 0.08 GB of sales (5 million rows).
Evidence: All twelve levels were expanded before the last shuffle, where a product's months lay scattered over the tasks and hardly merged; that shuffle carried 7,050,712 rows, 389 MB.
Fix: Shuffle only the totals per month and region, by product, and add up the coarser levels in the task that receives them. That stage holds both partial and final totals, so it gets twice the session's shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 792 s, shuffle 9.06 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 688 -> 671 MB; at 6 GB of input CPU 3770 -> 2932 s, shuffle 58.57 -> 30.74 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 755 -> 705 MB; with hot keys, at 1 GB of input CPU 722 -> 593 s, shuffle 8.14 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 721 -> 705 MB.

@@ -1,7 +1,5 @@
 """The everyday reports: revenue by month, product and region, and the largest sales."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,24 +115,35 @@ def region_columns(sales: DataFrame) -> DataFrame:
 def drilldown_totals(sales: DataFrame) -> DataFrame:
     """Totals per region or all, per product or all, and per ``period``: month, year or all.
 
-    The twelve levels are expanded from the finest totals, so sales aren't copied twelve times.
+    Only totals per month and region are shuffled: each product's, and those of all together. The
+    coarser levels are added up in the task that receives a product, which for a best seller too
+    means one row per month and region.
     """
-    keys = ("region", "producto", "anio", "mes")
-    finest = with_calendar(sales).groupBy(*keys).agg(*sales_measures())
-    measures = finest.columns[len(keys) :]
-    levels = [
-        [*by_region, *by_product, *by_period]
-        for by_region, by_product, by_period in product(
-            (["region"], []), (["producto"], []), (["anio", "mes"], ["anio"], [])
-        )
-    ]
-    period = (
-        F.when(F.grouping("mes") == 0, "month")
-        .when(F.grouping("anio") == 0, "year")
-        .otherwise("all")
+    keys = ["month", "region", "producto"]
+    monthly = (
+        with_calendar(sales)
+        .withColumn("month", F.trunc("sale_day", "month"))
+        .groupingSets([keys, ["month", "region"]], *keys)
+        .agg(F.grouping("producto").alias("all_products"), *sales_measures())
     )
+    measures = monthly.drop(*keys, "all_products").columns
+    # Without a number, Spark would merge partitions by their size before the levels are added.
+    # A task holds both partial and final totals, so there are twice as many tasks as usual.
+    partitions = 2 * int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    period = F.col("period")
     return (
-        finest.groupingSets(levels, *keys)
-        .agg(period.alias("period"), *(F.sum(name).alias(name) for name in measures))
-        .select("region", "producto", "period", "anio", "mes", *measures)
+        monthly.repartition(partitions, "producto")
+        # Unlike grouping sets, exploding keeps the partitioning, so no further shuffle follows.
+        .withColumn("all_regions", F.explode(F.lit([False, True])))
+        .withColumn("period", F.explode(F.lit(["month", "year", "all"])))
+        .withColumns(
+            {
+                "region": F.when(~F.col("all_regions"), F.col("region")),
+                "anio": F.when(period != "all", F.year("month")),
+                "mes": F.when(period == "month", F.month("month")),
+            }
+        )
+        .groupBy("region", "producto", "period", "anio", "mes", "all_regions", "all_products")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .drop("all_regions", "all_products")
     )

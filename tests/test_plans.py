@@ -9,6 +9,7 @@ from cuadre.operators.cleaning import clean_counting
 from cuadre.operators.lookup import Lookup
 from cuadre.plans import refresh, tables
 from cuadre.quality.limits import check_limits, far_from_median, limits_timeline
+from cuadre.reports.summaries import drilldown_totals
 from cuadre.session import configured
 from cuadre.sources.inputs import PRODUCT_LIMITS, RAW_SALES
 from tests.support import (
@@ -76,6 +77,25 @@ def test_a_file_is_parsed_once(spark, name):
     assert final_plan(spark, name).count("isValid") == 1
 
 
+def test_the_coarser_levels_of_the_cube_are_not_shuffled(spark):
+    sales = many_sales(spark, 5000, products=2000, days=700)
+    with task_metrics(spark) as tasks:
+        cube = rows(drilldown_totals(sales))
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < len(cube)
+
+
+def test_the_tasks_that_expand_the_cube_follow_the_session_and_are_not_merged(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "13"}):
+        cube = drilldown_totals(many_sales(spark, 1000, products=500, days=30))
+        assert cube.rdd.getNumPartitions() == 2 * 13
+
+
+def test_no_task_of_the_cube_receives_the_sales_of_a_best_seller(spark):
+    with configured(spark, AS_IF_LARGE), task_metrics(spark) as tasks:
+        rows(drilldown_totals(many_sales(spark, 50_000, products=1, days=90)))
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) <= 90
+
+
 def test_a_retried_task_is_counted_once(spark, location):
     def fail_first_attempt(batches):
         yield from batches

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +30,20 @@ def test_every_level_of_the_cube_adds_up_to_the_other_reports(spark, awkward_fol
     assert [row[-1] for row in levels] == [by_month] * 12 == [by_product] * 12
 
 
+def test_the_cube_keeps_null_keys_apart_from_its_subtotals(spark):
+    days = ["2024-12-31", "2025-01-01", "2025-01-31 08:00", "2025-12-01", "ayer", None]
+    lines = [sale(*keys) for keys in product(days, ["Sur", "", None], ["P1", "", None])]
+    odd = [sale(producto="P2", cantidad=None), sale(producto="P3", cantidad=-2, precio=None)]
+    sales = sales_frame(spark, lines + lines[::2] + odd)
+    statement = """
+        SELECT region, producto, elt(grouping(anio) + grouping(mes) + 1, 'month', 'year', 'all'),
+               anio, mes, count(*), sum(cantidad), sum(venta_total)
+        FROM {lines} GROUP BY CUBE (region, producto), ROLLUP (anio, mes)"""
+    expected = spark.sql(statement, lines=summaries.line_amounts(sales))
+    assert_same(summaries.drilldown_totals(sales), rows(expected))
+    assert_same(summaries.drilldown_totals(sales_frame(spark, [])), [])
+
+
 def test_the_four_effects_add_up_to_the_change(spark, any_folder):
     bridge = rows(trends.revenue_bridge(read_clean_sales(spark, any_folder)))
     assert bridge
