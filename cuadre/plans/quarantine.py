@@ -88,7 +88,7 @@ def replay_quarantine(spark: SparkSession, table_location: str, quarantine_locat
 
 def validate_ranges(raw: DataFrame, limits: DataFrame, quarantine_location: str) -> DataFrame:
     """Replace the quarantine with the sales that break their limits, and return all verdicts."""
-    verdicts = materialize(check_limits(raw, limits_timeline(limits)))
+    verdicts = materialize(check_limits(raw, limits_timeline(limits)), split_by="status")
     with publishing(raw.sparkSession, quarantine_location) as quarantine:
         quarantine.replace(INVALID_SALES, verdicts.where(F.col("status") == "invalid"))
     return verdicts

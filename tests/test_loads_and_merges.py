@@ -8,7 +8,7 @@ import pytest
 
 from cuadre.plans import compaction, deliveries, loads, merges, quarantine, queries, refresh, tables
 from cuadre.quality.snapshots import one_by_one
-from cuadre.schema import SALES_COLUMNS
+from cuadre.schema import SALES_COLUMNS, SALES_SCHEMA
 from cuadre.session import configured
 from cuadre.sources.inputs import CSV_RECORDS, FEED, PRODUCT_LIMITS, SNAPSHOTS
 from cuadre.sources.literals import literal_frame
@@ -148,6 +148,38 @@ def test_invalid_sales_are_quarantined_once(spark, location):
     assert rows(stored) == [(*sale(cantidad=6), since, True, False)]
 
 
+def test_only_the_invalid_sales_are_read_back_for_the_quarantine(spark, tmp_path, location):
+    at_most_990 = ("P1", date(2025, 1, 1), None, 990, None, None)
+    limits = literal_frame(spark, [at_most_990], PRODUCT_LIMITS.schema)
+    path = tmp_path / "sales.parquet"
+    write_parquet(path, [sale(cantidad=n) for n in range(1, 1001)], SALES_SCHEMA)
+    with task_metrics(spark) as tasks:
+        verdicts = quarantine.validate_ranges(spark.read.parquet(str(path)), limits, location)
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) < 1020
+    assert_same(verdicts.groupBy("status").count(), [("valid", 990), ("invalid", 10)])
+
+
+@pytest.mark.parametrize(
+    ("raw", "expected"),
+    [
+        ([], []),
+        ([sale(producto=None), sale(fecha=None), sale(cantidad=6, precio=None)], []),
+        ([sale("", "", "")] * 2, [(*sale("", "", ""), None, False, False, "unchecked")]),
+        ([sale()] * 2, [(*sale(), date(2025, 1, 1), False, False, "valid")]),
+        ([sale(cantidad=6)] * 2, [(*sale(cantidad=6), date(2025, 1, 1), True, False, "invalid")]),
+    ],
+    ids=["empty", "incomplete", "unchecked", "valid", "invalid"],
+)
+def test_a_load_with_one_verdict_or_none_replaces_the_quarantine(spark, location, raw, expected):
+    entries = [("P1", date(2025, 1, 1), 5), (None, date(2025, 1, 1), 0), ("P1", None, 0)] * 2
+    bounds = [(product, since, None, most, None, None) for product, since, most in entries]
+    limits = literal_frame(spark, bounds, PRODUCT_LIMITS.schema)
+    quarantine.validate_ranges(sales_frame(spark, [sale(cantidad=9)]), limits, location)
+    assert rows(quarantine.validate_ranges(sales_frame(spark, raw), limits, location)) == expected
+    stored = Store(spark, location).read(quarantine.INVALID_SALES)
+    assert rows(stored) == [row[:-1] for row in expected if row[-1] == "invalid"]
+
+
 def arrival(day, quantity):
     return (1, datetime(2025, 1, day), *sale(cantidad=quantity))
 

@@ -12,8 +12,10 @@ from cuadre.quality.limits import check_limits, far_from_median, limits_timeline
 from cuadre.reports.summaries import drilldown_totals
 from cuadre.session import configured
 from cuadre.sources.inputs import PRODUCT_LIMITS, RAW_SALES
+from cuadre.sources.scratch import materialize
 from tests.support import (
     AS_IF_LARGE,
+    assert_same,
     data_folder,
     many_sales,
     rows,
@@ -122,6 +124,16 @@ def test_one_large_file_is_cleaned_in_small_tasks(spark, location, tmp_path):
     assert max(task.peakExecutionMemory() for task in tasks) < 50 * 2**20
 
 
+def test_scratch_rows_are_split_by_label_without_a_sort(spark):
+    sales = many_sales(spark, 1000, products=10, days=30)
+    settings = spark.conf.getAll
+    with task_metrics(spark) as tasks:
+        stored = materialize(sales, split_by="region")
+    assert spark.conf.getAll == settings
+    assert max(task.peakExecutionMemory() for task in tasks) == 0
+    assert_same(stored.select(*sales.columns), rows(sales))
+
+
 @pytest.fixture
 def joins(monkeypatch):
     """The rows that go into each lookup, and those that come out."""
