product_trailing_revenue: shuffle each day only once

Symptom: product_trailing_revenue wrote and read 497 MB of shuffle for 0.08 GB of sales (5 million rows).
Evidence: Cleaning the input takes 232 MB, the daily totals 145 MB and the windows 121 MB. The last of these carried every day twice, as a date and as a number.
Fix: Group by the day's number and turn it back into a date after the windows. The daily totals keep their own shuffle, because without it one task would receive all sales of a best seller.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 648 s, shuffle 4.96 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4419 -> 3201 s, shuffle 30.12 -> 29.36 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.67 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 828 -> 592 s, shuffle 4.48 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -54,15 +54,15 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 def trailing_revenue(sales: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each product's revenue per selling day, and over spans of calendar days that end on it."""
     days = Window.partitionBy("producto").orderBy("day_number")
+    totals = {f"total_{n}d": F.sum("total_ventas").over(days.rangeBetween(1 - n, 0)) for n in spans}
+    # The date is restored last, so that the shuffles carry each day only as its number.
+    day = F.date_from_unix_date("day_number").alias("sale_day")
     return (
         dated(sales)
-        .groupBy("producto", "sale_day")
+        .groupBy(F.unix_date("sale_day").alias("day_number"), "producto")
         .agg(revenue())
-        .withColumn("day_number", F.unix_date("sale_day"))
-        .withColumns(
-            {f"total_{n}d": F.sum("total_ventas").over(days.rangeBetween(1 - n, 0)) for n in spans}
-        )
-        .drop("day_number")
+        .withColumns(totals)
+        .select("producto", day, "total_ventas", *totals)
     )
 
 

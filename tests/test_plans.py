@@ -9,6 +9,7 @@ from cuadre.operators.cleaning import clean_counting
 from cuadre.operators.lookup import Lookup
 from cuadre.plans import refresh, tables
 from cuadre.quality.limits import check_limits, far_from_median, limits_timeline
+from cuadre.reports.products import trailing_revenue
 from cuadre.reports.summaries import drilldown_totals
 from cuadre.session import configured
 from cuadre.sources.inputs import PRODUCT_LIMITS, RAW_SALES
@@ -92,9 +93,19 @@ def test_the_tasks_that_expand_the_cube_follow_the_session_and_are_not_merged(sp
         assert cube.rdd.getNumPartitions() == 2 * 13
 
 
-def test_no_task_of_the_cube_receives_the_sales_of_a_best_seller(spark):
+def test_only_product_day_and_total_are_shuffled_to_the_trailing_windows(spark):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = trailing_revenue(many_sales(spark, 100, products=10, days=30))
+        step = result._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.output().size() == 3
+
+
+@pytest.mark.parametrize("report", [drilldown_totals, trailing_revenue])
+def test_no_task_receives_the_sales_of_a_best_seller(spark, report):
     with configured(spark, AS_IF_LARGE), task_metrics(spark) as tasks:
-        rows(drilldown_totals(many_sales(spark, 50_000, products=1, days=90)))
+        rows(report(many_sales(spark, 50_000, products=1, days=90)))
     assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) <= 90
 
 

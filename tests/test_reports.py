@@ -1,6 +1,7 @@
 """Properties that tie the reports together, and their behaviour at the edges."""
 
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 from itertools import pairwise, product
 
@@ -77,6 +78,21 @@ def test_a_product_that_starts_exactly_on_a_border_takes_the_lower_class(spark):
     assert dict(rows(classes)) == {"a": "A", "b": "B", "c": "C"}
 
 
+def test_trailing_spans_count_calendar_days_whatever_the_rows_hold(spark):
+    days = ["1969-12-31", "1970-01-06", "1970-01-06T09:00", "1970-01-07", "1970-01-28", "", None]
+    lines = [sale(day, producto=name) for day in days for name in ("P1", "", None)]
+    sales = sales_frame(spark, [*lines, *lines, sale("9999-12-31", precio=None)])
+    totals = [
+        (date(1969, 12, 31), 20, 20, 20),
+        (date(1970, 1, 6), 40, 60, 60),
+        (date(1970, 1, 7), 20, 60, 80),
+        (date(1970, 1, 28), 20, 20, 80),
+    ]
+    expected = [(name, *day) for name in ("P1", "", None) for day in totals]
+    assert_same(products.trailing_revenue(sales), [*expected, ("P1", date.max, None, None, None)])
+    assert_same(products.trailing_revenue(sales_frame(spark, [])), [])
+
+
 def test_growth_never_skips_a_month_without_sales(spark):
     days = {"2024-12-31": "10", "2025-01-01": "15", "2025-03-01": "30", "2025-12-01": "5"}
     sales = sales_frame(spark, [sale(day, precio=price) for day, price in days.items()])
